@@ -1,0 +1,105 @@
+"""Spatial joins as equality joins on grid cells."""
+
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from spokehouse.functions.formats import holds
+from spokehouse.functions.geo import Point, cartesian_metres, metres_between
+from spokehouse.operators.joins import lookup
+
+_CELL = ["_cell_y", "_cell_x"]
+_CUBE = ["_cube_x", "_cube_y", "_cube_z"]
+
+
+def _cell_coverage(sites: DataFrame, reach: int) -> DataFrame:
+    """One row per square cell of side ``reach``, saying how much of it lies within reach of a site.
+
+    A site covers its own cell entirely, and of each of the eight cells around it a rectangle anchored at the
+    shared side or corner. Only rectangles that lie inside no other are listed: one per side, and a staircase
+    of at most ``reach`` steps per corner, for each ``since``. The list does not grow with the number of sites.
+    """
+    strips = (
+        sites.groupBy("y", F.floor(F.col("x") / reach).alias("column"), "since")
+        .agg(F.min("x").alias("west"), F.max("x").alias("east"))
+        .dropna()
+    )
+    steps = ", ".join(f"named_struct('dy', {dy}, 'dx', {dx})" for dy, dx in product((-1, 0, 1), repeat=2))
+    rectangles = strips.selectExpr("*", f"inline(array({steps}))").selectExpr(
+        f"floor(y / {reach}) + dy AS _cell_y",
+        "column + dx AS _cell_x",
+        "dy",
+        "dx",
+        "since",
+        f"dy * pmod(y, {reach}) AS depth_y",
+        f"dx * pmod(IF(dx > 0, east, west), {reach}) AS depth_x",
+    )
+    deeper = (
+        Window.partitionBy(*_CELL, "dy", "dx", "since")
+        .orderBy(F.desc("depth_y"), F.desc("depth_x"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    outermost = (
+        rectangles.repartition(*_CELL)
+        .withColumn("widest", F.max("depth_x").over(deeper))
+        .where("widest IS NULL OR depth_x > widest")
+    )
+    own_cell = F.expr("dy = 0 AND dx = 0")
+    return outermost.groupBy(*_CELL).agg(
+        F.min(F.when(own_cell, F.col("since"))).alias("_covered_since"),
+        F.collect_list(F.when(~own_cell, F.struct("dy", "dx", "depth_y", "depth_x", "since"))).alias("_parts"),
+    )
+
+
+def near_any_site(
+    rows: DataFrame, y: Column, x: Column, at: Column, sites: DataFrame, reach: int, name: str
+) -> DataFrame:
+    """Add whether some site is strictly less than ``reach`` from (``y``, ``x``) along both axes.
+
+    Coordinates are integers. ``sites`` has the columns ``y``, ``x`` and ``since``; a site counts for the rows
+    whose ``at`` is not before its ``since``. Each row meets one summary of its cell, never the sites one by one.
+    """
+    placed = rows.withColumns({"_y": y, "_x": x}).withColumns(
+        {"_cell_y": F.floor(F.col("_y") / reach), "_cell_x": F.floor(F.col("_x") / reach)}
+    )
+
+    def covers(part: Column) -> Column:
+        along_y = (part["dy"] == 0) | (part["dy"] * F.pmod("_y", reach) < part["depth_y"])
+        along_x = (part["dx"] == 0) | (part["dx"] * F.pmod("_x", reach) < part["depth_x"])
+        return along_y & along_x & (part["since"] <= at)
+
+    near = holds((F.col("_covered_since") <= at) | F.exists("_parts", covers))
+    found = lookup(placed, _cell_coverage(sites, reach), _CELL).withColumn(name, near)
+    return found.drop("_y", "_x", *_CELL, "_covered_since", "_parts")
+
+
+def nearest_site(points: DataFrame, sites: DataFrame, metres: int) -> DataFrame:
+    """For each point, the nearest site at most ``metres`` away on the globe, and how many are that near.
+
+    ``points`` has ``lat``, ``lon`` and columns that identify it; ``sites`` has ``site``, ``lat`` and ``lon``.
+    The result has the identifying columns, ``site`` (the smallest of equally near ones), ``metres`` and
+    ``sites_in_reach``. Sites at one position are merged first, and each position is copied to the at most
+    eight cubes of space that its reach touches.
+    """
+    # A straight line is never longer than the arc, and the spare metre allows for the rounded distance.
+    reach = metres + 1
+    side = 2 * reach
+    here, there = Point.of("lat", "lon"), Point.of("site_lat", "site_lon")
+
+    positions = sites.groupBy(F.col("lat").alias("site_lat"), F.col("lon").alias("site_lon")).agg(
+        F.min("site").alias("site"), F.count("*").alias("sites")
+    )
+    for cube, axis in zip(_CUBE, cartesian_metres(there)):
+        touched = F.sequence(F.floor((axis - reach) / side), F.floor((axis + reach) / side))
+        positions = positions.withColumn(cube, F.explode(touched))
+    placed = points.withColumns({cube: F.floor(axis / side) for cube, axis in zip(_CUBE, cartesian_metres(here))})
+
+    distance = metres_between(here, there)
+    identity = [name for name in points.columns if name not in ("lat", "lon")]
+    in_reach = lookup(placed, positions, _CUBE, condition=distance <= metres)
+    best = in_reach.groupBy(*identity).agg(
+        F.min(F.struct(distance.cast("int").alias("metres"), "site")).alias("nearest"),
+        F.coalesce(F.sum("sites"), F.lit(0)).alias("sites_in_reach"),
+    )
+    return best.select(*identity, "nearest.site", "nearest.metres", "sites_in_reach")

@@ -1,0 +1,71 @@
+"""Applying arriving station, bike and rider rows to the validated tables and the dimensions."""
+
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from spokehouse.feeds import ENTITY_FEEDS, Feed
+from spokehouse.jobs.curated_layer import apply_records
+from spokehouse.layers.dimensions import DIMENSIONS
+from spokehouse.layers.validation import FIRST_LINEAGE, validate_each_load
+from spokehouse.operators.joins import restrict
+from spokehouse.operators.upsert import keep_stored, with_stored
+from spokehouse.session import side_by_side
+from spokehouse.sources.tables import KeyedTable
+from spokehouse.streaming.batches import REFRESH_INTERVAL, Arrival, follow_raw
+from spokehouse.warehouse import Warehouse
+
+
+def arriving_records(arrival: Arrival, table: KeyedTable, *remembered: str) -> DataFrame:
+    """One record per key and load, each as the validated ``table`` would hold it after that load.
+
+    ``is_newest`` marks the last of each key. The struct ``_stored`` has the ``remembered`` columns of the
+    record that the table holds now.
+    """
+    key = arrival.feed.key
+    in_order = Window.partitionBy(key).orderBy("_validated_at")
+    records = validate_each_load(arrival.raw, arrival.feed).withColumns(
+        {"is_newest": F.lead(key).over(in_order).isNull()} | {c: F.first(c).over(in_order) for c in FIRST_LINEAGE}
+    )
+    resent = restrict(table.read(), arrival.raw.select(F.trim(key).alias(key)), arrival.rows)
+    matched = with_stored(records, resent, [key], [*FIRST_LINEAGE, "_validated_at", *remembered])
+    return keep_stored(matched, FIRST_LINEAGE)
+
+
+def is_news() -> Column:
+    """Whether an arriving record replaces the stored one. Rows that are delivered again do not."""
+    return F.expr("is_newest AND (_stored IS NULL OR _validated_at > _stored._validated_at)")
+
+
+def upsert_entities(warehouse: Warehouse, arrival: Arrival) -> None:
+    table = warehouse.validated(arrival.feed)
+    table.patch(arriving_records(arrival, table).where(is_news()), arrival.label)
+
+
+def version_entities(warehouse: Warehouse, arrival: Arrival) -> None:
+    """Give the feed's dimension the versions of every load in the batch."""
+    dimension = next(dimension for dimension in DIMENSIONS if dimension.feed is arrival.feed)
+    records = validate_each_load(arrival.raw, arrival.feed)
+    apply_records(warehouse.dimension(dimension), dimension, records, arrival.loads, at_most=arrival.rows)
+
+
+def _for_each_entity(
+    warehouse: Warehouse, name: str, step: Callable[[Warehouse, Arrival], None], every: str | None
+) -> StreamingQuery:
+    def refresh(arrivals: dict[Feed, Arrival]) -> None:
+        side_by_side(warehouse.spark, [partial(step, warehouse, arrival) for arrival in arrivals.values()])
+
+    return follow_raw(warehouse, ENTITY_FEEDS, name, refresh, every)
+
+
+def maintain_validated_entities(warehouse: Warehouse, every: str | None = REFRESH_INTERVAL) -> StreamingQuery:
+    """Keep the validated station, bike and rider tables up to date."""
+    return _for_each_entity(warehouse, "validated_entities", upsert_entities, every)
+
+
+def maintain_dimensions(warehouse: Warehouse, every: str | None = REFRESH_INTERVAL) -> StreamingQuery:
+    """Keep the three dimensions up to date."""
+    return _for_each_entity(warehouse, "dimensions", version_entities, every)

@@ -1,0 +1,156 @@
+"""Applying arriving rentals to the validated table and the fact table.
+
+An arrival can change older rentals too: it may share a device with one, or correct the row that did.
+"""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from spokehouse.feeds import BIKES, RENTALS, STATIONS, Feed
+from spokehouse.functions.arithmetic import whole_quotient
+from spokehouse.functions.times import hour_number, moment
+from spokehouse.layers.anomalies import STANDARD, Thresholds, flag_device_reuse, with_own_flags, with_score
+from spokehouse.layers.dimensions import STAMPS
+from spokehouse.layers.facts import LINKS, fact_rows
+from spokehouse.layers.validation import trim_key, valid_records
+from spokehouse.operators.joins import restrict, union_all
+from spokehouse.operators.upsert import keep_stored, with_stored
+from spokehouse.sources.scratch import materialize
+from spokehouse.sources.tables import KeyedTable
+from spokehouse.streaming.batches import REFRESH_INTERVAL, Arrival, follow_raw
+from spokehouse.streaming.entities import arriving_records, is_news
+from spokehouse.warehouse import Warehouse
+
+_KEY = RENTALS.key
+
+
+@dataclass(frozen=True)
+class RentalChanges:
+    """What a batch did to the validated table.
+
+    ``written`` has the new, corrected and rescored records. ``last_valid`` has, for each arriving rental that
+    was valid in some load of the batch, its record from the last such load and ``_created_at``, the first.
+    """
+
+    written: DataFrame
+    last_valid: DataFrame
+
+
+def _flagged_arrivals(
+    arrival: Arrival, table: KeyedTable, raw: Mapping[Feed, DataFrame], limits: Thresholds, as_loaded: bool
+) -> DataFrame:
+    """Each arriving rental's newest and last valid record, with the flags that need no other rental."""
+    valid_load, rental = F.when(F.col("is_valid_record"), F.col("_validated_at")), Window.partitionBy(_KEY)
+    records = arriving_records(arrival, table, "device_info", "start_time").withColumns(
+        {
+            "is_last_valid": F.col("_validated_at") == F.max(valid_load).over(rental),
+            "_created_at": F.min(valid_load).over(rental),
+        }
+    )
+    bike_ids = trim_key(arrival.raw, BIKES).select(BIKES.key)
+    bikes = restrict(trim_key(raw[BIKES], BIKES), bike_ids, arrival.rows)
+    return with_own_flags(records.where("is_newest OR is_last_valid"), bikes, raw[STATIONS], limits, as_loaded)
+
+
+def _span(start_time: str, limits: Thresholds) -> Column:
+    """Cuts time into spans so long that rentals which can share a device lie in the same or adjacent ones."""
+    return whole_quotient(hour_number(F.col(start_time)), max(limits.reuse_hours, 1))
+
+
+def _within_spans(rentals: DataFrame, news: DataFrame, spans: int, rows: int, limits: Thresholds) -> DataFrame:
+    """The rentals at most ``spans`` away from where the ``rows`` news use a device, or used to."""
+    uses = F.array(
+        F.struct("device_info", _span("start_time", limits).alias("centre")),
+        F.struct("_stored.device_info", _span("_stored.start_time", limits).alias("centre")),
+    )
+    touched = (
+        news.select(F.inline(uses))
+        .where("device_info != ''")
+        .selectExpr("device_info", f"explode(sequence(centre - {spans}, centre + {spans})) AS _span")
+    )
+    placed = rentals.withColumn("_span", _span("start_time", limits))
+    return restrict(placed, touched, at_most=2 * rows * (2 * spans + 1)).drop("_span")
+
+
+def _with_rescored_history(news: DataFrame, table: KeyedTable, rows: int, limits: Thresholds) -> DataFrame:
+    """Score the news, and add the stored rentals whose device flag they raise or clear.
+
+    Only rentals within one span of the news can change, and only those within two bear on that, so the rest
+    of the history is filtered out as it is read.
+    """
+    if not table.exists():
+        return with_score(flag_device_reuse(news, limits), limits)
+    nearby = materialize(_within_spans(table.read(), news, 2, rows, limits).join(news, _KEY, "left_anti"))
+    evidence = union_all([news.drop("_stored"), nearby.withColumnRenamed("flag_device_reuse", "was_flagged")])
+    judged = flag_device_reuse(evidence, limits).where("NOT (flag_device_reuse <=> was_flagged)")
+    candidates = materialize(with_score(judged, limits))
+    rescored = _within_spans(candidates.where("was_flagged IS NOT NULL"), news, 1, rows, limits)
+    return candidates.where("was_flagged IS NULL").unionByName(rescored)
+
+
+def upsert_rentals(
+    warehouse: Warehouse, arrival: Arrival, limits: Thresholds = STANDARD, as_loaded: bool = True
+) -> RentalChanges:
+    """Validate, score and store the arriving rentals.
+
+    With ``as_loaded`` a rental is checked against the bike and station rows loaded no later than itself,
+    which makes its flags independent of how loads fall into batches. Otherwise all stored rows count.
+    """
+    table = warehouse.validated(RENTALS)
+    raw = {feed: warehouse.raw(feed).read() for feed in (BIKES, STATIONS)}
+    records = materialize(_flagged_arrivals(arrival, table, raw, limits, as_loaded))
+    changes = _with_rescored_history(records.where(is_news()), table, arrival.rows, limits)
+    return RentalChanges(table.patch(changes, arrival.label), records.where("is_last_valid").drop("_stored"))
+
+
+def upsert_facts(warehouse: Warehouse, arrival: Arrival, changes: RentalChanges, limits: Thresholds = STANDARD) -> None:
+    """Carry a batch's changes into the fact table, pointing the changed facts at the current versions.
+
+    A rental whose newest record is invalid keeps the fact of its last valid one, even if both came in
+    this batch.
+    """
+    table, written = warehouse.facts(), changes.written
+    rows = written.count()
+    valid = valid_records(written).join(changes.last_valid.select(_KEY, "_created_at"), _KEY, "left")
+    turned_invalid = written.where("NOT is_valid_record").select(_KEY, "flag_device_reuse")
+    outdated = with_score(changes.last_valid.join(turned_invalid, _KEY), limits).withColumn("is_outdated", F.lit(True))
+
+    stored = restrict(table.read(), written.select(_KEY), rows)
+    matched = with_stored(union_all([valid, outdated]), stored, [_KEY], list(STAMPS))
+    due = matched.where("is_outdated IS NULL OR _stored IS NULL OR _validated_at > _stored._updated_at")
+    stamped = keep_stored(due, ["_created_at"]).withColumn("_updated_at", moment(arrival.latest_load))
+
+    current = warehouse.current_versions()
+    sources = union_all([written, changes.last_valid])
+    for dimension, versions in current.items():
+        id_columns = [id_column for id_column, target in LINKS.values() if target is dimension]
+        ids = sources.select(F.explode(F.array(*id_columns)).alias(dimension.feed.key))
+        current[dimension] = restrict(versions, ids, at_most=(rows + arrival.rows) * len(id_columns))
+    table.patch(fact_rows(stamped, current), arrival.label)
+
+
+def maintain_validated_rentals(
+    warehouse: Warehouse, every: str | None = REFRESH_INTERVAL, limits: Thresholds = STANDARD, as_loaded: bool = True
+) -> StreamingQuery:
+    """Keep the validated rental table up to date, flags and scores of older rentals included."""
+
+    def refresh(arrivals: dict[Feed, Arrival]) -> None:
+        upsert_rentals(warehouse, arrivals[RENTALS], limits, as_loaded)
+
+    return follow_raw(warehouse, [RENTALS], "validated_rentals", refresh, every)
+
+
+def maintain_facts(
+    warehouse: Warehouse, every: str | None = REFRESH_INTERVAL, limits: Thresholds = STANDARD, as_loaded: bool = True
+) -> StreamingQuery:
+    """Keep the validated rental table and the fact table up to date; another job keeps the dimensions."""
+
+    def refresh(arrivals: dict[Feed, Arrival]) -> None:
+        arrival = arrivals[RENTALS]
+        upsert_facts(warehouse, arrival, upsert_rentals(warehouse, arrival, limits, as_loaded), limits)
+
+    return follow_raw(warehouse, [RENTALS], "facts", refresh, every)

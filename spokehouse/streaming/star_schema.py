@@ -1,0 +1,36 @@
+"""The continuous job: raw rows in, validated tables, dimensions and facts out."""
+
+from functools import partial
+
+from pyspark.sql.streaming import StreamingQuery
+
+from spokehouse.feeds import FEEDS, RENTALS, Feed
+from spokehouse.layers.anomalies import STANDARD, Thresholds
+from spokehouse.session import side_by_side
+from spokehouse.streaming.batches import REFRESH_INTERVAL, Arrival, follow_raw
+from spokehouse.streaming.entities import upsert_entities, version_entities
+from spokehouse.streaming.rentals import upsert_facts, upsert_rentals
+from spokehouse.warehouse import Warehouse
+
+
+def refresh_star_schema(warehouse: Warehouse, arrivals: dict[Feed, Arrival], limits: Thresholds = STANDARD) -> None:
+    """Apply one batch: each feed's validated table and then its dimension, and the facts after all of them."""
+
+    def refresh_entity(arrival: Arrival) -> None:
+        upsert_entities(warehouse, arrival)
+        version_entities(warehouse, arrival)
+
+    steps = [partial(refresh_entity, arrival) for feed, arrival in arrivals.items() if feed is not RENTALS]
+    if RENTALS not in arrivals:
+        side_by_side(warehouse.spark, steps)
+        return
+    rentals = arrivals[RENTALS]
+    changes, *_ = side_by_side(warehouse.spark, [partial(upsert_rentals, warehouse, rentals, limits), *steps])
+    upsert_facts(warehouse, rentals, changes, limits)
+
+
+def maintain_star_schema(
+    warehouse: Warehouse, every: str | None = REFRESH_INTERVAL, limits: Thresholds = STANDARD
+) -> StreamingQuery:
+    """Refresh ``every`` interval in which raw rows arrived; with None, drain what has arrived and stop."""
+    return follow_raw(warehouse, FEEDS, "star_schema", partial(refresh_star_schema, warehouse, limits=limits), every)
