@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.formats import holds
+from spokehouse.functions.logic import holds
 from spokehouse.functions.text import blank_to_null
 from spokehouse.functions.times import moment, second_number
 from spokehouse.layers.kpis import bike_health

@@ -1,12 +1,13 @@
 """Where rentals really start."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.traffic import distinct_riders
 from spokehouse.functions.arithmetic import ratio
-from spokehouse.functions.formats import holds
 from spokehouse.functions.geo import Point, exact_point, measured_point, on_globe
+from spokehouse.functions.logic import holds
+from spokehouse.operators.columns import computed_once
 from spokehouse.operators.components import connected_components
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.proximity import nearest_site
@@ -17,13 +18,13 @@ _NEIGHBOUR_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
 def _pickups(rentals: DataFrame, start: Point, *columns: str) -> DataFrame:
-    located = rentals.select(*columns, start.lat.alias("lat"), start.lon.alias("lon"))
+    located = computed_once(rentals, start._asdict()).select(*columns, "lat", "lon")
     return located.where(on_globe(Point.of("lat", "lon")))
 
 
 def nearest_stations(rentals: DataFrame, stations: DataFrame, metres: int = 500) -> DataFrame:
     """The nearest station within ``metres`` of each readable pickup, and whether it is the reported one."""
-    pickups = _pickups(rentals, measured_point(F.col("start_gps")), "rental_id", "start_station_id")
+    pickups = _pickups(rentals, measured_point("start_gps"), "rental_id", "start_station_id")
     sites = stations.selectExpr("station_id AS site", "double(latitude) AS lat", "double(longitude) AS lon").dropna()
     return nearest_site(pickups, sites, metres).select(
         "rental_id",
@@ -35,17 +36,18 @@ def nearest_stations(rentals: DataFrame, stations: DataFrame, metres: int = 500)
     )
 
 
+def _cell(row: Column, column: Column) -> Column:
+    return F.struct(row.alias("cell_lat"), column.alias("cell_lon"))
+
+
 def hotspots(rentals: DataFrame, cells_per_degree: int = 1000, min_rentals: int = 2) -> DataFrame:
     """Merge pickups outside the geofence into areas of touching grid cells that each have ``min_rentals``."""
-    outside = _pickups(rentals.where("flag_outside_geofence"), exact_point(F.col("start_gps")), "user_id")
-    cell = F.struct(*(F.floor(F.col(axis) * cells_per_degree).cast("int").alias(f"cell_{axis}") for axis in Point._fields))
+    outside = _pickups(rentals.where("flag_outside_geofence"), exact_point("start_gps"), "user_id")
+    cell = _cell(*(F.floor(degrees * cells_per_degree).cast("int") for degrees in Point.of("lat", "lon")))
     pickups = materialize(outside.withColumn("node", cell))
 
     dense = pickups.groupBy("node").count().where(F.col("count") >= min_rentals).select("node")
-    around = [
-        F.struct((F.col("node.cell_lat") + north).alias("cell_lat"), (F.col("node.cell_lon") + east).alias("cell_lon"))
-        for north, east in _NEIGHBOUR_STEPS
-    ]
+    around = [_cell(F.col("node.cell_lat") + north, F.col("node.cell_lon") + east) for north, east in _NEIGHBOUR_STEPS]
     touching = dense.withColumn("neighbour", F.explode(F.array(*around))).join(dense.toDF("neighbour"), "neighbour")
     areas = dense.join(connected_components(touching), "node", "left")
 

@@ -63,7 +63,8 @@ def time_availability(
         .groupBy("station_id", "second")
         .agg(F.sum("change").alias("change"))
     )
-    tracked = lookup(running_total(changes, ["station_id"], "second", "change", "drift"), opened, ["station_id"], "inner")
+    drifts = running_total(changes, ["station_id"], "second", "change", "drift")
+    tracked = lookup(drifts, opened, ["station_id"], "inner")
 
     def states(stock: Column) -> dict[str, Column]:
         full = stock >= F.greatest("capacity", F.lit(1))

@@ -32,7 +32,8 @@ def zone_flows(facts: DataFrame, stations: DataFrame) -> DataFrame:
     flow = ["start_city_zone", "end_city_zone", "day_of_week", "hour_of_day"]
     zoned = with_zone(facts.where("start_time IS NOT NULL"), stations, "start_station_id", "start_city_zone")
     zoned = with_zone(zoned, stations, "end_station_id", "end_city_zone")
-    trips = materialize(zoned.selectExpr(*flow, "user_id", "price", "IF(duration_sec > 0, duration_sec, NULL) AS seconds"))
+    seconds = F.when(F.col("duration_sec") > 0, F.col("duration_sec")).alias("seconds")
+    trips = materialize(zoned.select(*flow, "user_id", "price", seconds))
 
     totals = trips.groupBy(*flow).agg(
         F.count("*").alias("rentals"),

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,6 +54,7 @@ class Field:
     width: int
     kind: Kind = TEXT
 
+    @cached_property
     def typed(self) -> Column:
         """The field's value, converted from the raw column of the same name."""
         return self.kind.convert(F.col(self.name))
@@ -91,7 +93,7 @@ class Feed:
         return {field.name: field.kind.sql_type for field in self.fields}
 
     def typed(self, name: str) -> Column:
-        return self.fields[self.columns.index(name)].typed()
+        return self.fields[self.columns.index(name)].typed
 
 
 # The delivery layouts: field name, greatest length in characters, and type.

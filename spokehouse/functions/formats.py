@@ -5,29 +5,25 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.casts import leading_number
 from spokehouse.functions.geo import measured_point, on_globe
+from spokehouse.functions.logic import holds
 from spokehouse.functions.text import WHITE_SPACE, digits_of, matches
 
 # A deliverable email address.
 EMAIL_PATTERN = r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}"
 
 
-def holds(condition: Column) -> Column:
-    """The condition, with "unknown" counted as false."""
-    return F.coalesce(condition, F.lit(False))
+def is_email(column: str) -> Column:
+    return holds(matches(F.col(column), WHITE_SPACE + EMAIL_PATTERN + WHITE_SPACE))
 
 
-def is_email(text: Column) -> Column:
-    return holds(matches(text, WHITE_SPACE + EMAIL_PATTERN + WHITE_SPACE))
-
-
-def is_phone(text: Column) -> Column:
+def is_phone(column: str) -> Column:
     """Ten digits, or eleven with a leading 1, whatever stands between them."""
-    return holds(matches(digits_of(text), "1?[0-9]{10}"))
+    return holds(matches(digits_of(F.col(column)), "1?[0-9]{10}"))
 
 
-def is_position(text: Column) -> Column:
-    return holds(on_globe(measured_point(text)))
+def is_position(column: str) -> Column:
+    return holds(on_globe(measured_point(column)))
 
 
-def is_percentage(text: Column) -> Column:
-    return holds(leading_number(text).between(0, 100))
+def is_percentage(column: str) -> Column:
+    return holds(leading_number(F.col(column)).between(0, 100))

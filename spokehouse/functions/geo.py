@@ -1,5 +1,6 @@
 """Positions delivered as ``latitude,longitude`` text, and distances between them."""
 
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -21,19 +22,20 @@ class Point(NamedTuple):
         return cls(F.col(lat), F.col(lon))
 
 
-def _piece(text: Column, number: int) -> Column:
-    return F.split_part(text, F.lit(","), F.lit(number))
-
-
-def measured_point(text: Column) -> Point:
+@cache
+def measured_point(column: str) -> Point:
     """Doubles from exactly two pieces that each begin with a number, as in ``47.3°, 8.5°``."""
-    pair = F.when(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(","))) == 1, text)
-    return Point(leading_number(_piece(pair, 1)), leading_number(_piece(pair, 2)))
+    first, last = F.substring_index(column, ",", 1), F.substring_index(column, ",", -1)
+    is_pair = F.octet_length(first) + F.octet_length(last) + 1 == F.octet_length(column)
+    return Point(*(F.when(is_pair, leading_number(piece)) for piece in (first, last)))
 
 
-def exact_point(text: Column, precision: int = 10, scale: int = 6) -> Point:
+@cache
+def exact_point(column: str, precision: int = 10, scale: int = 6) -> Point:
     """Decimals from the first two pieces, which must be plain numbers; further pieces are ignored."""
-    return Point(to_number(_piece(text, 1), precision, scale), to_number(_piece(text, 2), precision, scale))
+    first = F.substring_index(column, ",", 1)
+    second = F.substr(F.substring_index(column, ",", 2), F.length(first) + 2)
+    return Point(to_number(first, precision, scale), to_number(second, precision, scale))
 
 
 def is_latitude(degrees: Column) -> Column:

@@ -14,30 +14,30 @@ HIDDEN_TEXT = "****"
 HIDDEN_POSITION = "0.000000,0.000000"
 
 
-def _by_role(role: Column, full: Column, partial: Column, hidden: str) -> Column:
-    return F.when(role == MANAGER, full).when(role == ANALYST, partial).otherwise(hidden)
+def _by_role(column: str, role: Column, partial: Column, hidden: str) -> Column:
+    return F.when(role == MANAGER, F.col(column)).when(role == ANALYST, partial).otherwise(hidden)
 
 
-def mask_email(email: Column, role: Column) -> Column:
+def mask_email(column: str, role: Column) -> Column:
     """Analysts see the first character and the domain."""
-    domain = F.split_part(email, F.lit("@"), F.lit(2))
-    partial = F.concat(F.substring(email, 1, 1), F.lit(f"{HIDDEN_TEXT}@"), domain)
-    return _by_role(role, email, partial, HIDDEN_TEXT)
+    domain = F.split_part(column, F.lit("@"), F.lit(2))
+    partial = F.concat(F.substring(column, 1, 1), F.lit(f"{HIDDEN_TEXT}@"), domain)
+    return _by_role(column, role, partial, HIDDEN_TEXT)
 
 
-def mask_phone(phone: Column, role: Column) -> Column:
+def mask_phone(column: str, role: Column) -> Column:
     """Analysts see the last four digits."""
-    partial = F.concat(F.lit(HIDDEN_TEXT), F.substring(digits_of(phone), -4, 4))
-    return _by_role(role, phone, partial, HIDDEN_TEXT)
+    partial = F.concat(F.lit(HIDDEN_TEXT), F.substring(digits_of(F.col(column)), -4, 4))
+    return _by_role(column, role, partial, HIDDEN_TEXT)
 
 
-def mask_position(gps: Column, role: Column) -> Column:
+def mask_position(column: str, role: Column) -> Column:
     """Analysts see two decimal places, which is about a kilometre."""
-    coarse = exact_point(gps, precision=12, scale=2)
+    coarse = exact_point(column, precision=12, scale=2)
     partial = F.concat(coarse.lat.cast("string"), F.lit(","), coarse.lon.cast("string"))
-    return _by_role(role, gps, partial, HIDDEN_POSITION)
+    return _by_role(column, role, partial, HIDDEN_POSITION)
 
 
-def mask_coordinate(degrees: Column, role: Column) -> Column:
+def mask_coordinate(column: str, role: Column) -> Column:
     """A station's latitude or longitude: zero for all but managers and analysts."""
-    return F.when(role.isin(MANAGER, ANALYST), degrees).otherwise(F.lit(0).cast("decimal(10,6)"))
+    return F.when(role.isin(MANAGER, ANALYST), F.col(column)).otherwise(F.lit(0).cast("decimal(10,6)"))

@@ -1,7 +1,6 @@
 """Maintaining the dimensions and the fact table."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from spokehouse.feeds import RENTALS
 from spokehouse.functions.times import moment
 from spokehouse.layers.dimensions import (
-    DIMENSIONS,
     STAMPS,
     Dimension,
     assign_surrogate_keys,
@@ -21,7 +19,6 @@ from spokehouse.layers.facts import fact_rows
 from spokehouse.layers.validation import valid_records, validate_each_load
 from spokehouse.operators.joins import restrict
 from spokehouse.operators.sequences import greatest_number
-from spokehouse.session import side_by_side
 from spokehouse.sources.scratch import scratch_scope
 from spokehouse.sources.tables import KeyedTable
 from spokehouse.warehouse import Warehouse
@@ -76,9 +73,3 @@ def update_facts(warehouse: Warehouse, run_time: datetime) -> None:
     rentals = valid_records(warehouse.validated(RENTALS).read())
     stamped = rentals.withColumns(dict.fromkeys(STAMPS, moment(run_time)))
     warehouse.facts().upsert(fact_rows(stamped, warehouse.current_versions()), keep=["_created_at"])
-
-
-def build_curated_layer(warehouse: Warehouse, run_time: datetime) -> None:
-    """Update the three dimensions from the validated tables, then the fact table."""
-    side_by_side(warehouse.spark, [partial(update_dimension, warehouse, dimension) for dimension in DIMENSIONS])
-    update_facts(warehouse, run_time)

@@ -43,36 +43,33 @@ def append_new_files(table: AppendTable, rows: DataFrame) -> None:
     table.append(lookup(rows, known, ["_source_file"], "left_anti"))
 
 
+def append_raw_rows(raw: Mapping[Feed, DataFrame], warehouse: Warehouse, label: str | None = None) -> None:
+    """Append rows that have their lineage to the raw tables; given a ``label``, only once under it."""
+    side_by_side(warehouse.spark, [partial(warehouse.raw(feed).append, rows, label) for feed, rows in raw.items()])
+
+
 def store_delivery(delivery: Delivery, warehouse: Warehouse, loaded_at: datetime) -> None:
     """Append parsed files to the quarantine and the raw tables.
 
     A file counts as loaded once its rows are in its raw table, so that write comes last.
     """
-    append_new_files(warehouse.rejects(), delivery.rejects())
-    rows = {feed: delivery.rows(feed).withColumn("_loaded_at", moment(loaded_at)) for feed in FEEDS}
-    side_by_side(warehouse.spark, [partial(warehouse.raw(feed).append, rows[feed]) for feed in FEEDS])
-
-
-def _log(log: AppendTable, sizes: DataFrame, caller: Caller) -> None:
-    with scratch_scope(log.spark):
-        log.append(load_entries(log.read(), sizes, caller))
+    quarantine = partial(append_new_files, warehouse.rejects(), delivery.rejects())
+    feeds, _ = side_by_side(warehouse.spark, [delivery.feeds, quarantine])
+    rows = {feed: delivery.rows(feed).withColumn("_loaded_at", moment(loaded_at)) for feed in feeds}
+    append_raw_rows(rows, warehouse)
 
 
 def log_load(warehouse: Warehouse, loaded_at: datetime, caller: Caller) -> None:
     """Log the present size of each raw table."""
     sizes = quality.per_feed(warehouse.raw_tables(), quality.row_count)
-    _log(warehouse.audit_log(), sizes.withColumn("_loaded_at", moment(loaded_at)), caller)
+    log = warehouse.audit_log()
+    log.append(load_entries(log.read(), sizes.withColumn("_loaded_at", moment(loaded_at)), caller))
 
 
 def log_past_loads(raw: Mapping[Feed, DataFrame], log: AppendTable, caller: Caller = LOADER) -> None:
     """Log every load that the raw tables' lineage shows and the log lacks."""
     loads = quality.per_feed(raw, lambda rows, _: rows.select("_loaded_at")).groupBy("table_name", "_loaded_at")
-    _log(log, sizes_after_each_load(loads.count()), caller)
-
-
-def import_raw_tables(raw: Mapping[Feed, DataFrame], warehouse: Warehouse, label: str = "import") -> None:
-    """Append rows of existing raw tables with their lineage unchanged, once per ``label``."""
-    side_by_side(warehouse.spark, [partial(warehouse.raw(feed).append, rows, label) for feed, rows in raw.items()])
+    log.append(load_entries(log.read(), sizes_after_each_load(loads.count()), caller))
 
 
 def load_raw_layer(landing: Landing, warehouse: Warehouse, run_time: datetime, caller: Caller = LOADER) -> DataFrame:
@@ -89,10 +86,10 @@ def load_raw_layer(landing: Landing, warehouse: Warehouse, run_time: datetime, c
 
 def _load_report(files: DataFrame, before: DataFrame, after: DataFrame, rejects: DataFrame) -> DataFrame:
     """Sum up a load from the stored tables as they were before and after it."""
-    tables = files.sparkSession.range(1).select(F.explode(F.lit([feed.raw_table for feed in FEEDS])).alias("table_name"))
+    every_table = F.explode(F.lit([feed.raw_table for feed in FEEDS])).alias("table_name")
     evidence = union_all(
         [
-            tables,
+            files.sparkSession.range(1).select(every_table),
             before.withColumnRenamed("count", "before"),
             after.withColumnRenamed("count", "after"),
             _with_table_name(files.selectExpr("file_path", "1 AS landed")),

@@ -7,7 +7,7 @@ only what had been loaded by each rental's ``_validated_at``.
 
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import reduce
+from functools import cache, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from spokehouse.feeds import BIKES, RENTALS, STATIONS, Schema
 from spokehouse.functions.arithmetic import from_units
-from spokehouse.functions.formats import holds
 from spokehouse.functions.geo import Point, exact_point, measured_point, metres_between
+from spokehouse.functions.logic import holds
 from spokehouse.functions.text import is_filled
 from spokehouse.functions.times import hour_number
 from spokehouse.layers.validation import recency, record_schema, rules_of, trim_key
+from spokehouse.operators.columns import computed_once
 from spokehouse.operators.history import with_version_at
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.latest import latest_per_key
@@ -37,6 +38,7 @@ RISK: Schema = dict.fromkeys(FLAGS, "boolean") | {"anomaly_score": "int", "is_hi
 MATCHES: Schema = {"has_matching_bike": "boolean", "has_matching_station": "boolean"}
 
 MICRODEGREES = 1_000_000
+_DEGREES = ("_start_lat", "_start_lon", "_end_lat", "_end_lon")
 
 
 @dataclass(frozen=True)
@@ -70,13 +72,16 @@ def microdegrees(degrees: Column) -> Column:
     return (degrees * MICRODEGREES).cast("long")
 
 
+@cache
+def _gps_km() -> Column:
+    metres = metres_between(Point.of(*_DEGREES[:2]), Point.of(*_DEGREES[2:]))
+    return from_units(metres, 3).cast("decimal(10,3)")
+
+
 def with_gps_distance(rentals: DataFrame) -> DataFrame:
     """Add ``gps_km``, the great-circle distance from start to end; null unless both points can be read."""
-    names = ("_lat_a", "_lon_a", "_lat_b", "_lon_b")
-    degrees = (*measured_point(F.col("start_gps")), *measured_point(F.col("end_gps")))
-    metres = metres_between(Point.of(*names[:2]), Point.of(*names[2:]))
-    located = rentals.withColumns(dict(zip(names, degrees)))
-    return located.withColumn("gps_km", from_units(metres, 3).cast("decimal(10,3)")).drop(*names)
+    located = rentals.withColumns(dict(zip(_DEGREES, (*measured_point("start_gps"), *measured_point("end_gps")))))
+    return computed_once(located, {"gps_km": _gps_km()}).drop(*_DEGREES)
 
 
 def flag_ultra_short_trip(rentals: DataFrame, limits: Thresholds = STANDARD) -> DataFrame:
@@ -147,7 +152,7 @@ def flag_outside_geofence(
     )
     if as_loaded:
         sites = sites.groupBy("y", "x").agg(F.min("since").alias("since"))
-    y, x = map(microdegrees, exact_point(F.col("start_gps")))
+    y, x = map(microdegrees, exact_point("start_gps"))
     fenced = near_any_site(rentals, y, x, at, sites, int(limits.geofence_degrees * MICRODEGREES), "_inside")
     return fenced.withColumn("flag_outside_geofence", is_filled("start_gps") & ~F.col("_inside")).drop("_inside")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.feeds import Schema
 from spokehouse.functions.masks import MANAGER
-from spokehouse.operators.sequences import greatest_number, number_rows
+from spokehouse.operators.sequences import greatest_number
 
 AUDIT_SCHEMA: Schema = {
     "log_id": "bigint",
@@ -41,13 +41,15 @@ def sizes_after_each_load(loads: DataFrame) -> DataFrame:
 def load_entries(log: DataFrame, sizes: DataFrame, caller: Caller) -> DataFrame:
     """The entries to append for loads given as ``table_name``, ``_loaded_at`` and the resulting ``row_count``.
 
-    Loads that ``log`` already holds are left out, so logging can safely be repeated.
+    Loads that ``log`` already holds are left out, so logging can safely be repeated. There is one entry per
+    load and table, however many rows that brought.
     """
     identity = ["executed_at", "target_table", "rows_affected"]
     loads = sizes.select("_loaded_at", "table_name", "row_count").toDF(*identity)
     unlogged = loads.join(log.where("operation = 'LOAD'"), identity, "left_anti")
-    return number_rows(unlogged, identity, "log_id", greatest_number(log, "log_id")).withColumns(
+    return unlogged.withColumns(
         {
+            "log_id": greatest_number(log, "log_id") + F.row_number().over(Window.orderBy(*identity)),
             "operation": F.lit("LOAD"),
             "status": F.lit("SUCCESS"),
             "error_message": F.lit(None).cast("string"),

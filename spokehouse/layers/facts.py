@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.feeds import RENTALS, Schema
 from spokehouse.functions.arithmetic import ratio
+from spokehouse.functions.logic import first_that_holds
 from spokehouse.layers.anomalies import RISK
 from spokehouse.layers.dimensions import DIM_BIKES, DIM_STATIONS, DIM_USERS, STAMPS, Dimension
 from spokehouse.operators.joins import lookup
@@ -58,7 +59,7 @@ def calendar_attributes() -> dict[str, Column]:
 
 def revenue_bucket() -> Column:
     price = F.col("price")
-    return F.coalesce(*(F.when(price < limit, name) for name, limit in REVENUE_BUCKETS.items()), F.lit(TOP_BUCKET))
+    return first_that_holds({name: price < limit for name, limit in REVENUE_BUCKETS.items()}, TOP_BUCKET)
 
 
 def with_trip_attributes(rentals: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from spokehouse.operators.joins import lookup
 ROLES = (MANAGER, ANALYST, OPS)
 UNRESTRICTED_ROLES = (MANAGER, ANALYST)
 
-MASKS: dict[str, Callable[[Column, Column], Column]] = {
+MASKS: dict[str, Callable[[str, Column], Column]] = {
     "email": mask_email,
     "phone": mask_phone,
     "start_gps": mask_position,
@@ -61,7 +61,7 @@ def is_unrestricted() -> Column:
 def apply_masks(rows: DataFrame, role: Column) -> DataFrame:
     """Mask whichever sensitive columns ``rows`` has."""
     present = MASKS.keys() & set(rows.columns)
-    return rows.withColumns({name: MASKS[name](F.col(name), role) for name in present})
+    return rows.withColumns({name: MASKS[name](name, role) for name in present})
 
 
 def masked_for_each_role(rows: DataFrame, roles: Sequence[str] = ROLES) -> DataFrame:

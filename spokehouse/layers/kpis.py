@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.arithmetic import percent, ratio
+from spokehouse.functions.logic import first_that_holds
 from spokehouse.functions.times import moment
 from spokehouse.layers.facts import with_zone
+from spokehouse.operators.columns import named
 from spokehouse.operators.totals import report_total, share_of_total, with_summary
 
 
@@ -79,16 +81,14 @@ ACTIVE_DAYS = 30
 WORKING_STATUSES = ("ACTIVE", "AVAILABLE", "IN_SERVICE")
 MIN_BATTERY, MAX_DAYS_SINCE_SERVICE, ODOMETER_LIMIT_KM = 25, 90, 10_000
 
+_ZONE_FIGURES = ("zone_rentals", "zone_high_risk", "zone_anomaly_pct")
+
 
 def _risk_counts() -> dict[str, Column]:
     hits = {rule.count_column: F.count_if(rule.flag) for rule in RULES}
     return {"total_rentals": F.count("*"), "high_risk_rentals": F.count_if("is_high_risk"), **hits}
 
 
-def _named(columns: dict[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
-
-
 def _risk_figures() -> list[Column | str]:
     score = percent("high_risk_rentals", "total_rentals").alias("anomalous_rental_probability_score")
     return ["total_rentals", "high_risk_rentals", score, *(rule.count_column for rule in RULES)]
@@ -96,20 +96,25 @@ def _risk_figures() -> list[Column | str]:
 
 def anomaly_summary(facts: DataFrame) -> DataFrame:
     """One row: the share of high-risk rentals and the hits of each rule."""
-    return facts.agg(*_named(_risk_counts())).select(*_risk_figures())
+    return facts.agg(*named(_risk_counts())).select(*_risk_figures())
+
+
+def _zone_counts(facts: DataFrame, stations: DataFrame) -> DataFrame:
+    zones = with_zone(facts, stations).groupBy("city_zone").agg(*named(_risk_counts()))
+    rentals, risky = F.col("total_rentals"), F.col("high_risk_rentals")
+    return zones.withColumns(dict(zip(_ZONE_FIGURES, (rentals, risky, percent(risky, rentals)))))
+
+
+def anomaly_by_zone(facts: DataFrame, stations: DataFrame) -> DataFrame:
+    """The share of high-risk rentals per start zone. Unknown stations make up the null zone."""
+    return _zone_counts(facts, stations).select("city_zone", *_ZONE_FIGURES)
 
 
 def anomaly_score(facts: DataFrame, stations: DataFrame) -> DataFrame:
-    """KPI 1: the share of high-risk rentals per start zone, riskiest first, beside the overall figures."""
-    counts = _risk_counts()
-    zones = with_zone(facts, stations).groupBy("city_zone").agg(*_named(counts))
-    of_zone = {
-        "zone_rentals": F.col("total_rentals"),
-        "zone_high_risk": F.col("high_risk_rentals"),
-        "zone_anomaly_pct": percent("high_risk_rentals", "total_rentals"),
-    }
-    report = zones.withColumns(of_zone).withColumns({name: report_total(name) for name in counts})
-    return report.select(*_risk_figures(), "city_zone", *of_zone).orderBy(F.desc("zone_anomaly_pct"), "city_zone")
+    """KPI 1: :func:`anomaly_by_zone`, riskiest zone first, beside the overall figures that it adds up to."""
+    overall = _zone_counts(facts, stations).withColumns({name: report_total(name) for name in _risk_counts()})
+    report = overall.select(*_risk_figures(), "city_zone", *_ZONE_FIGURES)
+    return report.orderBy(F.desc("zone_anomaly_pct"), "city_zone")
 
 
 def anomaly_rule_catalog(facts: DataFrame) -> DataFrame:
@@ -232,8 +237,10 @@ def bike_health(bikes: DataFrame, as_of: datetime) -> DataFrame:
         "HIGH_ODOMETER": "is_odometer_ok",
         "INACTIVE": "is_status_ok",
     }
-    label = F.coalesce(*(F.when(~checks[check], name) for name, check in by_urgency.items()), F.lit("HEALTHY"))
-    readings = bikes.select("bike_id", "bike_type", "status", "battery_level", "odometer_km", "last_service_date", "is_ebike")
+    label = first_that_holds({name: ~checks[check] for name, check in by_urgency.items()}, "HEALTHY")
+    readings = bikes.select(
+        "bike_id", "bike_type", "status", "battery_level", "odometer_km", "last_service_date", "is_ebike"
+    )
     return readings.withColumns({"is_healthy": reduce(and_, checks.values()), **checks, "maintenance_flag": label})
 
 
@@ -279,17 +286,22 @@ def _revenue_figures() -> dict[str, Column]:
 
 def revenue_by_channel(facts: DataFrame) -> DataFrame:
     """Revenue and trip statistics per channel, with its true share of all revenue."""
-    channels = priced_rentals(facts).groupBy("channel").agg(*_named(_revenue_figures()))
+    channels = priced_rentals(facts).groupBy("channel").agg(*named(_revenue_figures()))
     return channels.withColumn("channel_share_pct", share_of_total("total_revenue"))
 
 
-def revenue_shares(facts: DataFrame) -> DataFrame:
-    """Revenue per channel and plan, with shares in which every rental counts once."""
-    lines = (
+def revenue_by_channel_plan(facts: DataFrame) -> DataFrame:
+    """Rentals, revenue and mean price per channel and plan."""
+    return (
         priced_rentals(facts)
         .groupBy("channel", "plan_type")
-        .agg(F.count("*").alias("rentals"), F.sum("price").alias("revenue"))
+        .agg(F.count("*").alias("rentals"), F.sum("price").alias("revenue"), _mean("price").alias("avg_revenue"))
     )
+
+
+def revenue_shares(facts: DataFrame) -> DataFrame:
+    """Revenue per channel and plan, with shares in which every rental counts once."""
+    lines = revenue_by_channel_plan(facts).drop("avg_revenue")
     return lines.withColumns(
         {
             "channel_share_pct": percent(report_total("revenue", "channel"), report_total("revenue")),
@@ -312,7 +324,7 @@ def average_revenue(facts: DataFrame) -> DataFrame:
         priced_rentals(facts)
         .withColumn("plan_type", F.when(has_channel, F.col("plan_type")))
         .groupingSets([["channel"], ["channel", "plan_type"]], "channel", "plan_type")
-        .agg(F.struct(*_named(figures)).alias("own"), (F.grouping("plan_type") == 1).alias("is_channel"))
+        .agg(F.struct(*named(figures)).alias("own"), (F.grouping("plan_type") == 1).alias("is_channel"))
     )
     of_channel = F.max(F.when(F.col("is_channel"), F.col("own"))).over(Window.partitionBy("channel"))
     lines = grains.withColumn("whole", of_channel).where("NOT is_channel").select("*", "whole.*")

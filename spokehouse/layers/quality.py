@@ -38,7 +38,7 @@ def conversion_losses(raw: DataFrame, feed: Feed) -> DataFrame:
     """Per number, date and time field: how many values are blank, converted or lost, and how many differ."""
     fields = [field for field in feed.fields if field.kind.can_fail]
     values = raw.select(
-        *(field.typed().alias(field.name) for field in fields),
+        *(field.typed.alias(field.name) for field in fields),
         *(is_filled(field.name).alias(f"has_{field.name}") for field in fields),
     )
 
@@ -88,9 +88,8 @@ def key_lineage(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def row_errors(raw: DataFrame, feed: Feed) -> DataFrame:
     """Every raw row, copies once, with all the rules that it breaks."""
-    rules = {f"NULL_{feed.key.upper()}": ~is_filled(feed.key), **validation.rules_of(feed).errors}
     judged = validation.convert(raw, feed).select(
-        *LINEAGE, F.trim(feed.key).alias("natural_key"), validation.every_error(rules).alias("codes")
+        *LINEAGE, F.trim(feed.key).alias("natural_key"), validation.every_error(feed).alias("codes")
     )
     listed = judged.withColumns({"validation_errors": F.array_join("codes", "|"), "error_count": F.size("codes")})
     return listed.drop("codes").distinct()
@@ -111,7 +110,7 @@ def load_outcomes(raw: DataFrame, feed: Feed) -> DataFrame:
         "new_keys": previous.isNull(),
         "changed_keys": content != previous,
         "unchanged_keys": content == previous,
-        "invalid_keys": validation.first_error(validation.rules_of(feed).errors).isNotNull(),
+        "invalid_keys": validation.first_error(feed).isNotNull(),
     }
     records = (
         validation.convert(compared, feed)

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.feeds import BIKES, INCREMENTAL_FOLDER, LINEAGE, RENTALS, STATIONS, USERS, Feed, Schema
-from spokehouse.functions.formats import holds
 from spokehouse.functions.geo import is_latitude, is_longitude
+from spokehouse.functions.logic import all_that_hold, first_that_holds, holds
 from spokehouse.functions.text import is_filled, matches
 from spokehouse.operators.latest import latest_per_key
 
@@ -86,9 +86,8 @@ def rules_of(feed: Feed) -> Rules:
     return {STATIONS: _station_rules, BIKES: _bike_rules, USERS: _user_rules, RENTALS: _rental_rules}[feed]()
 
 
-@cache
 def _conversions(feed: Feed) -> dict[str, Column]:
-    return {field.name: field.typed() for field in feed.fields[1:]}
+    return {field.name: field.typed for field in feed.fields[1:]}
 
 
 def record_schema(feed: Feed) -> Schema:
@@ -127,30 +126,23 @@ def convert(rows: DataFrame, feed: Feed) -> DataFrame:
     return rows.withColumns(_conversions(feed))
 
 
-def first_error(errors: Mapping[str, Column]) -> Column:
-    """The code of the first broken rule, or null."""
-    return F.coalesce(*(F.when(broken, code) for code, broken in errors.items()))
+def first_error(feed: Feed) -> Column:
+    """The code of the first rule that a converted row breaks, or null."""
+    return first_that_holds(rules_of(feed).errors)
 
 
-def every_error(errors: Mapping[str, Column]) -> Column:
-    """The codes of all broken rules, as an array."""
-    return F.array_compact(F.array(*(F.when(broken, code) for code, broken in errors.items())))
+def every_error(feed: Feed) -> Column:
+    """The codes of all rules that a converted row breaks, a missing key included, as an array."""
+    return all_that_hold({f"NULL_{feed.key.upper()}": ~is_filled(feed.key), **rules_of(feed).errors})
 
 
 def clean(rows: DataFrame, feed: Feed, validated_at: Column) -> DataFrame:
     """Type and check deduplicated raw rows, giving the columns of :func:`record_schema`."""
-    rules = rules_of(feed)
-    error = first_error(rules.errors)
-    typed = convert(rows, feed).withColumn("_validated_at", validated_at)
-    checked = typed.withColumns(
-        {
-            **rules.checks,
-            "is_valid_record": F.isnull(error),
-            "validation_errors": error,
-            **{name: F.abs(name) for name in rules.unsigned},
-        }
-    )
-    return checked.selectExpr(*record_schema(feed))
+    rules, error = rules_of(feed), first_error(feed)
+    verdict = {"is_valid_record": F.isnull(error), "validation_errors": error}
+    repaired = {name: F.abs(name) for name in rules.unsigned}
+    typed = rows.withColumns({**_conversions(feed), "_validated_at": validated_at})
+    return typed.withColumns({**rules.checks, **verdict, **repaired}).selectExpr(*record_schema(feed))
 
 
 def validate(raw: DataFrame, feed: Feed, validated_at: Column) -> DataFrame:

@@ -1,65 +1,64 @@
 """The probability that the source marks a rental as suspect, by logistic regression on its warning signs."""
 
 from datetime import datetime
+from functools import reduce
+from operator import add
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.fraud import PERSONAL_CHANNELS
 from spokehouse.functions.times import moment
 from spokehouse.layers.anomalies import FLAGS
-from spokehouse.operators.joins import union_all
 from spokehouse.sources.scratch import materialize
 
-
-def _doubling_band(measure: str, lowest: int, highest: int) -> Column:
-    """The measure's power of two, within bounds. Missing and non-positive values each have a band of their own."""
-    value = F.col(measure)
-    power = F.least(F.greatest(F.floor(F.log2(value)), F.lit(lowest)), F.lit(highest))
-    return F.when(value > 0, power.cast("string")).when(value <= 0, "none").otherwise("missing")
+# Where the bands of duration and speed meet. Each band gets a weight of its own.
+DURATION_STEPS_SEC = (1, 120, 240, 480, 2400, 7200)
+SPEED_STEPS_KMH = (2, 5, 25, 100)
 
 
 def warning_signs() -> dict[str, Column]:
-    """The model's inputs. All have few values, so that their combinations number under a million."""
+    """The model's inputs. They are yes or no, and fewer than a million combinations of them are possible."""
+    seconds, speed = F.col("duration_sec"), F.col("speed_kmh")
     return {
         **{flag: F.col(flag) for flag in FLAGS},
         "shares_personal_device": F.col("flag_device_reuse") & F.col("channel").isin(*PERSONAL_CHANNELS),
         "pays_per_ride": F.col("plan_type") == "casual",
         "starts_at_night": F.col("hour_of_day") < 5,
-        "duration_band": _doubling_band("duration_sec", 5, 13),
-        "speed_band": _doubling_band("speed_kmh", 0, 6),
+        "lacks_duration": seconds.isNull(),
+        **{f"lasts_{step}_sec": seconds >= step for step in DURATION_STEPS_SEC},
+        "lacks_speed": speed.isNull(),
+        **{f"reaches_{step}_kmh": speed >= step for step in SPEED_STEPS_KMH},
     }
 
 
-def fit(labelled: DataFrame, signs: list[str], penalty: float = 1e-3) -> PipelineModel:
-    """Learn ``is_flagged`` from the ``signs`` columns.
+def _fit(labelled: DataFrame, bits: list[Column], penalty: float) -> LogisticRegressionModel:
+    """Learn ``is_flagged`` from the ``bits`` of ``signs``.
 
     Rentals are counted per combination of signs, which loses nothing and is the only pass over them. The
     counts are then put in a fixed order, so that the same rentals always give the very same model.
     """
-    counts = labelled.groupBy(*signs, F.col("is_flagged").cast("double").alias("label")).agg(
-        F.count("*").cast("double").alias("weight")
-    )
+    votes = labelled.selectExpr("signs", "double(is_flagged) AS label", "1D AS weight")
     # Half a rental of each class keeps the fit defined when a class is absent.
-    prior = labelled.sparkSession.range(2).selectExpr("double(id) AS label", "0.5D AS weight")
-    cells = union_all([counts, prior]).repartition(1).sortWithinPartitions(*signs, "label")
-    stages = [
-        FeatureHasher(inputCols=signs, outputCol="features", numFeatures=1 << 12),
-        LogisticRegression(weightCol="weight", regParam=penalty, maxIter=40, tol=1e-5),
-    ]
-    return Pipeline(stages=stages).fit(cells)
+    prior = labelled.sparkSession.range(2).selectExpr("0L", "double(id)", "0.5D")
+    counts = votes.union(prior).groupBy("signs", "label").agg(F.sum("weight").alias("weight"))
+    cells = counts.coalesce(1).sortWithinPartitions("signs", "label")
+    learner = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=50, tol=1e-4)
+    return learner.fit(cells.withColumn("features", array_to_vector(F.array(*bits))))
 
 
-def rental_risk(facts: DataFrame, cutoff: datetime) -> DataFrame:
+def rental_risk(facts: DataFrame, cutoff: datetime, penalty: float = 1e-3) -> DataFrame:
     """Learn from the labelled rentals before ``cutoff``, and give every later one its probability."""
-    signs = warning_signs()
+    signs = list(warning_signs().values())
+    packed = reduce(add, (F.when(sign, 1 << place).otherwise(0).cast("long") for place, sign in enumerate(signs)))
+    bits = [F.getbit("signs", F.lit(place)) for place in range(len(signs))]
     shown = ["rental_id", "is_flagged", "anomaly_score"]
-    described = facts.withColumns({**signs, "is_past": F.col("start_time") < moment(cutoff)})
-    rentals = materialize(described.select(*shown, *signs, "is_past"))
-    model = fit(rentals.where("is_past AND is_flagged IS NOT NULL"), list(signs))
-    scored = model.transform(rentals.where("NOT is_past"))
-    return scored.select(*shown, vector_to_array("probability")[1].alias("risk_probability"))
+    is_past = F.col("start_time") < moment(cutoff)
+    rentals = materialize(facts.select(*shown, "start_time", packed.alias("signs")))
+
+    model = _fit(rentals.where(is_past & F.isnotnull("is_flagged")), bits, penalty)
+    terms = (bit * weight for bit, weight in zip(bits, model.coefficients.toArray().tolist()))
+    log_odds = reduce(add, terms, F.lit(model.intercept))
+    return rentals.where(~is_past).select(*shown, (1 / (1 + F.exp(-log_odds))).alias("risk_probability"))

@@ -2,13 +2,12 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import eq
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keys are at most a few hundred bytes each, so this many fit every executor with room to spare.
-MAX_BROADCAST_KEYS = 2_000_000
+# The loader admits no id or device name of over 200 characters, so this many keys always fit an executor.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def lookup(
@@ -26,23 +25,26 @@ def lookup(
     by the same keys does not. Joining on the keys' hash as well gives both sides a shuffle of their own,
     and gives the merge a number to sort by in place of ids that all begin alike.
     """
-    theirs = [f"_their_{key}" for key in keys]
-    equal = F.equal_null if nulls_match else eq
-    terms = [F.xxhash64(*keys) == F.xxhash64(*theirs)]
-    terms += [equal(F.col(key), F.col(their)) for key, their in zip(keys, theirs)]
-    if condition is not None:
-        terms.append(condition)
-    return rows.join(table.withColumnsRenamed(dict(zip(keys, theirs))), terms, how).drop(*theirs)
+    theirs = {key: f"_their_{key}" for key in keys}
+    equals = "<=>" if nulls_match else "="
+    same_hash = f"xxhash64({', '.join(theirs)}) = xxhash64({', '.join(theirs.values())})"
+    matched = F.expr(" AND ".join([same_hash, *(f"{key} {equals} {their}" for key, their in theirs.items())]))
+    joined = rows.join(table.withColumnsRenamed(theirs), matched if condition is None else matched & condition, how)
+    return joined.drop(*theirs.values())
+
+
+def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
+    """Mark rows of keys for broadcasting, provided that the caller's count of them is within the limit."""
+    return F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys
 
 
 def restrict(table: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
-    """The rows of a large table that match one of ``keys``, of which the caller has counted ``at_most``.
+    """The rows of a large table that match one of ``keys``, of which there are ``at_most``.
 
-    Few enough keys are broadcast, so that the table is filtered where it lies and never shuffled.
+    With few enough keys, the table is filtered where it lies and never shuffled.
     """
-    if at_most <= MAX_BROADCAST_KEYS:
-        return table.join(F.broadcast(keys), keys.columns, "left_semi")
-    return lookup(table, keys.distinct(), keys.columns, "left_semi")
+    few = at_most <= MAX_BROADCAST_KEYS
+    return lookup(table, F.broadcast(keys) if few else keys.distinct(), keys.columns, "left_semi")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

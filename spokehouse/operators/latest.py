@@ -10,7 +10,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[Colum
     """Keep the row of each key that is greatest in the ``recency`` columns.
 
     Spark applies the limit before the shuffle too, so each task sends one row per key however often that
-    key was repeated.
+    key was repeated. The keys' hash gives both sorts a number to go by in place of ids that all begin alike.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, recency))
+    newest_first = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*map(F.desc, recency))
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")

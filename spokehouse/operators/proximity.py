@@ -5,15 +5,15 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.formats import holds
 from spokehouse.functions.geo import Point, cartesian_metres, metres_between
+from spokehouse.functions.logic import holds
 from spokehouse.operators.joins import lookup
 
 _CELL = ["_cell_y", "_cell_x"]
 _CUBE = ["_cube_x", "_cube_y", "_cube_z"]
 
 
-def _cell_coverage(sites: DataFrame, reach: int) -> DataFrame:
+def cell_coverage(sites: DataFrame, reach: int) -> DataFrame:
     """One row per square cell of side ``reach``, saying how much of it lies within reach of a site.
 
     A site covers its own cell entirely, and of each of the eight cells around it a rectangle anchored at the
@@ -70,7 +70,7 @@ def near_any_site(
         return along_y & along_x & (part["since"] <= at)
 
     near = holds((F.col("_covered_since") <= at) | F.exists("_parts", covers))
-    found = lookup(placed, _cell_coverage(sites, reach), _CELL).withColumn(name, near)
+    found = lookup(placed, cell_coverage(sites, reach), _CELL).withColumn(name, near)
     return found.drop("_y", "_x", *_CELL, "_covered_since", "_parts")
 
 

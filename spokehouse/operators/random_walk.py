@@ -43,6 +43,14 @@ def _cancelling_weights(state: DataFrame, waves: list[str]) -> np.ndarray:
     return last + shifts @ amounts
 
 
+def _better_mix(state: DataFrame, waves: list[str], *options: np.ndarray) -> tuple[np.ndarray, float]:
+    """The weights that leave the least residual in all, and the largest residual that they leave at a node."""
+    residuals = [F.abs(_mix(waves, weights)) for weights in options]
+    norms = state.agg(*(F.struct(F.sum(left).alias("total"), F.max(left).alias("peak")) for left in residuals)).first()
+    weights, norm = min(zip(options, norms), key=lambda option: option[1].total or 0.0)
+    return weights, norm.peak or 0.0
+
+
 def stationary_shares(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, steps_per_pass: int = 8
 ) -> DataFrame:
@@ -62,11 +70,7 @@ def stationary_shares(
     error = 1.0
     while error > tolerance:
         state = materialize(_propagated(state, steps, waves))
-        options = [np.eye(len(waves))[-1], _cancelling_weights(state, waves)]
-        residuals = [F.abs(_mix(waves, weights)) for weights in options]
-        norms = state.agg(*(F.coalesce(norm(left), F.lit(0.0)) for left in residuals for norm in (F.sum, F.max))).first()
-        better = int(norms[2] < norms[0])
-        weights, error = options[better], norms[2 * better + 1]
+        weights, error = _better_mix(state, waves, np.eye(len(waves))[-1], _cancelling_weights(state, waves))
         visits = F.col("visits") + _mix(waves, 1 - np.cumsum(weights))
         state = state.select("node", visits.alias("visits"), _mix(waves, weights).alias(waves[0]))
     return state.select("node", (F.col("visits") / state.agg(F.sum("visits")).scalar()).alias("share"))

@@ -1,59 +1 @@
-"""Each anomaly rule on its own, over every rental whether valid or not, with the values that it judged."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from spokehouse.analytics import fraud
-from spokehouse.feeds import BIKES, RENTALS, STATIONS
-from spokehouse.layers import anomalies
-from spokehouse.plans.context import snapshot
-from spokehouse.sources.inputs import Inputs
-
-
-def _rentals(spark: SparkSession, folder: str) -> DataFrame:
-    return snapshot(spark, folder).records(RENTALS).withColumn("reported_km", anomalies.reported_km())
-
-
-def flag_ultra_short_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether a rental is reported as lasting under a minute."""
-    flagged = anomalies.flag_ultra_short_trip(_rentals(spark, folder))
-    return flagged.select("rental_id", "duration_sec", "flag_ultra_short_trip")
-
-
-def trip_gps_distance(spark: SparkSession, folder: str) -> DataFrame:
-    """The great-circle distance between a rental's start and end."""
-    return anomalies.with_gps_distance(_rentals(spark, folder)).select("rental_id", "start_gps", "end_gps", "gps_km")
-
-
-def flag_gps_mismatch(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the reported distance is more than 20% off the distance between the two positions."""
-    flagged = anomalies.flag_gps_mismatch(_rentals(spark, folder))
-    return flagged.select("rental_id", "reported_km", "gps_km", "flag_gps_mismatch")
-
-
-def flag_zero_battery_ebike(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether a rental's bike is an e-bike last reported with an empty battery."""
-    flagged = anomalies.flag_zero_battery_ebike(_rentals(spark, folder), Inputs(spark, folder).raw(BIKES))
-    return flagged.select("rental_id", "bike_id", "bike_type", "battery_level", "flag_zero_battery_ebike")
-
-
-def flag_unrealistic_speed(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the reported distance and duration imply more than 50 km/h."""
-    flagged = anomalies.flag_unrealistic_speed(_rentals(spark, folder))
-    return flagged.select("rental_id", "duration_sec", "reported_km", "flag_unrealistic_speed")
-
-
-def flag_device_reuse(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether another account used a rental's device within 24 hours."""
-    flagged = anomalies.flag_device_reuse(_rentals(spark, folder))
-    return flagged.select("rental_id", "user_id", "device_info", "start_time", "flag_device_reuse")
-
-
-def flag_outside_geofence(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether a rental starts away from every known station."""
-    flagged = anomalies.flag_outside_geofence(_rentals(spark, folder), Inputs(spark, folder).raw(STATIONS))
-    return flagged.select("rental_id", "start_gps", "flag_outside_geofence")
-
-
-def rule_agreement(spark: SparkSession, folder: str) -> DataFrame:
-    """Which rules fire together on valid rentals, and how often the source's own flag agrees."""
-    return fraud.rule_agreement(snapshot(spark, folder).facts)
+"""The anomaly rules."""

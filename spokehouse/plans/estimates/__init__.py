@@ -1,46 +1 @@
-"""Queries whose results are estimated or learned, and so have bounds rather than an SQL definition."""
-
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
-
-from spokehouse.analytics import riders, traffic
-from spokehouse.learning import demand, outliers, risk, segments
-from spokehouse.plans.context import AS_OF, MID_MONTH, SEASON_START, snapshot
-
-
-def approx_active_riders(spark: SparkSession, folder: str) -> DataFrame:
-    """Different active riders by zone and week, by zone, by week and in all, within 5%."""
-    now = snapshot(spark, folder)
-    return riders.active_rider_estimates(now.rentals, now.stations)
-
-
-def approx_trip_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Low, middle and high quantiles of duration, distance, speed and price per channel."""
-    return traffic.trip_quantiles(snapshot(spark, folder).trips)
-
-
-def learned_rental_risk(spark: SparkSession, folder: str, cutoff: datetime = datetime(2025, 2, 1)) -> DataFrame:
-    """The probability of being suspect for each rental from ``cutoff`` on, learned from the earlier ones."""
-    return risk.rental_risk(snapshot(spark, folder).facts, cutoff)
-
-
-def learned_zone_demand(
-    spark: SparkSession, folder: str, start: datetime = SEASON_START, cutoff: datetime = MID_MONTH
-) -> DataFrame:
-    """Forecast and actual departures of each zone in every hour of the two weeks from ``cutoff``."""
-    now = snapshot(spark, folder)
-    return demand.zone_demand(now.rentals, now.stations, start, cutoff)
-
-
-def learned_rider_segments(
-    spark: SparkSession, folder: str, start: datetime = SEASON_START, end: datetime = AS_OF
-) -> DataFrame:
-    """The riders of a period in five groups of similar habits."""
-    now = snapshot(spark, folder)
-    return segments.rider_segments(segments.riding_habits(now.rentals, now.users, start, end))
-
-
-def learned_trip_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """The rentals that no rule flagged, ranked by how far they stray from their route, rider and hour."""
-    return outliers.trip_outliers(snapshot(spark, folder).facts)
+"""Estimates and models."""

@@ -1,60 +1 @@
-"""What each role and each staff login gets to see."""
-
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
-
-from spokehouse.layers import governance, staff_kpis
-from spokehouse.layers.dimensions import DIM_STATIONS, DIM_USERS, PERIOD
-from spokehouse.layers.facts import with_zone
-from spokehouse.layers.star import publish
-from spokehouse.plans.context import AS_OF, snapshot
-
-
-def mask_user_contacts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each rider's email address and phone number as each role sees them."""
-    return governance.masked_for_each_role(snapshot(spark, folder).users.select("user_id", "email", "phone"))
-
-
-def mask_rental_gps(spark: SparkSession, folder: str) -> DataFrame:
-    """Each rental's start and end position as each role sees them."""
-    return governance.masked_for_each_role(snapshot(spark, folder).rentals.select("rental_id", "start_gps", "end_gps"))
-
-
-def rentals_for_zone(spark: SparkSession, folder: str) -> DataFrame:
-    """The rentals that each login may see."""
-    now = snapshot(spark, folder)
-    zoned = with_zone(now.rentals, now.stations, name="start_city_zone")
-    shown = zoned.select("rental_id", "start_station_id", "start_city_zone", "start_time", "price")
-    return governance.served_by_zone(shown, now.inputs.role_mapping(), "start_city_zone")
-
-
-def stations_for_zone(spark: SparkSession, folder: str) -> DataFrame:
-    """The station versions that each login may see, without coordinates for field staff."""
-    now = snapshot(spark, folder)
-    versions = now.history(DIM_STATIONS).select(*DIM_STATIONS.attributes, *PERIOD)
-    return governance.served_by_zone(versions, now.inputs.role_mapping())
-
-
-def users_for_region(spark: SparkSession, folder: str) -> DataFrame:
-    """The rider versions that each login may see, with contact data masked for its role."""
-    now = snapshot(spark, folder)
-    versions = now.history(DIM_USERS).select(*DIM_USERS.attributes, *PERIOD)
-    return governance.served_by_region(versions, now.inputs.role_mapping())
-
-
-def governed_rentals_full(spark: SparkSession, folder: str, login: str | None = None) -> DataFrame:
-    """The wide rental view of every login.
-
-    The tables and views of one ``login``, by default the session's user, are published as ``governed_<name>``.
-    """
-    now = snapshot(spark, folder)
-    mapping = now.inputs.role_mapping()
-    publish(governance.governed_star(now.star, governance.grant_of(mapping, login)), now.as_of, prefix="governed_")
-    return governance.served_rentals_full(now.star.rentals_full, mapping)
-
-
-def governed_kpis(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The headline KPIs over the rows that each login may see."""
-    now = snapshot(spark, folder, as_of)
-    return staff_kpis.kpis_by_login(now.star, now.inputs.role_mapping(), as_of)
+"""Masks and row filters."""

@@ -1,91 +1 @@
-"""Queries on the landed files, which they first restore from the line archive."""
-
-from datetime import datetime
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from spokehouse.feeds import CSV, NDJSON, RENTALS, USERS, Feed
-from spokehouse.functions.times import moment
-from spokehouse.jobs import batch, raw_layer
-from spokehouse.layers.audit import LOADER, Caller
-from spokehouse.operators.joins import union_all
-from spokehouse.plans.context import AS_OF, empty_warehouse
-from spokehouse.session import side_by_side
-from spokehouse.sources import archive, records
-from spokehouse.sources.inputs import Inputs
-from spokehouse.sources.landing import Landing
-from spokehouse.sources.scratch import scratch_path
-
-
-def _restored_landing(spark: SparkSession, folder: str) -> Landing:
-    return archive.restore(Inputs(spark, folder).landed_lines(), Landing(spark, scratch_path(spark)))
-
-
-def ingest_csv(spark: SparkSession, folder: str, feed: Feed = USERS) -> DataFrame:
-    """The loadable lines of a feed's CSV files as all-string rows."""
-    return records.parse_lines(_restored_landing(spark, folder).readable_lines([feed], [CSV])).rows(feed)
-
-
-def ingest_ndjson(spark: SparkSession, folder: str) -> DataFrame:
-    """The loadable lines of the rentals' JSON files, flattened to all-string rows."""
-    return records.parse_lines(_restored_landing(spark, folder).readable_lines([RENTALS], [NDJSON])).rows(RENTALS)
-
-
-def ingest_feed(spark: SparkSession, folder: str, feed: Feed = RENTALS, run_time: datetime = AS_OF) -> DataFrame:
-    """All of a feed's files, whatever their folder, format and compression, as one stored raw table."""
-    delivery = records.parse_lines(_restored_landing(spark, folder).readable_lines([feed]))
-    table = empty_warehouse(spark).raw(feed)
-    table.append(delivery.rows(feed).withColumn("_loaded_at", moment(run_time)))
-    return table.read()
-
-
-def ingest_rejects(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
-    """Load every readable file, and return the lines that went into quarantine instead."""
-    warehouse = empty_warehouse(spark)
-    delivery = records.parse_lines(_restored_landing(spark, folder).readable_lines())
-    raw_layer.store_delivery(delivery, warehouse, run_time)
-    return warehouse.rejects().read()
-
-
-def ingest_variant(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
-    """Store the rentals' whole JSON records, and read from them what the fixed schema leaves out."""
-    table = empty_warehouse(spark).payloads()
-    whole = records.whole_records(_restored_landing(spark, folder).readable_lines([RENTALS], [NDJSON]))
-    raw_layer.append_new_files(table, whole.withColumn("_loaded_at", moment(run_time)))
-    record = F.col("record")
-    return table.read().select(
-        *records.POSITION,
-        "payload",
-        records.json_kind(record).alias("json_kind"),
-        F.array_join(records.extra_members(record, RENTALS), ",").alias("extra_members"),
-        records.string_member(record, "$.app.version").alias("app_version"),
-    )
-
-
-def landing_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed files with their size and upload time, and whether each is loaded yet."""
-    inputs = Inputs(spark, folder)
-    loaded = union_all(raw.select("_source_file") for raw in inputs.raw_tables().values())
-    return archive.inventory(inputs.landed_lines(), loaded)
-
-
-def load_raw_layer(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
-    """Append the landed files to a copy of the raw tables, each file once, and report on the load."""
-    warehouse = empty_warehouse(spark)
-    copy = partial(raw_layer.import_raw_tables, Inputs(spark, folder).raw_tables(), warehouse)
-    landing, _ = side_by_side(spark, [partial(_restored_landing, spark, folder), copy])
-    return raw_layer.load_raw_layer(landing, warehouse, run_time)
-
-
-def audit_log(spark: SparkSession, folder: str, caller: Caller = LOADER) -> DataFrame:
-    """The stored log of all loads so far, each with the size that it left its table at."""
-    log = empty_warehouse(spark).audit_log()
-    raw_layer.log_past_loads(Inputs(spark, folder).raw_tables(), log, caller)
-    return log.read()
-
-
-def files_to_kpis(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
-    """Take the landed files through every layer, and return the headline figures of the five KPIs."""
-    return batch.files_to_kpis(spark, _restored_landing(spark, folder).folder.uri, scratch_path(spark), run_time)
+"""Loading landed files."""

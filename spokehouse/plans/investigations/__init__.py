@@ -1,36 +1 @@
-"""Queries that give investigators leads on abuse and theft."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from spokehouse.analytics import bikes, fraud, pickups
-from spokehouse.feeds import RENTALS, STATIONS
-from spokehouse.layers.anomalies import flag_outside_geofence
-from spokehouse.plans.context import snapshot
-
-
-def riskiest_riders(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 riders with the most high-risk rentals in each region."""
-    now = snapshot(spark, folder)
-    return fraud.riskiest_riders(now.facts, now.users)
-
-
-def device_sharing_rings(spark: SparkSession, folder: str) -> DataFrame:
-    """Accounts linked through chains of shared personal devices. Invalid rentals are evidence too."""
-    return fraud.device_sharing_rings(snapshot(spark, folder).records(RENTALS))
-
-
-def bike_trip_breaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Rentals of bikes that were still rented out, or that had moved since their last rental."""
-    return bikes.trip_breaks(snapshot(spark, folder).rentals)
-
-
-def nearest_station(spark: SparkSession, folder: str) -> DataFrame:
-    """The nearest station within 500 metres of each pickup, against the reported one."""
-    now = snapshot(spark, folder)
-    return pickups.nearest_stations(now.rentals, now.stations)
-
-
-def pickup_hotspots(spark: SparkSession, folder: str) -> DataFrame:
-    """Connected areas in which riders pick up bikes away from every station."""
-    now = snapshot(spark, folder)
-    return pickups.hotspots(flag_outside_geofence(now.rentals, now.inputs.raw(STATIONS)))
+"""Abuse and theft."""

@@ -5,7 +5,8 @@ WITH RECURSIVE uses AS (
     GROUP BY ALL
 ),
 links AS (
-    SELECT DISTINCT a.user_id, b.user_id AS partner FROM uses AS a JOIN uses AS b USING (device_info) WHERE a.user_id <> b.user_id
+    SELECT DISTINCT a.user_id, b.user_id AS partner
+    FROM uses AS a JOIN uses AS b USING (device_info) WHERE a.user_id <> b.user_id
 ),
 reached AS (
     SELECT user_id, partner FROM links

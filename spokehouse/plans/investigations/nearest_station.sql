@@ -9,8 +9,8 @@ SELECT
 FROM (
     SELECT
         rental_id, start_station_id, station_id,
-        sin(radians(latitude - lat) / 2) ** 2 + cos(radians(lat)) * cos(radians(latitude)) * sin(radians(longitude - lon) / 2) ** 2
-            AS haversine,
+        sin(radians(latitude - lat) / 2) ** 2
+            + cos(radians(lat)) * cos(radians(latitude)) * sin(radians(longitude - lon) / 2) ** 2 AS haversine,
         floor(2 * 6371000 * asin(sqrt(if(haversine > 1, 1, haversine))) + 0.5) AS metres
     FROM trips
     JOIN measured_points ON text = start_gps

@@ -15,10 +15,10 @@ SELECT
     count(DISTINCT cell) AS cells,
     count(*) AS rentals,
     count(DISTINCT nullif(user_id, '')) AS riders,
-    (sign(sum(pickup_lat)) * (((2000000 * abs(sum(pickup_lat)))::BIGINT + rentals) // (2 * rentals)) * 0.000001)::DECIMAL(10, 6)
-        AS centre_lat,
-    (sign(sum(pickup_lon)) * (((2000000 * abs(sum(pickup_lon)))::BIGINT + rentals) // (2 * rentals)) * 0.000001)::DECIMAL(10, 6)
-        AS centre_lon
+    (sign(sum(pickup_lat)) * (((2000000 * abs(sum(pickup_lat)))::BIGINT + rentals) // (2 * rentals)) * 0.000001)
+        ::DECIMAL(10, 6) AS centre_lat,
+    (sign(sum(pickup_lon)) * (((2000000 * abs(sum(pickup_lon)))::BIGINT + rentals) // (2 * rentals)) * 0.000001)
+        ::DECIMAL(10, 6) AS centre_lon
 FROM pickups
 JOIN (SELECT cell, min(other) AS area FROM reached GROUP BY cell) USING (cell)
 GROUP BY area

@@ -1,8 +1,8 @@
 SELECT
     user_id,
     region,
-    (row_number() OVER (PARTITION BY region ORDER BY count(*) FILTER (is_high_risk) DESC, sum(anomaly_score) DESC, user_id))::INT
-        AS risk_rank,
+    (row_number() OVER (PARTITION BY region ORDER BY count_if(is_high_risk) DESC, sum(anomaly_score) DESC, user_id))
+        ::INT AS risk_rank,
     count(*) AS rentals,
     count(*) FILTER (is_high_risk) AS high_risk_rentals,
     sum(anomaly_score)::BIGINT AS total_score,

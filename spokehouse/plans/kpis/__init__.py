@@ -1,79 +1 @@
-"""The KPI views, each also published under its name, and their figures at their own grains."""
-
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
-
-from spokehouse.layers import kpis
-from spokehouse.layers.star import published
-from spokehouse.plans.context import AS_OF, snapshot
-
-
-def kpi1_anomaly_score(spark: SparkSession, folder: str) -> DataFrame:
-    """The share of high-risk rentals, overall and by start zone."""
-    now = snapshot(spark, folder)
-    return published("kpi1_anomaly_score", kpis.anomaly_score(now.facts, now.stations))
-
-
-def kpi2_station_availability(spark: SparkSession, folder: str) -> DataFrame:
-    """Each station's estimated utilization, and whether it needs rebalancing."""
-    now = snapshot(spark, folder)
-    return published("kpi2_station_availability", kpis.station_availability(now.trips, now.stations))
-
-
-def kpi3_rider_engagement(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The share of riders who rode in the last 30 days, overall and by region, with activity by plan."""
-    now = snapshot(spark, folder, as_of)
-    return published("kpi3_rider_engagement", kpis.rider_engagement(now.rentals, now.users, as_of))
-
-
-def kpi4_fleet_health(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Every bike against the maintenance thresholds, and the fleet's health index."""
-    return published("kpi4_fleet_health", kpis.fleet_health(snapshot(spark, folder, as_of).bikes, as_of))
-
-
-def kpi5_arr_by_channel(spark: SparkSession, folder: str) -> DataFrame:
-    """Average rental revenue by channel, broken down by plan."""
-    return published("kpi5_arr_by_channel", kpis.average_revenue(snapshot(spark, folder).facts))
-
-
-def anomaly_rule_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """The six anomaly rules with their wording and hit rates."""
-    return published("anomaly_rule_catalog", kpis.anomaly_rule_catalog(snapshot(spark, folder).facts))
-
-
-def revenue_share_by_channel(spark: SparkSession, folder: str) -> DataFrame:
-    """Each channel's and plan's true share of revenue."""
-    return kpis.revenue_shares(snapshot(spark, folder).rentals)
-
-
-def anomaly_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The overall risk figures as one row."""
-    return kpis.anomaly_summary(snapshot(spark, folder).facts)
-
-
-def engagement_summary(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The overall engagement figures as one row, which exists even when nobody rode lately."""
-    now = snapshot(spark, folder, as_of)
-    return kpis.engagement_summary(now.rentals, now.users, as_of)
-
-
-def engagement_by_region(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Registered and active riders, one row per region."""
-    now = snapshot(spark, folder, as_of)
-    return kpis.engagement_by_region(now.rentals, now.users, as_of)
-
-
-def engagement_by_plan(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Recent riders, rentals and mean price, one row per plan."""
-    return kpis.engagement_by_plan(snapshot(spark, folder, as_of).rentals, as_of)
-
-
-def fleet_summary(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The fleet's health figures as one row."""
-    return kpis.fleet_summary(snapshot(spark, folder, as_of).bikes, as_of)
-
-
-def revenue_by_channel(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue, trip statistics and true revenue share, one row per channel."""
-    return kpis.revenue_by_channel(snapshot(spark, folder).facts)
+"""The KPIs."""

@@ -18,6 +18,7 @@ FROM (
         ('flag_outside_geofence', 'RULE_06', 'Outside Station Geofence',
             'start_gps > ~500m from any known station', 'Unauthorized pickup, station bypass')
     ) AS rules (flag, rule_id, rule_name, rule_definition, use_case)
-    LEFT JOIN (UNPIVOT (SELECT sum(COLUMNS('^flag_')::INT)::BIGINT FROM facts) ON COLUMNS(*) INTO NAME flag VALUE hit_count)
-        USING (flag)
+    LEFT JOIN (
+        UNPIVOT (SELECT sum(COLUMNS('^flag_')::INT)::BIGINT FROM facts) ON COLUMNS(*) INTO NAME flag VALUE hit_count
+    ) USING (flag)
 )

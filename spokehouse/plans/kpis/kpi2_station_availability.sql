@@ -1,9 +1,10 @@
 -- Utilization is the fraction `ridden` / `offered` in hundredths of a percent, rounded in whole numbers.
 SELECT
     * EXCLUDE (ridden, offered),
-    (sign(ridden) * sign(offered) * ((2 * abs(ridden) + abs(offered)) // (2 * abs(offered)))::BIGINT * 0.01)::DECIMAL(18, 2)
+    (sign(ridden * offered) * ((2 * abs(ridden) + abs(offered)) // (2 * abs(offered)))::BIGINT * 0.01)::DECIMAL(18, 2)
         AS estimated_utilization_pct,
-    if(estimated_utilization_pct > 100, 0, 100 - estimated_utilization_pct)::DECIMAL(18, 2) AS station_availability_score,
+    if(estimated_utilization_pct > 100, 0, 100 - estimated_utilization_pct)::DECIMAL(18, 2)
+        AS station_availability_score,
     if(estimated_utilization_pct > 80, 'REBALANCE_NEEDED', if(estimated_utilization_pct > 60, 'MONITOR', 'HEALTHY'))
         AS availability_status
 FROM (

@@ -6,7 +6,7 @@ SELECT
     )::DECIMAL(5, 2) AS revenue_share_pct,
     plan_type,
     rentals AS plan_rentals,
-    (((200 * revenue)::BIGINT + rentals) // (2 * rentals) * 0.01)::DECIMAL(10, 2) AS plan_avg_revenue,
+    avg_revenue AS plan_avg_revenue,
     revenue AS plan_total_revenue
 FROM revenue_by_channel AS whole
-LEFT JOIN revenue_share_by_channel USING (channel)
+LEFT JOIN revenue_by_channel_plan USING (channel)

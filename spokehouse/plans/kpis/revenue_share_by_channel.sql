@@ -6,6 +6,10 @@ SELECT
     ((20000 * cents + all_cents) // nullif(2 * all_cents, 0) * 0.01)::DECIMAL(5, 2) AS total_share_pct
 FROM (
     SELECT *, sum(cents) OVER (PARTITION BY channel) AS channel_cents, sum(cents) OVER () AS all_cents
-    FROM (SELECT upper(channel), upper(plan_type), count(*), sum((price * 100)::BIGINT) FROM trips WHERE price NOTNULL GROUP BY ALL)
-        AS lines (channel, plan_type, rentals, cents)
+    FROM (
+        SELECT shown_channel, shown_plan, count(*), sum((price * 100)::BIGINT)
+        FROM trips
+        WHERE price IS NOT NULL
+        GROUP BY ALL
+    ) AS lines (channel, plan_type, rentals, cents)
 )

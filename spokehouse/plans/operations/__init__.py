@@ -1,54 +1 @@
-"""Queries for running the service: rebalancing, workshop planning, engagement and revenue."""
-
-from datetime import date, datetime
-
-from pyspark.sql import DataFrame, SparkSession
-
-from spokehouse.analytics import bikes, riders, stations, traffic
-from spokehouse.plans.context import AS_OF, snapshot
-
-
-def station_time_availability(
-    spark: SparkSession, folder: str, start: datetime = datetime(2025, 2, 1), end: datetime = AS_OF
-) -> DataFrame:
-    """The share of a period in which each station had at least one bike and one free dock."""
-    now = snapshot(spark, folder)
-    return stations.time_availability(now.rentals, now.stations, now.inputs.station_stock(), start, end)
-
-
-def station_net_flow(spark: SparkSession, folder: str) -> DataFrame:
-    """Each station's daily departures, arrivals and accumulated surplus of bikes."""
-    now = snapshot(spark, folder)
-    return stations.daily_net_flow(now.rentals, now.stations)
-
-
-def station_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Where the fleet ends up in the long run."""
-    now = snapshot(spark, folder)
-    return stations.fleet_drift(now.rentals, now.stations)
-
-
-def bike_usage_since_service(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Each bike's maintenance label with its rentals, kilometres and seconds since the last service."""
-    now = snapshot(spark, folder, as_of)
-    return bikes.usage_since_service(now.rentals, now.bikes, as_of)
-
-
-def zone_flows(spark: SparkSession, folder: str) -> DataFrame:
-    """Traffic, revenue and median trip time between zones, by weekday and hour."""
-    now = snapshot(spark, folder)
-    return traffic.zone_flows(now.trips, now.stations)
-
-
-def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue by zone, channel and bucket with subtotals, and the part of it from high-risk rentals."""
-    now = snapshot(spark, folder)
-    return traffic.revenue_rollup(now.facts, now.stations)
-
-
-def engagement_trend(
-    spark: SparkSession, folder: str, first: date = date(2024, 12, 31), last: date = AS_OF.date()
-) -> DataFrame:
-    """The 30-day engagement ratio and the dormant riders of each region, day by day."""
-    now = snapshot(spark, folder)
-    return riders.engagement_trend(now.rentals, now.users, first, last)
+"""Running the service."""

@@ -1,5 +1,6 @@
 WITH rider_days AS (
-    SELECT user_id, region, registration_date, DATE '2024-12-31' + unnest(range(61))::INT AS report_date FROM current_users
+    SELECT user_id, region, registration_date, DATE '2024-12-31' + unnest(range(61))::INT AS report_date
+    FROM current_users
 )
 SELECT
     report_date,
@@ -8,7 +9,8 @@ SELECT
     count(*) FILTER (is_registered AND last_ride >= report_date - 30) AS active_riders,
     count(*) FILTER (is_registered AND last_ride < report_date - 30) AS dormant_riders,
     count(*) FILTER (is_registered AND last_ride IS NULL) AS never_rode,
-    ((20000 * active_riders + registered_riders) // nullif(2 * registered_riders, 0) * 0.01)::DECIMAL(5, 2) AS engagement_pct
+    ((20000 * active_riders + registered_riders) // nullif(2 * registered_riders, 0) * 0.01)::DECIMAL(5, 2)
+        AS engagement_pct
 FROM (
     SELECT
         *,

@@ -1,7 +1,8 @@
 WITH opened AS (
     SELECT station_id, capacity, (
         SELECT bikes_docked FROM station_stock AS stock
-        WHERE trim(stock.station_id, ' ') = station.station_id AND counted_at <= TIMESTAMP '2025-02-01' AND bikes_docked NOTNULL
+        WHERE trim(stock.station_id, ' ') = station.station_id
+            AND counted_at <= TIMESTAMP '2025-02-01' AND bikes_docked NOTNULL
         ORDER BY counted_at DESC, bikes_docked DESC LIMIT 1
     ) AS opening_stock
     FROM current_stations AS station

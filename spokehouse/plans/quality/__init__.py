@@ -1,64 +1 @@
-"""Queries that watch the quality of the feeds as delivered."""
-
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from spokehouse.feeds import BIKES, LINEAGE, RENTALS, USERS, Feed
-from spokehouse.functions import formats
-from spokehouse.layers import quality
-from spokehouse.sources.inputs import Inputs
-
-
-def _checked(
-    spark: SparkSession, folder: str, feed: Feed, check: Callable[[Column], Column], **fields: str
-) -> DataFrame:
-    """Every raw row with some ``fields``, and under each keyword the verdict on its field."""
-    verdicts = (check(F.col(field)).alias(name) for name, field in fields.items())
-    return Inputs(spark, folder).raw(feed).select(feed.key, *fields.values(), *verdicts, *LINEAGE)
-
-
-def check_emails(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each delivered email address has the strict format."""
-    return _checked(spark, folder, USERS, formats.is_email, email_ok="email")
-
-
-def check_phones(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each delivered phone number has a plausible count of digits."""
-    return _checked(spark, folder, USERS, formats.is_phone, phone_ok="phone")
-
-
-def check_gps(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each delivered start and end position is a point on the globe."""
-    return _checked(spark, folder, RENTALS, formats.is_position, start_gps_ok="start_gps", end_gps_ok="end_gps")
-
-
-def check_battery(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each delivered battery reading is a percentage."""
-    return _checked(spark, folder, BIKES, formats.is_percentage, battery_ok="battery_level")
-
-
-def safe_cast(spark: SparkSession, folder: str) -> DataFrame:
-    """How many values of each number, date and time field survive conversion."""
-    return quality.per_feed(Inputs(spark, folder).raw_tables(), quality.conversion_losses)
-
-
-def all_errors(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw row with all the rules that it breaks, not only the first."""
-    return quality.per_feed(Inputs(spark, folder).raw_tables(), quality.row_errors)
-
-
-def load_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """What each load brought: new, changed, unchanged and invalid records, repeats and rows without a key."""
-    return quality.per_feed(Inputs(spark, folder).raw_tables(), quality.load_outcomes)
-
-
-def approx_raw_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Missing values, padding, length and estimated variety of every raw field."""
-    return quality.per_feed(Inputs(spark, folder).raw_tables(), quality.field_profile)
-
-
-def raw_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The size of each raw table."""
-    return quality.per_feed(Inputs(spark, folder).raw_tables(), quality.row_count)
+"""Feed quality."""

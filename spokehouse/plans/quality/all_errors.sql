@@ -8,5 +8,6 @@ FROM (
     FROM typed_stations
     UNION ALL SELECT 'raw_bikes', bike_id, 'NULL_BIKE_ID', validation_errors, NULL, COLUMNS('^_') FROM typed_bikes
     UNION ALL SELECT 'raw_users', user_id, 'NULL_USER_ID', validation_errors, NULL, COLUMNS('^_') FROM typed_users
-    UNION ALL SELECT 'raw_rentals', rental_id, 'NULL_RENTAL_ID', validation_errors, NULL, COLUMNS('^_') FROM typed_rentals
+    UNION ALL SELECT 'raw_rentals', rental_id, 'NULL_RENTAL_ID', validation_errors, NULL, COLUMNS('^_')
+    FROM typed_rentals
 ) AS judged (table_name, natural_key, missing_key, first_code, second_code)

@@ -7,8 +7,8 @@ WITH fields AS (
 converted AS (
     UNPIVOT (
         SELECT COLUMNS('^_'), latitude, longitude, capacity, install_date FROM typed_stations
-        UNION ALL BY NAME SELECT COLUMNS('^_'), purchase_date, last_service_date, signed_km AS odometer_km, battery_level
-        FROM typed_bikes
+        UNION ALL BY NAME
+        SELECT COLUMNS('^_'), purchase_date, last_service_date, signed_km AS odometer_km, battery_level FROM typed_bikes
         UNION ALL BY NAME SELECT COLUMNS('^_'), dob, registration_date FROM typed_users
         UNION ALL BY NAME
         SELECT COLUMNS('^_'), start_time, end_time, duration_sec, reported_km AS distance_km, signed_price AS price

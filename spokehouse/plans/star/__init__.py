@@ -1,109 +1 @@
-"""Queries that build the star schema, serve its wide views and check it."""
-
-from dataclasses import replace
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from spokehouse.functions.times import moment
-from spokehouse.jobs import batch, curated_layer
-from spokehouse.layers import dimensions, verification, views
-from spokehouse.layers.dimensions import DIM_BIKES, DIM_STATIONS, DIM_USERS, STAMPS, Dimension
-from spokehouse.layers.facts import CALENDAR, LINKS
-from spokehouse.layers.star import published
-from spokehouse.operators.sequences import greatest_number
-from spokehouse.plans.context import AS_OF, MID_MONTH, empty_warehouse, snapshot
-from spokehouse.sources.inputs import Inputs
-from spokehouse.sources.scratch import materialize
-from spokehouse.warehouse import Warehouse
-
-
-def _stored_history(spark: SparkSession, folder: str, dimension: Dimension) -> DataFrame:
-    table = empty_warehouse(spark).dimension(dimension)
-    curated_layer.apply_loads(table, dimension, Inputs(spark, folder).raw(dimension.feed))
-    return table.read().drop(*STAMPS)
-
-
-def dim_stations(spark: SparkSession, folder: str) -> DataFrame:
-    """Every station's versions of name, capacity, status, zone and position, load by load."""
-    return _stored_history(spark, folder, DIM_STATIONS)
-
-
-def dim_bikes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every bike's versions of battery, odometer, service date, firmware and status, load by load."""
-    return _stored_history(spark, folder, DIM_BIKES)
-
-
-def dim_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rider's versions of contact data, identity check and region, load by load."""
-    return _stored_history(spark, folder, DIM_USERS)
-
-
-def dim_users_null_safe(spark: SparkSession, folder: str) -> DataFrame:
-    """The rider history in which filling in or removing a tracked value opens a version too."""
-    return _stored_history(spark, folder, replace(DIM_USERS, null_safe=True)).drop(DIM_USERS.surrogate_key)
-
-
-def assign_surrogate_keys(spark: SparkSession, folder: str, first_run: datetime = MID_MONTH) -> DataFrame:
-    """The bike versions numbered in two runs, the second carrying on after the first without a gap."""
-    run = F.when(F.col("valid_from") < moment(first_run), 1).otherwise(2).alias("run_no")
-    versions = materialize(snapshot(spark, folder).history(DIM_BIKES).select("bike_id", "valid_from", run, "sk_bike"))
-    first = dimensions.assign_surrogate_keys(versions.where("run_no = 1"), DIM_BIKES)
-    second = dimensions.assign_surrogate_keys(versions.where("run_no = 2"), DIM_BIKES, greatest_number(first, "sk_bike"))
-    return first.unionByName(second)
-
-
-def fact_rentals(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
-    """The stored fact table after one run over all raw rows."""
-    warehouse = empty_warehouse(spark)
-    batch.refresh_tables(Inputs(spark, folder).raw_tables(), warehouse, run_time)
-    return warehouse.facts().read().drop(*STAMPS)
-
-
-def _after_first_run(spark: SparkSession, folder: str, run_time: datetime) -> Warehouse:
-    warehouse = empty_warehouse(spark)
-    batch.refresh_tables(Inputs(spark, folder, loaded_before=run_time).raw_tables(), warehouse, run_time)
-    return warehouse
-
-
-def merge_fact_rentals(
-    spark: SparkSession, folder: str, first_run: datetime = MID_MONTH, second_run: datetime = AS_OF
-) -> DataFrame:
-    """The stored facts after a second run has brought late rentals, corrections and new scores."""
-    warehouse = _after_first_run(spark, folder, first_run)
-    batch.refresh_tables(Inputs(spark, folder).raw_tables(), warehouse, second_run)
-    return warehouse.facts().read().drop(*LINKS, *CALENDAR)
-
-
-def build_star_schema(
-    spark: SparkSession, folder: str, first_run: datetime = MID_MONTH, second_run: datetime = AS_OF
-) -> DataFrame:
-    """The curated tables' row counts after two runs. The second also checks them and publishes the views."""
-    return batch.build_star_schema(spark, folder, _after_first_run(spark, folder, first_run).root, second_run)
-
-
-def rentals_full(spark: SparkSession, folder: str) -> DataFrame:
-    """Each rental with its current rider, bike and stations. Also published under this name."""
-    return published("rentals_full", snapshot(spark, folder).star.rentals_full)
-
-
-def anomaly_rentals(spark: SparkSession, folder: str) -> DataFrame:
-    """The high-risk rentals in full detail, worst first. Also published under this name."""
-    return published("anomaly_rentals", views.anomaly_rentals(snapshot(spark, folder).star.rentals_full))
-
-
-def rentals_as_of_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each rental with its rider, bike and start station as they were when it began."""
-    now = snapshot(spark, folder)
-    return views.rentals_as_they_started(now.rentals, *map(now.history, (DIM_USERS, DIM_BIKES, DIM_STATIONS)))
-
-
-def orphan_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """How many facts name a rider, bike or start station without a current version."""
-    return verification.orphan_counts(snapshot(spark, folder).unscored_star)
-
-
-def preview_curated(spark: SparkSession, folder: str) -> DataFrame:
-    """The same three sample rows of each curated table, every time."""
-    return verification.preview(snapshot(spark, folder).unscored_star)
+"""The star schema."""

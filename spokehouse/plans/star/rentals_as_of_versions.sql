@@ -8,7 +8,8 @@ FROM (
         *,
         (SELECT greatest(min(valid_from), start_time) FROM dim_users WHERE user_id = trip.user_id) AS rider_at,
         (SELECT greatest(min(valid_from), start_time) FROM dim_bikes WHERE bike_id = trip.bike_id) AS bike_at,
-        (SELECT greatest(min(valid_from), start_time) FROM dim_stations WHERE station_id = start_station_id) AS station_at
+        (SELECT greatest(min(valid_from), start_time) FROM dim_stations WHERE station_id = start_station_id)
+            AS station_at
     FROM trips AS trip
 ) AS trip
 ASOF LEFT JOIN dim_users AS rider

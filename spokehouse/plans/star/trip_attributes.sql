@@ -11,5 +11,8 @@ SELECT
     hour(start_time)::INT AS hour_of_day,
     week(start_time)::INT AS week_of_year,
     coalesce(['LOW', 'MEDIUM', 'HIGH'][list_position([price < 50, price < 150, price < 500], true)], 'PREMIUM')
-        AS revenue_bucket
+        AS revenue_bucket,
+    -- Unicode's capital of the sharp s is SS, which DuckDB does not apply by itself.
+    upper(replace(channel, 'ß', 'ss')) AS shown_channel,
+    upper(replace(plan_type, 'ß', 'ss')) AS shown_plan
 FROM typed_rentals

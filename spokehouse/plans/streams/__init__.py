@@ -1,179 +1 @@
-"""The streaming jobs, run over the input tables as a backfill.
-
-The loads are appended to a new warehouse in the periods that ``cuts`` make. The job stops after each period
-and resumes from its checkpoint, and the result does not depend on the cuts.
-"""
-
-from collections.abc import Sequence
-from datetime import datetime
-from functools import partial
-from itertools import batched
-from math import ceil
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from spokehouse.feeds import BIKES, ENTITY_FEEDS, FEEDS, LINEAGE, RENTALS, STATIONS, USERS, Feed, ddl
-from spokehouse.jobs.curated_layer import apply_loads
-from spokehouse.jobs.raw_layer import import_raw_tables
-from spokehouse.layers.anomalies import MATCHES, RISK
-from spokehouse.layers.dimensions import DIMENSIONS, PERIOD
-from spokehouse.layers.facts import MEASURES
-from spokehouse.layers.quality import per_feed
-from spokehouse.layers.validation import VERDICT
-from spokehouse.operators.joins import lookup, union_all
-from spokehouse.plans.context import MID_MONTH, empty_warehouse
-from spokehouse.session import side_by_side
-from spokehouse.sources.archive import staged_uploads
-from spokehouse.sources.inputs import Inputs
-from spokehouse.sources.landing import Landing
-from spokehouse.sources.scratch import scratch_path
-from spokehouse.streaming import entities, ingestion, rentals, revenue, star_schema
-from spokehouse.streaming.replay import deliveries, replay
-from spokehouse.warehouse import Warehouse
-
-CUTS = (MID_MONTH,)
-
-
-def _key_and_status(feed: Feed) -> list[str]:
-    return [f"{feed.key} AS natural_key", "kyc_status AS status" if feed is USERS else "status"]
-
-
-def stream_new_files(spark: SparkSession, folder: str, shipments: int = 3) -> DataFrame:
-    """Let the archived files land in several ``shipments``, and sum up the raw tables per loaded file."""
-    warehouse, landing = empty_warehouse(spark), Landing(spark, scratch_path(spark))
-    with staged_uploads(Inputs(spark, folder).landed_lines(), landing) as uploads:
-        for shipment in batched(uploads, max(ceil(len(uploads) / shipments), 1)):
-            side_by_side(spark, [upload.land for upload in shipment])
-            ingestion.load_files_as_they_land(landing, warehouse, every=None).awaitTermination()
-
-    def per_file(raw: DataFrame, feed: Feed) -> DataFrame:
-        return raw.groupBy("_source_file").agg(
-            F.count("*").alias("rows_loaded"),
-            F.count_if(F.isnull(feed.key)).alias("null_keys"),
-            F.max("_row_number").alias("last_row_number"),
-        )
-
-    return per_feed(warehouse.raw_tables(), per_file)
-
-
-def stream_raw(
-    spark: SparkSession, folder: str, started: datetime = MID_MONTH, stopped: datetime = datetime(2025, 2, 22)
-) -> DataFrame:
-    """Stream the raw tables to a consumer, and sum up what it received per load and file.
-
-    The loads before ``started`` exist beforehand, those up to ``stopped`` are appended while the streams run,
-    and the rest while they are down.
-    """
-    warehouse, consumer = empty_warehouse(spark), scratch_path(spark)
-    existing, while_running, while_down = deliveries(Inputs(spark, folder), warehouse, FEEDS, [started, stopped])
-
-    existing()
-    running = ingestion.deliver_raw_tables(warehouse, consumer, every="100 milliseconds")
-    try:
-        while_running()
-        side_by_side(spark, [stream.processAllAvailable for stream in running])
-    finally:
-        side_by_side(spark, [stream.stop for stream in running])
-    while_down()
-    for stream in ingestion.deliver_raw_tables(warehouse, consumer, every=None):
-        stream.awaitTermination()
-
-    received = {feed: spark.read.schema(ddl(LINEAGE)).parquet(f"{consumer}/{feed.raw_table}") for feed in FEEDS}
-    files = per_feed(received, lambda rows, _: rows).groupBy("table_name", "_loaded_at", "_source_file")
-    return files.agg(
-        F.count("*").alias("rows_delivered"),
-        F.count_distinct("_row_number").alias("distinct_row_numbers"),
-        F.max("_row_number").alias("last_row_number"),
-    )
-
-
-def stream_validate_entities(spark: SparkSession, folder: str, cuts: Sequence[datetime] = CUTS) -> DataFrame:
-    """The status, verdict and lineage of every stored station, bike and rider record."""
-    warehouse = empty_warehouse(spark)
-    replay(Inputs(spark, folder), warehouse, ENTITY_FEEDS, entities.maintain_validated_entities, cuts)
-    stored = {feed: warehouse.validated(feed).read() for feed in ENTITY_FEEDS}
-    return per_feed(stored, lambda rows, feed: rows.selectExpr(*_key_and_status(feed), *VERDICT, *LINEAGE, "_validated_at"))
-
-
-def stream_dimensions(spark: SparkSession, folder: str, cuts: Sequence[datetime] = CUTS) -> DataFrame:
-    """The key, status and period of every stored version of the three dimensions."""
-    warehouse = empty_warehouse(spark)
-    replay(Inputs(spark, folder), warehouse, ENTITY_FEEDS, entities.maintain_dimensions, cuts)
-    return union_all(
-        warehouse.dimension(dimension)
-        .read()
-        .selectExpr(
-            f"'{dimension.name}' AS table_name",
-            f"{dimension.surrogate_key} AS surrogate_key",
-            *_key_and_status(dimension.feed),
-            *PERIOD,
-            "_source_file",
-        )
-        for dimension in DIMENSIONS
-    )
-
-
-def _knowing_bikes_and_stations(inputs: Inputs, warehouse: Warehouse) -> None:
-    import_raw_tables({feed: inputs.raw(feed) for feed in (BIKES, STATIONS)}, warehouse)
-
-
-def _streamed_rentals(spark: SparkSession, folder: str, cuts: Sequence[datetime], as_loaded: bool) -> DataFrame:
-    inputs, warehouse = Inputs(spark, folder), empty_warehouse(spark)
-    _knowing_bikes_and_stations(inputs, warehouse)
-    replay(inputs, warehouse, [RENTALS], partial(rentals.maintain_validated_rentals, as_loaded=as_loaded), cuts)
-    return warehouse.validated(RENTALS).read()
-
-
-def stream_validate_rentals(spark: SparkSession, folder: str, cuts: Sequence[datetime] = CUTS) -> DataFrame:
-    """The stored rentals, each scored against the bikes and stations known when it was loaded."""
-    stored = _streamed_rentals(spark, folder, cuts, as_loaded=True)
-    return stored.selectExpr(*RENTALS.columns, *RISK, *MATCHES, *VERDICT, "_source_file", "_validated_at")
-
-
-def stream_device_reuse(spark: SparkSession, folder: str, cuts: Sequence[datetime] = CUTS) -> DataFrame:
-    """Every rental's device flag and score, after late arrivals and corrections have raised or cleared it."""
-    stored = _streamed_rentals(spark, folder, cuts, as_loaded=False)
-    return stored.select(
-        "rental_id", "user_id", "device_info", "start_time", "flag_device_reuse", "anomaly_score", "is_high_risk"
-    )
-
-
-def stream_facts(spark: SparkSession, folder: str, cuts: Sequence[datetime] = CUTS) -> DataFrame:
-    """The stored facts. One whose rental has since turned invalid is stale, and shows no score."""
-    inputs, warehouse = Inputs(spark, folder), empty_warehouse(spark)
-    histories = [partial(apply_loads, warehouse.dimension(d), d, inputs.raw(d.feed)) for d in DIMENSIONS]
-    side_by_side(spark, [partial(_knowing_bikes_and_stations, inputs, warehouse), *histories])
-    replay(inputs, warehouse, [RENTALS], partial(rentals.maintain_facts, as_loaded=False), cuts)
-    invalid = warehouse.validated(RENTALS).read().where("NOT is_valid_record")
-    facts = warehouse.facts().read().join(invalid.selectExpr("rental_id", "true AS is_stale"), "rental_id", "left")
-    scores = (f"IF(is_stale, NULL, {name}) AS {name}" for name in ("anomaly_score", "is_high_risk"))
-    return facts.fillna({"is_stale": False}).selectExpr(
-        *RENTALS.columns, *MEASURES, "revenue_bucket", *scores, "is_stale", "_source_file", "_created_at"
-    )
-
-
-def stream_star_schema(spark: SparkSession, folder: str, cuts: Sequence[datetime] = CUTS) -> DataFrame:
-    """Every stored fact with its current rider, bike and start station, all kept by the continuous job."""
-    warehouse = empty_warehouse(spark)
-    replay(Inputs(spark, folder), warehouse, FEEDS, star_schema.maintain_star_schema, cuts)
-    star = warehouse.star()
-    shown = star.fact_rentals.select(
-        "rental_id", "user_id", "bike_id", "start_station_id", "start_time", "price", "revenue_bucket"
-    )
-    for current in (
-        star.users.selectExpr("user_id", "region", "valid_from AS user_valid_from"),
-        star.bikes.selectExpr("bike_id", "status AS bike_status", "valid_from AS bike_valid_from"),
-        star.stations.selectExpr(
-            "station_id AS start_station_id", "city_zone AS start_city_zone", "valid_from AS station_valid_from"
-        ),
-    ):
-        shown = lookup(shown, current, current.columns[:1])
-    return shown
-
-
-def stream_channel_revenue(spark: SparkSession, folder: str, cuts: Sequence[datetime] = CUTS) -> DataFrame:
-    """The stored daily rentals and revenue per channel."""
-    warehouse = empty_warehouse(spark)
-    replay(Inputs(spark, folder), warehouse, [RENTALS], revenue.maintain_channel_revenue, cuts)
-    return revenue.channel_revenue(warehouse).read()
+"""The streaming jobs."""

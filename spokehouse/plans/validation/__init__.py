@@ -1,74 +1 @@
-"""Queries that build, merge and compare validated tables."""
-
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
-
-from spokehouse.feeds import BIKES, RENTALS, STATIONS, USERS, Feed
-from spokehouse.jobs import validated_layer
-from spokehouse.layers import quality
-from spokehouse.layers.snapshot import Snapshot
-from spokehouse.layers.validation import record_schema, rules_of, strict_admission
-from spokehouse.operators import upsert
-from spokehouse.plans.context import AS_OF, MID_MONTH, empty_warehouse, snapshot
-from spokehouse.sources.inputs import Inputs
-from spokehouse.sources.scratch import scratch_path
-from spokehouse.sources.tables import KeyedTable
-
-
-def _stored_records(spark: SparkSession, folder: str, feed: Feed, run_time: datetime) -> DataFrame:
-    stored = validated_layer.validate_feed(Inputs(spark, folder).raw_tables(), feed, empty_warehouse(spark), run_time)
-    return stored.drop("_validated_at")
-
-
-def validate_stations(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
-    """Each station's newest row, typed; invalid if its coordinates are off the globe."""
-    return _stored_records(spark, folder, STATIONS, run_time)
-
-
-def validate_bikes(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
-    """Each bike's newest row, typed, its odometer's sign repaired; invalid if its battery is no percentage."""
-    return _stored_records(spark, folder, BIKES, run_time)
-
-
-def validate_users(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
-    """Each rider's newest row, standardized; invalid if its email address is implausible."""
-    return _stored_records(spark, folder, USERS, run_time)
-
-
-def validate_rentals(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
-    """Each rental's newest row, typed and scored; invalid if it ends before it starts."""
-    return _stored_records(spark, folder, RENTALS, run_time)
-
-
-def validate_rentals_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the usual and the stricter rule would admit each rental."""
-    judged = strict_admission(snapshot(spark, folder).records(RENTALS))
-    return judged.select("rental_id", *rules_of(RENTALS).checks, "is_valid_record", "admitted_strict", "admitted_default")
-
-
-def build_validated_layer(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
-    """Store all four validated tables, and count what became of the raw rows."""
-    return validated_layer.build_validated_layer(spark, folder, scratch_path(spark), run_time)
-
-
-def merge_validated_rentals(
-    spark: SparkSession, folder: str, first_run: datetime = MID_MONTH, second_run: datetime = AS_OF
-) -> DataFrame:
-    """The rental records after one run and a second that upserts only the rows loaded since."""
-    table = KeyedTable(spark, scratch_path(spark), record_schema(RENTALS), [RENTALS.key])
-    early, late = Inputs(spark, folder, loaded_before=first_run), Inputs(spark, folder, loaded_from=first_run)
-    validated_layer.merge_new_rows(early.raw(RENTALS), RENTALS, table, first_run)
-    validated_layer.merge_new_rows(late.raw(RENTALS), RENTALS, table, second_run)
-    return table.read().drop(*rules_of(RENTALS).checks)
-
-
-def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Which raw row is the record of each key, in all four feeds."""
-    return quality.per_feed(Inputs(spark, folder).raw_tables(), quality.key_lineage)
-
-
-def table_changes(spark: SparkSession, folder: str, since: datetime = MID_MONTH) -> DataFrame:
-    """The valid rentals that were inserted, updated or deleted by the loads from ``since`` on."""
-    before, after = Snapshot(Inputs(spark, folder, loaded_before=since), since), snapshot(spark, folder)
-    return upsert.table_changes(*(state.rentals.select(*RENTALS.columns) for state in (before, after)), [RENTALS.key])
+"""The validated layer."""

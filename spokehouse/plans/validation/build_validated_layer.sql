@@ -7,5 +7,6 @@ SELECT
     END AS outcome,
     count(*) AS row_count
 FROM judged_rows
-JOIN (SELECT *, unnest(range(copies)) AS copy FROM raw_row_ranks) USING (table_name, _loaded_at, _source_file, _row_number)
+JOIN (SELECT *, unnest(range(copies)) AS copy FROM raw_row_ranks)
+    USING (table_name, _loaded_at, _source_file, _row_number)
 GROUP BY ALL

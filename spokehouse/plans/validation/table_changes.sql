@@ -18,7 +18,7 @@ SELECT
     if(
         was IS NULL OR now IS NULL,
         NULL,
-        array_to_string([f FOR f IN json_keys(to_json(now)) IF json_extract(to_json(was), f) <> json_extract(to_json(now), f)], ',')
+        array_to_string([f FOR f IN json_keys(to_json(now)) IF (to_json(was) -> f) <> (to_json(now) -> f)], ',')
     ) AS changed_columns
 FROM paired
 WHERE was IS DISTINCT FROM now

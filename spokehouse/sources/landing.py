@@ -5,20 +5,21 @@ are then decompressed in parallel. Names that begin with ``_`` or ``.`` are uplo
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.feeds import CSV, FEEDS, INCREMENTAL_FOLDER, NDJSON, Feed
+from spokehouse.functions.logic import first_that_holds
+from spokehouse.functions.text import matches
 from spokehouse.sources.folders import Location, literal_path
 from spokehouse.sources.tables import STREAM_OPTIONS
 
 # The endings that tell a file's format, before any ".gz".
-ENDINGS = {CSV: (".csv",), NDJSON: (".json", ".ndjson")}
+ENDINGS = {CSV: ("csv",), NDJSON: ("json", "ndjson")}
+FORMATS = tuple(ENDINGS)
 
-_PIECE_OF_FILE = r"(?<=\.(?:csv|json|ndjson|gz))/part-[0-9]+(?:\.gz)?\z"
+_PIECE = r"/part-[0-9]+(?:\.gz)?"
 
 
 def feed_of(path: Column) -> Column:
@@ -27,18 +28,19 @@ def feed_of(path: Column) -> Column:
 
 def format_of(path: Column) -> Column:
     """``csv``, ``ndjson`` or ``other``."""
+    unzipped = F.when(path.endswith(".gz"), F.substring(path, 1, F.length(path) - 3)).otherwise(path)
+    ending = F.when(unzipped.contains("."), F.substring_index(unzipped, ".", -1))
+    return first_that_holds({name: ending.isin(*endings) for name, endings in ENDINGS.items()}, "other")
 
-    def ends_in(endings: Sequence[str]) -> Column:
-        return reduce(or_, (path.endswith(ending + zipped) for ending in endings for zipped in ("", ".gz")))
 
-    return F.coalesce(*(F.when(ends_in(endings), name) for name, endings in ENDINGS.items()), F.lit("other"))
+def _readable_paths(feeds: Sequence[Feed] = FEEDS, formats: Sequence[str] = FORMATS) -> str:
+    """A regular expression for the files of ``feeds`` in those ``formats`` that each is delivered in."""
+    kinds = [(feed.name, "|".join(ENDINGS[name])) for feed in feeds for name in feed.formats if name in formats]
+    return "(?:" + "|".join(rf"{feed}/.*\.(?:{endings})" for feed, endings in kinds) + r")(?:\.gz)?"
 
 
-def is_readable(path: Column, feeds: Sequence[Feed] = FEEDS, formats: Sequence[str] = (CSV, NDJSON)) -> Column:
-    """Whether a file belongs to one of ``feeds`` and has one of ``formats`` that its feed is delivered in."""
-    feed, file_format = feed_of(path), format_of(path)
-    senders = {name: [sender.name for sender in feeds if name in sender.formats] for name in formats}
-    return reduce(or_, ((file_format == name) & feed.isin(names) for name, names in senders.items()))
+def is_readable(path: Column) -> Column:
+    return matches(path, _readable_paths())
 
 
 def describe_files(files: DataFrame) -> DataFrame:
@@ -59,6 +61,8 @@ class Landing:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Location(spark, path)
+        # Spark spells and escapes the folder's address in several ways, which all have the same depth.
+        self._folder_pattern = rf"\A[^/]*(?://[^/]*)?+(?:/[^/]++){{{self.folder.depth}}}/"
 
     def files(self) -> DataFrame:
         """One row per stored file or piece of one, from the listing alone."""
@@ -74,25 +78,31 @@ class Landing:
         """The lines of the files with the given ``uri`` values of :meth:`files`."""
         return self._located(self.spark.read.text([literal_path(uri) for uri in uris]))
 
-    def readable_lines(self, feeds: Sequence[Feed] = FEEDS, formats: Sequence[str] = (CSV, NDJSON)) -> DataFrame:
-        """The lines of all files of some feeds and formats. Spark filters the listing, so no other is opened."""
+    def readable_lines(self, feeds: Sequence[Feed] = FEEDS, formats: Sequence[str] = FORMATS) -> DataFrame:
+        """The lines of all files of some feeds and formats."""
         text = self.spark.read.text(literal_path(self.folder.uri), recursiveFileLookup=True)
-        return self._located(text).where(is_readable(F.col("file_path"), feeds, formats))
+        return self._located(self._only(text, _readable_paths(feeds, formats)))
 
     def stream_lines(self) -> DataFrame:
         """The lines of every readable file, once, as the files arrive."""
-        reader = self.spark.readStream.options(**STREAM_OPTIONS)
-        return self._located(reader.text(literal_path(self.folder.uri))).where(is_readable(F.col("file_path")))
+        text = self.spark.readStream.options(**STREAM_OPTIONS).text(literal_path(self.folder.uri))
+        return self._located(self._only(text, _readable_paths()))
+
+    def _only(self, text: DataFrame, paths: str) -> DataFrame:
+        """Spark applies this filter to the listing, so that no other file is opened."""
+        return text.where(matches(F.col("_metadata.file_path"), f"{self._folder_pattern}{paths}(?:{_PIECE})?"))
 
     def _file_path(self, uri: Column) -> Column:
-        below_folder = F.regexp_replace(uri, rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{self.folder.depth}}}/", "")
-        return F.regexp_replace(below_folder, _PIECE_OF_FILE, "")
+        path = F.regexp_replace(uri, self._folder_pattern, "")
+        whole = F.regexp_replace(path, rf"{_PIECE}\z", "")
+        return F.when(path.contains("/part-") & (format_of(whole) != "other"), whole).otherwise(path)
 
     def _located(self, text: DataFrame) -> DataFrame:
         """Give each line its file, and the piece and block of that file which one task read it from."""
-        uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        uri = F.col("_metadata.file_path")
+        decoded = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
         return text.select(
-            self._file_path(uri).alias("file_path"),
+            self._file_path(decoded).alias("file_path"),
             F.col("_metadata.file_name").alias("piece"),
             F.col("_metadata.file_block_start").alias("block"),
             F.make_valid_utf8("value").alias("line_text"),

@@ -130,6 +130,11 @@ class Delivery:
 
     lines: DataFrame
 
+    def feeds(self) -> list[Feed]:
+        """The feeds that have rows to load."""
+        present = {row.feed for row in self.lines.where("fault IS NULL").select("feed").distinct().collect()}
+        return [feed for feed in FEEDS if feed.name in present]
+
     def rows(self, feed: Feed) -> DataFrame:
         fields = (f"values[{place}] AS {name}" for place, name in enumerate(feed.columns))
         return self.lines.where((F.col("feed") == feed.name) & F.isnull("fault")).selectExpr(*fields, *POSITION)

@@ -43,13 +43,13 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{parent.uri}/{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once and return them as a stored table.
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them as a stored table, read by ``spark`` or else their own session.
 
     Besides cutting the lineage, this lets later steps read single columns and tells the planner the true
     size, which is what it checks before it broadcasts anything.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_path(spark)
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))

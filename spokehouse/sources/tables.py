@@ -98,8 +98,8 @@ class KeyedTable(_Table):
         base, patches = self._rows_of(live[:1]), live[1:]
         if not patches:
             return base
-        changed = self._newest_of(patches)
-        return base.join(changed.select(*self.keys), self.keys, "left_anti").unionByName(changed)
+        unchanged = base.join(self._rows_of(patches), self.keys, "left_anti")
+        return self._newest_of(patches).unionByName(unchanged)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored. ``label`` is as in :meth:`patch`."""

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spokehouse.feeds import Feed
 from spokehouse.operators.joins import union_all
-from spokehouse.sources.scratch import scratch_scope
+from spokehouse.sources.scratch import materialize, scratch_scope
 from spokehouse.warehouse import Warehouse
 
 REFRESH_INTERVAL = "5 minutes"
@@ -64,19 +64,16 @@ def follow_raw(
     by_table = {feed.raw_table: feed for feed in feeds}
 
     def split(batch: DataFrame, label: str) -> None:
-        batch.persist()
-        try:
-            sizes = batch.groupBy("table_name").agg(
-                F.count("*"), F.size(F.collect_set("_loaded_at")), F.max("_loaded_at")
-            )
-            arrivals = {}
-            for table_name, *figures in sizes.collect():
-                feed = by_table[table_name]
-                raw = batch.where(F.col("table_name") == table_name).selectExpr(*feed.raw_schema)
-                arrivals[feed] = Arrival(feed, raw, label, *figures)
-            if arrivals:
-                handle(arrivals)
-        finally:
-            batch.unpersist()
+        # Spark can neither prune a micro-batch nor tell its size, and the steps read it many times.
+        stored = materialize(batch, partition_by=["table_name"], spark=warehouse.spark)
+        loads = stored.groupBy("table_name", "_loaded_at").count()
+        sizes = loads.groupBy("table_name").agg(F.sum("count"), F.count("*"), F.max("_loaded_at"))
+        arrivals = {}
+        for table_name, *figures in sizes.collect():
+            feed = by_table[table_name]
+            raw = stored.where(F.col("table_name") == table_name).selectExpr(*feed.raw_schema)
+            arrivals[feed] = Arrival(feed, raw, label, *figures)
+        if arrivals:
+            handle(arrivals)
 
     return follow(raw_stream(warehouse, feeds), warehouse.checkpoint(name), split, every)

@@ -43,11 +43,13 @@ def load_files_as_they_land(
     return follow(landing.stream_lines(), warehouse.checkpoint("landing"), load, every)
 
 
-def deliver_raw_tables(warehouse: Warehouse, consumer: str, every: str | None = REFRESH_INTERVAL) -> list[StreamingQuery]:
+def deliver_raw_tables(
+    warehouse: Warehouse, consumer: str, every: str | None = REFRESH_INTERVAL
+) -> list[StreamingQuery]:
     """Copy the rows of each raw table, present and future, exactly once to ``<consumer>/<table name>``."""
 
     def deliver(feed: Feed) -> StreamingQuery:
-        writer = warehouse.raw(feed).stream().writeStream.format("parquet")
-        return start(writer.option("path", f"{consumer}/{feed.raw_table}"), f"{consumer}/checkpoints/{feed.name}", every)
+        writer = warehouse.raw(feed).stream().writeStream.option("path", f"{consumer}/{feed.raw_table}")
+        return start(writer.format("parquet"), f"{consumer}/checkpoints/{feed.name}", every)
 
     return [deliver(feed) for feed in FEEDS]

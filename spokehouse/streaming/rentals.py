@@ -17,7 +17,7 @@ from spokehouse.layers.anomalies import STANDARD, Thresholds, flag_device_reuse,
 from spokehouse.layers.dimensions import STAMPS
 from spokehouse.layers.facts import LINKS, fact_rows
 from spokehouse.layers.validation import trim_key, valid_records
-from spokehouse.operators.joins import restrict, union_all
+from spokehouse.operators.joins import broadcast_if_few, lookup, restrict, union_all
 from spokehouse.operators.upsert import keep_stored, with_stored
 from spokehouse.sources.scratch import materialize
 from spokehouse.sources.tables import KeyedTable
@@ -61,35 +61,31 @@ def _span(start_time: str, limits: Thresholds) -> Column:
     return whole_quotient(hour_number(F.col(start_time)), max(limits.reuse_hours, 1))
 
 
-def _within_spans(rentals: DataFrame, news: DataFrame, spans: int, rows: int, limits: Thresholds) -> DataFrame:
-    """The rentals at most ``spans`` away from where the ``rows`` news use a device, or used to."""
+def _touched_spans(news: DataFrame, limits: Thresholds) -> DataFrame:
+    """The ``_distance``, up to 2, of a device's spans from where the news use it, or used to: ten rows each."""
     uses = F.array(
         F.struct("device_info", _span("start_time", limits).alias("centre")),
         F.struct("_stored.device_info", _span("_stored.start_time", limits).alias("centre")),
     )
-    touched = (
-        news.select(F.inline(uses))
-        .where("device_info != ''")
-        .selectExpr("device_info", f"explode(sequence(centre - {spans}, centre + {spans})) AS _span")
-    )
-    placed = rentals.withColumn("_span", _span("start_time", limits))
-    return restrict(placed, touched, at_most=2 * rows * (2 * spans + 1)).drop("_span")
+    around = news.select(F.inline(uses)).where("device_info != ''").selectExpr("*", "explode(sequence(-2, 2)) AS step")
+    spans = around.groupBy("device_info", F.expr("centre + step AS _span"))
+    return spans.agg(F.min(F.abs("step")).alias("_distance"))
 
 
 def _with_rescored_history(news: DataFrame, table: KeyedTable, rows: int, limits: Thresholds) -> DataFrame:
-    """Score the news, and add the stored rentals whose device flag they raise or clear.
+    """Score the news, at most ``rows``, and add the stored rentals whose device flag they raise or clear.
 
     Only rentals within one span of the news can change, and only those within two bear on that, so the rest
     of the history is filtered out as it is read.
     """
     if not table.exists():
         return with_score(flag_device_reuse(news, limits), limits)
-    nearby = materialize(_within_spans(table.read(), news, 2, rows, limits).join(news, _KEY, "left_anti"))
+    history = table.read().withColumn("_span", _span("start_time", limits))
+    touched = broadcast_if_few(_touched_spans(news, limits), at_most=10 * rows)
+    nearby = materialize(lookup(history, touched, ["device_info", "_span"], "inner").join(news, _KEY, "left_anti"))
     evidence = union_all([news.drop("_stored"), nearby.withColumnRenamed("flag_device_reuse", "was_flagged")])
-    judged = flag_device_reuse(evidence, limits).where("NOT (flag_device_reuse <=> was_flagged)")
-    candidates = materialize(with_score(judged, limits))
-    rescored = _within_spans(candidates.where("was_flagged IS NOT NULL"), news, 1, rows, limits)
-    return candidates.where("was_flagged IS NULL").unionByName(rescored)
+    changed = "_distance IS NULL OR (_distance <= 1 AND flag_device_reuse != was_flagged)"
+    return with_score(flag_device_reuse(evidence, limits).where(changed), limits)
 
 
 def upsert_rentals(

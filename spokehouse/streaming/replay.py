@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.feeds import Feed
-from spokehouse.jobs.raw_layer import import_raw_tables
+from spokehouse.jobs.raw_layer import append_raw_rows
 from spokehouse.sources.inputs import Inputs
 from spokehouse.warehouse import Warehouse
 
@@ -20,7 +20,7 @@ def deliveries(
     """For each period that ``cuts`` divide time into, oldest first, an action that appends its loads."""
     for number, (start, end) in enumerate(pairwise([None, *sorted(cuts), None])):
         period = replace(inputs, loaded_from=start, loaded_before=end)
-        yield partial(import_raw_tables, {feed: period.raw(feed) for feed in feeds}, warehouse, f"period{number}")
+        yield partial(append_raw_rows, {feed: period.raw(feed) for feed in feeds}, warehouse, f"period{number}")
 
 
 def replay(

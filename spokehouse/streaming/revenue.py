@@ -47,7 +47,7 @@ def _ledger_changes(arrival: Arrival, ledger: DataFrame) -> DataFrame:
 
 def _adjusted(totals: DataFrame, changes: DataFrame) -> DataFrame:
     signed = changes.selectExpr("stack(2, sale, 1, withdrawn, -1) AS (entry, sign)").where("entry IS NOT NULL")
-    adjustments = signed.selectExpr("entry.start_date", "entry.channel", "sign AS rentals", "sign * entry.price AS revenue")
+    adjustments = signed.select("entry.*", "sign").selectExpr(*_GROUP, "sign AS rentals", "sign * price AS revenue")
     sums = (
         totals.drop("avg_revenue")
         .unionByName(adjustments)

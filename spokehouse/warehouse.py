@@ -45,6 +45,9 @@ class Warehouse:
     def facts(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/curated/fact_rentals", FACT_SCHEMA, [RENTALS.key])
 
+    def keyed_tables(self) -> list[KeyedTable]:
+        return [*map(self.validated, FEEDS), *map(self.dimension, DIMENSIONS), self.facts()]
+
     def checkpoint(self, stream: str) -> str:
         return f"{self.root}/checkpoints/{stream}"
 
