@@ -2,70 +2,41 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from spokehouse.feeds import RENTALS
 from spokehouse.functions.times import moment
-from spokehouse.layers.dimensions import (
-    STAMPS,
-    Dimension,
-    assign_surrogate_keys,
-    changed_versions,
-    current_versions,
-    updates_from,
-)
+from spokehouse.layers.dimensions import STAMPS, Dimension, assign_surrogate_keys, changed_versions, current_versions
 from spokehouse.layers.facts import fact_rows
-from spokehouse.layers.validation import valid_records, validate_each_load
-from spokehouse.operators.joins import restrict
+from spokehouse.layers.validation import count_loads, valid_records, validate_each_load
 from spokehouse.operators.sequences import greatest_number
 from spokehouse.sources.scratch import scratch_scope
 from spokehouse.sources.tables import KeyedTable
 from spokehouse.warehouse import Warehouse
 
-# The most updates of one key that are held in memory together. A key has at most one update per load.
-UPDATES_PER_PASS = 5_000
-
 
 def apply_records(
-    table: KeyedTable,
-    dimension: Dimension,
-    records: DataFrame,
-    loads: int = 1,
-    at_most: int | None = None,
-    updates_per_pass: int = UPDATES_PER_PASS,
+    table: KeyedTable, dimension: Dimension, records: DataFrame, loads: int, touched: DataFrame | None = None
 ) -> None:
-    """Open and close versions for validated records, writing only the versions that change.
+    """Open and close versions for the validated records of some ``loads``, writing only those that change.
 
-    ``records`` has one row per key and ``_validated_at``, of which there are ``loads`` different values.
-    Give ``at_most``, a bound on their number, if they touch only a small part of the dimension. Records that
-    were applied before change nothing.
+    ``touched`` may narrow the stored versions down to a part that has all those of the records' keys.
+    Records that were applied before change nothing.
     """
-    key = dimension.feed.key
-    updates = updates_from(records, dimension)
-    turn = F.row_number().over(Window.partitionBy(key).orderBy("valid_from"))
-    for done in range(0, loads, updates_per_pass):
-        due = updates
-        if loads > updates_per_pass:
-            due = updates.withColumn("_due", turn.between(done + 1, done + updates_per_pass)).where("_due")
-        stored = table.read()
-        current = current_versions(stored)
-        if at_most is not None:
-            current = restrict(current, records.select(key), at_most)
-        changes = changed_versions(current, due, dimension)
-        with scratch_scope(table.spark):
-            table.patch(assign_surrogate_keys(changes, dimension, greatest_number(stored, dimension.surrogate_key)))
+    stored = table.read()
+    with scratch_scope(table.spark):
+        changes = changed_versions(current_versions(stored if touched is None else touched), records, dimension, loads)
+        table.patch(assign_surrogate_keys(changes, dimension, after=greatest_number(stored, dimension.surrogate_key)))
 
 
 def apply_loads(table: KeyedTable, dimension: Dimension, raw: DataFrame) -> None:
     """Bring a dimension to where it would be had the raw loads been applied one at a time, oldest first."""
-    loads = raw.select("_loaded_at").distinct().count()
-    apply_records(table, dimension, validate_each_load(raw, dimension.feed), loads)
+    apply_records(table, dimension, validate_each_load(raw, dimension.feed), count_loads(raw))
 
 
 def update_dimension(warehouse: Warehouse, dimension: Dimension) -> None:
     """Apply the stored validated table; versions change at the time that it was validated."""
-    apply_records(warehouse.dimension(dimension), dimension, warehouse.validated(dimension.feed).read())
+    apply_records(warehouse.dimension(dimension), dimension, warehouse.validated(dimension.feed).read(), loads=1)
 
 
 def update_facts(warehouse: Warehouse, run_time: datetime) -> None:

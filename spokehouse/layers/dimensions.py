@@ -62,9 +62,13 @@ def updates_from(records: DataFrame, dimension: Dimension) -> DataFrame:
     return valid_records(records).selectExpr(*dimension.attributes, "_validated_at AS valid_from", "_source_file")
 
 
-def changed_versions(current: DataFrame, updates: DataFrame, dimension: Dimension) -> DataFrame:
-    """The versions that ``updates`` open or close, stamped. The opened ones have no surrogate key yet."""
-    changes = version_changes(current, updates, dimension.feed.key, dimension.tracked, dimension.null_safe)
+def changed_versions(current: DataFrame, records: DataFrame, dimension: Dimension, loads: int) -> DataFrame:
+    """The versions that validated records open or close, stamped. The opened ones have no surrogate key yet.
+
+    ``records`` has one row per key and ``_validated_at``, of which there are ``loads`` different values.
+    """
+    updates = updates_from(records, dimension)
+    changes = version_changes(current, updates, dimension.feed.key, dimension.tracked, loads, dimension.null_safe)
     return changes.withColumns(
         {"_created_at": F.col("valid_from"), "_updated_at": F.coalesce("valid_to", "valid_from")}
     )

@@ -1,6 +1,7 @@
 """The rental fact table: valid rentals with their measures, risk flags and dimension keys."""
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ FACT_SCHEMA: Schema = {
 }
 
 
+@cache
 def trip_measures() -> dict[str, Column]:
     """Minutes and speed. Speed needs a positive duration, and a value too large for its column is null."""
     seconds = F.col("duration_sec")
@@ -57,6 +59,7 @@ def calendar_attributes() -> dict[str, Column]:
     }
 
 
+@cache
 def revenue_bucket() -> Column:
     price = F.col("price")
     return first_that_holds({name: price < limit for name, limit in REVENUE_BUCKETS.items()}, TOP_BUCKET)

@@ -21,7 +21,7 @@ from spokehouse.layers.dimensions import (
 )
 from spokehouse.layers.facts import FACT_SCHEMA, LINKS, with_trip_attributes
 from spokehouse.layers.star import Star
-from spokehouse.layers.validation import valid_records, validate, validate_each_load
+from spokehouse.layers.validation import count_loads, valid_records, validate, validate_each_load
 from spokehouse.sources.inputs import Inputs
 from spokehouse.sources.tables import read_parquet
 
@@ -42,8 +42,8 @@ class Snapshot:
 
     def history(self, dimension: Dimension) -> DataFrame:
         """All versions that applying the loads one by one gives. The surrogate key column is empty."""
-        updates = updates_from(validate_each_load(self.inputs.raw(dimension.feed), dimension.feed), dimension)
-        return changed_versions(read_parquet(self.inputs.spark, dimension.schema), updates, dimension)
+        raw, nothing = self.inputs.raw(dimension.feed), read_parquet(self.inputs.spark, dimension.schema)
+        return changed_versions(nothing, validate_each_load(raw, dimension.feed), dimension, count_loads(raw))
 
     def _current(self, dimension: Dimension) -> DataFrame:
         open_ended = {"valid_to": F.lit(None).cast("timestamp_ntz"), "is_current": F.lit(True)}

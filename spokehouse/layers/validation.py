@@ -96,10 +96,11 @@ def record_schema(feed: Feed) -> Schema:
     return feed.typed_schema | checks | VERDICT | LINEAGE | {"_validated_at": "timestamp_ntz"}
 
 
-def recency() -> list[Column]:
+@cache
+def recency() -> tuple[Column, ...]:
     """What makes one raw row of a key newer than another. Rows that tie in all of it are copies."""
     file = F.col("_source_file")
-    return [F.col("_loaded_at"), file.contains(INCREMENTAL_FOLDER), file, F.col("_row_number")]
+    return F.col("_loaded_at"), file.contains(INCREMENTAL_FOLDER), file, F.col("_row_number")
 
 
 def trim_key(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -121,6 +122,10 @@ def newest_rows_per_load(raw: DataFrame, feed: Feed) -> DataFrame:
     return latest_per_key(drop_blank_keys(raw, feed), [feed.key, "_loaded_at"], recency()[1:])
 
 
+def count_loads(raw: DataFrame) -> int:
+    return raw.select("_loaded_at").distinct().count()
+
+
 def convert(rows: DataFrame, feed: Feed) -> DataFrame:
     """Replace the text of every field but the key with its typed, standardized value. Signs are kept."""
     return rows.withColumns(_conversions(feed))

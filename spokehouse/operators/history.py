@@ -1,33 +1,25 @@
 """Type 2 history: versions of a key that are valid from ``valid_from`` up to, not including, ``valid_to``."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import lookup
+from spokehouse.operators.joins import lookup, union_all
+from spokehouse.sources.scratch import materialize
 
+# The most updates of one key that are ever held in memory together.
+UPDATES_PER_PASS = 5_000
 
-def version_changes(
-    current: DataFrame, updates: DataFrame, key: str, tracked: Sequence[str], null_safe: bool = False
-) -> DataFrame:
-    """The versions that ``updates`` open, and those of ``current`` that they close.
-
-    An update opens a version if its key has none, or if it is later than the version in force and differs
-    from it in a tracked column. Unless ``null_safe``, a null differs from nothing. That makes "differs" depend
-    on which earlier updates were taken, so each key's updates are folded in time order. Pass one update per
-    key and ``valid_from``, and no more per key than fit in memory.
 
-    Columns of ``current`` that the updates lack, such as a surrogate key, are null in the opened versions.
-    """
-    carried = [name for name in current.columns if name not in (key, "valid_from", "valid_to", "is_current")]
-    version = F.struct("valid_from", *carried, "_is_new")
-    aligned = current.limit(0).unionByName(updates, allowMissingColumns=True).withColumn("_is_new", F.lit(True))
+def _fold(current: DataFrame, updates: DataFrame, key: str, tracked: Sequence[str], null_safe: bool) -> DataFrame:
+    """All versions, from the current one on, of the keys that have updates."""
+    version = F.struct("valid_from", *current.drop(key, "valid_from", "valid_to", "is_current").columns)
+    aligned = union_all([current.limit(0), updates])
     # Gathering rows into lists saves nothing before the shuffle, so they are shuffled as they are.
     pending = aligned.repartition(key).groupBy(key).agg(F.sort_array(F.collect_list(version)).alias("pending"))
-    in_force = current.withColumn("_is_new", F.lit(False)).select(key, version.alias("in_force"))
 
     def differs(one: Column, other: Column) -> Column:
         return ~one.eqNullSafe(other) if null_safe else one != other
@@ -39,10 +31,42 @@ def version_changes(
         return F.when(opens, F.concat(versions, F.array(update))).otherwise(versions)
 
     folded = F.aggregate("pending", F.array_compact(F.array("in_force")), take_if_changed)
-    versions = pending.join(in_force, key, "left").select(key, F.inline(folded))
+    versions = pending.join(current.select(key, version.alias("in_force")), key, "left").select(key, F.inline(folded))
     successor = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
-    bounded = versions.withColumn("valid_to", successor).withColumn("is_current", F.isnull("valid_to"))
-    return bounded.where("_is_new OR NOT is_current").select(*current.columns)
+    return versions.withColumn("valid_to", successor).withColumn("is_current", F.isnull("valid_to"))
+
+
+def version_changes(
+    current: DataFrame,
+    updates: DataFrame,
+    key: str,
+    tracked: Sequence[str],
+    most_per_key: int,
+    null_safe: bool = False,
+    per_pass: int = UPDATES_PER_PASS,
+) -> DataFrame:
+    """The versions that ``updates`` open, and those of ``current`` that they close.
+
+    An update opens a version if its key has none, or if it is later than the version in force and differs
+    from it in a tracked column. Unless ``null_safe``, a null differs from nothing. That makes "differs" depend
+    on which earlier updates were taken, so each key's updates are folded in time order, ``per_pass`` at a time.
+    A key has one update per ``valid_from``, and the caller knows that it has no more than ``most_per_key``.
+
+    Columns of ``current`` that the updates lack, such as a surrogate key, are null in the opened versions.
+    """
+    fold = partial(_fold, key=key, tracked=tracked, null_safe=null_safe)
+    current, updates = current.withColumn("_is_new", F.lit(False)), updates.withColumn("_is_new", F.lit(True))
+    if most_per_key <= per_pass:
+        versions = fold(current, updates)
+    else:
+        turn = F.row_number().over(Window.partitionBy(key).orderBy("valid_from"))
+        queued = materialize(updates.withColumn("_pass", F.ceil(turn / per_pass)))
+        versions, number = fold(current, queued.where("_pass = 1")), 2
+        while not (due := queued.where(F.col("_pass") == number)).isEmpty():
+            versions, number = materialize(versions), number + 1
+            still_open, closed = versions.where("is_current"), versions.where("NOT is_current")
+            versions = union_all([closed, still_open.join(due, key, "left_anti"), fold(still_open, due)])
+    return versions.where("_is_new OR NOT is_current").selectExpr(*current.columns).drop("_is_new")
 
 
 def with_version_at(

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The loader admits no id or device name of over 200 characters, so this many keys always fit an executor.
+# The loader admits no id or device name of over 200 characters, so this bounds a broadcast in bytes too.
 MAX_BROADCAST_KEYS = 1_000_000
 
 

@@ -60,18 +60,16 @@ def near_any_site(
     Coordinates are integers. ``sites`` has the columns ``y``, ``x`` and ``since``; a site counts for the rows
     whose ``at`` is not before its ``since``. Each row meets one summary of its cell, never the sites one by one.
     """
-    placed = rows.withColumns({"_y": y, "_x": x}).withColumns(
-        {"_cell_y": F.floor(F.col("_y") / reach), "_cell_x": F.floor(F.col("_x") / reach)}
+    placed = rows.withColumns({"_y": y, "_x": x, "_at": at}).selectExpr(
+        "*", f"floor(_y / {reach}) AS _cell_y", f"floor(_x / {reach}) AS _cell_x"
     )
-
-    def covers(part: Column) -> Column:
-        along_y = (part["dy"] == 0) | (part["dy"] * F.pmod("_y", reach) < part["depth_y"])
-        along_x = (part["dx"] == 0) | (part["dx"] * F.pmod("_x", reach) < part["depth_x"])
-        return along_y & along_x & (part["since"] <= at)
-
-    near = holds((F.col("_covered_since") <= at) | F.exists("_parts", covers))
-    found = lookup(placed, cell_coverage(sites, reach), _CELL).withColumn(name, near)
-    return found.drop("_y", "_x", *_CELL, "_covered_since", "_parts")
+    near = f"""
+        _covered_since <= _at OR exists(_parts, part ->
+            part.since <= _at
+            AND (part.dy = 0 OR part.dy * pmod(_y, {reach}) < part.depth_y)
+            AND (part.dx = 0 OR part.dx * pmod(_x, {reach}) < part.depth_x))"""
+    found = lookup(placed, cell_coverage(sites, reach), _CELL).withColumn(name, holds(F.expr(near)))
+    return found.drop("_y", "_x", "_at", *_CELL, "_covered_since", "_parts")
 
 
 def nearest_site(points: DataFrame, sites: DataFrame, metres: int) -> DataFrame:

@@ -71,7 +71,7 @@ def running_total(
     and then raised by the total of the stretches before it.
     """
     stretch = [*keys, "_stretch"]
-    cut = rows.withColumn("_stretch", whole_quotient(order, span))
+    cut = materialize(rows).withColumn("_stretch", whole_quotient(order, span))
     totals = cut.groupBy(*stretch).agg(F.sum(value).alias("_total"))
     so_far = F.sum("_total").over(Window.partitionBy(*keys).orderBy("_stretch"))
     carried = totals.select(*stretch, (so_far - F.col("_total")).alias("_carried"))

@@ -4,6 +4,7 @@ Files are read as lines and parsed with the feeds' declared schemas, rather than
 readers, because a reject has to keep its text and every row its position.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 
@@ -16,6 +17,8 @@ from spokehouse.operators.sequences import TICKET, slice_offsets, with_ticket
 from spokehouse.sources.landing import feed_of, format_of
 from spokehouse.sources.scratch import materialize
 
+_MAX_CSV_FIELDS = 20_000
+
 # The CSV dialect, and the values that stand for null in it.
 CSV_OPTIONS = {
     "quote": '"',
@@ -23,6 +26,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "true",
     "ignoreTrailingWhiteSpace": "true",
     "mode": "PERMISSIVE",
+    "maxColumns": str(_MAX_CSV_FIELDS),
 }
 NULL_TOKENS = ("", "NULL", "null", "N/A", "NA")
 
@@ -38,36 +42,44 @@ REJECT_SCHEMA: Schema = {
 PAYLOAD_SCHEMA: Schema = {**POSITION, "_loaded_at": "timestamp_ntz", "payload": "string", "record": "variant"}
 
 
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
+
+
 def json_value(line: Column) -> Column:
     """The line as a variant; null unless it is exactly one JSON value.
 
     Spark's parser ignores whatever follows the first value. So the line is parsed as the first element of
     an array, whose second must then be the line's own hash, which the line cannot have supplied itself.
     """
-    seal = F.xxhash64(line).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]")))
+    seal = F.xxhash64(line)
 
     def unseal(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "string") == seal, F.try_variant_get(pair, "$[0]", "variant"))
+        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "variant"))
 
-    return F.transform(F.array(sealed), unseal)[0]
+    return _using(F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal.cast("string"), F.lit("]"))), unseal)
 
 
-def _csv_values(feed: Feed) -> Column:
-    def listed(row: Column) -> Column:
-        return F.array(*(row[name] for name in feed.columns))
+def _listed(row: Column, feed: Feed) -> Column:
+    return _using(row, lambda fields: F.array(*(fields[name] for name in feed.columns)))
+
 
-    parsed = F.from_csv("line_text", ddl(feed.text_schema), CSV_OPTIONS)
-    values = F.transform(F.array(parsed), listed)[0]
+def _csv_values(feed: Feed) -> Column:
+    line = F.col("line_text")
+    # Surplus fields are ignored anyway, but Spark's parser fails on a line that has very many of them.
+    declared_fields = F.regexp_substr(line, F.lit(rf'\A(?:\s*+(?:"[^"]*+")*+[^,]*+,){{{len(feed.fields)}}}'))
+    parsable = F.coalesce(F.when(F.octet_length(line) >= _MAX_CSV_FIELDS, declared_fields), line)
+    values = _listed(F.from_csv(parsable, ddl(feed.text_schema), CSV_OPTIONS), feed)
     return F.transform(values, lambda value: F.when(~value.isin(*NULL_TOKENS), value))
 
 
 def _json_values(feed: Feed) -> Column:
-    def listed(record: Column) -> Column:
-        members = (F.try_variant_get(record, f"$.{name}", "string") for name in feed.columns)
-        return F.when(record.isNotNull(), F.array(*members))
+    def members(record: Column) -> Column:
+        row = F.try_variant_get(record, "$", f"struct<{ddl(feed.text_schema)}>")
+        return F.when(record.isNotNull(), _listed(row, feed))
 
-    return F.transform(F.array(json_value(F.col("line_text"))), listed)[0]
+    return _using(json_value(F.col("line_text")), members)
 
 
 def _by_feed(choices: dict[str, Column]) -> Column:

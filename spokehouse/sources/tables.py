@@ -83,14 +83,22 @@ class _Write(NamedTuple):
 class KeyedTable(_Table):
     """A table with one row per key, kept as a full copy plus the rows that changed since.
 
-    A small update therefore writes only its own rows, however large the table is.
+    A small update therefore writes only its own rows, however large the table is. Each file is sorted by
+    ``sort_by``, so that a filter on that column skips most of it.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], max_patches: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        keys: Sequence[str],
+        sort_by: str | None = None,
+        max_patches: int = 16,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
+        self.sort_by = sort_by
         self.max_patches = max_patches
 
     def read(self) -> DataFrame:
@@ -161,5 +169,5 @@ class KeyedTable(_Table):
         if write is None:
             number = int(writes[-1].number) + 1 if writes else 1
             write = _Write(f"{number:010d}", content, label or uuid4().hex)
-            self._publish(rows, write.name)
+            self._publish(rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows, write.name)
         return self._rows_of([write])

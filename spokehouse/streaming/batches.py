@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spokehouse.feeds import Feed
-from spokehouse.operators.joins import union_all
+from spokehouse.functions.text import blank_to_null
+from spokehouse.operators.joins import restrict, union_all
 from spokehouse.sources.scratch import materialize, scratch_scope
 from spokehouse.warehouse import Warehouse
 
@@ -26,6 +27,21 @@ class Arrival:
     rows: int
     loads: int
     latest_load: datetime
+    least_key: str | None
+    greatest_key: str | None
+
+    def resent(self, table: DataFrame) -> DataFrame:
+        """The rows of one of the feed's stored tables whose keys have arrived again.
+
+        Where ids are handed out in sequence, their range already spares the scan most of the table.
+        """
+        key = self.feed.key
+        in_range = table.where(F.col(key).between(F.lit(self.least_key), F.lit(self.greatest_key)))
+        return self.named_in(in_range, key, key)
+
+    def named_in(self, table: DataFrame, id_column: str, field: str) -> DataFrame:
+        """The rows of a table whose id occurs in an arriving ``field``."""
+        return restrict(table, self.raw.select(F.trim(field).alias(id_column)), at_most=self.rows)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -62,12 +78,15 @@ def follow_raw(
 ) -> StreamingQuery:
     """Call ``handle`` with what has arrived in the raw tables, per feed. It is not called for nothing."""
     by_table = {feed.raw_table: feed for feed in feeds}
+    key = F.coalesce(*(F.when(F.col("table_name") == feed.raw_table, blank_to_null(feed.key)) for feed in feeds))
 
     def split(batch: DataFrame, label: str) -> None:
         # Spark can neither prune a micro-batch nor tell its size, and the steps read it many times.
         stored = materialize(batch, partition_by=["table_name"], spark=warehouse.spark)
-        loads = stored.groupBy("table_name", "_loaded_at").count()
-        sizes = loads.groupBy("table_name").agg(F.sum("count"), F.count("*"), F.max("_loaded_at"))
+        keys = stored.select("table_name", "_loaded_at", key.alias("key"))
+        sizes = keys.groupBy("table_name").agg(
+            F.count("*"), F.count_distinct("_loaded_at"), F.max("_loaded_at"), F.min("key"), F.max("key")
+        )
         arrivals = {}
         for table_name, *figures in sizes.collect():
             feed = by_table[table_name]

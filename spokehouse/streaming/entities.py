@@ -11,7 +11,6 @@ from spokehouse.feeds import ENTITY_FEEDS, Feed
 from spokehouse.jobs.curated_layer import apply_records
 from spokehouse.layers.dimensions import DIMENSIONS
 from spokehouse.layers.validation import FIRST_LINEAGE, validate_each_load
-from spokehouse.operators.joins import restrict
 from spokehouse.operators.upsert import keep_stored, with_stored
 from spokehouse.session import side_by_side
 from spokehouse.sources.tables import KeyedTable
@@ -30,8 +29,7 @@ def arriving_records(arrival: Arrival, table: KeyedTable, *remembered: str) -> D
     records = validate_each_load(arrival.raw, arrival.feed).withColumns(
         {"is_newest": F.lead(key).over(in_order).isNull()} | {c: F.first(c).over(in_order) for c in FIRST_LINEAGE}
     )
-    resent = restrict(table.read(), arrival.raw.select(F.trim(key).alias(key)), arrival.rows)
-    matched = with_stored(records, resent, [key], [*FIRST_LINEAGE, "_validated_at", *remembered])
+    matched = with_stored(records, arrival.resent(table.read()), [key], [*FIRST_LINEAGE, "_validated_at", *remembered])
     return keep_stored(matched, FIRST_LINEAGE)
 
 
@@ -48,8 +46,8 @@ def upsert_entities(warehouse: Warehouse, arrival: Arrival) -> None:
 def version_entities(warehouse: Warehouse, arrival: Arrival) -> None:
     """Give the feed's dimension the versions of every load in the batch."""
     dimension = next(dimension for dimension in DIMENSIONS if dimension.feed is arrival.feed)
-    records = validate_each_load(arrival.raw, arrival.feed)
-    apply_records(warehouse.dimension(dimension), dimension, records, arrival.loads, at_most=arrival.rows)
+    table, records = warehouse.dimension(dimension), validate_each_load(arrival.raw, arrival.feed)
+    apply_records(table, dimension, records, arrival.loads, touched=arrival.resent(table.read()))
 
 
 def _for_each_entity(

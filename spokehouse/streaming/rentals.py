@@ -5,6 +5,8 @@ An arrival can change older rentals too: it may share a device with one, or corr
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,9 @@ from spokehouse.warehouse import Warehouse
 
 _KEY = RENTALS.key
 
+# A batch that spreads over more months than this reads the history without a time filter.
+_MAX_TIME_RANGES = 36
+
 
 @dataclass(frozen=True)
 class RentalChanges:
@@ -51,37 +56,53 @@ def _flagged_arrivals(
             "_created_at": F.min(valid_load).over(rental),
         }
     )
-    bike_ids = trim_key(arrival.raw, BIKES).select(BIKES.key)
-    bikes = restrict(trim_key(raw[BIKES], BIKES), bike_ids, arrival.rows)
+    bikes = arrival.named_in(trim_key(raw[BIKES], BIKES), BIKES.key, "bike_id")
     return with_own_flags(records.where("is_newest OR is_last_valid"), bikes, raw[STATIONS], limits, as_loaded)
 
 
-def _span(start_time: str, limits: Thresholds) -> Column:
+def _span(limits: Thresholds) -> Column:
     """Cuts time into spans so long that rentals which can share a device lie in the same or adjacent ones."""
-    return whole_quotient(hour_number(F.col(start_time)), max(limits.reuse_hours, 1))
+    return whole_quotient(hour_number(F.col("start_time")), max(limits.reuse_hours, 1))
 
 
-def _touched_spans(news: DataFrame, limits: Thresholds) -> DataFrame:
-    """The ``_distance``, up to 2, of a device's spans from where the news use it, or used to: ten rows each."""
-    uses = F.array(
-        F.struct("device_info", _span("start_time", limits).alias("centre")),
-        F.struct("_stored.device_info", _span("_stored.start_time", limits).alias("centre")),
-    )
-    around = news.select(F.inline(uses)).where("device_info != ''").selectExpr("*", "explode(sequence(-2, 2)) AS step")
-    spans = around.groupBy("device_info", F.expr("centre + step AS _span"))
+def _device_uses(news: DataFrame) -> DataFrame:
+    """Where and when the news use a device, and where the records that they replace did: two rows each."""
+    uses = news.selectExpr("stack(2, device_info, start_time, _stored.device_info, _stored.start_time)")
+    return uses.toDF("device_info", "start_time").where("device_info != '' AND start_time IS NOT NULL")
+
+
+def _touched_spans(uses: DataFrame, limits: Thresholds) -> DataFrame:
+    """The five spans of its device around each use, with their ``_distance`` from the nearest use."""
+    around = uses.withColumn("step", F.explode(F.sequence(F.lit(-2), F.lit(2))))
+    spans = around.groupBy("device_info", (_span(limits) + F.col("step")).alias("_span"))
     return spans.agg(F.min(F.abs("step")).alias("_distance"))
 
 
+def _around_the_times_of(uses: DataFrame, limits: Thresholds) -> Column:
+    """A filter on ``start_time`` that the scan can apply, and that keeps all of :func:`_touched_spans`.
+
+    It has one range per month, so that a single faulty clock does not stretch it over the whole history.
+    """
+    time = F.col("start_time")
+    months = uses.groupBy(F.year(time), F.month(time)).agg(F.min(time), F.max(time)).take(_MAX_TIME_RANGES + 1)
+    if len(months) > _MAX_TIME_RANGES:
+        return F.lit(True)
+    margin = F.make_dt_interval(hours=F.lit(3 * max(limits.reuse_hours, 1)))
+    ranges = (time.between(moment(first) - margin, moment(last) + margin) for *_, first, last in months)
+    return reduce(or_, ranges, F.lit(False))
+
+
 def _with_rescored_history(news: DataFrame, table: KeyedTable, rows: int, limits: Thresholds) -> DataFrame:
     """Score the news, at most ``rows``, and add the stored rentals whose device flag they raise or clear.
 
     Only rentals within one span of the news can change, and only those within two bear on that, so the rest
-    of the history is filtered out as it is read.
+    of the history is skipped, or filtered out as it is read.
     """
     if not table.exists():
         return with_score(flag_device_reuse(news, limits), limits)
-    history = table.read().withColumn("_span", _span("start_time", limits))
-    touched = broadcast_if_few(_touched_spans(news, limits), at_most=10 * rows)
+    uses = _device_uses(news)
+    history = table.read().where(_around_the_times_of(uses, limits)).withColumn("_span", _span(limits))
+    touched = broadcast_if_few(_touched_spans(uses, limits), at_most=10 * rows)
     nearby = materialize(lookup(history, touched, ["device_info", "_span"], "inner").join(news, _KEY, "left_anti"))
     evidence = union_all([news.drop("_stored"), nearby.withColumnRenamed("flag_device_reuse", "was_flagged")])
     changed = "_distance IS NULL OR (_distance <= 1 AND flag_device_reuse != was_flagged)"

@@ -6,8 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.feeds import RENTALS, Feed, Schema
 from spokehouse.functions.arithmetic import ratio
-from spokehouse.layers.validation import trim_key, validate
-from spokehouse.operators.joins import restrict
+from spokehouse.layers.validation import validate
 from spokehouse.operators.upsert import with_stored
 from spokehouse.sources.tables import KeyedTable
 from spokehouse.streaming.batches import REFRESH_INTERVAL, Arrival, follow_raw
@@ -39,8 +38,7 @@ def _ledger_changes(arrival: Arrival, ledger: DataFrame) -> DataFrame:
     counts = F.expr("is_valid_record AND start_time IS NOT NULL AND price IS NOT NULL")
     sale = F.struct(F.col("start_time").cast("date").alias("start_date"), F.upper("channel").alias("channel"), "price")
     records = validate(arrival.raw, RENTALS, F.col("_loaded_at")).withColumn("sale", F.when(counts, sale))
-    resent = restrict(ledger, trim_key(arrival.raw, RENTALS).select(_KEY), arrival.rows)
-    matched = with_stored(records, resent, [_KEY], ["_loaded_at", "sale"])
+    matched = with_stored(records, arrival.resent(ledger), [_KEY], ["_loaded_at", "sale"])
     news = matched.where("_stored IS NULL OR _loaded_at > _stored._loaded_at")
     return news.withColumn("withdrawn", F.col("_stored.sale"))
 

@@ -35,15 +35,15 @@ class Warehouse:
         return AppendTable(self.spark, f"{self.root}/audit/audit_log.parquet", AUDIT_SCHEMA)
 
     def validated(self, feed: Feed) -> KeyedTable:
-        schema = scored_schema() if feed is RENTALS else record_schema(feed)
-        return KeyedTable(self.spark, f"{self.root}/validated/val_{feed.name}", schema, [feed.key])
+        schema, sort_by = (scored_schema(), "start_time") if feed is RENTALS else (record_schema(feed), None)
+        return KeyedTable(self.spark, f"{self.root}/validated/val_{feed.name}", schema, [feed.key], sort_by)
 
     def dimension(self, dimension: Dimension) -> KeyedTable:
         keys = [dimension.feed.key, "valid_from"]
         return KeyedTable(self.spark, f"{self.root}/curated/{dimension.name}", dimension.schema, keys)
 
     def facts(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/curated/fact_rentals", FACT_SCHEMA, [RENTALS.key])
+        return KeyedTable(self.spark, f"{self.root}/curated/fact_rentals", FACT_SCHEMA, [RENTALS.key], "start_time")
 
     def keyed_tables(self) -> list[KeyedTable]:
         return [*map(self.validated, FEEDS), *map(self.dimension, DIMENSIONS), self.facts()]

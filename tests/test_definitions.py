@@ -56,7 +56,15 @@ def test_query_equals_its_definition(spark, mixed_inputs, answers, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["anomaly_rule_catalog", "audit_log", "dim_bikes", "engagement_summary", "orphan_checks", "revenue_rollup", "safe_cast"],
+    [
+        "anomaly_rule_catalog",
+        "audit_log",
+        "dim_bikes",
+        "engagement_summary",
+        "orphan_checks",
+        "revenue_rollup",
+        "safe_cast",
+    ],
 )
 def test_query_equals_its_definition_on_empty_tables(spark, tmp_path, name):
     empty = write_inputs(tmp_path)

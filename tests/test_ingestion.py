@@ -46,6 +46,18 @@ def test_csv_dialect(spark, tmp_path):
     assert_same_rows(delivery.rejects(), [("bikes", "bikes/master/a.csv", 6, "TOO_WIDE", "bike_type", 31, lines[-2])])
 
 
+def test_enormous_lines_do_not_stop_the_load(spark, tmp_path):
+    commas = "," * 30_000
+    files = {
+        "bikes/master/a.csv": f'header\nB1,"a,""b"{commas}\nB2,"{commas}"{commas}\nB3,"{commas}"',
+        "rentals/master/a.json": "[" * 30_000,
+    }
+    delivery = parsed(spark, tmp_path, files)
+    assert_same_rows(delivery.rows(BIKES).select("bike_id", "bike_type"), [("B1", 'a,"b')])
+    rejects = [("TOO_WIDE", 30_000), ("TOO_WIDE", 30_000), ("BAD_JSON", None)]
+    assert_same_rows(delivery.rejects().select("reason", "value_length"), rejects)
+
+
 def test_csv_round_trip_of_random_values(spark, tmp_path):
     random, alphabet = Random(10), 'ab,,""  \\\t#é'
     rows = [["".join(random.choices(alphabet, k=random.randint(1, 6))) for _ in BIKES.fields] for _ in range(2000)]

@@ -65,8 +65,8 @@ def test_running_totals_carry_over_stretches(spark):
     assert_same_rows(running_total(frame(spark, "k string, t long, v long", rows), ["k"], "t", "v", "s", 9), expected)
 
 
-@pytest.mark.parametrize("null_safe", [False, True])
-def test_versions_equal_applying_updates_one_at_a_time(spark, null_safe):
+@pytest.mark.parametrize(("null_safe", "per_pass"), [(False, 10), (True, 10), (False, 4)])
+def test_versions_equal_applying_updates_one_at_a_time(spark, null_safe, per_pass):
     random = Random(5)
     slots = [(key, time) for key in range(40) for time in range(10) if random.random() < 0.8]
     updates = [(*slot, *random.choices([1, 1, 2, None], k=2)) for slot in slots]
@@ -83,14 +83,16 @@ def test_versions_equal_applying_updates_one_at_a_time(spark, null_safe):
     ]
     columns = "k int, valid_from int, a int, b int"
     nothing = frame(spark, f"{columns}, valid_to int, is_current boolean", [])
-    assert_same_rows(version_changes(nothing, frame(spark, columns, updates), "k", ["a", "b"], null_safe), expected)
+    changes = version_changes(nothing, frame(spark, columns, updates), "k", ["a", "b"], 10, null_safe, per_pass)
+    assert_same_rows(changes, expected)
 
 
-def test_only_changed_versions_are_returned_and_old_updates_are_ignored(spark):
+@pytest.mark.parametrize("per_pass", [3, 2])
+def test_only_changed_versions_are_returned_and_old_updates_are_ignored(spark, per_pass):
     stored = [(10, 1, 5, "a", None, True), (20, 2, 5, "a", None, True), (30, 3, 5, "a", None, True)]
     current = frame(spark, "sk int, k int, valid_from int, v string, valid_to int, is_current boolean", stored)
     updates = frame(spark, "k int, valid_from int, v string", [(1, 6, "b"), (2, 4, "b"), (2, 5, "b"), (2, 6, "a")])
-    changes = version_changes(current, updates, "k", ["v"])
+    changes = version_changes(current, updates, "k", ["v"], most_per_key=3, per_pass=per_pass)
     assert_same_rows(changes, [(10, 1, 5, "a", 6, False), (None, 1, 6, "b", None, True)])
 
 
