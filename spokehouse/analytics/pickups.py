@@ -7,7 +7,7 @@ from spokehouse.analytics.traffic import distinct_riders
 from spokehouse.functions.arithmetic import ratio
 from spokehouse.functions.geo import Point, exact_point, measured_point, on_globe
 from spokehouse.functions.logic import holds
-from spokehouse.operators.columns import computed_once
+from spokehouse.operators.columns import computed_once, named
 from spokehouse.operators.components import connected_components
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.proximity import nearest_site
@@ -18,7 +18,7 @@ _NEIGHBOUR_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
 def _pickups(rentals: DataFrame, start: Point, *columns: str) -> DataFrame:
-    located = computed_once(rentals, start._asdict()).select(*columns, "lat", "lon")
+    located = computed_once(rentals.select(*columns, *named(start._asdict())), "lat", "lon")
     return located.where(on_globe(Point.of("lat", "lon")))
 
 

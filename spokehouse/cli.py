@@ -76,7 +76,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Fold each table's accumulated changes together, and print the folders that are no longer read."""
+    """Rewrite each keyed table as one full copy, and print the folders that are no longer read."""
     for table in Warehouse(spark, args.warehouse).keyed_tables():
         table.compact()
         for folder in table.superseded():

@@ -11,22 +11,22 @@ from spokehouse.layers.facts import fact_rows
 from spokehouse.layers.validation import count_loads, valid_records, validate_each_load
 from spokehouse.operators.sequences import greatest_number
 from spokehouse.sources.scratch import scratch_scope
-from spokehouse.sources.tables import KeyedTable
+from spokehouse.sources.tables import KeyedTable, RowFilter, every_row
 from spokehouse.warehouse import Warehouse
 
 
 def apply_records(
-    table: KeyedTable, dimension: Dimension, records: DataFrame, loads: int, touched: DataFrame | None = None
+    table: KeyedTable, dimension: Dimension, records: DataFrame, loads: int, touched: RowFilter = every_row
 ) -> None:
     """Open and close versions for the validated records of some ``loads``, writing only those that change.
 
-    ``touched`` may narrow the stored versions down to a part that has all those of the records' keys.
-    Records that were applied before change nothing.
+    ``touched`` may leave out stored versions of keys that are not among the records. Records that were
+    applied before change nothing.
     """
-    stored = table.read()
+    last_key = greatest_number(table.read_unmerged(), dimension.surrogate_key)
     with scratch_scope(table.spark):
-        changes = changed_versions(current_versions(stored if touched is None else touched), records, dimension, loads)
-        table.patch(assign_surrogate_keys(changes, dimension, after=greatest_number(stored, dimension.surrogate_key)))
+        changes = changed_versions(current_versions(table.read(touched)), records, dimension, loads)
+        table.patch(assign_surrogate_keys(changes, dimension, after=last_key))
 
 
 def apply_loads(table: KeyedTable, dimension: Dimension, raw: DataFrame) -> None:

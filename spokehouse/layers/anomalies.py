@@ -22,7 +22,7 @@ from spokehouse.functions.times import hour_number
 from spokehouse.layers.validation import recency, record_schema, rules_of, trim_key
 from spokehouse.operators.columns import computed_once
 from spokehouse.operators.history import with_version_at
-from spokehouse.operators.joins import lookup
+from spokehouse.operators.joins import lookup, prefilter
 from spokehouse.operators.latest import latest_per_key
 from spokehouse.operators.proximity import near_any_site
 
@@ -56,6 +56,15 @@ class Thresholds:
 STANDARD = Thresholds()
 
 
+@dataclass(frozen=True)
+class Evidence:
+    """The raw rows that the rules consult. Each may leave out rows that cannot bear on the rentals at hand."""
+
+    bikes: DataFrame
+    station_ids: DataFrame
+    station_positions: DataFrame
+
+
 def scored_schema() -> Schema:
     """The columns that :func:`score_rentals` gives."""
     checks = dict.fromkeys(rules_of(RENTALS).checks, "boolean")
@@ -81,7 +90,7 @@ def _gps_km() -> Column:
 def with_gps_distance(rentals: DataFrame) -> DataFrame:
     """Add ``gps_km``, the great-circle distance from start to end; null unless both points can be read."""
     located = rentals.withColumns(dict(zip(_DEGREES, (*measured_point("start_gps"), *measured_point("end_gps")))))
-    return computed_once(located, {"gps_km": _gps_km()}).drop(*_DEGREES)
+    return computed_once(located.withColumn("gps_km", _gps_km()).drop(*_DEGREES), "gps_km")
 
 
 def flag_ultra_short_trip(rentals: DataFrame, limits: Thresholds = STANDARD) -> DataFrame:
@@ -157,6 +166,17 @@ def flag_outside_geofence(
     return fenced.withColumn("flag_outside_geofence", is_filled("start_gps") & ~F.col("_inside")).drop("_inside")
 
 
+def stations_around(raw_rentals: DataFrame, raw_stations: DataFrame, limits: Thresholds = STANDARD) -> DataFrame:
+    """Narrow station rows down to the map tiles that the geofence of some rental's start reaches into."""
+    reach = int(limits.geofence_degrees * MICRODEGREES)
+    tiles = raw_rentals.select(*map(microdegrees, exact_point("start_gps"))).toDF("_y", "_x")
+    for axis in ("_y", "_x"):
+        first, last = (F.floor((F.col(axis) + offset) / (4 * reach)) for offset in (-reach, reach))
+        tiles = tiles.withColumn(axis, F.explode(F.sequence(first, last)))
+    y, x = (F.floor(microdegrees(STATIONS.typed(name)) / (4 * reach)) for name in ("latitude", "longitude"))
+    return prefilter(raw_stations.withColumns({"_y": y, "_x": x}), tiles).drop("_y", "_x")
+
+
 def flag_device_reuse(rentals: DataFrame, limits: Thresholds = STANDARD) -> DataFrame:
     """Flag rentals whose device served another account within so many clock hours, before or after.
 
@@ -184,16 +204,12 @@ def with_score(rentals: DataFrame, limits: Thresholds = STANDARD) -> DataFrame:
 
 
 def with_own_flags(
-    rentals: DataFrame,
-    raw_bikes: DataFrame,
-    raw_stations: DataFrame,
-    limits: Thresholds = STANDARD,
-    as_loaded: bool = False,
+    rentals: DataFrame, evidence: Evidence, limits: Thresholds = STANDARD, as_loaded: bool = False
 ) -> DataFrame:
     """Add what does not depend on other rentals: the two matches and every flag but device reuse."""
-    rentals = flag_zero_battery_ebike(rentals, raw_bikes, as_loaded).drop("bike_type", "battery_level")
-    rentals = with_station_match(rentals, raw_stations, as_loaded)
-    rentals = flag_outside_geofence(rentals, raw_stations, limits, as_loaded)
+    rentals = flag_zero_battery_ebike(rentals, evidence.bikes, as_loaded).drop("bike_type", "battery_level")
+    rentals = with_station_match(rentals, evidence.station_ids, as_loaded)
+    rentals = flag_outside_geofence(rentals, evidence.station_positions, limits, as_loaded)
     for rule in (flag_ultra_short_trip, flag_unrealistic_speed, flag_gps_mismatch):
         rentals = rule(rentals, limits)
     return rentals.drop("gps_km")
@@ -203,5 +219,6 @@ def score_rentals(
     rentals: DataFrame, raw_bikes: DataFrame, raw_stations: DataFrame, limits: Thresholds = STANDARD
 ) -> DataFrame:
     """Apply all six rules to a complete set of rentals. Pass the invalid ones too: they are evidence."""
-    flagged = with_own_flags(flag_device_reuse(rentals, limits), raw_bikes, raw_stations, limits)
+    evidence = Evidence(raw_bikes, station_ids=raw_stations, station_positions=raw_stations)
+    flagged = with_own_flags(flag_device_reuse(rentals, limits), evidence, limits)
     return with_score(flagged, limits).selectExpr(*scored_schema())

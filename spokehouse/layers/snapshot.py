@@ -22,6 +22,7 @@ from spokehouse.layers.dimensions import (
 from spokehouse.layers.facts import FACT_SCHEMA, LINKS, with_trip_attributes
 from spokehouse.layers.star import Star
 from spokehouse.layers.validation import count_loads, valid_records, validate, validate_each_load
+from spokehouse.operators.columns import computed_once
 from spokehouse.sources.inputs import Inputs
 from spokehouse.sources.tables import read_parquet
 
@@ -64,7 +65,7 @@ class Snapshot:
     @cached_property
     def rentals(self) -> DataFrame:
         """The valid rentals, unscored."""
-        return valid_records(self.records(RENTALS))
+        return valid_records(computed_once(self.records(RENTALS), "start_time", "end_time", "is_valid_record"))
 
     @cached_property
     def trips(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass, fields
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spokehouse.layers import kpis, views
 from spokehouse.layers.dimensions import current_versions
 from spokehouse.operators.joins import union_all
+from spokehouse.session import side_by_side
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,8 @@ def published(name: str, view: DataFrame) -> DataFrame:
 
 def publish(star: Star, as_of: datetime, prefix: str = "") -> dict[str, DataFrame]:
     """Make the four tables and the eight views available by name. No data is read."""
-    named = star.tables() | {name: build(star, as_of) for name, build in VIEWS.items()}
+    built = side_by_side(star.fact_rentals.sparkSession, [partial(build, star, as_of) for build in VIEWS.values()])
+    named = star.tables() | dict(zip(VIEWS, built))
     return {name: published(prefix + name, view) for name, view in named.items()}
 
 

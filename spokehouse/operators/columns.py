@@ -1,19 +1,19 @@
-"""Adding costly columns."""
+"""Naming columns, and keeping costly ones from being computed twice."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add new columns that later filters will read rather than compute again.
+def computed_once(rows: DataFrame, *costly: str) -> DataFrame:
+    """The same rows, with the ``costly`` columns moved last, where later filters read them as finished values.
 
     Spark copies the definition of an ordinary column into each place where a filter mentions it, which
     multiplies the cost of parsing text. It does not do so with the output of a generator.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*named(columns)))))
+    others = (name for name in rows.columns if name not in costly)
+    return rows.selectExpr(*others, f"inline(array(struct({', '.join(costly)})))")

@@ -25,16 +25,16 @@ def keep_stored(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The target after inserting new keys and overwriting matched ones, nulls included.
 
-    Both sides have the same columns and one row per key. Matched rows retain their ``keep`` columns.
+    Both sides have the same columns and one row per key, which is never null.
+    Matched rows retain their ``keep`` columns.
     """
-    values = [name for name in target.columns if name not in keys]
-    paired = _packed(target, keys, values, "old").join(_packed(source, keys, values, "new"), list(keys), "full")
+    paired = target.alias("old").join(source.alias("new"), [F.expr(f"old.{key} = new.{key}") for key in keys], "full")
 
     def merged(name: str) -> str:
         first, second = ("old", "new") if name in keep else ("new", "old")
-        return f"IF({first} IS NULL, {second}.{name}, {first}.{name}) AS {name}"
+        return f"IF({first}.{keys[0]} IS NULL, {second}.{name}, {first}.{name}) AS {name}"
 
-    return paired.selectExpr(*(name if name in keys else merged(name) for name in target.columns))
+    return paired.selectExpr(*map(merged, target.columns))
 
 
 def table_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -19,7 +19,8 @@ from spokehouse.sources.tables import STREAM_OPTIONS
 ENDINGS = {CSV: ("csv",), NDJSON: ("json", "ndjson")}
 FORMATS = tuple(ENDINGS)
 
-_PIECE = r"/part-[0-9]+(?:\.gz)?"
+# A piece's name, which counts as one only in a folder that is named like a file.
+_PIECE = r"/(?<=\.(?:csv|json|ndjson)(?:\.gz)?/)part-[0-9]+(?:\.gz)?"
 
 
 def feed_of(path: Column) -> Column:
@@ -93,9 +94,7 @@ class Landing:
         return text.where(matches(F.col("_metadata.file_path"), f"{self._folder_pattern}{paths}(?:{_PIECE})?"))
 
     def _file_path(self, uri: Column) -> Column:
-        path = F.regexp_replace(uri, self._folder_pattern, "")
-        whole = F.regexp_replace(path, rf"{_PIECE}\z", "")
-        return F.when(path.contains("/part-") & (format_of(whole) != "other"), whole).otherwise(path)
+        return F.regexp_replace(F.regexp_replace(uri, self._folder_pattern, ""), rf"{_PIECE}\z", "")
 
     def _located(self, text: DataFrame) -> DataFrame:
         """Give each line its file, and the piece and block of that file which one task read it from."""

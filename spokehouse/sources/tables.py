@@ -5,20 +5,26 @@ removed, so a job can read the table it is updating, and a job that stops halfwa
 A table has one writer at a time.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokehouse.feeds import Schema, ddl
-from spokehouse.operators.latest import latest_per_key
 from spokehouse.operators.upsert import upsert
 from spokehouse.sources.folders import Location, literal_path
 
 # File streams pass over files that are a week older than the newest one, unless told otherwise.
 STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+type RowFilter = Callable[[DataFrame], DataFrame]
+
+
+def every_row(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 def read_parquet(spark: SparkSession, schema: Schema, *paths: str) -> DataFrame:
     """Read Parquet files, or folders at any depth, with a declared schema. No paths give no rows."""
@@ -66,22 +72,25 @@ class AppendTable(_Table):
             self._publish(rows, name)
 
 
-# What a write to a keyed table holds: all rows, some changed rows, or all changes since the last full write.
-_FULL, _CHANGES, _ALL_CHANGES = "full", "changes", "allchanges"
-
-
 class _Write(NamedTuple):
-    number: str
-    content: str
+    """A folder of a keyed table. It stands in for the earlier writes numbered ``since`` or higher."""
+
+    number: int
+    since: int
     label: str
 
+    @classmethod
+    def named(cls, name: str) -> "_Write":
+        number, since, label = name.split("-", 2)
+        return cls(int(number), int(since), label)
+
     @property
     def name(self) -> str:
-        return "-".join(self)
+        return f"{self.number:010d}-{self.since}-{self.label}"
 
 
 class KeyedTable(_Table):
-    """A table with one row per key, kept as a full copy plus the rows that changed since.
+    """A table with one row per key, kept as a full copy plus patches of the rows that changed since.
 
     A small update therefore writes only its own rows, however large the table is. Each file is sorted by
     ``sort_by``, so that a filter on that column skips most of it.
@@ -101,17 +110,17 @@ class KeyedTable(_Table):
         self.sort_by = sort_by
         self.max_patches = max_patches
 
-    def read(self) -> DataFrame:
-        live = self._live_writes()
-        base, patches = self._rows_of(live[:1]), live[1:]
-        if not patches:
-            return base
-        unchanged = base.join(self._rows_of(patches), self.keys, "left_anti")
-        return self._newest_of(patches).unionByName(unchanged)
+    def read(self, only: RowFilter = every_row) -> DataFrame:
+        """The present rows. A filter given as ``only`` is applied first, so the others are never shuffled."""
+        return self._merged(self._live_writes(), only)
+
+    def read_unmerged(self) -> DataFrame:
+        """The present rows and some of their earlier states, without the join that tells them apart."""
+        return self._rows_of(self._live_writes())
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored. ``label`` is as in :meth:`patch`."""
-        return self._write(rows, _FULL, label)
+        return self._write(rows, label, since=0)
 
     def upsert(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Merge in rows that cover most of the table. Matched keys retain their ``keep`` columns."""
@@ -125,49 +134,55 @@ class KeyedTable(_Table):
         write are returned, so a job that is started again carries on exactly where it stopped.
         """
         if len(self._live_writes()) > self.max_patches:
-            self.compact()
-        return self._write(rows, _CHANGES if self.exists() else _FULL, label)
+            self._fold_patches()
+        return self._write(rows, label)
 
     def compact(self) -> None:
-        """Fold the patches into one, or into a new full copy once they are a quarter of its size."""
-        live = self._live_writes()
-        sizes = [(self.folder / write.name).size() for write in live]
-        if len(live) > 1 and 4 * sum(sizes[1:]) >= sizes[0]:
+        """Write the present rows as one full copy, which reads fastest."""
+        if len(self._live_writes()) > 1:
             self.replace(self.read())
-        elif len(live) > 2:
-            self._write(self._newest_of(live[1:]), _ALL_CHANGES, None)
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to expire."""
         live = self._live_writes()
         return [f"{self.folder.uri}/{write.name}" for write in self._writes() if write not in live]
 
+    def _fold_patches(self) -> None:
+        """Merge the newest writes, sparing any that dwarfs them, so that a row is rewritten only a few times."""
+        live = self._live_writes()
+        sizes = [(self.folder / write.name).size() for write in live]
+        first = len(live) - 2
+        while first > 0 and sizes[first - 1] <= 4 * sum(sizes[first:]):
+            first -= 1
+        self._write(self._merged(live[first:]), None, since=live[first].number)
+
     def _writes(self) -> list[_Write]:
-        return [_Write(*name.split("-", 2)) for name in self.folder.names()]
+        return [_Write.named(name) for name in self.folder.names()]
 
     def _live_writes(self) -> list[_Write]:
         live: list[_Write] = []
         for write in self._writes():
-            still_needed = {_FULL: [], _ALL_CHANGES: live[:1], _CHANGES: live}[write.content]
-            live = [*still_needed, write]
+            live = [*(earlier for earlier in live if earlier.number < write.since), write]
         return live
 
     def _rows_of(self, writes: Sequence[_Write]) -> DataFrame:
         return self._read(write.name for write in writes)
 
-    def _newest_of(self, patches: Sequence[_Write]) -> DataFrame:
-        rows = self._rows_of(patches)
-        if len(patches) == 1:
-            return rows
-        # Folder names begin with the write's number, so a greater path means a later write.
-        located = rows.selectExpr("*", "_metadata.file_path AS _path")
-        return latest_per_key(located, self.keys, ["_path"]).drop("_path")
-
-    def _write(self, rows: DataFrame, content: str, label: str | None) -> DataFrame:
+    def _merged(self, writes: Sequence[_Write], only: RowFilter = every_row) -> DataFrame:
+        """The rows whose key comes in no later one of ``writes``."""
+        if len(writes) < 2:
+            return only(self._rows_of(writes)) if writes else self._rows_of([])
+        number = "bigint(substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1)) AS _write"
+        rows = only(self._rows_of(writes).selectExpr("*", number)).alias("own")
+        patches = self._rows_of(writes[1:]).selectExpr(*self.keys, number).alias("other")
+        overwritten = " AND ".join([*(f"own.{key} = other.{key}" for key in self.keys), "own._write < other._write"])
+        return rows.join(patches, F.expr(overwritten), "left_anti").drop("_write")
+
+    def _write(self, rows: DataFrame, label: str | None, since: int | None = None) -> DataFrame:
         writes = self._writes()
         write = next((write for write in writes if write.label == label), None)
         if write is None:
-            number = int(writes[-1].number) + 1 if writes else 1
-            write = _Write(f"{number:010d}", content, label or uuid4().hex)
+            number = writes[-1].number + 1 if writes else 1
+            write = _Write(number, number if since is None else since, label or uuid4().hex)
             self._publish(rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows, write.name)
         return self._rows_of([write])

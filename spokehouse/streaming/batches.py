@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spokehouse.feeds import Feed
 from spokehouse.functions.text import blank_to_null
-from spokehouse.operators.joins import restrict, union_all
+from spokehouse.operators.joins import prefilter, union_all
 from spokehouse.sources.scratch import materialize, scratch_scope
 from spokehouse.warehouse import Warehouse
 
@@ -24,24 +24,21 @@ class Arrival:
     feed: Feed
     raw: DataFrame
     label: str
-    rows: int
     loads: int
     latest_load: datetime
     least_key: str | None
     greatest_key: str | None
 
-    def resent(self, table: DataFrame) -> DataFrame:
-        """The rows of one of the feed's stored tables whose keys have arrived again.
+    def ids(self, field: str) -> DataFrame:
+        return self.raw.select(F.trim(field).alias(field))
+
+    def resent(self, stored: DataFrame) -> DataFrame:
+        """Narrow rows of one of the feed's tables down to little more than the keys that have arrived again.
 
         Where ids are handed out in sequence, their range already spares the scan most of the table.
         """
-        key = self.feed.key
-        in_range = table.where(F.col(key).between(F.lit(self.least_key), F.lit(self.greatest_key)))
-        return self.named_in(in_range, key, key)
-
-    def named_in(self, table: DataFrame, id_column: str, field: str) -> DataFrame:
-        """The rows of a table whose id occurs in an arriving ``field``."""
-        return restrict(table, self.raw.select(F.trim(field).alias(id_column)), at_most=self.rows)
+        in_range = F.col(self.feed.key).between(F.lit(self.least_key), F.lit(self.greatest_key))
+        return prefilter(stored.where(in_range), self.ids(self.feed.key))
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -85,7 +82,7 @@ def follow_raw(
         stored = materialize(batch, partition_by=["table_name"], spark=warehouse.spark)
         keys = stored.select("table_name", "_loaded_at", key.alias("key"))
         sizes = keys.groupBy("table_name").agg(
-            F.count("*"), F.count_distinct("_loaded_at"), F.max("_loaded_at"), F.min("key"), F.max("key")
+            F.count_distinct("_loaded_at"), F.max("_loaded_at"), F.min("key"), F.max("key")
         )
         arrivals = {}
         for table_name, *figures in sizes.collect():

@@ -29,7 +29,7 @@ def arriving_records(arrival: Arrival, table: KeyedTable, *remembered: str) -> D
     records = validate_each_load(arrival.raw, arrival.feed).withColumns(
         {"is_newest": F.lead(key).over(in_order).isNull()} | {c: F.first(c).over(in_order) for c in FIRST_LINEAGE}
     )
-    matched = with_stored(records, arrival.resent(table.read()), [key], [*FIRST_LINEAGE, "_validated_at", *remembered])
+    matched = with_stored(records, table.read(arrival.resent), [key], [*FIRST_LINEAGE, "_validated_at", *remembered])
     return keep_stored(matched, FIRST_LINEAGE)
 
 
@@ -47,7 +47,7 @@ def version_entities(warehouse: Warehouse, arrival: Arrival) -> None:
     """Give the feed's dimension the versions of every load in the batch."""
     dimension = next(dimension for dimension in DIMENSIONS if dimension.feed is arrival.feed)
     table, records = warehouse.dimension(dimension), validate_each_load(arrival.raw, arrival.feed)
-    apply_records(table, dimension, records, arrival.loads, touched=arrival.resent(table.read()))
+    apply_records(table, dimension, records, arrival.loads, touched=arrival.resent)
 
 
 def _for_each_entity(

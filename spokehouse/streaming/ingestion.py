@@ -4,6 +4,7 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.feeds import FEEDS, Feed
@@ -20,6 +21,14 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def _loaded_among(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The loaded files within the range of the lines' paths. Dated names let the scan skip older loads."""
+    bounds = lines.groupBy("feed").agg(F.min("file_path"), F.max("file_path")).collect()
+    in_range = {feed: F.col("_source_file").between(first, last) for feed, first, last in bounds}
+    raw = {feed: rows.where(in_range.get(feed.name, F.lit(False))) for feed, rows in warehouse.raw_tables().items()}
+    return materialize(rows_per_file(raw))
+
+
 def load_files_as_they_land(
     landing: Landing,
     warehouse: Warehouse,
@@ -34,10 +43,8 @@ def load_files_as_they_land(
     """
 
     def load(lines: DataFrame, _label: str) -> None:
-        loaded_at = clock()
-        loaded = materialize(rows_per_file(warehouse.raw_tables()))
-        delivery = Delivery(not_yet_loaded(parse_lines(lines).lines, loaded))
-        store_delivery(delivery, warehouse, loaded_at)
+        loaded_at, parsed = clock(), parse_lines(lines).lines
+        store_delivery(Delivery(not_yet_loaded(parsed, _loaded_among(parsed, warehouse))), warehouse, loaded_at)
         log_load(warehouse, loaded_at, caller)
 
     return follow(landing.stream_lines(), warehouse.checkpoint("landing"), load, every)

@@ -3,9 +3,8 @@
 An arrival can change older rentals too: it may share a device with one, or correct the row that did.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,11 +14,19 @@ from pyspark.sql.streaming import StreamingQuery
 from spokehouse.feeds import BIKES, RENTALS, STATIONS, Feed
 from spokehouse.functions.arithmetic import whole_quotient
 from spokehouse.functions.times import hour_number, moment
-from spokehouse.layers.anomalies import STANDARD, Thresholds, flag_device_reuse, with_own_flags, with_score
-from spokehouse.layers.dimensions import STAMPS
+from spokehouse.layers.anomalies import (
+    STANDARD,
+    Evidence,
+    Thresholds,
+    flag_device_reuse,
+    stations_around,
+    with_own_flags,
+    with_score,
+)
+from spokehouse.layers.dimensions import DIMENSIONS, STAMPS, Dimension, current_versions
 from spokehouse.layers.facts import LINKS, fact_rows
 from spokehouse.layers.validation import trim_key, valid_records
-from spokehouse.operators.joins import broadcast_if_few, lookup, restrict, union_all
+from spokehouse.operators.joins import lookup, prefilter, union_all
 from spokehouse.operators.upsert import keep_stored, with_stored
 from spokehouse.sources.scratch import materialize
 from spokehouse.sources.tables import KeyedTable
@@ -45,19 +52,22 @@ class RentalChanges:
     last_valid: DataFrame
 
 
-def _flagged_arrivals(
-    arrival: Arrival, table: KeyedTable, raw: Mapping[Feed, DataFrame], limits: Thresholds, as_loaded: bool
-) -> DataFrame:
+def _flagged_arrivals(warehouse: Warehouse, arrival: Arrival, limits: Thresholds, as_loaded: bool) -> DataFrame:
     """Each arriving rental's newest and last valid record, with the flags that need no other rental."""
     valid_load, rental = F.when(F.col("is_valid_record"), F.col("_validated_at")), Window.partitionBy(_KEY)
-    records = arriving_records(arrival, table, "device_info", "start_time").withColumns(
+    records = arriving_records(arrival, warehouse.validated(RENTALS), "device_info", "start_time").withColumns(
         {
             "is_last_valid": F.col("_validated_at") == F.max(valid_load).over(rental),
             "_created_at": F.min(valid_load).over(rental),
         }
     )
-    bikes = arrival.named_in(trim_key(raw[BIKES], BIKES), BIKES.key, "bike_id")
-    return with_own_flags(records.where("is_newest OR is_last_valid"), bikes, raw[STATIONS], limits, as_loaded)
+    bikes, stations = (trim_key(warehouse.raw(feed).read(), feed) for feed in (BIKES, STATIONS))
+    evidence = Evidence(
+        bikes=prefilter(bikes, arrival.ids("bike_id")),
+        station_ids=prefilter(stations, arrival.ids("start_station_id").toDF(STATIONS.key)),
+        station_positions=stations_around(arrival.raw, stations, limits),
+    )
+    return with_own_flags(records.where("is_newest OR is_last_valid"), evidence, limits, as_loaded)
 
 
 def _span(limits: Thresholds) -> Column:
@@ -66,7 +76,7 @@ def _span(limits: Thresholds) -> Column:
 
 
 def _device_uses(news: DataFrame) -> DataFrame:
-    """Where and when the news use a device, and where the records that they replace did: two rows each."""
+    """Where and when the news use a device, and where the records that they replace did."""
     uses = news.selectExpr("stack(2, device_info, start_time, _stored.device_info, _stored.start_time)")
     return uses.toDF("device_info", "start_time").where("device_info != '' AND start_time IS NOT NULL")
 
@@ -92,8 +102,8 @@ def _around_the_times_of(uses: DataFrame, limits: Thresholds) -> Column:
     return reduce(or_, ranges, F.lit(False))
 
 
-def _with_rescored_history(news: DataFrame, table: KeyedTable, rows: int, limits: Thresholds) -> DataFrame:
-    """Score the news, at most ``rows``, and add the stored rentals whose device flag they raise or clear.
+def _with_rescored_history(news: DataFrame, table: KeyedTable, limits: Thresholds) -> DataFrame:
+    """Score the news, and add the stored rentals whose device flag they raise or clear.
 
     Only rentals within one span of the news can change, and only those within two bear on that, so the rest
     of the history is skipped, or filtered out as it is read.
@@ -101,12 +111,16 @@ def _with_rescored_history(news: DataFrame, table: KeyedTable, rows: int, limits
     if not table.exists():
         return with_score(flag_device_reuse(news, limits), limits)
     uses = _device_uses(news)
-    history = table.read().where(_around_the_times_of(uses, limits)).withColumn("_span", _span(limits))
-    touched = broadcast_if_few(_touched_spans(uses, limits), at_most=10 * rows)
-    nearby = materialize(lookup(history, touched, ["device_info", "_span"], "inner").join(news, _KEY, "left_anti"))
-    evidence = union_all([news.drop("_stored"), nearby.withColumnRenamed("flag_device_reuse", "was_flagged")])
+    touched, place = _touched_spans(uses, limits), ["device_info", "_span"]
+
+    def near_the_news(stored: DataFrame) -> DataFrame:
+        timely = stored.where(_around_the_times_of(uses, limits)).withColumn("_span", _span(limits))
+        return prefilter(timely, touched.select(*place))
+
+    nearby = materialize(lookup(table.read(near_the_news), touched, place, "inner").join(news, _KEY, "left_anti"))
+    together = union_all([news.drop("_stored"), nearby.withColumnRenamed("flag_device_reuse", "was_flagged")])
     changed = "_distance IS NULL OR (_distance <= 1 AND flag_device_reuse != was_flagged)"
-    return with_score(flag_device_reuse(evidence, limits).where(changed), limits)
+    return with_score(flag_device_reuse(together, limits).where(changed), limits)
 
 
 def upsert_rentals(
@@ -118,12 +132,18 @@ def upsert_rentals(
     which makes its flags independent of how loads fall into batches. Otherwise all stored rows count.
     """
     table = warehouse.validated(RENTALS)
-    raw = {feed: warehouse.raw(feed).read() for feed in (BIKES, STATIONS)}
-    records = materialize(_flagged_arrivals(arrival, table, raw, limits, as_loaded))
-    changes = _with_rescored_history(records.where(is_news()), table, arrival.rows, limits)
+    records = materialize(_flagged_arrivals(warehouse, arrival, limits, as_loaded))
+    changes = _with_rescored_history(records.where(is_news()), table, limits)
     return RentalChanges(table.patch(changes, arrival.label), records.where("is_last_valid").drop("_stored"))
 
 
+def _versions_named_by(rentals: DataFrame, warehouse: Warehouse, dimension: Dimension) -> DataFrame:
+    """Little more than those current versions of a dimension that some rentals point at."""
+    id_columns = [id_column for id_column, target in LINKS.values() if target is dimension]
+    ids = rentals.select(F.explode(F.array(*id_columns)).alias(dimension.feed.key))
+    return current_versions(warehouse.dimension(dimension).read(partial(prefilter, keys=ids)))
+
+
 def upsert_facts(warehouse: Warehouse, arrival: Arrival, changes: RentalChanges, limits: Thresholds = STANDARD) -> None:
     """Carry a batch's changes into the fact table, pointing the changed facts at the current versions.
 
@@ -131,22 +151,17 @@ def upsert_facts(warehouse: Warehouse, arrival: Arrival, changes: RentalChanges,
     this batch.
     """
     table, written = warehouse.facts(), changes.written
-    rows = written.count()
     valid = valid_records(written).join(changes.last_valid.select(_KEY, "_created_at"), _KEY, "left")
     turned_invalid = written.where("NOT is_valid_record").select(_KEY, "flag_device_reuse")
     outdated = with_score(changes.last_valid.join(turned_invalid, _KEY), limits).withColumn("is_outdated", F.lit(True))
 
-    stored = restrict(table.read(), written.select(_KEY), rows)
+    stored = table.read(partial(prefilter, keys=written.select(_KEY)))
     matched = with_stored(union_all([valid, outdated]), stored, [_KEY], list(STAMPS))
     due = matched.where("is_outdated IS NULL OR _stored IS NULL OR _validated_at > _stored._updated_at")
     stamped = keep_stored(due, ["_created_at"]).withColumn("_updated_at", moment(arrival.latest_load))
 
-    current = warehouse.current_versions()
     sources = union_all([written, changes.last_valid])
-    for dimension, versions in current.items():
-        id_columns = [id_column for id_column, target in LINKS.values() if target is dimension]
-        ids = sources.select(F.explode(F.array(*id_columns)).alias(dimension.feed.key))
-        current[dimension] = restrict(versions, ids, at_most=(rows + arrival.rows) * len(id_columns))
+    current = {dimension: _versions_named_by(sources, warehouse, dimension) for dimension in DIMENSIONS}
     table.patch(fact_rows(stamped, current), arrival.label)
 
 

@@ -34,11 +34,11 @@ def _ledger(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.spark, f"{warehouse.root}/analytics/revenue_ledger", _LEDGER, [_KEY])
 
 
-def _ledger_changes(arrival: Arrival, ledger: DataFrame) -> DataFrame:
+def _ledger_changes(arrival: Arrival, ledger: KeyedTable) -> DataFrame:
     counts = F.expr("is_valid_record AND start_time IS NOT NULL AND price IS NOT NULL")
     sale = F.struct(F.col("start_time").cast("date").alias("start_date"), F.upper("channel").alias("channel"), "price")
     records = validate(arrival.raw, RENTALS, F.col("_loaded_at")).withColumn("sale", F.when(counts, sale))
-    matched = with_stored(records, arrival.resent(ledger), [_KEY], ["_loaded_at", "sale"])
+    matched = with_stored(records, ledger.read(arrival.resent), [_KEY], ["_loaded_at", "sale"])
     news = matched.where("_stored IS NULL OR _loaded_at > _stored._loaded_at")
     return news.withColumn("withdrawn", F.col("_stored.sale"))
 
@@ -58,7 +58,7 @@ def _adjusted(totals: DataFrame, changes: DataFrame) -> DataFrame:
 def adjust_channel_revenue(warehouse: Warehouse, arrival: Arrival) -> None:
     """Add the batch's sales to the totals and take back those they replace. History is not summed again."""
     ledger, totals = _ledger(warehouse), channel_revenue(warehouse)
-    changes = ledger.patch(_ledger_changes(arrival, ledger.read()), arrival.label)
+    changes = ledger.patch(_ledger_changes(arrival, ledger), arrival.label)
     totals.replace(_adjusted(totals.read(), changes), arrival.label)
 
 

@@ -5,12 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import MAX_BROADCAST_KEYS, lookup, restrict
+from spokehouse.operators.joins import lookup, prefilter
 from spokehouse.operators.latest import latest_per_key
 from spokehouse.operators.proximity import cell_coverage
 from spokehouse.plans.anomalies.queries import flag_ultra_short_trip
 from spokehouse.plans.context import snapshot
 from spokehouse.plans.validation.queries import table_changes
+from spokehouse.sources.tables import KeyedTable
 from tests.support import final_plan
 
 
@@ -39,11 +40,18 @@ def test_copies_of_a_key_are_dropped_before_the_shuffle(spark):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-@pytest.mark.parametrize(("at_most", "is_broadcast"), [(MAX_BROADCAST_KEYS, True), (MAX_BROADCAST_KEYS + 1, False)])
-def test_keys_are_broadcast_only_within_the_limit(spark, nothing_is_small, at_most, is_broadcast):
-    kept = restrict(spark.range(9), spark.range(6).selectExpr("id % 2 AS id"), at_most)
-    assert sorted(row.id for row in kept.collect()) == [0, 1]
-    assert ("Broadcast" in final_plan(kept)) == is_broadcast
+@pytest.mark.parametrize(("words", "most_kept"), [(1 << 20, 1_010), (128, 6_000), (1, 100_000)])
+def test_a_prefilter_loses_no_match_however_full_it_is(spark, words, most_kept):
+    kept = {row.id for row in prefilter(spark.range(100_000), spark.range(0, 100_000, 100), words).collect()}
+    assert kept >= set(range(0, 100_000, 100)) and len(kept) <= most_kept
+
+
+def test_a_stored_table_is_prefiltered_before_it_is_shuffled(spark, tmp_path, nothing_is_small):
+    table = KeyedTable(spark, str(tmp_path), {"id": "bigint"}, ["id"])
+    table.replace(spark.range(100))
+    table.patch(spark.range(10))
+    plan = final_plan(table.read(lambda stored: prefilter(stored, spark.range(3))))
+    assert plan.index("LeftAnti") < plan.index("Exchange") < plan.index("LeftSemi") < plan.index("FileScan")
 
 
 def test_the_wide_view_forces_no_broadcast_and_no_single_task(spark, data, nothing_is_small):

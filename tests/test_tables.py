@@ -50,8 +50,8 @@ def test_a_repeated_patch_returns_the_rows_of_the_first(spark, tmp_path):
     assert_same_rows(table.read(), [(1, "b"), (2, "a")])
 
 
-@pytest.mark.parametrize(("base_rows", "full_copies"), [(3, 2), (5_000, 1)])
-def test_patches_are_folded_and_a_large_table_is_not_rewritten_for_them(spark, tmp_path, base_rows, full_copies):
+@pytest.mark.parametrize(("base_rows", "is_rewritten"), [(3, True), (5_000, False)])
+def test_patches_are_folded_and_a_large_table_is_not_rewritten_for_them(spark, tmp_path, base_rows, is_rewritten):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], max_patches=2)
     base = spark.range(base_rows, numPartitions=1).select(F.col("id").alias("k"), F.expr("sha1(string(id)) AS v"))
     expected = dict(table.replace(base).collect())
@@ -60,11 +60,20 @@ def test_patches_are_folded_and_a_large_table_is_not_rewritten_for_them(spark, t
         table.patch(rows(spark, *change.items()))
         expected |= change
         assert_same_rows(table.read(), expected.items())
-    assert len(list(tmp_path.glob("*-full-*"))) == full_copies
-    assert table.superseded()
+    assert ("/0000000001-" in table.superseded()[0]) == is_rewritten
     assert not any(folder.split("/")[-1] in file for file in table.read().inputFiles() for folder in table.superseded())
 
 
+def test_a_filtered_read_does_not_bring_overwritten_rows_back(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"])
+    table.replace(rows(spark, (1, "a"), (2, "a"), (3, "b")))
+    table.patch(rows(spark, (1, "b"), (3, "a")))
+    for _ in range(2):
+        assert_same_rows(table.read(lambda stored: stored.where("v = 'a'")), [(2, "a"), (3, "a")])
+        table.compact()
+    assert len(table.superseded()) == 2
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     with scratch_scope(spark):
         file = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
