@@ -76,7 +76,7 @@ class Snapshot:
     def facts(self) -> DataFrame:
         scored = score_rentals(self.records(RENTALS), self.inputs.raw(BIKES), self.inputs.raw(STATIONS))
         columns = [name for name in FACT_SCHEMA if name not in (*LINKS, *STAMPS)]
-        return with_trip_attributes(valid_records(scored)).selectExpr(*columns)
+        return with_trip_attributes(valid_records(computed_once(scored, "is_valid_record"))).selectExpr(*columns)
 
     @cached_property
     def star(self) -> Star:

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A run has several hundred stages; with the default of 100, each batch would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM never compiles a longer method to machine code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

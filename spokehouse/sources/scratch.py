@@ -11,6 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from spokehouse.sources.folders import Location, literal_path
 
 _PREFIX = "spokehouse"
+
+# Short-lived tables do not repay the third of the writing time that dictionaries and statistics take.
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -51,5 +59,5 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = (), spark: SparkS
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))
