@@ -10,7 +10,7 @@ from spokehouse.functions.logic import holds
 from spokehouse.operators.columns import computed_once, named
 from spokehouse.operators.components import connected_components
 from spokehouse.operators.joins import lookup
-from spokehouse.operators.proximity import nearest_site
+from spokehouse.operators.nearest import nearest_site
 from spokehouse.sources.scratch import materialize
 
 # Half of a cell's eight neighbours, as steps north and east. The other half find the cell themselves.

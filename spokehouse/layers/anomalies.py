@@ -6,6 +6,7 @@ only what had been loaded by each rental's ``_validated_at``.
 """
 
 from dataclasses import dataclass
+from datetime import datetime
 from decimal import Decimal
 from functools import cache, reduce
 from operator import add
@@ -18,13 +19,13 @@ from spokehouse.functions.arithmetic import from_units
 from spokehouse.functions.geo import Point, exact_point, measured_point, metres_between
 from spokehouse.functions.logic import holds
 from spokehouse.functions.text import is_filled
-from spokehouse.functions.times import hour_number
+from spokehouse.functions.times import hour_number, moment
 from spokehouse.layers.validation import recency, record_schema, rules_of, trim_key
 from spokehouse.operators.columns import computed_once
-from spokehouse.operators.history import with_version_at
+from spokehouse.operators.geofence import near_any_site
+from spokehouse.operators.history import History, with_version_at
 from spokehouse.operators.joins import lookup, prefilter
 from spokehouse.operators.latest import latest_per_key
-from spokehouse.operators.proximity import near_any_site
 
 FLAGS = (
     "flag_ultra_short_trip",
@@ -65,6 +66,14 @@ class Evidence:
     station_positions: DataFrame
 
 
+@dataclass(frozen=True)
+class AsLoaded:
+    """Asks for rentals to be judged as at their own load: the earliest of those, and how many bike loads followed."""
+
+    first_load: datetime
+    later_bike_loads: int
+
+
 def scored_schema() -> Schema:
     """The columns that :func:`score_rentals` gives."""
     checks = dict.fromkeys(rules_of(RENTALS).checks, "boolean")
@@ -112,36 +121,44 @@ def flag_unrealistic_speed(rentals: DataFrame, limits: Thresholds = STANDARD) ->
     return rentals.withColumn("flag_unrealistic_speed", holds(too_fast))
 
 
-def flag_zero_battery_ebike(rentals: DataFrame, raw_bikes: DataFrame, as_loaded: bool = False) -> DataFrame:
+def _report_history(bikes: DataFrame, readings: dict[str, Column], as_loaded: AsLoaded) -> History:
+    """Which report was each bike's newest when. Of those before the first rental's load only the last matters."""
+    dated = bikes.withColumn("valid_from", F.greatest("_loaded_at", moment(as_loaded.first_load)))
+    reports = latest_per_key(dated, ["bike_id", "valid_from"], recency())
+    replaced_at = F.lead("valid_from").over(Window.partitionBy("bike_id").orderBy("valid_from"))
+    versions = reports.withColumns({**readings, "valid_to": replaced_at})
+    return History(versions, "bike_id", most_per_key=as_loaded.later_bike_loads + 1)
+
+
+def flag_zero_battery_ebike(rentals: DataFrame, raw_bikes: DataFrame, as_loaded: AsLoaded | None = None) -> DataFrame:
     """Flag e-bikes whose newest report shows an empty battery.
 
     The same join adds that report's ``bike_type`` and ``battery_level``, and ``has_matching_bike``. An empty
     id matches a row with an empty id, but names no bike and so has no readings.
     """
-    per = ["bike_id", "_loaded_at"] if as_loaded else ["bike_id"]
-    newest = latest_per_key(trim_key(raw_bikes, BIKES), per, recency())
     named = F.col("bike_id") != ""
     readings = {name: F.when(named, BIKES.typed(name)) for name in ("bike_type", "battery_level")}
     readings["has_matching_bike"] = F.lit(True)
-    reports = newest.withColumns(readings)
     if as_loaded:
-        next_report = F.lead("_loaded_at").over(Window.partitionBy("bike_id").orderBy("_loaded_at"))
-        versions = reports.withColumns({"valid_from": F.col("_loaded_at"), "valid_to": next_report})
-        found = with_version_at(rentals, versions, "bike_id", "_validated_at", {c: c for c in readings})
+        history = _report_history(trim_key(raw_bikes, BIKES), readings, as_loaded)
+        found = with_version_at(rentals, history, "bike_id", "_validated_at", {name: name for name in readings})
     else:
-        found = lookup(rentals, reports.select("bike_id", *readings), ["bike_id"])
+        newest = latest_per_key(trim_key(raw_bikes, BIKES), ["bike_id"], recency())
+        found = lookup(rentals, newest.withColumns(readings).select("bike_id", *readings), ["bike_id"])
     empty = (F.col("bike_type") == "EBIKE") & (F.col("battery_level") == 0)
     return found.withColumns(
         {"flag_zero_battery_ebike": holds(empty), "has_matching_bike": F.isnotnull("has_matching_bike")}
     )
 
 
-def _load_clock(as_loaded: bool) -> tuple[Column, Column]:
+def _load_clock(as_loaded: AsLoaded | None) -> tuple[Column, Column]:
     """From when a raw row is known, and when a rental asks. Without ``as_loaded`` the clock stands still."""
-    return (F.col("_loaded_at"), F.col("_validated_at")) if as_loaded else (F.lit(0), F.lit(0))
+    if as_loaded is None:
+        return F.lit(0), F.lit(0)
+    return F.greatest("_loaded_at", moment(as_loaded.first_load)), F.col("_validated_at")
 
 
-def with_station_match(rentals: DataFrame, raw_stations: DataFrame, as_loaded: bool = False) -> DataFrame:
+def with_station_match(rentals: DataFrame, raw_stations: DataFrame, as_loaded: AsLoaded | None = None) -> DataFrame:
     """Add ``has_matching_station``: whether any delivered station row has the rental's start station id."""
     since, at = _load_clock(as_loaded)
     known = raw_stations.groupBy(F.trim("station_id").alias("start_station_id")).agg(F.min(since).alias("_since"))
@@ -150,7 +167,7 @@ def with_station_match(rentals: DataFrame, raw_stations: DataFrame, as_loaded: b
 
 
 def flag_outside_geofence(
-    rentals: DataFrame, raw_stations: DataFrame, limits: Thresholds = STANDARD, as_loaded: bool = False
+    rentals: DataFrame, raw_stations: DataFrame, limits: Thresholds = STANDARD, as_loaded: AsLoaded | None = None
 ) -> DataFrame:
     """Flag a start position that is unreadable, or outside the box around every position a station has had."""
     since, at = _load_clock(as_loaded)
@@ -204,7 +221,7 @@ def with_score(rentals: DataFrame, limits: Thresholds = STANDARD) -> DataFrame:
 
 
 def with_own_flags(
-    rentals: DataFrame, evidence: Evidence, limits: Thresholds = STANDARD, as_loaded: bool = False
+    rentals: DataFrame, evidence: Evidence, limits: Thresholds = STANDARD, as_loaded: AsLoaded | None = None
 ) -> DataFrame:
     """Add what does not depend on other rentals: the two matches and every flag but device reuse."""
     rentals = flag_zero_battery_ebike(rentals, evidence.bikes, as_loaded).drop("bike_type", "battery_level")

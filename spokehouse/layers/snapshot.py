@@ -23,6 +23,7 @@ from spokehouse.layers.facts import FACT_SCHEMA, LINKS, with_trip_attributes
 from spokehouse.layers.star import Star
 from spokehouse.layers.validation import count_loads, valid_records, validate, validate_each_load
 from spokehouse.operators.columns import computed_once
+from spokehouse.operators.history import History
 from spokehouse.sources.inputs import Inputs
 from spokehouse.sources.tables import read_parquet
 
@@ -41,10 +42,12 @@ class Snapshot:
         """One unscored record per key, valid or not."""
         return validate(self.inputs.raw(feed), feed, moment(self.as_of))
 
-    def history(self, dimension: Dimension) -> DataFrame:
+    def history(self, dimension: Dimension) -> History:
         """All versions that applying the loads one by one gives. The surrogate key column is empty."""
-        raw, nothing = self.inputs.raw(dimension.feed), read_parquet(self.inputs.spark, dimension.schema)
-        return changed_versions(nothing, validate_each_load(raw, dimension.feed), dimension, count_loads(raw))
+        feed, nothing = dimension.feed, read_parquet(self.inputs.spark, dimension.schema)
+        raw = self.inputs.raw(feed)
+        loads = count_loads(raw)
+        return History(changed_versions(nothing, validate_each_load(raw, feed), dimension, loads), feed.key, loads)
 
     def _current(self, dimension: Dimension) -> DataFrame:
         open_ended = {"valid_to": F.lit(None).cast("timestamp_ntz"), "is_current": F.lit(True)}

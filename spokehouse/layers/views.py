@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.layers.anomalies import RISK
 from spokehouse.layers.facts import CALENDAR
-from spokehouse.operators.history import with_version_at
+from spokehouse.operators.history import History, with_version_at
 from spokehouse.operators.joins import lookup
 
 # The view's columns from each dimension, with their names there.
@@ -60,28 +60,21 @@ def anomaly_rentals(full: DataFrame) -> DataFrame:
     return full.where("is_high_risk").orderBy(F.desc("anomaly_score"), "rental_id")
 
 
-def rentals_as_they_started(
-    rentals: DataFrame, user_versions: DataFrame, bike_versions: DataFrame, station_versions: DataFrame
-) -> DataFrame:
+def rentals_as_they_started(rentals: DataFrame, users: History, bikes: History, stations: History) -> DataFrame:
     """Each rental with the rider, bike and start station versions in force when it began.
 
     History only starts with the first load, so an older rental takes the first version.
     """
-    start_versions = station_versions.withColumnRenamed("station_id", "start_station_id")
-    wanted = (
-        (user_versions, "user_id", {"user_valid_from": "valid_from", "region": "region", "kyc_status": "kyc_status"}),
-        (
-            bike_versions,
-            "bike_id",
-            {"bike_valid_from": "valid_from", "bike_status": "status", "battery_level": "battery_level"},
-        ),
-        (
-            start_versions,
-            "start_station_id",
-            {"station_valid_from": "valid_from", "start_city_zone": "city_zone", "capacity": "capacity"},
-        ),
-    )
-    seen = rentals.select("rental_id", "start_time", "user_id", "bike_id", "start_station_id")
-    for versions, key, columns in wanted:
-        seen = with_version_at(seen, versions, key, "start_time", columns, backdate=True).drop(key)
+    wanted = {
+        "user_id": {"user_valid_from": "valid_from", "region": "region", "kyc_status": "kyc_status"},
+        "bike_id": {"bike_valid_from": "valid_from", "bike_status": "status", "battery_level": "battery_level"},
+        "start_station_id": {
+            "station_valid_from": "valid_from",
+            "start_city_zone": "city_zone",
+            "capacity": "capacity",
+        },
+    }
+    seen = rentals.select("rental_id", "start_time", *wanted)
+    for history, (key, columns) in zip((users, bikes, stations), wanted.items()):
+        seen = with_version_at(seen, history, key, "start_time", columns, backdate=True).drop(key)
     return seen

@@ -1,16 +1,14 @@
-"""Spatial joins as equality joins on grid cells."""
+"""Whether points lie in the box around any of many sites, as an equality join on grid cells."""
 
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.geo import Point, cartesian_metres, metres_between
 from spokehouse.functions.logic import holds
 from spokehouse.operators.joins import lookup
 
 _CELL = ["_cell_y", "_cell_x"]
-_CUBE = ["_cube_x", "_cube_y", "_cube_z"]
 
 
 def cell_coverage(sites: DataFrame, reach: int) -> DataFrame:
@@ -70,34 +68,3 @@ def near_any_site(
             AND (part.dx = 0 OR part.dx * pmod(_x, {reach}) < part.depth_x))"""
     found = lookup(placed, cell_coverage(sites, reach), _CELL).withColumn(name, holds(F.expr(near)))
     return found.drop("_y", "_x", "_at", *_CELL, "_covered_since", "_parts")
-
-
-def nearest_site(points: DataFrame, sites: DataFrame, metres: int) -> DataFrame:
-    """For each point, the nearest site at most ``metres`` away on the globe, and how many are that near.
-
-    ``points`` has ``lat``, ``lon`` and columns that identify it; ``sites`` has ``site``, ``lat`` and ``lon``.
-    The result has the identifying columns, ``site`` (the smallest of equally near ones), ``metres`` and
-    ``sites_in_reach``. Sites at one position are merged first, and each position is copied to the at most
-    eight cubes of space that its reach touches.
-    """
-    # A straight line is never longer than the arc, and the spare metre allows for the rounded distance.
-    reach = metres + 1
-    side = 2 * reach
-    here, there = Point.of("lat", "lon"), Point.of("site_lat", "site_lon")
-
-    positions = sites.groupBy(F.col("lat").alias("site_lat"), F.col("lon").alias("site_lon")).agg(
-        F.min("site").alias("site"), F.count("*").alias("sites")
-    )
-    for cube, axis in zip(_CUBE, cartesian_metres(there)):
-        touched = F.sequence(F.floor((axis - reach) / side), F.floor((axis + reach) / side))
-        positions = positions.withColumn(cube, F.explode(touched))
-    placed = points.withColumns({cube: F.floor(axis / side) for cube, axis in zip(_CUBE, cartesian_metres(here))})
-
-    distance = metres_between(here, there)
-    identity = [name for name in points.columns if name not in ("lat", "lon")]
-    in_reach = lookup(placed, positions, _CUBE, condition=distance <= metres)
-    best = in_reach.groupBy(*identity).agg(
-        F.min(F.struct(distance.cast("int").alias("metres"), "site")).alias("nearest"),
-        F.coalesce(F.sum("sites"), F.lit(0)).alias("sites_in_reach"),
-    )
-    return best.select(*identity, "nearest.site", "nearest.metres", "sites_in_reach")

@@ -2,7 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
+from math import ceil
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +16,14 @@ from spokehouse.sources.scratch import materialize
 UPDATES_PER_PASS = 5_000
 
 
+class History(NamedTuple):
+    """Versions of the values in the column ``key``, with a bound on how many any one of those has."""
+
+    versions: DataFrame
+    key: str
+    most_per_key: int
+
+
 def _fold(current: DataFrame, updates: DataFrame, key: str, tracked: Sequence[str], null_safe: bool) -> DataFrame:
     """All versions, from the current one on, of the keys that have updates."""
     version = F.struct("valid_from", *current.drop(key, "valid_from", "valid_to", "is_current").columns)
@@ -69,23 +79,41 @@ def version_changes(
     return versions.where("_is_new OR NOT is_current").selectExpr(*current.columns).drop("_is_new")
 
 
+def _with_period_at(rows: DataFrame, periods: DataFrame, key: str, at: Column, most: int, fan_out: int) -> DataFrame:
+    """Join the period in force. Where a key may have over ``fan_out`` of them, first find the run that holds it."""
+    keys = [key]
+    if most > fan_out:
+        run = f"_run_of_{most}"
+        turn = F.row_number().over(Window.partitionBy(key).orderBy("_from"))
+        periods = periods.withColumn(run, F.ceil(turn / fan_out))
+        period = F.struct("_from", "_to")
+        runs = periods.groupBy(key, run).agg(F.min(period)["_from"].alias("_from"), F.max(period)["_to"].alias("_to"))
+        rows, keys = _with_period_at(rows, runs, key, at, ceil(most / fan_out), fan_out), [key, run]
+    in_force = (F.coalesce("_from", at) <= at) & (F.isnull("_to") | (at < F.col("_to")))
+    return lookup(rows, periods, keys, condition=in_force).drop("_from", "_to", *keys[1:])
+
+
 def with_version_at(
-    rows: DataFrame, versions: DataFrame, key: str, time: str, columns: Mapping[str, str], backdate: bool = False
+    rows: DataFrame,
+    history: History,
+    key: str,
+    time: str,
+    columns: Mapping[str, str],
+    backdate: bool = False,
+    fan_out: int = 64,
 ) -> DataFrame:
-    """Add values of the key's version in force at ``time``; ``columns`` maps new names to version columns.
+    """Add values of the version of ``key`` in force at ``time``; ``columns`` maps new names to version columns.
 
     With ``backdate``, a key's first version also covers all earlier times. At most one version matches, so
-    no row is repeated.
+    no row is repeated, and no join compares a row with more than ``fan_out`` periods.
     """
     start = F.col("valid_from")
     if backdate:
-        start = F.when(F.row_number().over(Window.partitionBy(key).orderBy(start)) > 1, start)
-    periods = versions.select(
-        key,
+        start = F.when(F.row_number().over(Window.partitionBy(history.key).orderBy(start)) > 1, start)
+    periods = history.versions.select(
+        F.col(history.key).alias(key),
         start.alias("_from"),
         F.col("valid_to").alias("_to"),
         *(F.col(source).alias(name) for name, source in columns.items()),
     )
-    at = F.col(time)
-    in_force = (F.coalesce("_from", at) <= at) & (F.isnull("_to") | (at < F.col("_to")))
-    return lookup(rows, periods, [key], condition=in_force).drop("_from", "_to")
+    return _with_period_at(rows, periods, key, F.col(time), history.most_per_key, fan_out)

@@ -32,14 +32,14 @@ def rentals_for_zone(spark: SparkSession, folder: str) -> DataFrame:
 def stations_for_zone(spark: SparkSession, folder: str) -> DataFrame:
     """The station versions that each login may see, without coordinates for field staff."""
     now = snapshot(spark, folder)
-    versions = now.history(DIM_STATIONS).select(*DIM_STATIONS.attributes, *PERIOD)
+    versions = now.history(DIM_STATIONS).versions.select(*DIM_STATIONS.attributes, *PERIOD)
     return governance.served_by_zone(versions, now.inputs.role_mapping())
 
 
 def users_for_region(spark: SparkSession, folder: str) -> DataFrame:
     """The rider versions that each login may see, with contact data masked for its role."""
     now = snapshot(spark, folder)
-    versions = now.history(DIM_USERS).select(*DIM_USERS.attributes, *PERIOD)
+    versions = now.history(DIM_USERS).versions.select(*DIM_USERS.attributes, *PERIOD)
     return governance.served_by_region(versions, now.inputs.role_mapping())
 
 

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from spokehouse.layers.facts import CALENDAR, LINKS
 from spokehouse.layers.star import published
 from spokehouse.operators.sequences import greatest_number
 from spokehouse.plans.context import AS_OF, MID_MONTH, empty_warehouse, snapshot
+from spokehouse.session import side_by_side
 from spokehouse.sources.inputs import Inputs
 from spokehouse.sources.scratch import materialize
 from spokehouse.warehouse import Warehouse
@@ -48,7 +50,8 @@ def dim_users_null_safe(spark: SparkSession, folder: str) -> DataFrame:
 def assign_surrogate_keys(spark: SparkSession, folder: str, first_run: datetime = MID_MONTH) -> DataFrame:
     """The bike versions numbered in two runs, the second carrying on after the first without a gap."""
     run = F.when(F.col("valid_from") < moment(first_run), 1).otherwise(2).alias("run_no")
-    versions = materialize(snapshot(spark, folder).history(DIM_BIKES).select("bike_id", "valid_from", run, "sk_bike"))
+    history = snapshot(spark, folder).history(DIM_BIKES)
+    versions = materialize(history.versions.select("bike_id", "valid_from", run, "sk_bike"))
     first = dimensions.assign_surrogate_keys(versions.where("run_no = 1"), DIM_BIKES)
     taken = greatest_number(first, "sk_bike")
     return first.unionByName(dimensions.assign_surrogate_keys(versions.where("run_no = 2"), DIM_BIKES, after=taken))
@@ -96,7 +99,8 @@ def anomaly_rentals(spark: SparkSession, folder: str) -> DataFrame:
 def rentals_as_of_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Each rental with its rider, bike and start station as they were when it began."""
     now = snapshot(spark, folder)
-    return views.rentals_as_they_started(now.rentals, *map(now.history, (DIM_USERS, DIM_BIKES, DIM_STATIONS)))
+    histories = [partial(now.history, dimension) for dimension in (DIM_USERS, DIM_BIKES, DIM_STATIONS)]
+    return views.rentals_as_they_started(now.rentals, *side_by_side(spark, histories))
 
 
 def orphan_checks(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ from spokehouse.sources.archive import staged_uploads
 from spokehouse.sources.inputs import Inputs
 from spokehouse.sources.landing import Landing
 from spokehouse.sources.scratch import scratch_path
-from spokehouse.streaming import entities, ingestion, rentals, revenue, star_schema
+from spokehouse.streaming import entities, facts, ingestion, rentals, revenue, star_schema
 from spokehouse.streaming.replay import deliveries, replay
 from spokehouse.warehouse import Warehouse
 
@@ -145,11 +145,11 @@ def stream_facts(spark: SparkSession, folder: str, cuts: Sequence[datetime] = CU
     inputs, warehouse = Inputs(spark, folder), empty_warehouse(spark)
     histories = [partial(apply_loads, warehouse.dimension(d), d, inputs.raw(d.feed)) for d in DIMENSIONS]
     side_by_side(spark, [partial(_knowing_bikes_and_stations, inputs, warehouse), *histories])
-    replay(inputs, warehouse, [RENTALS], partial(rentals.maintain_facts, as_loaded=False), cuts)
+    replay(inputs, warehouse, [RENTALS], partial(facts.maintain_facts, as_loaded=False), cuts)
     invalid = warehouse.validated(RENTALS).read().where("NOT is_valid_record")
-    facts = warehouse.facts().read().join(invalid.selectExpr("rental_id", "true AS is_stale"), "rental_id", "left")
+    stored = warehouse.facts().read().join(invalid.selectExpr("rental_id", "true AS is_stale"), "rental_id", "left")
     scores = (f"IF(is_stale, NULL, {name}) AS {name}" for name in ("anomaly_score", "is_high_risk"))
-    return facts.fillna({"is_stale": False}).selectExpr(
+    return stored.fillna({"is_stale": False}).selectExpr(
         *RENTALS.columns, *MEASURES, "revenue_bucket", *scores, "is_stale", "_source_file", "_created_at"
     )
 

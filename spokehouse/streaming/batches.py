@@ -25,6 +25,7 @@ class Arrival:
     raw: DataFrame
     label: str
     loads: int
+    first_load: datetime
     latest_load: datetime
     least_key: str | None
     greatest_key: str | None
@@ -82,7 +83,7 @@ def follow_raw(
         stored = materialize(batch, partition_by=["table_name"], spark=warehouse.spark)
         keys = stored.select("table_name", "_loaded_at", key.alias("key"))
         sizes = keys.groupBy("table_name").agg(
-            F.count_distinct("_loaded_at"), F.max("_loaded_at"), F.min("key"), F.max("key")
+            F.count_distinct("_loaded_at"), F.min("_loaded_at"), F.max("_loaded_at"), F.min("key"), F.max("key")
         )
         arrivals = {}
         for table_name, *figures in sizes.collect():

@@ -1,44 +1,22 @@
-"""Applying arriving rentals to the validated table and the fact table.
-
-An arrival can change older rentals too: it may share a device with one, or correct the row that did.
-"""
+"""Validating and scoring rentals as they arrive."""
 
 from dataclasses import dataclass
-from functools import partial, reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.feeds import BIKES, RENTALS, STATIONS, Feed
-from spokehouse.functions.arithmetic import whole_quotient
-from spokehouse.functions.times import hour_number, moment
-from spokehouse.layers.anomalies import (
-    STANDARD,
-    Evidence,
-    Thresholds,
-    flag_device_reuse,
-    stations_around,
-    with_own_flags,
-    with_score,
-)
-from spokehouse.layers.dimensions import DIMENSIONS, STAMPS, Dimension, current_versions
-from spokehouse.layers.facts import LINKS, fact_rows
-from spokehouse.layers.validation import trim_key, valid_records
-from spokehouse.operators.joins import lookup, prefilter, union_all
-from spokehouse.operators.upsert import keep_stored, with_stored
+from spokehouse.functions.times import moment
+from spokehouse.layers.anomalies import STANDARD, AsLoaded, Evidence, Thresholds, stations_around, with_own_flags
+from spokehouse.layers.validation import count_loads, trim_key
+from spokehouse.operators.joins import prefilter
 from spokehouse.sources.scratch import materialize
-from spokehouse.sources.tables import KeyedTable
 from spokehouse.streaming.batches import REFRESH_INTERVAL, Arrival, follow_raw
 from spokehouse.streaming.entities import arriving_records, is_news
+from spokehouse.streaming.rescoring import with_rescored_history
 from spokehouse.warehouse import Warehouse
 
-_KEY = RENTALS.key
-
-# A batch that spreads over more months than this reads the history without a time filter.
-_MAX_TIME_RANGES = 36
-
 
 @dataclass(frozen=True)
 class RentalChanges:
@@ -54,7 +32,7 @@ class RentalChanges:
 
 def _flagged_arrivals(warehouse: Warehouse, arrival: Arrival, limits: Thresholds, as_loaded: bool) -> DataFrame:
     """Each arriving rental's newest and last valid record, with the flags that need no other rental."""
-    valid_load, rental = F.when(F.col("is_valid_record"), F.col("_validated_at")), Window.partitionBy(_KEY)
+    valid_load, rental = F.when(F.col("is_valid_record"), F.col("_validated_at")), Window.partitionBy(RENTALS.key)
     records = arriving_records(arrival, warehouse.validated(RENTALS), "device_info", "start_time").withColumns(
         {
             "is_last_valid": F.col("_validated_at") == F.max(valid_load).over(rental),
@@ -67,60 +45,9 @@ def _flagged_arrivals(warehouse: Warehouse, arrival: Arrival, limits: Thresholds
         station_ids=prefilter(stations, arrival.ids("start_station_id").toDF(STATIONS.key)),
         station_positions=stations_around(arrival.raw, stations, limits),
     )
-    return with_own_flags(records.where("is_newest OR is_last_valid"), evidence, limits, as_loaded)
-
-
-def _span(limits: Thresholds) -> Column:
-    """Cuts time into spans so long that rentals which can share a device lie in the same or adjacent ones."""
-    return whole_quotient(hour_number(F.col("start_time")), max(limits.reuse_hours, 1))
-
-
-def _device_uses(news: DataFrame) -> DataFrame:
-    """Where and when the news use a device, and where the records that they replace did."""
-    uses = news.selectExpr("stack(2, device_info, start_time, _stored.device_info, _stored.start_time)")
-    return uses.toDF("device_info", "start_time").where("device_info != '' AND start_time IS NOT NULL")
-
-
-def _touched_spans(uses: DataFrame, limits: Thresholds) -> DataFrame:
-    """The five spans of its device around each use, with their ``_distance`` from the nearest use."""
-    around = uses.withColumn("step", F.explode(F.sequence(F.lit(-2), F.lit(2))))
-    spans = around.groupBy("device_info", (_span(limits) + F.col("step")).alias("_span"))
-    return spans.agg(F.min(F.abs("step")).alias("_distance"))
-
-
-def _around_the_times_of(uses: DataFrame, limits: Thresholds) -> Column:
-    """A filter on ``start_time`` that the scan can apply, and that keeps all of :func:`_touched_spans`.
-
-    It has one range per month, so that a single faulty clock does not stretch it over the whole history.
-    """
-    time = F.col("start_time")
-    months = uses.groupBy(F.year(time), F.month(time)).agg(F.min(time), F.max(time)).take(_MAX_TIME_RANGES + 1)
-    if len(months) > _MAX_TIME_RANGES:
-        return F.lit(True)
-    margin = F.make_dt_interval(hours=F.lit(3 * max(limits.reuse_hours, 1)))
-    ranges = (time.between(moment(first) - margin, moment(last) + margin) for *_, first, last in months)
-    return reduce(or_, ranges, F.lit(False))
-
-
-def _with_rescored_history(news: DataFrame, table: KeyedTable, limits: Thresholds) -> DataFrame:
-    """Score the news, and add the stored rentals whose device flag they raise or clear.
-
-    Only rentals within one span of the news can change, and only those within two bear on that, so the rest
-    of the history is skipped, or filtered out as it is read.
-    """
-    if not table.exists():
-        return with_score(flag_device_reuse(news, limits), limits)
-    uses = _device_uses(news)
-    touched, place = _touched_spans(uses, limits), ["device_info", "_span"]
-
-    def near_the_news(stored: DataFrame) -> DataFrame:
-        timely = stored.where(_around_the_times_of(uses, limits)).withColumn("_span", _span(limits))
-        return prefilter(timely, touched.select(*place))
-
-    nearby = materialize(lookup(table.read(near_the_news), touched, place, "inner").join(news, _KEY, "left_anti"))
-    together = union_all([news.drop("_stored"), nearby.withColumnRenamed("flag_device_reuse", "was_flagged")])
-    changed = "_distance IS NULL OR (_distance <= 1 AND flag_device_reuse != was_flagged)"
-    return with_score(flag_device_reuse(together, limits).where(changed), limits)
+    later_bikes = bikes.where(F.col("_loaded_at") > moment(arrival.first_load))
+    timing = AsLoaded(arrival.first_load, count_loads(later_bikes)) if as_loaded else None
+    return with_own_flags(records.where("is_newest OR is_last_valid"), evidence, limits, timing)
 
 
 def upsert_rentals(
@@ -133,38 +60,10 @@ def upsert_rentals(
     """
     table = warehouse.validated(RENTALS)
     records = materialize(_flagged_arrivals(warehouse, arrival, limits, as_loaded))
-    changes = _with_rescored_history(records.where(is_news()), table, limits)
+    changes = with_rescored_history(records.where(is_news()), table, limits)
     return RentalChanges(table.patch(changes, arrival.label), records.where("is_last_valid").drop("_stored"))
 
 
-def _versions_named_by(rentals: DataFrame, warehouse: Warehouse, dimension: Dimension) -> DataFrame:
-    """Little more than those current versions of a dimension that some rentals point at."""
-    id_columns = [id_column for id_column, target in LINKS.values() if target is dimension]
-    ids = rentals.select(F.explode(F.array(*id_columns)).alias(dimension.feed.key))
-    return current_versions(warehouse.dimension(dimension).read(partial(prefilter, keys=ids)))
-
-
-def upsert_facts(warehouse: Warehouse, arrival: Arrival, changes: RentalChanges, limits: Thresholds = STANDARD) -> None:
-    """Carry a batch's changes into the fact table, pointing the changed facts at the current versions.
-
-    A rental whose newest record is invalid keeps the fact of its last valid one, even if both came in
-    this batch.
-    """
-    table, written = warehouse.facts(), changes.written
-    valid = valid_records(written).join(changes.last_valid.select(_KEY, "_created_at"), _KEY, "left")
-    turned_invalid = written.where("NOT is_valid_record").select(_KEY, "flag_device_reuse")
-    outdated = with_score(changes.last_valid.join(turned_invalid, _KEY), limits).withColumn("is_outdated", F.lit(True))
-
-    stored = table.read(partial(prefilter, keys=written.select(_KEY)))
-    matched = with_stored(union_all([valid, outdated]), stored, [_KEY], list(STAMPS))
-    due = matched.where("is_outdated IS NULL OR _stored IS NULL OR _validated_at > _stored._updated_at")
-    stamped = keep_stored(due, ["_created_at"]).withColumn("_updated_at", moment(arrival.latest_load))
-
-    sources = union_all([written, changes.last_valid])
-    current = {dimension: _versions_named_by(sources, warehouse, dimension) for dimension in DIMENSIONS}
-    table.patch(fact_rows(stamped, current), arrival.label)
-
-
 def maintain_validated_rentals(
     warehouse: Warehouse, every: str | None = REFRESH_INTERVAL, limits: Thresholds = STANDARD, as_loaded: bool = True
 ) -> StreamingQuery:
@@ -174,15 +73,3 @@ def maintain_validated_rentals(
         upsert_rentals(warehouse, arrivals[RENTALS], limits, as_loaded)
 
     return follow_raw(warehouse, [RENTALS], "validated_rentals", refresh, every)
-
-
-def maintain_facts(
-    warehouse: Warehouse, every: str | None = REFRESH_INTERVAL, limits: Thresholds = STANDARD, as_loaded: bool = True
-) -> StreamingQuery:
-    """Keep the validated rental table and the fact table up to date; another job keeps the dimensions."""
-
-    def refresh(arrivals: dict[Feed, Arrival]) -> None:
-        arrival = arrivals[RENTALS]
-        upsert_facts(warehouse, arrival, upsert_rentals(warehouse, arrival, limits, as_loaded), limits)
-
-    return follow_raw(warehouse, [RENTALS], "facts", refresh, every)

@@ -1,0 +1,74 @@
+"""Keeping device flags true as rentals arrive: one may share a device with an old rental, or stop doing so.
+
+The "news" are the arriving records that replace the stored ones, each with the latter's ``_stored`` values.
+"""
+
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spokehouse.functions.arithmetic import whole_quotient
+from spokehouse.functions.times import hour_number, moment
+from spokehouse.layers.anomalies import Thresholds, flag_device_reuse, with_score
+from spokehouse.operators.joins import lookup, prefilter, union_all
+from spokehouse.sources.scratch import materialize
+from spokehouse.sources.tables import KeyedTable
+
+# A batch that spreads over more months than this reads the history without a time filter.
+_MAX_TIME_RANGES = 36
+
+
+def _span(limits: Thresholds) -> Column:
+    """Cuts time into spans so long that rentals which can share a device lie in the same or adjacent ones."""
+    return whole_quotient(hour_number(F.col("start_time")), max(limits.reuse_hours, 1))
+
+
+def _device_uses(news: DataFrame) -> DataFrame:
+    """Where and when the news use a device, and where the records that they replace did."""
+    uses = news.selectExpr("stack(2, device_info, start_time, _stored.device_info, _stored.start_time)")
+    return uses.toDF("device_info", "start_time").where("device_info != '' AND start_time IS NOT NULL")
+
+
+def _touched_spans(uses: DataFrame, limits: Thresholds) -> DataFrame:
+    """The five spans of its device around each use, with their ``_distance`` from the nearest use."""
+    around = uses.withColumn("step", F.explode(F.sequence(F.lit(-2), F.lit(2))))
+    spans = around.groupBy("device_info", (_span(limits) + F.col("step")).alias("_span"))
+    return spans.agg(F.min(F.abs("step")).alias("_distance"))
+
+
+def _around_the_times_of(uses: DataFrame, limits: Thresholds) -> Column:
+    """A filter on ``start_time`` that the scan can apply, and that keeps all of :func:`_touched_spans`.
+
+    It has one range per month, so that a single faulty clock does not stretch it over the whole history.
+    """
+    time = F.col("start_time")
+    months = uses.groupBy(F.year(time), F.month(time)).agg(F.min(time), F.max(time)).take(_MAX_TIME_RANGES + 1)
+    if len(months) > _MAX_TIME_RANGES:
+        return F.lit(True)
+    margin = F.make_dt_interval(hours=F.lit(3 * max(limits.reuse_hours, 1)))
+    ranges = (time.between(moment(first) - margin, moment(last) + margin) for *_, first, last in months)
+    return reduce(or_, ranges, F.lit(False))
+
+
+def with_rescored_history(news: DataFrame, table: KeyedTable, limits: Thresholds) -> DataFrame:
+    """Score the news, and add the stored rentals whose device flag they raise or clear.
+
+    Only rentals within one span of the news can change, and only those within two bear on that, so the rest
+    of the history is skipped, or filtered out as it is read.
+    """
+    if not table.exists():
+        return with_score(flag_device_reuse(news, limits), limits)
+    uses = _device_uses(news)
+    touched, place = _touched_spans(uses, limits), ["device_info", "_span"]
+
+    def near_the_news(stored: DataFrame) -> DataFrame:
+        timely = stored.where(_around_the_times_of(uses, limits)).withColumn("_span", _span(limits))
+        return prefilter(timely, touched.select(*place))
+
+    history = lookup(table.read(near_the_news), touched, place, "inner")
+    nearby = materialize(history.join(news, table.keys, "left_anti"))
+    together = union_all([news.drop("_stored"), nearby.withColumnRenamed("flag_device_reuse", "was_flagged")])
+    changed = "_distance IS NULL OR (_distance <= 1 AND flag_device_reuse != was_flagged)"
+    return with_score(flag_device_reuse(together, limits).where(changed), limits)

@@ -9,7 +9,8 @@ from spokehouse.layers.anomalies import STANDARD, Thresholds
 from spokehouse.session import side_by_side
 from spokehouse.streaming.batches import REFRESH_INTERVAL, Arrival, follow_raw
 from spokehouse.streaming.entities import upsert_entities, version_entities
-from spokehouse.streaming.rentals import upsert_facts, upsert_rentals
+from spokehouse.streaming.facts import upsert_facts
+from spokehouse.streaming.rentals import upsert_rentals
 from spokehouse.warehouse import Warehouse
 
 

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.operators.components import connected_components
-from spokehouse.operators.history import version_changes, with_version_at
-from spokehouse.operators.proximity import near_any_site, nearest_site
+from spokehouse.operators.geofence import near_any_site
+from spokehouse.operators.history import History, version_changes, with_version_at
+from spokehouse.operators.nearest import nearest_site
 from spokehouse.operators.random_walk import stationary_shares
 from spokehouse.operators.sequences import number_rows, running_total, with_previous
 from spokehouse.operators.upsert import table_changes, upsert
@@ -96,12 +97,16 @@ def test_only_changed_versions_are_returned_and_old_updates_are_ignored(spark, p
     assert_same_rows(changes, [(10, 1, 5, "a", 6, False), (None, 1, 6, "b", None, True)])
 
 
-@pytest.mark.parametrize(("backdate", "earliest"), [(False, None), (True, "old")])
-def test_version_periods_are_closed_at_the_start_and_open_at_the_end(spark, backdate, earliest):
-    versions = frame(spark, "k int, valid_from int, valid_to int, v string", [(1, 5, 8, "old"), (1, 8, None, "new")])
-    expected = [(1, 4, earliest), (1, 5, "old"), (1, 7, "old"), (1, 8, "new"), (1, None, None), (2, 6, None)]
-    events = frame(spark, "k int, t int", [row[:2] for row in expected])
-    assert_same_rows(with_version_at(events, versions, "k", "t", {"seen": "v"}, backdate), expected)
+@pytest.mark.parametrize("fan_out", [2, 7])
+@pytest.mark.parametrize("backdate", [False, True])
+def test_version_periods_are_closed_at_the_start_and_open_at_the_end(spark, backdate, fan_out):
+    starts = [5, 8, 9, 12, 15, 16, 19]
+    versions = frame(spark, "id int, valid_from int, valid_to int", [(1, *span) for span in pairwise([*starts, None])])
+    before_all = starts[0] if backdate else None
+    expected = [(1, time, max((s for s in starts if s <= time), default=before_all)) for time in range(22)]
+    expected += [(1, None, None), (2, 6, None)]
+    events, history = frame(spark, "k int, t int", [row[:2] for row in expected]), History(versions, "id", 7)
+    assert_same_rows(with_version_at(events, history, "k", "t", {"since": "valid_from"}, backdate, fan_out), expected)
 
 
 def test_box_proximity_equals_comparing_every_pair(spark):
@@ -120,7 +125,8 @@ def test_box_proximity_equals_comparing_every_pair(spark):
     assert_same_rows(found, [*((*point, is_near(*point)) for point in points), (None, 0, 2, False)])
 
 
-def test_nearest_site_equals_comparing_every_pair_even_at_the_poles_and_the_date_line(spark):
+@pytest.mark.parametrize(("place_count", "crowd"), [(40, 32), (1500, 3)])
+def test_nearest_site_equals_comparing_every_pair_even_at_the_poles_and_the_date_line(spark, place_count, crowd):
     random = Random(7)
 
     def somewhere():
@@ -132,7 +138,7 @@ def test_nearest_site_equals_comparing_every_pair_even_at_the_poles_and_the_date
         squared = sin((other_lat - lat) / 2) ** 2 + cos(lat) * cos(other_lat) * sin((other_lon - lon) / 2) ** 2
         return floor(2 * 6_371_000 * asin(sqrt(squared)) + 0.5)
 
-    places = [somewhere() for _ in range(40)]
+    places = [somewhere() for _ in range(place_count)] + [(90.0, float(lon)) for lon in range(5)]
     sites = [(f"s{number}", *place) for number, place in enumerate(places + places[:10])]
     points = [(number, *somewhere()) for number in range(800)]
     expected = []
@@ -141,7 +147,8 @@ def test_nearest_site_equals_comparing_every_pair_even_at_the_poles_and_the_date
         expected.append((number, *(near[0][::-1] if near else (None, None)), len(near)))
 
     asking = frame(spark, "id int, lat double, lon double", points)
-    assert_same_rows(nearest_site(asking, frame(spark, "site string, lat double, lon double", sites), 500), expected)
+    known = frame(spark, "site string, lat double, lon double", sites)
+    assert_same_rows(nearest_site(asking, known, 500, crowd), expected)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):

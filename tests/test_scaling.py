@@ -5,9 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from spokehouse.operators.geofence import cell_coverage
 from spokehouse.operators.joins import lookup, prefilter
 from spokehouse.operators.latest import latest_per_key
-from spokehouse.operators.proximity import cell_coverage
 from spokehouse.plans.anomalies.queries import flag_ultra_short_trip
 from spokehouse.plans.context import snapshot
 from spokehouse.plans.validation.queries import table_changes
