@@ -8,16 +8,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.functions.times import utc_now
 from spokehouse.jobs import batch, raw_layer, validated_layer
 from spokehouse.layers.audit import LOADER, Caller
 from spokehouse.layers.governance import governed_star, grant_of
-from spokehouse.layers.star import publish
+from spokehouse.layers.star import publish, published
+from spokehouse.layers.verification import integrity_violations, orphan_counts
 from spokehouse.plans.catalog import named_queries
 from spokehouse.session import build_session
 from spokehouse.sources.inputs import Inputs
 from spokehouse.sources.landing import Landing, describe_files
 from spokehouse.streaming.batches import REFRESH_INTERVAL
-from spokehouse.streaming.ingestion import load_files_as_they_land, utc_now
+from spokehouse.streaming.ingestion import load_files_as_they_land
 from spokehouse.streaming.star_schema import maintain_star_schema
 from spokehouse.warehouse import Warehouse
 
@@ -38,6 +40,11 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     return raw_layer.load_raw_layer(landing, warehouse, args.at, Caller(*args.caller))
 
 
+def _keep_json(spark: SparkSession, args: Namespace) -> None:
+    """Store the whole records of new rental JSON files, for members outside the fixed schema."""
+    raw_layer.keep_whole_records(Landing(spark, args.landing), Warehouse(spark, args.warehouse), args.at)
+
+
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Upsert the validated tables from raw tables."""
     return validated_layer.build_validated_layer(spark, args.inputs, args.warehouse, args.at)
@@ -61,15 +68,24 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run SQL over the curated tables and views."""
-    star = Warehouse(spark, args.warehouse).star()
+    """Run SQL over all tables and views, or over the curated ones as one login sees them."""
+    warehouse = Warehouse(spark, args.warehouse)
     if args.view_as:
         login, folder = args.view_as
-        star = governed_star(star, grant_of(Inputs(spark, folder).role_mapping(), login))
-    publish(star, args.at)
+        publish(governed_star(warehouse.star(), grant_of(Inputs(spark, folder).role_mapping(), login)), args.at)
+    else:
+        publish(warehouse.star(), args.at)
+        for name, table in warehouse.lower_layers().items():
+            published(name, table)
     return spark.sql(args.statement)
 
 
+def _check(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count orphaned facts and breaches of the curated tables' integrity."""
+    star = Warehouse(spark, args.warehouse).star()
+    return orphan_counts(star).unionByName(integrity_violations(star))
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query over a folder of input tables."""
     return named_queries()[args.name](spark, args.inputs)
@@ -101,11 +117,13 @@ def _parser() -> ArgumentParser:
         "run": (_run, "landing", "warehouse", "--at", "--caller", "--output"),
         "files": (_files, "landing", "--output"),
         "load": (_load, "landing", "warehouse", "--at", "--caller", "--output"),
+        "keep-json": (_keep_json, "landing", "warehouse", "--at"),
         "validate": (_validate, "inputs", "warehouse", "--at", "--output"),
         "curate": (_curate, "inputs", "warehouse", "--at", "--output"),
         "watch": (_watch, "landing", "warehouse", "--caller", "--every", "--drain"),
         "stream": (_stream, "warehouse", "--every", "--drain"),
         "sql": (_sql, "warehouse", "statement", "--at", "--view-as", "--output"),
+        "check": (_check, "warehouse", "--output"),
         "query": (_query, "name", "inputs", "--output"),
         "compact": (_compact, "warehouse"),
     }

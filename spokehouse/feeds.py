@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions import casts, text
 
-type Schema = dict[str, str]
-"""Column names with their SQL types, in table order."""
+# Column names with their SQL types, in table order.
+Schema = dict[str, str]
 
 LINEAGE: Schema = {"_loaded_at": "timestamp_ntz", "_source_file": "string", "_row_number": "bigint"}
 

@@ -1,6 +1,6 @@
 """Wall-clock time arithmetic that does not depend on the session's time zone."""
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from spokehouse.functions.arithmetic import whole_quotient
 
 
+def utc_now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 def moment(value: datetime) -> Column:
     """A ``timestamp_ntz`` literal."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -11,6 +11,7 @@ from spokehouse.feeds import RENTALS, Feed
 from spokehouse.jobs.curated_layer import update_dimension, update_facts
 from spokehouse.jobs.raw_layer import load_raw_layer
 from spokehouse.jobs.validated_layer import validate_feed
+from spokehouse.layers.anomalies import STANDARD, Thresholds
 from spokehouse.layers.audit import LOADER, Caller
 from spokehouse.layers.dimensions import DIMENSIONS, Dimension
 from spokehouse.layers.star import headline_figures, publish
@@ -31,9 +32,11 @@ def refresh_dimension(
     update_dimension(warehouse, dimension)
 
 
-def refresh_tables(raw: Mapping[Feed, DataFrame], warehouse: Warehouse, run_time: datetime) -> None:
+def refresh_tables(
+    raw: Mapping[Feed, DataFrame], warehouse: Warehouse, run_time: datetime, limits: Thresholds = STANDARD
+) -> None:
     """Update the validated and curated tables. The dimensions are built while the rentals are scored."""
-    rentals = partial(validate_feed, raw, RENTALS, warehouse, run_time)
+    rentals = partial(validate_feed, raw, RENTALS, warehouse, run_time, limits)
     dimensions = [partial(refresh_dimension, raw, dimension, warehouse, run_time) for dimension in DIMENSIONS]
     side_by_side(warehouse.spark, [rentals, *dimensions])
     update_facts(warehouse, run_time)
@@ -47,20 +50,27 @@ def check_orphans(warehouse: Warehouse) -> dict[str, int]:
     return findings
 
 
-def build_star_schema(spark: SparkSession, input_folder: str, output_folder: str, run_time: datetime) -> DataFrame:
+def build_star_schema(
+    spark: SparkSession, input_folder: str, output_folder: str, run_time: datetime, limits: Thresholds = STANDARD
+) -> DataFrame:
     """From raw tables to checked, published curated tables and views. Returns the tables' row counts."""
     warehouse = Warehouse(spark, output_folder)
-    refresh_tables(Inputs(spark, input_folder).raw_tables(), warehouse, run_time)
+    refresh_tables(Inputs(spark, input_folder).raw_tables(), warehouse, run_time, limits)
     star = warehouse.star()
     side_by_side(spark, [partial(check_orphans, warehouse), partial(publish, star, run_time)])
     return curated_row_counts(star)
 
 
 def files_to_kpis(
-    spark: SparkSession, landing_folder: str, output_folder: str, run_time: datetime, caller: Caller = LOADER
+    spark: SparkSession,
+    landing_folder: str,
+    output_folder: str,
+    run_time: datetime,
+    caller: Caller = LOADER,
+    limits: Thresholds = STANDARD,
 ) -> DataFrame:
     """From landed files through all layers to the published views. Returns the KPIs' headline figures."""
     warehouse = Warehouse(spark, output_folder)
     load_raw_layer(Landing(spark, landing_folder), warehouse, run_time, caller)
-    refresh_tables(warehouse.raw_tables(), warehouse, run_time)
+    refresh_tables(warehouse.raw_tables(), warehouse, run_time, limits)
     return headline_figures(publish(warehouse.star(), run_time))

@@ -7,14 +7,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.feeds import FEEDS, Feed
+from spokehouse.feeds import FEEDS, NDJSON, RENTALS, Feed
 from spokehouse.functions.times import moment
 from spokehouse.layers import quality
 from spokehouse.layers.audit import LOADER, Caller, load_entries, sizes_after_each_load
 from spokehouse.operators.joins import lookup, union_all
 from spokehouse.session import side_by_side
 from spokehouse.sources.landing import Landing, feed_of, is_readable
-from spokehouse.sources.records import Delivery, parse_lines
+from spokehouse.sources.records import Delivery, parse_lines, whole_records
 from spokehouse.sources.scratch import scratch_scope
 from spokehouse.sources.tables import AppendTable
 from spokehouse.warehouse import Warehouse
@@ -37,7 +37,7 @@ def not_yet_loaded(files: DataFrame, loaded: DataFrame) -> DataFrame:
     return lookup(_with_table_name(files), loaded, _FILE, "left_anti").drop("table_name")
 
 
-def append_new_files(table: AppendTable, rows: DataFrame) -> None:
+def _append_new_files(table: AppendTable, rows: DataFrame) -> None:
     """Append the rows of those source files that the table holds nothing of yet."""
     known = table.read().select("_source_file").distinct()
     table.append(lookup(rows, known, ["_source_file"], "left_anti"))
@@ -53,12 +53,18 @@ def store_delivery(delivery: Delivery, warehouse: Warehouse, loaded_at: datetime
 
     A file counts as loaded once its rows are in its raw table, so that write comes last.
     """
-    quarantine = partial(append_new_files, warehouse.rejects(), delivery.rejects())
+    quarantine = partial(_append_new_files, warehouse.rejects(), delivery.rejects())
     feeds, _ = side_by_side(warehouse.spark, [delivery.feeds, quarantine])
     rows = {feed: delivery.rows(feed).withColumn("_loaded_at", moment(loaded_at)) for feed in feeds}
     append_raw_rows(rows, warehouse)
 
 
+def keep_whole_records(landing: Landing, warehouse: Warehouse, loaded_at: datetime) -> None:
+    """Store the rentals' JSON records unflattened, those of each file once."""
+    records = whole_records(landing.readable_lines([RENTALS], [NDJSON]))
+    _append_new_files(warehouse.payloads(), records.withColumn("_loaded_at", moment(loaded_at)))
+
+
 def log_load(warehouse: Warehouse, loaded_at: datetime, caller: Caller) -> None:
     """Log the present size of each raw table."""
     sizes = quality.per_feed(warehouse.raw_tables(), quality.row_count)

@@ -34,9 +34,11 @@ def merge_new_rows(new_rows: DataFrame, feed: Feed, table: KeyedTable, run_time:
     table.patch(keep_stored(with_stored(records, table.read(), table.keys, FIRST_LINEAGE), FIRST_LINEAGE))
 
 
-def build_validated_layer(spark: SparkSession, raw_folder: str, output_folder: str, run_time: datetime) -> DataFrame:
+def build_validated_layer(
+    spark: SparkSession, raw_folder: str, output_folder: str, run_time: datetime, limits: Thresholds = STANDARD
+) -> DataFrame:
     """Upsert all four validated tables. Returns what became of every raw row, counted from what is stored."""
     raw, warehouse = Inputs(spark, raw_folder).raw_tables(), Warehouse(spark, output_folder)
-    tables = side_by_side(spark, [partial(validate_feed, raw, feed, warehouse, run_time) for feed in FEEDS])
+    tables = side_by_side(spark, [partial(validate_feed, raw, feed, warehouse, run_time, limits) for feed in FEEDS])
     stored = dict(zip(FEEDS, tables))
     return quality.per_feed(raw, lambda rows, feed: quality.row_outcomes(rows, stored[feed], feed))

@@ -1,8 +1,11 @@
 """Checks on the curated tables, to run after every load."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokehouse.layers.anomalies import with_score
+from spokehouse.layers.dimensions import DIMENSIONS, Dimension
+from spokehouse.layers.facts import LINKS
 from spokehouse.layers.star import Star
 from spokehouse.operators.joins import lookup, union_all
 
@@ -46,6 +49,42 @@ def orphan_counts(star: Star) -> DataFrame:
     return orphans.agg(*violations).fillna(0).unpivot([], list(checks), "check_name", "violations")
 
 
+def _history_faults(versions: DataFrame, dimension: Dimension) -> dict[str, DataFrame]:
+    successor = F.lead("valid_from").over(Window.partitionBy(dimension.feed.key).orderBy("valid_from"))
+    joins_up = "valid_to <=> successor AND is_current <=> (successor IS NULL) AND NOT (valid_from <=> successor)"
+    return {
+        "broken_periods": versions.withColumn("successor", successor).where(f"NOT ({joins_up})"),
+        "shared_surrogate_keys": versions.groupBy(dimension.surrogate_key).count().where("count > 1"),
+    }
+
+
+def _fact_faults(star: Star) -> dict[str, DataFrame]:
+    facts = star.fact_rentals
+    faults = {
+        "repeated_rentals": facts.groupBy("rental_id").count().where("count > 1"),
+        "wrong_scores": with_score(facts.withColumnRenamed("anomaly_score", "stored")).where("anomaly_score != stored"),
+    }
+    for link, (id_column, dimension) in LINKS.items():
+        versions = star.tables()[dimension.name].select(dimension.surrogate_key, dimension.feed.key)
+        used = facts.select(link, id_column).where(F.isnotnull(link)).distinct()
+        faults[f"unresolved_{link}"] = used.join(versions.toDF(*used.columns), used.columns, "left_anti")
+    return faults
+
+
+def integrity_violations(star: Star) -> DataFrame:
+    """Count breaches of what the jobs guarantee about the stored tables. Unlike orphans, all must be 0.
+
+    A key's versions meet without gap or overlap and only the last is current; surrogate keys and rental ids
+    are unique; a fact's surrogate keys name versions of its own ids; and its score is the number of its flags.
+    """
+    faults = {dimension.name: _history_faults(star.tables()[dimension.name], dimension) for dimension in DIMENSIONS}
+    return union_all(
+        rows.agg(F.lit(f"{table}_{check}").alias("check_name"), F.count("*").alias("violations"))
+        for table, found in {**faults, "fact_rentals": _fact_faults(star)}.items()
+        for check, rows in found.items()
+    )
+
+
 def preview(star: Star, rows: int = 3) -> DataFrame:
     """The ``rows`` current rows with the smallest keys from each table, so that samples are repeatable."""
     current = Star(star.stations, star.bikes, star.users, star.fact_rentals).tables()

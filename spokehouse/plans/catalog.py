@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse import plans
 
-type Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, str], DataFrame]
 
 
 def named_queries() -> dict[str, Query]:

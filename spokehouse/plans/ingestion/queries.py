@@ -51,11 +51,10 @@ def ingest_rejects(spark: SparkSession, folder: str, run_time: datetime = AS_OF)
 
 def ingest_variant(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
     """Store the rentals' whole JSON records, and read from them what the fixed schema leaves out."""
-    table = empty_warehouse(spark).payloads()
-    whole = records.whole_records(_restored_landing(spark, folder).readable_lines([RENTALS], [NDJSON]))
-    raw_layer.append_new_files(table, whole.withColumn("_loaded_at", moment(run_time)))
-    record = F.col("record")
-    return table.read().select(
+    warehouse, record = empty_warehouse(spark), F.col("record")
+    raw_layer.keep_whole_records(_restored_landing(spark, folder), warehouse, run_time)
+    stored = warehouse.payloads().read()
+    return stored.select(
         *records.POSITION,
         "payload",
         records.json_kind(record).alias("json_kind"),

@@ -7,8 +7,7 @@ and resumes from its checkpoint, and the result does not depend on the cuts.
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
-from itertools import batched
-from math import ceil
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +42,8 @@ def stream_new_files(spark: SparkSession, folder: str, shipments: int = 3) -> Da
     """Let the archived files land in several ``shipments``, and sum up the raw tables per loaded file."""
     warehouse, landing = empty_warehouse(spark), Landing(spark, scratch_path(spark))
     with staged_uploads(Inputs(spark, folder).landed_lines(), landing) as uploads:
-        for shipment in batched(uploads, max(ceil(len(uploads) / shipments), 1)):
-            side_by_side(spark, [upload.land for upload in shipment])
+        for start, end in pairwise(len(uploads) * number // shipments for number in range(shipments + 1)):
+            side_by_side(spark, [upload.land for upload in uploads[start:end]])
             ingestion.load_files_as_they_land(landing, warehouse, every=None).awaitTermination()
 
     def per_file(raw: DataFrame, feed: Feed) -> DataFrame:

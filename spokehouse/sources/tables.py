@@ -19,7 +19,7 @@ from spokehouse.sources.folders import Location, literal_path
 # File streams pass over files that are a week older than the newest one, unless told otherwise.
 STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
-type RowFilter = Callable[[DataFrame], DataFrame]
+RowFilter = Callable[[DataFrame], DataFrame]
 
 
 def every_row(rows: DataFrame) -> DataFrame:

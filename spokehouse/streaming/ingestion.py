@@ -1,13 +1,14 @@
 """Streams into and out of the raw tables."""
 
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.feeds import FEEDS, Feed
+from spokehouse.functions.times import utc_now
 from spokehouse.jobs.raw_layer import log_load, not_yet_loaded, rows_per_file, store_delivery
 from spokehouse.layers.audit import LOADER, Caller
 from spokehouse.sources.landing import Landing
@@ -17,10 +18,6 @@ from spokehouse.streaming.batches import REFRESH_INTERVAL, follow, start
 from spokehouse.warehouse import Warehouse
 
 
-def utc_now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
 def _loaded_among(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The loaded files within the range of the lines' paths. Dated names let the scan skip older loads."""
     bounds = lines.groupBy("feed").agg(F.min("file_path"), F.max("file_path")).collect()

@@ -54,6 +54,13 @@ class Warehouse:
     def raw_tables(self) -> dict[Feed, DataFrame]:
         return {feed: self.raw(feed).read() for feed in FEEDS}
 
+    def lower_layers(self) -> dict[str, DataFrame]:
+        """The raw, validated and audit tables by name. They are never masked."""
+        tables = {feed.raw_table: self.raw(feed) for feed in FEEDS}
+        tables |= {f"val_{feed.name}": self.validated(feed) for feed in FEEDS}
+        tables |= {"rejected_lines": self.rejects(), "rental_payloads": self.payloads(), "audit_log": self.audit_log()}
+        return {name: table.read() for name, table in tables.items()}
+
     def current_versions(self) -> dict[Dimension, DataFrame]:
         return {dimension: current_versions(self.dimension(dimension).read()) for dimension in DIMENSIONS}
 

@@ -1,8 +1,10 @@
 """The batch jobs over successive runs, repeats and stops. Rows and files are made up for the tests."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokehouse.feeds import BIKES, FEEDS, RENTALS
 from spokehouse.jobs import batch, raw_layer
@@ -12,6 +14,7 @@ from spokehouse.layers.audit import Caller
 from spokehouse.layers.dimensions import DIM_BIKES, STAMPS
 from spokehouse.layers.star import VIEWS
 from spokehouse.layers.validation import record_schema
+from spokehouse.layers.verification import integrity_violations
 from spokehouse.sources.archive import restore
 from spokehouse.sources.inputs import Inputs
 from spokehouse.sources.landing import Landing
@@ -98,6 +101,21 @@ def test_a_later_run_repoints_facts_and_publishes_the_views(spark, tmp_path, war
     assert all(spark.catalog.tableExists(view) for view in VIEWS)
     assert batch.check_orphans(warehouse)["orphan_rentals_no_bike"] == 1
 
+    star = warehouse.star()
+    assert integrity_violations(star).where("violations > 0").collect() == []
+    damaged = replace(
+        star,
+        dim_bikes=star.dim_bikes.withColumns({"is_current": F.lit(True), "sk_bike": F.lit(1)}),
+        fact_rentals=star.fact_rentals.union(star.fact_rentals.withColumn("anomaly_score", F.lit(6))),
+    )
+    assert dict(integrity_violations(damaged).where("violations > 0").collect()) == {
+        "dim_bikes_broken_periods": 1,
+        "dim_bikes_shared_surrogate_keys": 1,
+        "fact_rentals_repeated_rentals": 3,
+        "fact_rentals_wrong_scores": 3,
+        "fact_rentals_unresolved_sk_bike_start": 1,
+    }
+
 
 def test_merging_the_same_rows_again_changes_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), record_schema(BIKES), ["bike_id"])

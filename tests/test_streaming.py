@@ -9,6 +9,7 @@ from spokehouse.feeds import BIKES, FEEDS, RENTALS
 from spokehouse.jobs import batch
 from spokehouse.jobs.raw_layer import append_raw_rows
 from spokehouse.layers.dimensions import DIMENSIONS, STAMPS
+from spokehouse.layers.verification import integrity_violations
 from spokehouse.plans.streams import queries
 from spokehouse.sources.inputs import Inputs
 from spokehouse.sources.landing import Landing
@@ -53,6 +54,7 @@ def test_the_star_schema_survives_a_stop_within_a_batch_and_a_repeated_delivery(
         assert_same_rows(warehouse.dimension(dimension).read().drop(dimension.surrogate_key, *STAMPS), versions)
     scores = rentals.filter("is_valid_record").select("rental_id, flag_device_reuse, anomaly_score")
     assert bag(scores.fetchall()) <= bag(warehouse.facts().read().select(scores.columns))
+    assert integrity_violations(warehouse.star()).where("violations > 0").collect() == []
 
     stored = [bag(table.read()) for table in warehouse.keyed_tables()]
     append_raw_rows(inputs.raw_tables(), warehouse)
