@@ -23,7 +23,7 @@ def from_units(units: Column, scale: int) -> Column:
 def ratio(numerator: Column | str, denominator: Column | str, precision: int = 10, scale: int = 2) -> Column:
     """A quotient rounded half away from zero; null if the denominator is 0 or the result does not fit.
 
-    Decimal division rounds by itself, and a second rounding can then go the wrong way. Cutting the quotient
+    A decimal quotient is already rounded, and rounding it again can go the wrong way. Cutting the quotient
     off one digit beyond the wanted scale cannot.
     """
     shifted = _column(numerator) * F.lit(10 ** (scale + 1)).cast("long")

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.feeds import FEEDS, NDJSON, RENTALS, Feed
+from spokehouse.feeds import ENTITY_FEEDS, FEEDS, NDJSON, RENTALS, Feed
 from spokehouse.functions.times import moment
 from spokehouse.layers import quality
 from spokehouse.layers.audit import LOADER, Caller, load_entries, sizes_after_each_load
@@ -51,12 +51,14 @@ def append_raw_rows(raw: Mapping[Feed, DataFrame], warehouse: Warehouse, label:
 def store_delivery(delivery: Delivery, warehouse: Warehouse, loaded_at: datetime) -> None:
     """Append parsed files to the quarantine and the raw tables.
 
-    A file counts as loaded once its rows are in its raw table, so that write comes last.
+    A file counts as loaded once its rows are in its raw table, so the quarantine comes first. The rentals come
+    last, so that no reader sees them without the bikes and stations that were delivered with them.
     """
     quarantine = partial(_append_new_files, warehouse.rejects(), delivery.rejects())
     feeds, _ = side_by_side(warehouse.spark, [delivery.feeds, quarantine])
-    rows = {feed: delivery.rows(feed).withColumn("_loaded_at", moment(loaded_at)) for feed in feeds}
-    append_raw_rows(rows, warehouse)
+    for turn in (ENTITY_FEEDS, [RENTALS]):
+        rows = {feed: delivery.rows(feed).withColumn("_loaded_at", moment(loaded_at)) for feed in turn if feed in feeds}
+        append_raw_rows(rows, warehouse)
 
 
 def keep_whole_records(landing: Landing, warehouse: Warehouse, loaded_at: datetime) -> None:

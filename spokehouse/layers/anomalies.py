@@ -68,7 +68,7 @@ class Evidence:
 
 @dataclass(frozen=True)
 class AsLoaded:
-    """Asks for rentals to be judged as at their own load: the earliest of those, and how many bike loads followed."""
+    """Asks for rentals to be checked as at their own load: the earliest of those, and how many bike loads followed."""
 
     first_load: datetime
     later_bike_loads: int

@@ -88,10 +88,10 @@ def key_lineage(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def row_errors(raw: DataFrame, feed: Feed) -> DataFrame:
     """Every raw row, copies once, with all the rules that it breaks."""
-    judged = validation.convert(raw, feed).select(
+    checked = validation.convert(raw, feed).select(
         *LINEAGE, F.trim(feed.key).alias("natural_key"), validation.every_error(feed).alias("codes")
     )
-    listed = judged.withColumns({"validation_errors": F.array_join("codes", "|"), "error_count": F.size("codes")})
+    listed = checked.withColumns({"validation_errors": F.array_join("codes", "|"), "error_count": F.size("codes")})
     return listed.drop("codes").distinct()
 
 
@@ -123,13 +123,13 @@ def load_outcomes(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def row_outcomes(raw: DataFrame, records: DataFrame, feed: Feed) -> DataFrame:
-    """Account for every raw row: it had no key, was superseded, or is a record with its verdict.
+    """Account for every raw row: it had no key, was superseded, or is a record with its result.
 
     Every row with a key first counts as superseded, and each stored record then takes one back.
     """
     unkept = F.when(is_filled(feed.key), "SUPERSEDED").otherwise("BLANK_KEY")
     delivered = raw.groupBy(unkept.alias("outcome")).count()
-    verdicts = records.groupBy(F.coalesce("validation_errors", F.lit("VALID")).alias("verdict")).count()
-    kept = verdicts.selectExpr("stack(2, verdict, count, 'SUPERSEDED', -count) AS (outcome, count)")
+    results = records.groupBy(F.coalesce("validation_errors", F.lit("VALID")).alias("result")).count()
+    kept = results.selectExpr("stack(2, result, count, 'SUPERSEDED', -count) AS (outcome, count)")
     outcomes = delivered.unionByName(kept).groupBy("outcome").agg(F.sum("count").alias("row_count"))
     return outcomes.where("row_count != 0")

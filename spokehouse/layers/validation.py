@@ -13,7 +13,7 @@ from spokehouse.functions.logic import all_that_hold, first_that_holds, holds
 from spokehouse.functions.text import is_filled, matches
 from spokehouse.operators.latest import latest_per_key
 
-VERDICT: Schema = {"is_valid_record": "boolean", "validation_errors": "string"}
+VALIDITY: Schema = {"is_valid_record": "boolean", "validation_errors": "string"}
 
 # A record keeps these from the row that first brought it, whatever is resent later.
 FIRST_LINEAGE = ("_loaded_at", "_row_number")
@@ -93,7 +93,7 @@ def _conversions(feed: Feed) -> dict[str, Column]:
 def record_schema(feed: Feed) -> Schema:
     """The columns that :func:`clean` gives a feed's records."""
     checks = dict.fromkeys(rules_of(feed).checks, "boolean")
-    return feed.typed_schema | checks | VERDICT | LINEAGE | {"_validated_at": "timestamp_ntz"}
+    return feed.typed_schema | checks | VALIDITY | LINEAGE | {"_validated_at": "timestamp_ntz"}
 
 
 @cache
@@ -144,10 +144,10 @@ def every_error(feed: Feed) -> Column:
 def clean(rows: DataFrame, feed: Feed, validated_at: Column) -> DataFrame:
     """Type and check deduplicated raw rows, giving the columns of :func:`record_schema`."""
     rules, error = rules_of(feed), first_error(feed)
-    verdict = {"is_valid_record": F.isnull(error), "validation_errors": error}
+    result = {"is_valid_record": F.isnull(error), "validation_errors": error}
     repaired = {name: F.abs(name) for name in rules.unsigned}
     typed = rows.withColumns({**_conversions(feed), "_validated_at": validated_at})
-    return typed.withColumns({**rules.checks, **verdict, **repaired}).selectExpr(*record_schema(feed))
+    return typed.withColumns({**rules.checks, **result, **repaired}).selectExpr(*record_schema(feed))
 
 
 def validate(raw: DataFrame, feed: Feed, validated_at: Column) -> DataFrame:
@@ -166,7 +166,7 @@ def valid_records(records: DataFrame) -> DataFrame:
 
 
 def strict_admission(rentals: DataFrame) -> DataFrame:
-    """Judge rentals by the stricter rule, under which times, distance and price must all be known as sound."""
+    """Check rentals by the stricter rule, under which times, distance and price must all be known as sound."""
     sound = F.col("is_valid_times") & F.col("is_valid_distance") & F.col("is_valid_price")
     return rentals.withColumns(
         {"is_valid_record": sound, "admitted_strict": holds(sound), "admitted_default": F.col("is_valid_record")}

@@ -82,7 +82,7 @@ def trip_outliers(facts: DataFrame) -> DataFrame:
         for m, r in zip(MEASURES, _RESIDUALS)
     ]
     expected = [F.round(F.col(m) / F.exp(r), 2).alias(f"expected_{m}") for m, r in zip(MEASURES, _RESIDUALS)]
-    judged = lookup(residuals, spreads, ["familiarity"]).withColumn("oddest", F.greatest(*deviations))
-    scored = judged.select(*_TRIP, *MEASURES, *expected, "oddest.*")
+    checked = lookup(residuals, spreads, ["familiarity"]).withColumn("oddest", F.greatest(*deviations))
+    scored = checked.select(*_TRIP, *MEASURES, *expected, "oddest.*")
     ranked = number_rows(scored, [F.desc("outlier_score"), "rental_id"], "outlier_rank")
     return ranked.select("outlier_rank", *scored.columns)

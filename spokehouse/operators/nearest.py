@@ -83,9 +83,9 @@ def nearest_site(points: DataFrame, sites: DataFrame, metres: int, crowd: int =
     for level in finer:
         may_be_nearest = away - radius <= F.min(away).over(Window.partitionBy(*identity))
         is_open = holds((radius > 0) & ((away + radius > metres) | may_be_nearest))
-        judged = materialize(pairs.withColumn("is_open", is_open))
-        settled.append(judged.where("NOT is_open"))
-        pairs = meet(judged.where("is_open").selectExpr(*points.columns, "cluster AS parent"), level, ["parent"])
+        checked = materialize(pairs.withColumn("is_open", is_open))
+        settled.append(checked.where("NOT is_open"))
+        pairs = meet(checked.where("is_open").selectExpr(*points.columns, "cluster AS parent"), level, ["parent"])
 
     nearest = F.min(F.when(away.isNotNull(), F.struct("metres", "site"))).alias("nearest")
     in_reach = F.coalesce(F.sum("sites"), F.lit(0)).alias("sites_in_reach")

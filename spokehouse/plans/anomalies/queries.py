@@ -1,4 +1,4 @@
-"""Each anomaly rule on its own, over every rental whether valid or not, with the values that it judged."""
+"""Each anomaly rule on its own, over every rental whether valid or not, with the values that it checked."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -10,4 +10,4 @@ FROM (
     UNION ALL SELECT 'raw_users', user_id, 'NULL_USER_ID', validation_errors, NULL, COLUMNS('^_') FROM typed_users
     UNION ALL SELECT 'raw_rentals', rental_id, 'NULL_RENTAL_ID', validation_errors, NULL, COLUMNS('^_')
     FROM typed_rentals
-) AS judged (table_name, natural_key, missing_key, first_code, second_code)
+) AS checked (table_name, natural_key, missing_key, first_code, second_code)

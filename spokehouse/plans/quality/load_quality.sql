@@ -11,7 +11,7 @@ compared AS (
         has_key AND ranks.age_in_load = 1 AS represents,
         lag(content) OVER (PARTITION BY table_name, ranks.natural_key, ranks.age_in_load ORDER BY _loaded_at) AS earlier
     FROM raw_row_ranks AS ranks
-    JOIN judged_rows USING (table_name, _loaded_at, _source_file, _row_number)
+    JOIN checked_rows USING (table_name, _loaded_at, _source_file, _row_number)
     LEFT JOIN contents USING (table_name, _loaded_at, _source_file, _row_number)
 )
 SELECT

@@ -13,9 +13,9 @@ from spokehouse.sources.inputs import Inputs
 def _checked(
     spark: SparkSession, folder: str, feed: Feed, check: Callable[[str], Column], **fields: str
 ) -> DataFrame:
-    """Every raw row with some ``fields``, and under each keyword the verdict on its field."""
-    verdicts = (check(field).alias(name) for name, field in fields.items())
-    return Inputs(spark, folder).raw(feed).select(feed.key, *fields.values(), *verdicts, *LINEAGE)
+    """Every raw row with some ``fields``, and under each keyword the result on its field."""
+    results = (check(field).alias(name) for name, field in fields.items())
+    return Inputs(spark, folder).raw(feed).select(feed.key, *fields.values(), *results, *LINEAGE)
 
 
 def check_emails(spark: SparkSession, folder: str) -> DataFrame:

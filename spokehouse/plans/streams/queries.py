@@ -19,7 +19,7 @@ from spokehouse.layers.anomalies import MATCHES, RISK
 from spokehouse.layers.dimensions import DIMENSIONS, PERIOD
 from spokehouse.layers.facts import MEASURES
 from spokehouse.layers.quality import per_feed
-from spokehouse.layers.validation import VERDICT
+from spokehouse.layers.validation import VALIDITY
 from spokehouse.operators.joins import lookup, union_all
 from spokehouse.plans.context import MID_MONTH, empty_warehouse
 from spokehouse.session import side_by_side
@@ -88,11 +88,11 @@ def stream_raw(
 
 
 def stream_validate_entities(spark: SparkSession, folder: str, cuts: Sequence[datetime] = CUTS) -> DataFrame:
-    """The status, verdict and lineage of every stored station, bike and rider record."""
+    """The status, result and lineage of every stored station, bike and rider record."""
     warehouse = empty_warehouse(spark)
     replay(Inputs(spark, folder), warehouse, ENTITY_FEEDS, entities.maintain_validated_entities, cuts)
     stored = {feed: warehouse.validated(feed).read() for feed in ENTITY_FEEDS}
-    shown = (*VERDICT, *LINEAGE, "_validated_at")
+    shown = (*VALIDITY, *LINEAGE, "_validated_at")
     return per_feed(stored, lambda records, feed: records.selectExpr(*_key_and_status(feed), *shown))
 
 
@@ -128,7 +128,7 @@ def _streamed_rentals(spark: SparkSession, folder: str, cuts: Sequence[datetime]
 def stream_validate_rentals(spark: SparkSession, folder: str, cuts: Sequence[datetime] = CUTS) -> DataFrame:
     """The stored rentals, each scored against the bikes and stations known when it was loaded."""
     stored = _streamed_rentals(spark, folder, cuts, as_loaded=True)
-    return stored.selectExpr(*RENTALS.columns, *RISK, *MATCHES, *VERDICT, "_source_file", "_validated_at")
+    return stored.selectExpr(*RENTALS.columns, *RISK, *MATCHES, *VALIDITY, "_source_file", "_validated_at")
 
 
 def stream_device_reuse(spark: SparkSession, folder: str, cuts: Sequence[datetime] = CUTS) -> DataFrame:

@@ -1,10 +1,10 @@
 SELECT
     table_name, natural_key, status, is_valid_record, validation_errors,
-    first(judged._loaded_at) OVER arrival AS _loaded_at,
+    first(checked._loaded_at) OVER arrival AS _loaded_at,
     _source_file,
-    first(judged._row_number) OVER arrival AS _row_number,
-    judged._loaded_at AS _validated_at
-FROM judged_rows AS judged
+    first(checked._row_number) OVER arrival AS _row_number,
+    checked._loaded_at AS _validated_at
+FROM checked_rows AS checked
 WHERE table_name <> 'raw_rentals' AND natural_key <> '' AND age_in_load = 1
-WINDOW arrival AS (PARTITION BY table_name, natural_key ORDER BY judged._loaded_at)
+WINDOW arrival AS (PARTITION BY table_name, natural_key ORDER BY checked._loaded_at)
 QUALIFY age = 1

@@ -1,4 +1,4 @@
--- Every different raw row of the four tables with its verdict and ranks.
+-- Every different raw row of the four tables with its result and ranks.
 SELECT table_name, natural_key, status, validation_errors, is_valid_record, age, age_in_load, COLUMNS('^_')
 FROM (
     SELECT 'raw_stations' AS table_name, station_id AS natural_key, * FROM typed_stations

@@ -43,9 +43,9 @@ def validate_rentals(spark: SparkSession, folder: str, run_time: datetime = AS_O
 
 def validate_rentals_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the usual and the stricter rule would admit each rental."""
-    judged = strict_admission(snapshot(spark, folder).records(RENTALS))
-    verdicts = ("is_valid_record", "admitted_strict", "admitted_default")
-    return judged.select("rental_id", *rules_of(RENTALS).checks, *verdicts)
+    checked = strict_admission(snapshot(spark, folder).records(RENTALS))
+    results = ("is_valid_record", "admitted_strict", "admitted_default")
+    return checked.select("rental_id", *rules_of(RENTALS).checks, *results)
 
 
 def build_validated_layer(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:

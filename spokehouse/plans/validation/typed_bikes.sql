@@ -1,4 +1,4 @@
--- Every different raw bike row, typed, judged and ranked.
+-- Every different raw bike row, typed, checked and ranked.
 SELECT
     typed.*,
     abs(signed_km) AS odometer_km,

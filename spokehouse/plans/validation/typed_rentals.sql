@@ -1,4 +1,4 @@
--- Every different raw rental row, typed, judged and ranked.
+-- Every different raw rental row, typed, checked and ranked.
 SELECT
     typed.*,
     abs(reported_km) AS distance_km,

@@ -1,4 +1,4 @@
--- Every different raw station row, typed, judged and ranked.
+-- Every different raw station row, typed, checked and ranked.
 SELECT
     typed.*,
     CASE WHEN abs(latitude) > 90 THEN 'INVALID_LATITUDE' WHEN abs(longitude) > 180 THEN 'INVALID_LONGITUDE' END

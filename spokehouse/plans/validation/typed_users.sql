@@ -1,4 +1,4 @@
--- Every different raw rider row, typed, judged and ranked.
+-- Every different raw rider row, typed, checked and ranked.
 SELECT
     typed.*,
     if(email NOT LIKE '%@%.%' OR contains(email, chr(10)), 'INVALID_EMAIL', NULL) AS validation_errors,

@@ -5,6 +5,7 @@ removed, so a job can read the table it is updating, and a job that stops halfwa
 A table has one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 from uuid import uuid4
@@ -16,6 +17,8 @@ from spokehouse.feeds import Schema, ddl
 from spokehouse.operators.upsert import upsert
 from spokehouse.sources.folders import Location, literal_path
 
+logger = logging.getLogger(__name__)
+
 # File streams pass over files that are a week older than the newest one, unless told otherwise.
 STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
@@ -46,11 +49,15 @@ class _Table:
     def _read(self, names: Iterable[str]) -> DataFrame:
         return read_parquet(self.spark, self.schema, *(f"{self.folder.uri}/{name}" for name in names))
 
-    def _publish(self, rows: DataFrame, name: str) -> None:
+    def _publish(self, rows: DataFrame, name: str, following: list[str] | None = None) -> None:
+        """Write a new folder. If it builds on the folders ``following``, the table must still have just those."""
         with self.folder.work_folder("_staging") as staging:
             written = staging / "rows"
             rows.selectExpr(*self.schema).write.parquet(written.uri)
+            if following is not None and set(self.folder.names()) - set(following):
+                raise RuntimeError(f"Another job wrote to {self.folder.uri} meanwhile.")
             written.move_to(self.folder / name)
+        logger.info("Published %s/%s", self.folder.uri, name)
 
 
 class AppendTable(_Table):
@@ -184,5 +191,6 @@ class KeyedTable(_Table):
         if write is None:
             number = writes[-1].number + 1 if writes else 1
             write = _Write(number, number if since is None else since, label or uuid4().hex)
-            self._publish(rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows, write.name)
+            ordered = rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows
+            self._publish(ordered, write.name, following=[earlier.name for earlier in writes])
         return self._rows_of([write])

@@ -12,9 +12,13 @@ from tests.awkward import write_awkward_inputs
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    # A zone with daylight saving time shows up any conversion of the zoneless times.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/Santiago"}
-    session = build_session("local[*]", settings | {"spark.driver.memory": "6g"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving time shows up any conversion of the zoneless times.
+        "spark.sql.session.timeZone": "America/Santiago",
+        "spark.driver.memory": "6g",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

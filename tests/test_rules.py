@@ -61,8 +61,8 @@ def test_bike_readings(spark):
 
 def test_a_missing_email_is_no_error_but_an_empty_one_is(spark):
     users = records(spark, USERS, [{"email": email} for email in ("@.", "a.b@c", None, "", "a@b.c\n")])
-    verdicts = [(True, True), (False, False), (False, True), (False, False), (False, False)]
-    assert in_order(users, "is_valid_email", "is_valid_record") == verdicts
+    results = [(True, True), (False, False), (False, True), (False, False), (False, False)]
+    assert in_order(users, "is_valid_email", "is_valid_record") == results
 
 
 KILOMETRE = {"start_gps": "10,20", "end_gps": "10.00899,20"}

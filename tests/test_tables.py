@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from spokehouse.sources.scratch import materialize, scratch_scope, shared_folder
@@ -42,6 +43,20 @@ def test_a_failed_write_leaves_nothing(spark, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
+def test_a_write_that_was_overtaken_by_another_job_is_refused(spark, tmp_path, monkeypatch):
+    table, write_parquet = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"]), DataFrameWriter.parquet
+
+    def write_slowly(writer, path):
+        monkeypatch.undo()
+        table.patch(rows(spark, (1, "fast")))
+        write_parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_slowly)
+    with pytest.raises(RuntimeError, match="Another job"):
+        table.patch(rows(spark, (1, "slow")))
+    assert_same_rows(table.read(), [(1, "fast")])
+
+
 def test_a_repeated_patch_returns_the_rows_of_the_first(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"])
     table.replace(rows(spark, (1, "a"), (2, "a")))
