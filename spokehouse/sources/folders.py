@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -17,14 +18,17 @@ class Location:
     """A file or folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        given = self._new_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
         self.uri: str = self._path.toString()
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.uri}/{name}")
+        child = copy(self)
+        child.uri = f"{self.uri}/{name}"
+        child._path = self._new_path(child.uri)
+        return child
 
     @property
     def depth(self) -> int:

@@ -7,6 +7,7 @@ A table has one writer at a time.
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -22,6 +23,10 @@ logger = logging.getLogger(__name__)
 # File streams pass over files that are a week older than the newest one, unless told otherwise.
 STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+# Below this size, shuffling a whole table costs less than working out which of its rows are needed.
+SMALL_TABLE_BYTES = 64 << 20
+
+# Leaves out rows that a reader has no use for. It saves work and must not matter to the result.
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
@@ -49,6 +54,10 @@ class _Table:
     def _read(self, names: Iterable[str]) -> DataFrame:
         return read_parquet(self.spark, self.schema, *(f"{self.folder.uri}/{name}" for name in names))
 
+    def _if_large(self, only: RowFilter, names: Iterable[str]) -> RowFilter:
+        sizes = accumulate((self.folder / name).size() for name in names)
+        return only if only is not every_row and any(size > SMALL_TABLE_BYTES for size in sizes) else every_row
+
     def _publish(self, rows: DataFrame, name: str, following: list[str] | None = None) -> None:
         """Write a new folder. If it builds on the folders ``following``, the table must still have just those."""
         with self.folder.work_folder("_staging") as staging:
@@ -63,9 +72,10 @@ class _Table:
 class AppendTable(_Table):
     """A table that only grows. Readers see all rows of an append or none."""
 
-    def read(self) -> DataFrame:
+    def read(self, only: RowFilter = every_row) -> DataFrame:
         # Spark takes two scans of one folder for the same data, so the appends are named one by one.
-        return self._read(self.folder.names())
+        names = self.folder.names()
+        return self._if_large(only, names)(self._read(names))
 
     def stream(self) -> DataFrame:
         """The existing rows, then every appended row, once each."""
@@ -118,8 +128,9 @@ class KeyedTable(_Table):
         self.max_patches = max_patches
 
     def read(self, only: RowFilter = every_row) -> DataFrame:
-        """The present rows. A filter given as ``only`` is applied first, so the others are never shuffled."""
-        return self._merged(self._live_writes(), only)
+        """The present rows. A large table applies ``only`` first, so that the other rows are never shuffled."""
+        live = self._live_writes()
+        return self._merged(live, self._if_large(only, (write.name for write in live)))
 
     def read_unmerged(self) -> DataFrame:
         """The present rows and some of their earlier states, without the join that tells them apart."""
@@ -178,7 +189,7 @@ class KeyedTable(_Table):
     def _merged(self, writes: Sequence[_Write], only: RowFilter = every_row) -> DataFrame:
         """The rows whose key comes in no later one of ``writes``."""
         if len(writes) < 2:
-            return only(self._rows_of(writes)) if writes else self._rows_of([])
+            return only(self._rows_of(writes))
         number = "bigint(substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1)) AS _write"
         rows = only(self._rows_of(writes).selectExpr("*", number)).alias("own")
         patches = self._rows_of(writes[1:]).selectExpr(*self.keys, number).alias("other")

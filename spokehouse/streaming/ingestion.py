@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +19,18 @@ from spokehouse.streaming.batches import REFRESH_INTERVAL, follow, start
 from spokehouse.warehouse import Warehouse
 
 
-def _loaded_among(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The loaded files within the range of the lines' paths. Dated names let the scan skip older loads."""
-    bounds = lines.groupBy("feed").agg(F.min("file_path"), F.max("file_path")).collect()
-    in_range = {feed: F.col("_source_file").between(first, last) for feed, first, last in bounds}
-    raw = {feed: rows.where(in_range.get(feed.name, F.lit(False))) for feed, rows in warehouse.raw_tables().items()}
-    return materialize(rows_per_file(raw))
+def _without_loaded_files(delivery: Delivery, warehouse: Warehouse) -> Delivery:
+    """Leave out the files that the raw tables already hold, which is none unless a batch comes again."""
+
+    def in_range(feed: Feed, raw: DataFrame) -> DataFrame:
+        """Where file names are dated, their range lets the scan skip all older loads."""
+        paths = delivery.lines.where(F.col("feed") == feed.name).agg(F.min("file_path"), F.max("file_path"))
+        return raw.where(F.col("_source_file").between(*map(F.lit, paths.first())))
+
+    loaded = rows_per_file({feed: warehouse.raw(feed).read(partial(in_range, feed)) for feed in FEEDS})
+    if loaded.join(delivery.lines.select("file_path").distinct(), "file_path").isEmpty():
+        return delivery
+    return Delivery(not_yet_loaded(delivery.lines, materialize(loaded)))
 
 
 def load_files_as_they_land(
@@ -40,8 +47,8 @@ def load_files_as_they_land(
     """
 
     def load(lines: DataFrame, _label: str) -> None:
-        loaded_at, parsed = clock(), parse_lines(lines).lines
-        store_delivery(Delivery(not_yet_loaded(parsed, _loaded_among(parsed, warehouse))), warehouse, loaded_at)
+        loaded_at = clock()
+        store_delivery(_without_loaded_files(parse_lines(lines), warehouse), warehouse, loaded_at)
         log_load(warehouse, loaded_at, caller)
 
     return follow(landing.stream_lines(), warehouse.checkpoint("landing"), load, every)

@@ -30,6 +30,24 @@ class RentalChanges:
     last_valid: DataFrame
 
 
+def _evidence(warehouse: Warehouse, arrival: Arrival, limits: Thresholds) -> Evidence:
+    """The raw bike and station rows that can bear on the arriving rentals."""
+
+    def named_in(field: str, feed: Feed) -> DataFrame:
+        return warehouse.raw(feed).read(lambda raw: prefilter(trim_key(raw, feed), arrival.ids(field).toDF(feed.key)))
+
+    return Evidence(
+        bikes=named_in("bike_id", BIKES),
+        station_ids=named_in("start_station_id", STATIONS),
+        station_positions=warehouse.raw(STATIONS).read(lambda raw: stations_around(arrival.raw, raw, limits)),
+    )
+
+
+def _as_loaded(warehouse: Warehouse, arrival: Arrival) -> AsLoaded:
+    later_bikes = warehouse.raw(BIKES).read().where(F.col("_loaded_at") > moment(arrival.first_load))
+    return AsLoaded(arrival.first_load, count_loads(later_bikes))
+
+
 def _flagged_arrivals(warehouse: Warehouse, arrival: Arrival, limits: Thresholds, as_loaded: bool) -> DataFrame:
     """Each arriving rental's newest and last valid record, with the flags that need no other rental."""
     valid_load, rental = F.when(F.col("is_valid_record"), F.col("_validated_at")), Window.partitionBy(RENTALS.key)
@@ -39,15 +57,9 @@ def _flagged_arrivals(warehouse: Warehouse, arrival: Arrival, limits: Thresholds
             "_created_at": F.min(valid_load).over(rental),
         }
     )
-    bikes, stations = (trim_key(warehouse.raw(feed).read(), feed) for feed in (BIKES, STATIONS))
-    evidence = Evidence(
-        bikes=prefilter(bikes, arrival.ids("bike_id")),
-        station_ids=prefilter(stations, arrival.ids("start_station_id").toDF(STATIONS.key)),
-        station_positions=stations_around(arrival.raw, stations, limits),
-    )
-    later_bikes = bikes.where(F.col("_loaded_at") > moment(arrival.first_load))
-    timing = AsLoaded(arrival.first_load, count_loads(later_bikes)) if as_loaded else None
-    return with_own_flags(records.where("is_newest OR is_last_valid"), evidence, limits, timing)
+    needed = records.where("is_newest OR is_last_valid")
+    timing = _as_loaded(warehouse, arrival) if as_loaded else None
+    return with_own_flags(needed, _evidence(warehouse, arrival, limits), limits, timing)
 
 
 def upsert_rentals(

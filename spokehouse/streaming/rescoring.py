@@ -65,9 +65,9 @@ def with_rescored_history(news: DataFrame, table: KeyedTable, limits: Thresholds
 
     def near_the_news(stored: DataFrame) -> DataFrame:
         timely = stored.where(_around_the_times_of(uses, limits)).withColumn("_span", _span(limits))
-        return prefilter(timely, touched.select(*place))
+        return prefilter(timely, touched.select(*place)).drop("_span")
 
-    history = lookup(table.read(near_the_news), touched, place, "inner")
+    history = lookup(table.read(near_the_news).withColumn("_span", _span(limits)), touched, place, "inner")
     nearby = materialize(history.join(news, table.keys, "left_anti"))
     together = union_all([news.drop("_stored"), nearby.withColumnRenamed("flag_device_reuse", "was_flagged")])
     changed = "_distance IS NULL OR (_distance <= 1 AND flag_device_reuse != was_flagged)"

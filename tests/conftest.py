@@ -43,6 +43,12 @@ def many_tasks(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def large_tables(monkeypatch):
+    """Has even tiny stored tables read the way that large ones are."""
+    monkeypatch.setattr("spokehouse.sources.tables.SMALL_TABLE_BYTES", 0)
+
+
 @pytest.fixture(scope="session")
 def data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -46,7 +46,7 @@ def test_a_prefilter_loses_no_match_however_full_it_is(spark, words, most_kept):
     assert kept >= set(range(0, 100_000, 100)) and len(kept) <= most_kept
 
 
-def test_a_stored_table_is_prefiltered_before_it_is_shuffled(spark, tmp_path, nothing_is_small):
+def test_a_stored_table_is_prefiltered_before_it_is_shuffled(spark, tmp_path, nothing_is_small, large_tables):
     table = KeyedTable(spark, str(tmp_path), {"id": "bigint"}, ["id"])
     table.replace(spark.range(100))
     table.patch(spark.range(10))

@@ -19,6 +19,8 @@ from spokehouse.streaming.revenue import channel_revenue, maintain_channel_reven
 from spokehouse.streaming.star_schema import maintain_star_schema
 from tests.support import assert_same_rows, bag, day, defined, land, raw_frame
 
+pytestmark = pytest.mark.usefixtures("large_tables")
+
 
 def drain(job, *arguments):
     job(*arguments, every=None).awaitTermination()

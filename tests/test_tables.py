@@ -79,7 +79,7 @@ def test_patches_are_folded_and_a_large_table_is_not_rewritten_for_them(spark, t
     assert not any(folder.split("/")[-1] in file for file in table.read().inputFiles() for folder in table.superseded())
 
 
-def test_a_filtered_read_does_not_bring_overwritten_rows_back(spark, tmp_path):
+def test_a_filtered_read_does_not_bring_overwritten_rows_back(spark, tmp_path, large_tables):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"])
     table.replace(rows(spark, (1, "a"), (2, "a"), (3, "b")))
     table.patch(rows(spark, (1, "b"), (3, "a")))
