@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Regular expression for a run of white space of any kind, no-break spaces and byte order marks included.
-WHITE_SPACE = r"[\p{IsWhite_Space}﻿]*"
+WHITE_SPACE = r"[\p{IsWhite_Space}\x{FEFF}]*"
 
 # The spellings of "yes" in a yes/no field.
 YES_WORDS = ("Y", "YES", "TRUE", "1")

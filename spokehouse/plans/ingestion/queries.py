@@ -51,15 +51,15 @@ def ingest_rejects(spark: SparkSession, folder: str, run_time: datetime = AS_OF)
 
 def ingest_variant(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
     """Store the rentals' whole JSON records, and read from them what the fixed schema leaves out."""
-    warehouse, record = empty_warehouse(spark), F.col("record")
+    warehouse, payload = empty_warehouse(spark), F.col("payload")
     raw_layer.keep_whole_records(_restored_landing(spark, folder), warehouse, run_time)
     stored = warehouse.payloads().read()
     return stored.select(
         *records.POSITION,
         "payload",
-        records.json_kind(record).alias("json_kind"),
-        F.array_join(records.extra_members(record, RENTALS), ",").alias("extra_members"),
-        records.string_member(record, "$.app.version").alias("app_version"),
+        records.json_kind(payload).alias("json_kind"),
+        F.array_join(records.extra_members(payload, RENTALS), ",").alias("extra_members"),
+        records.string_member(payload, "$.app.version").alias("app_version"),
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.feeds import CSV, FEEDS, NDJSON, Feed, Schema, ddl
+from spokehouse.functions.logic import first_that_holds
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.sequences import TICKET, slice_offsets, with_ticket
 from spokehouse.sources.landing import feed_of, format_of
@@ -39,7 +40,7 @@ REJECT_SCHEMA: Schema = {
     "value_length": "int",
     "line_text": "string",
 }
-PAYLOAD_SCHEMA: Schema = {**POSITION, "_loaded_at": "timestamp_ntz", "payload": "string", "record": "variant"}
+PAYLOAD_SCHEMA: Schema = {**POSITION, "_loaded_at": "timestamp_ntz", "payload": "string"}
 
 
 def _using(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -47,18 +48,15 @@ def _using(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def json_value(line: Column) -> Column:
-    """The line as a variant; null unless it is exactly one JSON value.
+def _if_json(line: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a variant that has the line's value at ``$[0]``; null unless the line is exactly one JSON value.
 
     Spark's parser ignores whatever follows the first value. So the line is parsed as the first element of
     an array, whose second must then be the line's own hash, which the line cannot have supplied itself.
     """
     seal = F.xxhash64(line)
-
-    def unseal(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "variant"))
-
-    return _using(F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal.cast("string"), F.lit("]"))), unseal)
+    sealed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal.cast("string"), F.lit("]")))
+    return _using(sealed, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, use(pair)))
 
 
 def _listed(row: Column, feed: Feed) -> Column:
@@ -75,11 +73,21 @@ def _csv_values(feed: Feed) -> Column:
 
 
 def _json_values(feed: Feed) -> Column:
-    def members(record: Column) -> Column:
-        row = F.try_variant_get(record, "$", f"struct<{ddl(feed.text_schema)}>")
-        return F.when(record.isNotNull(), _listed(row, feed))
+    """Members are read from a variant, which keeps every digit of a number where ``from_json`` would not.
+
+    Text beyond ASCII is taken from the latter, because Spark decodes variants in the JVM's default encoding.
+    """
+    line, schema = F.col("line_text"), f"struct<{ddl(feed.text_schema)}>"
 
-    return _using(json_value(F.col("line_text")), members)
+    def beyond_ascii(value: Column) -> Column:
+        return F.octet_length(value) != F.length(value)
+
+    def with_safe_text(values: Column) -> Column:
+        texts = _listed(F.from_json(line, schema), feed)
+        mixed = F.zip_with(values, texts, lambda value, text: F.when(beyond_ascii(value), text).otherwise(value))
+        return F.when(F.exists(values, beyond_ascii), mixed).otherwise(values)
+
+    return _using(_if_json(line, lambda pair: _listed(F.try_variant_get(pair, "$[0]", schema), feed)), with_safe_text)
 
 
 def _by_feed(choices: dict[str, Column]) -> Column:
@@ -162,25 +170,23 @@ def parse_lines(lines: DataFrame) -> Delivery:
 
 
 def whole_records(lines: DataFrame) -> DataFrame:
-    """The JSON lines as they came (``payload``) and as a variant to query (``record``), with their position."""
-    parsed = _spread(lines).withColumn("record", json_value(F.col("line_text")))
-    valid = _data_lines(materialize(parsed)).where("record IS NOT NULL")
-    return valid.selectExpr(*POSITION, "line_text AS payload", "record")
+    """The lines that are JSON, as they came, in ``payload`` beside their position."""
+    line = F.col("line_text")
+    checked = _spread(lines).withColumn("payload", _if_json(line, lambda _: line)).drop("line_text")
+    return _data_lines(materialize(checked)).where("payload IS NOT NULL").select(*POSITION, "payload")
 
 
-def json_kind(record: Column) -> Column:
+def json_kind(payload: Column) -> Column:
     """``object``, ``array`` or ``scalar``."""
-    shape = F.schema_of_variant(record)
-    return F.when(shape.startswith("OBJECT"), "object").when(shape.startswith("ARRAY"), "array").otherwise("scalar")
+    return first_that_holds({"object": payload.rlike(r"\A\s*\{"), "array": payload.rlike(r"\A\s*\[")}, "scalar")
 
 
-def extra_members(record: Column, feed: Feed) -> Column:
+def extra_members(payload: Column, feed: Feed) -> Column:
     """The sorted names of an object's members that are no fields of the feed; null for other values."""
-    names = F.map_keys(F.try_variant_get(record, "$", "map<string,variant>"))
-    return F.sort_array(F.array_except(names, F.lit(feed.columns)))
+    return F.sort_array(F.array_except(F.json_object_keys(payload), F.lit(feed.columns)))
 
 
-def string_member(record: Column, path: str) -> Column:
+def string_member(payload: Column, path: str) -> Column:
     """The member at a JSON path, if it is a string."""
-    member = F.try_variant_get(record, path, "variant")
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    member_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(payload), path, "variant"))
+    return F.when(member_type == "STRING", F.get_json_object(payload, path))

@@ -16,6 +16,8 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving time shows up any conversion of the zoneless times.
         "spark.sql.session.timeZone": "America/Santiago",
+        # Likewise for anything that relies on the JVM's default encoding, which is ASCII on many clusters.
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         "spark.driver.memory": "6g",
     }
     session = build_session("local[*]", settings)

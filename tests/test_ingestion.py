@@ -77,6 +77,7 @@ def test_json_lines(spark, tmp_path):
         b'{"rental_id":" R\\u00e9 ","price":12.5,"start_gps":{"lat": [1, true]}}': (" Ré ", "12.5", '{"lat":[1,true]}'),
         b'{"rental_id":"N/A","price":"","Start_GPS":"1,2"}': ("N/A", "", None),
         b'{"rental_id":"R\xff","price":null,"start_gps":false}\t': ("R�", None, "false"),
+        '{"ü":1,"é":2,"price":12345678.25,"start_gps":["é"]}'.encode(): (None, "12345678.25", '["é"]'),
         b'[{"rental_id":"R"}]': (None, None, None),
         b"null": (None, None, None),
     }
@@ -91,6 +92,8 @@ def test_json_lines(spark, tmp_path):
 def test_whole_records_answer_for_members_outside_the_schema(spark, tmp_path):
     expected = {
         json.dumps({"price": "9" * 99, "z": None, "Price": 1, "app": {"version": "2"}}): ("object", "Price,app,z", "2"),
+        ' {"ü": 1, "é": 2, "app": {"version": "β\U0001f6b2"}}': ("object", "app,é,ü", "β\U0001f6b2"),
+        '{"app": {"version": ""}}': ("object", "app", ""),
         '{"app": {"version": 2}}': ("object", "app", None),
         '{"price": 1e999}': ("object", "", None),
         '[{"app": {"version": "2"}}]': ("array", None, None),
@@ -98,12 +101,12 @@ def test_whole_records_answer_for_members_outside_the_schema(spark, tmp_path):
         "null": ("scalar", None, None),
     }
     landing = Landing(spark, land(tmp_path, {"rentals/master/a.json.gz": "\n".join([*expected, "{cut"])}))
-    record = F.col("record")
+    payload = F.col("payload")
     described = records.whole_records(landing.readable_lines()).select(
         "payload",
-        records.json_kind(record),
-        F.array_join(records.extra_members(record, RENTALS), ","),
-        records.string_member(record, "$.app.version"),
+        records.json_kind(payload),
+        F.array_join(records.extra_members(payload, RENTALS), ","),
+        records.string_member(payload, "$.app.version"),
     )
     assert_same_rows(described, [(line, *answers) for line, answers in expected.items()])
 
