@@ -20,13 +20,17 @@ def _ids(prefix: str, count: int) -> list[str]:
     return [*plain, *plain, f" {prefix}1 ", f"{prefix.lower()}1", f"{prefix}1\t", f"{prefix}\U0001f6b2", f"{prefix}ﬁ"]
 
 
-_DATES = ["2024-12-01", "2024-11-30", "02/14/2025", "05-jan-2025", "2025-03-01", "2025-03-02", "2025-02-30", "2024"]
+_DATES = [
+    *("2024-12-01", "2024-11-30", "02/14/2025", "05-jan-2025", "2025-03-01", "2025-03-02"),
+    *("0001-01-01", "10/10/1582", "31-Dec-9999", "2025-02-30", "2024"),
+]
 _ZONES = ["Ambermoor Zone", " Dunwharf Zone", "ambermoor zone", "Gullstrand Zone", "*"]
 _TIMES = [
     *("2025-02-01 10:00:00", "2025-02-01T10:59", "2025-02-02 10:59:59.9999999", "2025-02-02T11:00:00Z"),
     *("2025-01-30", "2025-01-29 23:59:59.5", "2025-02-01 00:00-03:30", "2025-02-28 23:59:59.25", "2025-03-01"),
     *("2025-02-04 09:00", "2025-02-05 09:30", "2025-02-06 10:00", "2025-02-07 11:00", "2025-02-10 08:00"),
     *("2024-12-01 00:00", "1969-12-31 23:59:59.5", "2031-01-01 05:00", "2025-02-30 10:00", "2025-02-01 24:00", "soon"),
+    *("0001-01-01 00:00", "1582-10-10 12:00", "9999-12-31 23:59:59.999999"),
 ]
 _POSITIONS = [
     *("10,20", "10.004999,20", "10.005,20", "9.995001,19.995001", "10.009,20", "10.0091,20.0011", "10.0104,20.002"),
