@@ -223,13 +223,15 @@ def with_score(rentals: DataFrame, limits: Thresholds = STANDARD) -> DataFrame:
 def with_own_flags(
     rentals: DataFrame, evidence: Evidence, limits: Thresholds = STANDARD, as_loaded: AsLoaded | None = None
 ) -> DataFrame:
-    """Add what does not depend on other rentals: the two matches and every flag but device reuse."""
-    rentals = flag_zero_battery_ebike(rentals, evidence.bikes, as_loaded).drop("bike_type", "battery_level")
-    rentals = with_station_match(rentals, evidence.station_ids, as_loaded)
-    rentals = flag_outside_geofence(rentals, evidence.station_positions, limits, as_loaded)
+    """Add what does not depend on other rentals: the two matches and every flag but device reuse.
+
+    The rules that read wide fields come first, so that a report can shed those before the joins.
+    """
     for rule in (flag_ultra_short_trip, flag_unrealistic_speed, flag_gps_mismatch):
         rentals = rule(rentals, limits)
-    return rentals.drop("gps_km")
+    rentals = flag_outside_geofence(rentals, evidence.station_positions, limits, as_loaded)
+    rentals = flag_zero_battery_ebike(rentals, evidence.bikes, as_loaded)
+    return with_station_match(rentals, evidence.station_ids, as_loaded).drop("gps_km", "bike_type", "battery_level")
 
 
 def score_rentals(

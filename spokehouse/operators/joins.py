@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +25,15 @@ def lookup(
     """Add the other columns of ``table`` to ``rows``, even if one key holds a large share of the rows.
 
     Spark broadcasts ``table`` if it measures as small. Otherwise adaptive execution splits the partitions
-    of hot keys, but only where both sides come straight from a shuffle, which a table that was just grouped
-    by the same keys does not. Joining on the keys' hash as well gives both sides a shuffle of their own,
-    and gives the merge a number to sort by in place of ids that all begin alike.
+    of hot keys, but only where both sides come straight from a shuffle, which a side that was just grouped
+    or joined by the same keys does not. So the join is also on a hash of the keys, seeded differently from
+    the one before. That gives both sides a shuffle of their own, and gives the merge a number to sort by in
+    place of ids that all begin alike.
     """
     theirs = {key: f"_their_{key}" for key in keys}
     equals = "<=>" if nulls_match else "="
-    same_hash = f"xxhash64({', '.join(theirs)}) = xxhash64({', '.join(theirs.values())})"
+    seed = crc32(",".join(rows.columns).encode())
+    same_hash = f"xxhash64({seed}, {', '.join(theirs)}) = xxhash64({seed}, {', '.join(theirs.values())})"
     matched = F.expr(" AND ".join([same_hash, *(f"{key} {equals} {their}" for key, their in theirs.items())]))
     joined = rows.join(table.withColumnsRenamed(theirs), matched if condition is None else matched & condition, how)
     return joined.drop(*theirs.values())

@@ -20,7 +20,7 @@ def nothing_is_small(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
-def test_a_lookup_splits_a_hot_key_even_against_a_table_grouped_by_that_key(spark, configure, nothing_is_small):
+def test_lookups_split_a_hot_key_even_after_grouping_or_joining_by_that_key(spark, configure, nothing_is_small):
     configure(
         {
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -30,9 +30,10 @@ def test_a_lookup_splits_a_hot_key_even_against_a_table_grouped_by_that_key(spar
         }
     )
     rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS k", "sha1(string(id)) AS v")
-    joined = lookup(rows, rows.groupBy("k").count(), ["k"])
+    counted = lookup(rows, rows.groupBy("k").count(), ["k"])
+    joined = lookup(counted, rows.groupBy("k").agg(F.min("v").alias("least")), ["k"])
     assert len(joined.collect()) == 60_000
-    assert "skew=true" in final_plan(joined)
+    assert final_plan(joined).count("skew=true") == 2
 
 
 def test_copies_of_a_key_are_dropped_before_the_shuffle(spark):
