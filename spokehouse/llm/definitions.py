@@ -17,9 +17,9 @@ WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all({_LOWER_CASED}, '[^\x20\x09-\x0D]+') AS words FROM documents
 ), sets AS (
     SELECT doc_id,
-           CASE WHEN len(words) = 0 THEN []
-                ELSE list_distinct([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))])
-           END AS shingles
+           list_distinct([
+               array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2)) IF len(words) > 0
+           ]) AS shingles
     FROM split
 ), members AS (
     SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets

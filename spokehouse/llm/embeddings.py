@@ -33,7 +33,7 @@ def _tiles(nodes: DataFrame, quantiser: Quantiser, block_rows: int) -> DataFrame
         return pa.array(list(quantiser.keys(list(vectors.to_numpy(zero_copy_only=False)))), pa.list_(pa.int32()))
 
     code = computed(nodes.sparkSession, F.col("embedding"), lambda: keys, "array<int>")
-    coded = materialize(nodes.select("node", "copies", "embedding", F.size("embedding").alias("length"), code.alias("code")))
+    coded = materialize(nodes.drop("least_id").withColumns({"length": F.size("embedding"), "code": code}))
     entries, bucket = coded.selectExpr("*", "posexplode(code) AS (table, key)"), ["length", "table", "key"]
     crowds = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / block_rows).alias("blocks")).where("blocks > 1")
     sized = lookup(entries, materialize(crowds), bucket).fillna({"blocks": 1})

@@ -23,7 +23,8 @@ def _grouped(docs: DataFrame, index_path: str | None, bucket_bytes: int) -> Data
         # Rows find their entry by its digest, so that the copies of a text never have to meet in one task.
         groups = index.entries().select(digest, "keep_id", "group_size")
         kept = F.col("key.doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
-        return keep(lookup(members, groups, ["text_sha256"]).select("key", "keep_id", "group_size", kept, "text_sha256"))
+        assigned = lookup(members, groups, ["text_sha256"])
+        return keep(assigned.select("key", "keep_id", "group_size", kept, "text_sha256"))
 
 
 def exact_duplicates(docs: DataFrame, index_path: str | None = None, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:

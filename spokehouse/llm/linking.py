@@ -95,5 +95,5 @@ def spanning_links(members: DataFrame, test_for: Callable[[list[bytes]], Test])
     block = F.when(F.col("settled"), strays + block_of(others)).otherwise(block_of(strays))
     placed = lookup(crowded, counts.where(strays > 0), ["group"], "inner").withColumn("block", block)
     tiled = with_tiles(placed, F.when(F.col("settled"), strays).otherwise(strays + others))
-    second = _forest(tiled.withColumns({"tile": F.xxhash64("group", "low", "high"), "scout": F.col("settled")}), test_for)
-    return first.union(second).select("node", "root")
+    tiled = tiled.withColumns({"tile": F.xxhash64("group", "low", "high"), "scout": F.col("settled")})
+    return first.union(_forest(tiled, test_for)).select("node", "root")

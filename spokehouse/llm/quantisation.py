@@ -21,7 +21,7 @@ def rescaled(vectors: np.ndarray) -> np.ndarray:
 
 
 def directions(vectors: list[np.ndarray], dimension: int) -> np.ndarray:
-    """Unit rows of one ``dimension``. Shorter vectors are padded, and longer ones folded, which keeps angles roughly."""
+    """Unit rows of one ``dimension``. Shorter vectors are padded; longer ones are folded, roughly keeping angles."""
     rows = np.zeros((len(vectors), dimension))
     lengths = np.array([len(vector) for vector in vectors])
     for length in np.unique(lengths):

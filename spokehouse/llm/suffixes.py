@@ -137,7 +137,8 @@ def _single_windows(texts: DataFrame, window: int, group_bytes: int) -> DataFram
     """Per document, the ranges of windows that occur nowhere else."""
     widths = sorted({ceil(window * share) for share in _ANCHOR_SHARES})
     lone = materialize(_per_document(_lone_runs(texts, window, widths[0])))
-    found = [lone.selectExpr("key.*", "inline(zip_with(starts, stops, (a, b) -> struct(a AS start, b - a AS windows)))")]
+    as_ranges = "inline(zip_with(starts, stops, (start, stop) -> struct(start AS start, stop - start AS windows)))"
+    found = [lone.selectExpr("key.*", as_ranges)]
     stretches = materialize(_open_stretches(texts, lone, window)).withColumn("copies", F.lit(1).cast("long"))
     for width in widths:
         runs = materialize(_distinct_runs(stretches, window, width))

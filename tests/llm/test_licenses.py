@@ -43,7 +43,8 @@ def test_phrases_are_found_wherever_their_words_are_consecutive(spark, tmp_path,
 def test_each_notice_earns_only_its_own_label(spark):
     rows = [(n, f"{prose(2, n)}\n# {notice.text.upper().replace(' ', ' * ')}") for n, notice in enumerate(NOTICES)]
     found = scan_licenses(documents(spark, rows), NOTICES).selectExpr("doc_id", "inline(matches)")
-    assert_same_rows(found, [(n, 18, 17 + len(split(text)), n, label, 1.0) for n, (label, text, _) in enumerate(NOTICES)])
+    expected = [(n, 18, 17 + len(split(text)), n, label, 1.0) for n, (label, text, _) in enumerate(NOTICES)]
+    assert_same_rows(found, expected)
 
 
 def test_neighbouring_diagonals_make_one_span(spark):
@@ -57,7 +58,8 @@ def test_neighbouring_diagonals_make_one_span(spark):
         notice[15:] + notice[:15],
         notice[:15] + ["far"] * 7 + notice[15:],
     ]
-    scanned = scan_licenses(documents(spark, enumerate(map(" ".join, variants))), [Template("x", " ".join(notice), False)])
+    docs = documents(spark, enumerate(map(" ".join, variants)))
+    scanned = scan_licenses(docs, [Template("x", " ".join(notice), verbatim=False)])
     found = scanned.selectExpr("doc_id", "inline(matches)").select("doc_id", "first_word", "last_word", "score")
     expected = [(0, 0, 31, 30 / 32), (1, 0, 26, 27 / 30), (2, 0, 29, 29 / 30), (3, 0, 29, 1.0), (3, 30, 59, 1.0)]
     assert_same_rows(found, expected)

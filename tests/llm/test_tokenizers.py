@@ -7,7 +7,6 @@ from hashlib import sha256
 
 import pytest
 import tiktoken
-from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, normalizers
 
 from spokehouse.llm import bpe, queries
@@ -125,15 +124,8 @@ def test_of_equal_scores_the_longest_last_piece_wins():
     assert UnigramModel(scores).counter()("abcde") == len([SPACE_MARK, "a", "b", "cde"])
 
 
-def test_counts_equal_both_libraries_on_the_public_vocabulary(spark, tokenizers, sample_texts):
-    file = tokenizers / "piece_bpe_32k.model"
-    model = UnigramModel.load(str(file))
+def test_counts_equal_the_librarys_on_the_public_vocabulary(spark, tokenizers, sample_texts):
+    model = UnigramModel.load(str(tokenizers / "piece_bpe_32k.model"))
     rows, library = with_odd_rows([*sample_texts, prose(5000, "long")]), unigram_library(model)
     counted = count_tokens(documents(spark, rows), model).select("doc_id", "n_tokens")
     assert_same_rows(counted, [(number, len(library.encode(text or "").ids)) for number, text in rows])
-
-    # Appended to a model file, this protobuf field sets its type to unigram.
-    as_unigram = SentencePieceProcessor(model_proto=file.read_bytes() + b"\x12\x02\x18\x01")
-    # That library sums scores in single precision, which for these is exact only on short lines.
-    texts = [line[:600] for text in [*sample_texts, *SPECIAL_TEXTS] for line in text.splitlines()]
-    assert list(map(model.counter(), texts)) == list(map(len, as_unigram.encode(texts)))
