@@ -29,7 +29,12 @@ def lower_case(text: Column) -> Column:
 
 
 def title_case(text: Column) -> Column:
-    return F.initcap(F.trim(text))
+    """Upper-case the first character of each word and lower-case the rest. ``initcap`` would turn ß into Ss."""
+
+    def capitalized(word: Column) -> Column:
+        return F.concat(F.upper(F.left(word, F.lit(1))), F.lower(F.substr(word, F.lit(2))))
+
+    return F.array_join(F.transform(F.split(F.trim(text), " "), capitalized), " ")
 
 
 def blank_to_null(text: Column | str) -> Column:

@@ -3,6 +3,9 @@
 The logarithms of duration, distance and price are each modelled as a sum of effects of the plan, the hour,
 the route and the rider. A trip is odd as far as it strays from that, measured against the usual spread
 among trips whose route and rider are known about equally well.
+
+Zero has no logarithm, so it is modelled apart. In a plan where it is common, such as a price of 0 under a flat
+rate, it is as expected. Elsewhere it counts as half of the least amount that can be reported.
 """
 
 from collections.abc import Sequence
@@ -26,6 +29,10 @@ _CLIP = 2.0
 # Spreads are taken as at least 5%, or a fixed fare would make every deviation infinitely odd.
 _MIN_SPREAD = 0.05
 
+_HALF_UNITS = {"duration_sec": 0.5, "distance_km": 0.0005, "price": 0.005}
+# The share of a plan's trips from which on zero is an ordinary value in it.
+_COMMON_ZEROS = 0.05
+
 
 def _clipped(residual: str) -> Column:
     value = F.col(residual)
@@ -50,9 +57,19 @@ def _without_effect(trips: DataFrame, context: Sequence[str], peers: str, prior_
     return adjusted.drop(*(f"_{r}" for r in _RESIDUALS))
 
 
+def _with_logarithms(trips: DataFrame) -> DataFrame:
+    """Start each residual as the measure's logarithm; null for a missing value or an ordinary zero."""
+    shares = trips.groupBy("plan_type").agg(*(F.avg((F.col(m) == 0).cast("int")).alias(f"_{m}") for m in MEASURES))
+    logs = {
+        r: F.log(F.when(F.col(m) > 0, F.col(m)).when((F.col(m) == 0) & (F.col(f"_{m}") < _COMMON_ZEROS), half))
+        for r, (m, half) in zip(_RESIDUALS, _HALF_UNITS.items())
+    }
+    return lookup(trips, shares, ["plan_type"], nulls_match=True).withColumns(logs).select(*trips.columns, *logs)
+
+
 def _unexplained(trips: DataFrame) -> DataFrame:
-    """Add the residual of each measure, null unless it is positive, and ``familiarity``."""
-    logs = {residual: F.log(measure) for measure, residual in zip(MEASURES, _RESIDUALS)}
+    """Take all effects out of the residuals, and add ``familiarity``."""
+    logs = {residual: F.col(residual) for residual in _RESIDUALS}
     means = trips.agg(F.struct(*(F.avg(value).alias(r) for r, value in logs.items())).alias("mean"))
     centred = with_summary(trips, means).withColumns({r: value - F.col("mean")[r] for r, value in logs.items()})
     timed = centred.drop("mean").withColumns({"hour": F.hour("start_time"), "rider": blank_to_null("user_id")})
@@ -67,12 +84,13 @@ def _unexplained(trips: DataFrame) -> DataFrame:
 
 
 def trip_outliers(facts: DataFrame) -> DataFrame:
-    """Rank every rental that raised no flag and has a positive measure, oddest first.
+    """Rank every rental that raised no flag, oddest first.
 
     ``outlier_score`` is the deviation of ``oddest_measure`` from its expected value, in standard deviations.
+    A rental with nothing to judge it by has none and scores 0.
     """
-    unflagged = facts.where("anomaly_score = 0").where(F.greatest(*MEASURES) > 0)
-    residuals = materialize(_unexplained(materialize(unflagged.select(*_TRIP, *MEASURES))))
+    unflagged = materialize(facts.where("anomaly_score = 0").select(*_TRIP, *MEASURES))
+    residuals = materialize(_unexplained(materialize(_with_logarithms(unflagged))))
     # The mean absolute deviation, scaled to equal the standard deviation of a normal distribution.
     spreads = residuals.groupBy("familiarity").agg(
         *(F.greatest(F.avg(F.abs(_clipped(r))) * sqrt(pi / 2), F.lit(_MIN_SPREAD)).alias(f"_{r}") for r in _RESIDUALS)
@@ -81,8 +99,13 @@ def trip_outliers(facts: DataFrame) -> DataFrame:
         F.struct(F.round(F.abs(r) / F.col(f"_{r}"), 3).alias("outlier_score"), F.lit(m).alias("oddest_measure"))
         for m, r in zip(MEASURES, _RESIDUALS)
     ]
-    expected = [F.round(F.col(m) / F.exp(r), 2).alias(f"expected_{m}") for m, r in zip(MEASURES, _RESIDUALS)]
+    expected = [
+        F.round(F.greatest(m, F.lit(_HALF_UNITS[m])) / F.exp(r), 2).alias(f"expected_{m}")
+        for m, r in zip(MEASURES, _RESIDUALS)
+    ]
     checked = lookup(residuals, spreads, ["familiarity"]).withColumn("oddest", F.greatest(*deviations))
-    scored = checked.select(*_TRIP, *MEASURES, *expected, "oddest.*")
+    score = F.col("oddest.outlier_score")
+    measure = F.when(score.isNotNull(), F.col("oddest.oddest_measure")).alias("oddest_measure")
+    scored = checked.select(*_TRIP, *MEASURES, *expected, F.coalesce(score, F.lit(0)).alias("outlier_score"), measure)
     ranked = number_rows(scored, [F.desc("outlier_score"), "rental_id"], "outlier_rank")
     return ranked.select("outlier_rank", *scored.columns)

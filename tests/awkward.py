@@ -61,7 +61,7 @@ _CHOICES = {
     },
     USERS: {
         "user_id": _ids("U", 14),
-        "customer_name": ["ana  maria", "JEAN-LUC o'neil", "éloïse\xa0ávila", "олег\tп"],
+        "customer_name": ["ana  maria", "JEAN-LUC o'neil", "éloïse\xa0ávila", "олег\tп", "ǆon ნინო"],
         "dob": _DATES,
         "gender": ["NOT STATED", "female"],
         "email": ["A@Example.org", "a@example.org ", "@.", "a@b", "a@b@c.example", "\U0001f6b2@x.example", "a@b.c\nd"],

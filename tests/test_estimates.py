@@ -155,15 +155,19 @@ def test_outliers_are_odd_for_their_route_though_ordinary_overall(spark):
 
     ordinary = [trip(f"ordinary {number}", number % 10) for number in range(600)]
     planted = [trip("planted slow", 0, slowdown=4), trip("planted fast", 9, slowdown=0.25)]
-    sparse = ("bare", *[None] * 5, 600, None, 0.0, 0)
-    left_out = [("unmeasured", *[None] * 8, 0), (*trip("flagged", 0, slowdown=50)[:-1], 1)]
+    went_nowhere = (*trip("planted zero", 3)[:7], 0.0, 5.0, 0)
+    free = [(*row[:5], "annual", *row[6:8], 0.0, 0) for row in (trip(f"free {n}", n % 10) for n in range(40))]
+    sparse = [("bare", *[None] * 5, 600, None, 0.0, 0), ("unmeasured", *[None] * 8, 0)]
+    flagged = (*trip("flagged", 0, slowdown=50)[:-1], 1)
     schema = """rental_id string, user_id string, start_station_id string, end_station_id string,
         start_time timestamp_ntz, plan_type string, duration_sec long, distance_km double, price double,
         anomaly_score int"""
-    ranked = sorted(outliers.trip_outliers(frame(spark, schema, [*ordinary, *planted, sparse, *left_out])).collect())
+    trips = [*ordinary, *planted, went_nowhere, *free, *sparse, flagged]
+    ranked = sorted(outliers.trip_outliers(frame(spark, schema, trips)).collect())
 
-    assert [row.outlier_rank for row in ranked] == list(range(1, 604))
-    assert {(row.rental_id[:7], row.oddest_measure) for row in ranked[:2]} == {("planted", "duration_sec")}
+    assert [row.outlier_rank for row in ranked] == list(range(1, len(trips)))
+    assert (ranked[0].rental_id, ranked[0].oddest_measure) == ("planted zero", "distance_km")
+    assert {(row.rental_id[:7], row.oddest_measure) for row in ranked[1:3]} == {("planted", "duration_sec")}
     assert all(row.outlier_score >= 0 for row in ranked)
 
 

@@ -48,6 +48,7 @@ def test_hour_numbers_count_clock_hours_across_1970_and_daylight_saving(spark):
 def test_text_standards(spark):
     value = F.col("text")
     check(spark, text.title_case(value), {" mary-JANE  o'neil ": "Mary-jane  O'neil", "éa\xa0B\tC": "Éa\xa0b\tc"})
+    check(spark, text.title_case(value), {"ßa ǆon ﬁona ნინო": "SSa Ǆon FIona Ნინო", "": "", None: None})
     check(spark, text.yes_or_no(value), {" y": True, "True": True, "1": True, "no": False, "": False, None: None})
     check(spark, text.is_filled(value), {"\t": True, "  ": False, None: False})
 
