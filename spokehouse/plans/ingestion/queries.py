@@ -1,12 +1,14 @@
 """Queries on the landed files, which they first restore from the line archive."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.feeds import CSV, NDJSON, RENTALS, USERS, Feed
+from spokehouse.feeds import CSV, FEEDS, NDJSON, RENTALS, USERS, Feed
+from spokehouse.functions.line_formats import json_kind, string_member
 from spokehouse.functions.times import moment
 from spokehouse.jobs import batch, raw_layer
 from spokehouse.layers.audit import LOADER, Caller
@@ -15,27 +17,31 @@ from spokehouse.plans.context import AS_OF, empty_warehouse
 from spokehouse.session import side_by_side
 from spokehouse.sources import archive, records
 from spokehouse.sources.inputs import Inputs
-from spokehouse.sources.landing import Landing
+from spokehouse.sources.landing import FORMATS, Landing, is_readable
 from spokehouse.sources.scratch import scratch_path
 
 
-def _restored_landing(spark: SparkSession, folder: str) -> Landing:
-    return archive.restore(Inputs(spark, folder).landed_lines(), Landing(spark, scratch_path(spark)))
+def _restored_landing(
+    spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS, formats: Sequence[str] = FORMATS
+) -> Landing:
+    """A landing folder with the archived files of some feeds and formats."""
+    lines = Inputs(spark, folder).landed_lines().where(is_readable(F.col("file_path"), feeds, formats))
+    return archive.restore(lines, Landing(spark, scratch_path(spark)))
 
 
 def ingest_csv(spark: SparkSession, folder: str, feed: Feed = USERS) -> DataFrame:
     """The loadable lines of a feed's CSV files as all-string rows."""
-    return records.parse_lines(_restored_landing(spark, folder).readable_lines([feed], [CSV])).rows(feed)
+    return records.parse_lines(_restored_landing(spark, folder, [feed], [CSV]).readable_lines()).rows(feed)
 
 
 def ingest_ndjson(spark: SparkSession, folder: str) -> DataFrame:
     """The loadable lines of the rentals' JSON files, flattened to all-string rows."""
-    return records.parse_lines(_restored_landing(spark, folder).readable_lines([RENTALS], [NDJSON])).rows(RENTALS)
+    return records.parse_lines(_restored_landing(spark, folder, [RENTALS], [NDJSON]).readable_lines()).rows(RENTALS)
 
 
 def ingest_feed(spark: SparkSession, folder: str, feed: Feed = RENTALS, run_time: datetime = AS_OF) -> DataFrame:
     """All of a feed's files, whatever their folder, format and compression, as one stored raw table."""
-    delivery = records.parse_lines(_restored_landing(spark, folder).readable_lines([feed]))
+    delivery = records.parse_lines(_restored_landing(spark, folder, [feed]).readable_lines())
     table = empty_warehouse(spark).raw(feed)
     table.append(delivery.rows(feed).withColumn("_loaded_at", moment(run_time)))
     return table.read()
@@ -52,14 +58,14 @@ def ingest_rejects(spark: SparkSession, folder: str, run_time: datetime = AS_OF)
 def ingest_variant(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
     """Store the rentals' whole JSON records, and read from them what the fixed schema leaves out."""
     warehouse, payload = empty_warehouse(spark), F.col("payload")
-    raw_layer.keep_whole_records(_restored_landing(spark, folder), warehouse, run_time)
+    raw_layer.keep_whole_records(_restored_landing(spark, folder, [RENTALS], [NDJSON]), warehouse, run_time)
     stored = warehouse.payloads().read()
     return stored.select(
         *records.POSITION,
         "payload",
-        records.json_kind(payload).alias("json_kind"),
+        json_kind(payload).alias("json_kind"),
         F.array_join(records.extra_members(payload, RENTALS), ",").alias("extra_members"),
-        records.string_member(payload, "$.app.version").alias("app_version"),
+        string_member(payload, "app", "version").alias("app_version"),
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.session import side_by_side
 from spokehouse.sources.folders import Location
-from spokehouse.sources.landing import Landing, describe_files
+from spokehouse.sources.landing import Landing, describe_files, stored_path
 
 LINES_PER_PIECE = 1_000_000
 
@@ -76,11 +76,9 @@ def staged_uploads(
     with landing.folder.work_folder("_upload") as staging:
         writes = [partial(_write_pieces, lines, staging / codec, codec) for codec in ("gzip", "none")]
         files, *_ = side_by_side(landing.spark, [listing.collect, *writes])
-        if outside := [file.file_path for file in files if ".." in file.file_path.split("/")]:
-            raise ValueError(f"Archived paths lead out of the landing folder: {outside}")
         yield [
-            Upload(staging / f"{file.codec}/file={file.file}", file.pieces, landing.folder / file.file_path)
-            for file in sorted(files, key=lambda file: (file.landed_at, file.file_path))
+            Upload(staging / f"{codec}/file={file}", pieces, landing.folder / stored_path(path))
+            for path, file, codec, pieces, _ in sorted(files, key=lambda file: (file.landed_at, file.file_path))
         ]
 
 

@@ -6,7 +6,8 @@ from contextlib import contextmanager
 from copy import copy
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def literal_path(path: str) -> str:
@@ -14,6 +15,18 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
+def scanned_file() -> Column:
+    """The address of the file that a row is read from, spelled as readers take it."""
+    uri = F.col("_metadata.file_path")
+    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+
+
+def listed_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row for each file at or below a path. None is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(literal_path(path))
+    return files.selectExpr("path AS uri", "length AS stored_bytes", "modificationTime AS modified_at")
+
+
 class Location:
     """A file or folder, which need not exist yet."""
 
@@ -37,14 +50,19 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def _visible_names(self) -> Iterator[str]:
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path)) if self.exists() else ()
+        return (name for name in names if not name.startswith(("_", ".")))
+
     def names(self) -> list[str]:
         """What the folder holds, in order, without the entries that Spark treats as hidden."""
-        if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._visible_names())
+
+    def has_entries(self) -> bool:
+        return any(self._visible_names())
 
     def size(self) -> int:
+        """The bytes of all files below, hidden ones included."""
         return self._fs.getContentSummary(self._path).getLength()
 
     def create(self) -> "Location":

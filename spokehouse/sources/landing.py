@@ -1,10 +1,15 @@
 """The landing folder: ``<feed>/master/...`` and ``<feed>/incremental/...``, plain or gzipped.
 
 A very large file may be delivered as a folder of that name holding ``part-<number>`` pieces of it, which
-are then decompressed in parallel. Names that begin with ``_`` or ``.`` are uploads in progress.
+are then decompressed in parallel.
+
+Spark cannot list a name that begins with ``_`` or ``.``, nor open one with a colon. Such a character is stored as
+``%%`` and its two hex digits, as :func:`stored_path` does, and the file is loaded under its true name.
 """
 
+import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +17,7 @@ from pyspark.sql import functions as F
 from spokehouse.feeds import CSV, FEEDS, INCREMENTAL_FOLDER, NDJSON, Feed
 from spokehouse.functions.logic import first_that_holds
 from spokehouse.functions.text import matches
-from spokehouse.sources.folders import Location, literal_path
+from spokehouse.sources.folders import Location, listed_files, literal_path, scanned_file
 from spokehouse.sources.tables import STREAM_OPTIONS
 
 # The endings that tell a file's format, before any ".gz".
@@ -22,6 +27,19 @@ FORMATS = tuple(ENDINGS)
 # A piece's name, which counts as one only in a folder that is named like a file.
 _PIECE = r"/(?<=\.(?:csv|json|ndjson)(?:\.gz)?/)part-[0-9]+(?:\.gz)?"
 
+# The characters that may stand escaped in a stored name. The percent sign has to be decoded last.
+_ESCAPED = "_.:/p%"
+
+
+def _escape(character: str) -> str:
+    return f"%%{ord(character):02X}"
+
+
+def stored_path(path: str) -> str:
+    """Escape what would hide a file, lead out of the folder, vanish from an address or make a file pass for a piece."""
+    trouble = r"[%:]|(?<![^/])[_./]|/\Z|_\Z|(?<=/)p(?=art-[0-9]+(\.gz)?\Z)"
+    return re.sub(trouble, lambda match: _escape(match[0]), path)
+
 
 def feed_of(path: Column) -> Column:
     return F.substring_index(path, "/", 1)
@@ -37,11 +55,11 @@ def format_of(path: Column) -> Column:
 def _readable_paths(feeds: Sequence[Feed] = FEEDS, formats: Sequence[str] = FORMATS) -> str:
     """A regular expression for the files of ``feeds`` in those ``formats`` that each is delivered in."""
     kinds = [(feed.name, "|".join(ENDINGS[name])) for feed in feeds for name in feed.formats if name in formats]
-    return "(?:" + "|".join(rf"{feed}/.*\.(?:{endings})" for feed, endings in kinds) + r")(?:\.gz)?"
+    return "(?:" + "|".join(rf"{feed}/(?s:.*)(?:\.|%25%252E)(?:{endings})" for feed, endings in kinds) + r")(?:\.gz)?"
 
 
-def is_readable(path: Column) -> Column:
-    return matches(path, _readable_paths())
+def is_readable(path: Column, feeds: Sequence[Feed] = FEEDS, formats: Sequence[str] = FORMATS) -> Column:
+    return matches(path, _readable_paths(feeds, formats))
 
 
 def describe_files(files: DataFrame) -> DataFrame:
@@ -67,14 +85,17 @@ class Landing:
 
     def files(self) -> DataFrame:
         """One row per stored file or piece of one, from the listing alone."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        return reader.load(literal_path(self.folder.uri)).select(
-            self._file_path(F.col("path")).alias("file_path"),
-            F.col("path").alias("uri"),
-            F.col("length").alias("stored_bytes"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        return listed_files(self.spark, self.folder.uri).select(
+            self._file_path(F.col("uri")).alias("file_path"),
+            "uri",
+            "stored_bytes",
+            F.col("modified_at").cast("timestamp_ntz"),
         )
 
+    def hidden_bytes(self) -> int:
+        """The size of the files that :meth:`files` lacks, because their names or folders should have been escaped."""
+        return self.folder.size() - (self.files().agg(F.sum("stored_bytes")).first()[0] or 0)
+
     def lines(self, uris: Sequence[str]) -> DataFrame:
         """The lines of the files with the given ``uri`` values of :meth:`files`."""
         return self._located(self.spark.read.text([literal_path(uri) for uri in uris]))
@@ -94,14 +115,14 @@ class Landing:
         return text.where(matches(F.col("_metadata.file_path"), f"{self._folder_pattern}{paths}(?:{_PIECE})?"))
 
     def _file_path(self, uri: Column) -> Column:
-        return F.regexp_replace(F.regexp_replace(uri, self._folder_pattern, ""), rf"{_PIECE}\z", "")
+        path = F.regexp_replace(F.regexp_replace(uri, self._folder_pattern, ""), rf"{_PIECE}\z", "")
+        decoded = reduce(lambda text, sign: F.replace(text, F.lit(_escape(sign)), F.lit(sign)), _ESCAPED, path)
+        return F.when(uri.contains("%%"), decoded).otherwise(path)
 
     def _located(self, text: DataFrame) -> DataFrame:
         """Give each line its file, and the piece and block of that file which one task read it from."""
-        uri = F.col("_metadata.file_path")
-        decoded = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
         return text.select(
-            self._file_path(decoded).alias("file_path"),
+            self._file_path(scanned_file()).alias("file_path"),
             F.col("_metadata.file_name").alias("piece"),
             F.col("_metadata.file_block_start").alias("block"),
             F.make_valid_utf8("value").alias("line_text"),

@@ -4,33 +4,19 @@ Files are read as lines and parsed with the feeds' declared schemas, rather than
 readers, because a reject has to keep its text and every row its position.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.feeds import CSV, FEEDS, NDJSON, Feed, Schema, ddl
-from spokehouse.functions.logic import first_that_holds
+from spokehouse.feeds import CSV, FEEDS, NDJSON, Feed, Schema
+from spokehouse.functions.line_formats import csv_fields, is_json, json_members, member_names
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.sequences import TICKET, slice_offsets, with_ticket
 from spokehouse.sources.landing import feed_of, format_of
 from spokehouse.sources.scratch import materialize
 
-_MAX_CSV_FIELDS = 20_000
-
-# The CSV dialect, and the values that stand for null in it.
-CSV_OPTIONS = {
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "true",
-    "ignoreTrailingWhiteSpace": "true",
-    "mode": "PERMISSIVE",
-    "maxColumns": str(_MAX_CSV_FIELDS),
-}
-NULL_TOKENS = ("", "NULL", "null", "N/A", "NA")
-
 POSITION: Schema = {"_source_file": "string", "_row_number": "bigint"}
 REJECT_SCHEMA: Schema = {
     "feed": "string",
@@ -43,53 +29,6 @@ REJECT_SCHEMA: Schema = {
 PAYLOAD_SCHEMA: Schema = {**POSITION, "_loaded_at": "timestamp_ntz", "payload": "string"}
 
 
-def _using(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often it is mentioned."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _if_json(line: Column, use: Callable[[Column], Column]) -> Column:
-    """``use`` of a variant that has the line's value at ``$[0]``; null unless the line is exactly one JSON value.
-
-    Spark's parser ignores whatever follows the first value. So the line is parsed as the first element of
-    an array, whose second must then be the line's own hash, which the line cannot have supplied itself.
-    """
-    seal = F.xxhash64(line)
-    sealed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal.cast("string"), F.lit("]")))
-    return _using(sealed, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, use(pair)))
-
-
-def _listed(row: Column, feed: Feed) -> Column:
-    return _using(row, lambda fields: F.array(*(fields[name] for name in feed.columns)))
-
-
-def _csv_values(feed: Feed) -> Column:
-    line = F.col("line_text")
-    # Surplus fields are ignored anyway, but Spark's parser fails on a line that has very many of them.
-    declared_fields = F.regexp_substr(line, F.lit(rf'\A(?:\s*+(?:"[^"]*+")*+[^,]*+,){{{len(feed.fields)}}}'))
-    parsable = F.coalesce(F.when(F.octet_length(line) >= _MAX_CSV_FIELDS, declared_fields), line)
-    values = _listed(F.from_csv(parsable, ddl(feed.text_schema), CSV_OPTIONS), feed)
-    return F.transform(values, lambda value: F.when(~value.isin(*NULL_TOKENS), value))
-
-
-def _json_values(feed: Feed) -> Column:
-    """Members are read from a variant, which keeps every digit of a number where ``from_json`` would not.
-
-    Text beyond ASCII is taken from the latter, because Spark decodes variants in the JVM's default encoding.
-    """
-    line, schema = F.col("line_text"), f"struct<{ddl(feed.text_schema)}>"
-
-    def beyond_ascii(value: Column) -> Column:
-        return F.octet_length(value) != F.length(value)
-
-    def with_safe_text(values: Column) -> Column:
-        texts = _listed(F.from_json(line, schema), feed)
-        mixed = F.zip_with(values, texts, lambda value, text: F.when(beyond_ascii(value), text).otherwise(value))
-        return F.when(F.exists(values, beyond_ascii), mixed).otherwise(values)
-
-    return _using(_if_json(line, lambda pair: _listed(F.try_variant_get(pair, "$[0]", schema), feed)), with_safe_text)
-
-
 def _by_feed(choices: dict[str, Column]) -> Column:
     return F.coalesce(*(F.when(F.col("feed") == name, choice) for name, choice in choices.items()))
 
@@ -97,10 +36,11 @@ def _by_feed(choices: dict[str, Column]) -> Column:
 @cache
 def _field_values() -> Column:
     """A line's values in the order of its feed's fields; null for a line that should be JSON and is not."""
-    parsers = {CSV: _csv_values, NDJSON: _json_values}
 
     def of_feed(feed: Feed) -> Column:
-        return F.coalesce(*(F.when(F.col("file_format") == name, parsers[name](feed)) for name in feed.formats))
+        line = F.col("line_text")
+        values = {CSV: csv_fields(line, len(feed.fields)), NDJSON: json_members(line, feed.columns)}
+        return F.coalesce(*(F.when(F.col("file_format") == name, values[name]) for name in feed.formats))
 
     return _by_feed({feed.name: of_feed(feed) for feed in FEEDS})
 
@@ -172,21 +112,10 @@ def parse_lines(lines: DataFrame) -> Delivery:
 def whole_records(lines: DataFrame) -> DataFrame:
     """The lines that are JSON, as they came, in ``payload`` beside their position."""
     line = F.col("line_text")
-    checked = _spread(lines).withColumn("payload", _if_json(line, lambda _: line)).drop("line_text")
+    checked = _spread(lines).withColumn("payload", F.when(is_json(line), line)).drop("line_text")
     return _data_lines(materialize(checked)).where("payload IS NOT NULL").select(*POSITION, "payload")
 
 
-def json_kind(payload: Column) -> Column:
-    """``object``, ``array`` or ``scalar``."""
-    return first_that_holds({"object": payload.rlike(r"\A\s*\{"), "array": payload.rlike(r"\A\s*\[")}, "scalar")
-
-
 def extra_members(payload: Column, feed: Feed) -> Column:
     """The sorted names of an object's members that are no fields of the feed; null for other values."""
-    return F.sort_array(F.array_except(F.json_object_keys(payload), F.lit(feed.columns)))
-
-
-def string_member(payload: Column, path: str) -> Column:
-    """The member at a JSON path, if it is a string."""
-    member_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(payload), path, "variant"))
-    return F.when(member_type == "STRING", F.get_json_object(payload, path))
+    return F.sort_array(F.array_except(member_names(payload), F.lit(feed.columns)))

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.feeds import BIKES, RENTALS, ddl
+from spokehouse.functions.line_formats import csv_fields, is_json, json_kind, string_member
 from spokehouse.sources import archive, records
 from spokehouse.sources.inputs import LANDED_LINES
 from spokehouse.sources.landing import Landing, describe_files
-from tests.support import assert_same_rows, frame, land
+from tests.support import assert_same_rows, evaluate, frame, land
 
 
 def parsed(spark, folder, files):
@@ -58,6 +59,12 @@ def test_enormous_lines_do_not_stop_the_load(spark, tmp_path):
     assert_same_rows(delivery.rejects().select("reason", "value_length"), rejects)
 
 
+def test_the_length_of_a_surplus_field_changes_nothing(spark):
+    starts = {'\x01"a,b",c,': ["a,b", "c"], 'a,"open,': ["a", '"open'], '"a"b, c d ,': ["a", "c d"]}
+    expected = {start + "x" * length: fields for start, fields in starts.items() for length in (1, 19_000, 21_000)}
+    assert evaluate(spark, csv_fields(F.col("text"), 2), expected) == expected
+
+
 def test_csv_round_trip_of_random_values(spark, tmp_path):
     random, alphabet = Random(10), 'ab,,""  \\\t#é'
     rows = [["".join(random.choices(alphabet, k=random.randint(1, 6))) for _ in BIKES.fields] for _ in range(2000)]
@@ -80,6 +87,12 @@ def test_json_lines(spark, tmp_path):
         '{"ü":1,"é":2,"price":12345678.25,"start_gps":["é"]}'.encode(): (None, "12345678.25", '["é"]'),
         b'[{"rental_id":"R"}]': (None, None, None),
         b"null": (None, None, None),
+        b'{"rental_id":%d,"price":1e999,"start_gps":[-0.12345678901234567891]}' % (10**39 + 1): (
+            str(10**39 + 1),
+            "1e999",
+            "[-0.12345678901234567891]",
+        ),
+        b'{"long":%s,"deep":%s,"price":"1"}' % (b"7" * 1100, b"[" * 1100 + b"]" * 1100): (None, "1", None),
     }
     more_than_one_value = [b"{} trailing", b"{}{}", b"1,2", b"1,2] and"]
     broken = [*more_than_one_value, b'{"rental_id":"R"', b"plain text", b"{'a':1}", b"NaN", b"\t"]
@@ -89,6 +102,24 @@ def test_json_lines(spark, tmp_path):
     assert_same_rows(delivery.rejects().select("reason", "line_text"), [("BAD_JSON", line.decode()) for line in broken])
 
 
+def test_json_is_told_from_near_misses_as_by_a_strict_parser(spark):
+    def parses(line):
+        try:
+            json.loads(line)
+        except ValueError:
+            return False
+        return True
+
+    random, lines = Random(12), set()
+    for _ in range(6000):
+        line = random.choice(['{"a":[1,-2.5e3,true],"b\\"":{"c":null}}', '[10,"x",{}]', '"a\\n"', "0.5", '1,"a":2'])
+        for _ in range(random.randrange(3)):
+            at = random.randrange(len(line) + 1)
+            line = line[:at] + random.choice([*'{}[]",:\\-.0e1 \t', ""]) + line[at + random.randrange(3) :]
+        lines.add(line)
+    assert evaluate(spark, is_json(F.col("text")), lines) == {line: parses(line) for line in lines}
+
+
 def test_whole_records_answer_for_members_outside_the_schema(spark, tmp_path):
     expected = {
         json.dumps({"price": "9" * 99, "z": None, "Price": 1, "app": {"version": "2"}}): ("object", "Price,app,z", "2"),
@@ -96,6 +127,8 @@ def test_whole_records_answer_for_members_outside_the_schema(spark, tmp_path):
         '{"app": {"version": ""}}': ("object", "app", ""),
         '{"app": {"version": 2}}': ("object", "app", None),
         '{"price": 1e999}': ("object", "", None),
+        '{"app": {"version": {"a": "}"}}, "\\u007b": "\\":"}': ("object", "app,{", None),
+        '{"app": {"version": "3"}, "z": ' + '{"a":' * 1100 + "7" * 1100 + "}" * 1101: ("object", "app,z", "3"),
         '[{"app": {"version": "2"}}]': ("array", None, None),
         '"text"': ("scalar", None, None),
         "null": ("scalar", None, None),
@@ -104,9 +137,9 @@ def test_whole_records_answer_for_members_outside_the_schema(spark, tmp_path):
     payload = F.col("payload")
     described = records.whole_records(landing.readable_lines()).select(
         "payload",
-        records.json_kind(payload),
+        json_kind(payload),
         F.array_join(records.extra_members(payload, RENTALS), ","),
-        records.string_member(payload, "$.app.version"),
+        string_member(payload, "app", "version"),
     )
     assert_same_rows(described, [(line, *answers) for line, answers in expected.items()])
 
@@ -158,10 +191,19 @@ def test_a_long_file_is_restored_in_pieces_and_read_as_one(spark, tmp_path):
     assert_same_rows(rows, [(path, number, f"B{number}") for number in range(1, 120)])
 
 
-def test_restoring_neither_leaves_the_folder_nor_replaces_a_file(spark, tmp_path):
+def test_any_archived_path_is_loaded_under_its_own_name(spark, tmp_path):
+    names = ["_x.csv", ".x.csv", "_dir/x.csv.gz", "a:b.csv", "../../x.csv", "%%5Fx.csv", "50%.csv", "a//b.csv", ".csv"]
+    files = dict.fromkeys([f"bikes/{name}" for name in [*names, "c.csv/part-1"]], ["header", "B1"])
+    landing = archive.restore(archived(spark, files), Landing(spark, str(tmp_path / "landing")))
+
+    loaded = records.parse_lines(landing.readable_lines()).rows(BIKES)
+    assert_same_rows(loaded.select("_source_file"), [(f"bikes/{name}",) for name in names])
+    assert_same_rows(landing.files().select("file_path"), zip(files))
+    assert landing.hidden_bytes() == 0 and [entry.name for entry in tmp_path.iterdir()] == ["landing"]
+
+
+def test_restoring_replaces_no_file(spark, tmp_path):
     landing = Landing(spark, land(tmp_path, {"bikes/a.csv": "original"}))
-    with pytest.raises(ValueError, match="out of the landing folder"):
-        archive.restore(archived(spark, {"bikes/../../a.csv": ["x"]}), landing)
     with pytest.raises(FileExistsError):
         archive.restore(archived(spark, {"bikes/a.csv": ["x"]}), landing)
     assert (tmp_path / "bikes/a.csv").read_text() == "original"
