@@ -13,6 +13,7 @@ from spokehouse.functions.logic import first_that_holds
 from spokehouse.functions.times import moment
 from spokehouse.layers.facts import with_zone
 from spokehouse.operators.columns import named
+from spokehouse.operators.joins import union_all
 from spokehouse.operators.totals import report_total, share_of_total, with_summary
 
 
@@ -170,9 +171,16 @@ def is_recent(as_of: datetime) -> Column:
     return F.col("start_time") >= moment(as_of - timedelta(days=ACTIVE_DAYS))
 
 
+def _recent(facts: DataFrame, as_of: datetime) -> DataFrame:
+    """Of stored facts, only the recent days are read."""
+    if "start_date" in facts.columns:
+        facts = facts.where(F.col("start_date") >= (as_of - timedelta(days=ACTIVE_DAYS)).date())
+    return facts.where(is_recent(as_of))
+
+
 def engagement_by_region(facts: DataFrame, users: DataFrame, as_of: datetime) -> DataFrame:
     """Registered and active riders per region."""
-    active = facts.where(is_recent(as_of)).select("user_id").distinct().withColumn("is_active", F.lit(True))
+    active = _recent(facts, as_of).select("user_id").distinct().withColumn("is_active", F.lit(True))
     regions = (
         users.join(active, "user_id", "left")
         .groupBy("region")
@@ -202,7 +210,7 @@ def _mean(measure: str, scale: int = 2) -> Column:
 def engagement_by_plan(facts: DataFrame, as_of: datetime) -> DataFrame:
     """Recent activity per plan. Riders count whether or not they are registered."""
     return (
-        facts.where(is_recent(as_of))
+        _recent(facts, as_of)
         .groupBy("plan_type")
         .agg(
             F.count_distinct("user_id").alias("plan_active_riders"),
@@ -213,12 +221,33 @@ def engagement_by_plan(facts: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def rider_engagement(facts: DataFrame, users: DataFrame, as_of: datetime) -> DataFrame:
-    """KPI 3: the share of riders who rode lately, overall and per region, with the list of plans under each."""
-    regions = engagement_by_region(facts, users, as_of)
-    plans = engagement_by_plan(facts, as_of)
-    plan_list = plans.agg(F.collect_list(F.struct(*plans.columns))).scalar()
+    """KPI 3: the share of riders who rode lately, overall and per region, with the list of plans under each.
+
+    The facts are read once, and summed per rider and plan. Both the lines of the regions and those of the plans
+    follow from that in a single aggregation.
+    """
+    activity = (
+        _recent(facts, as_of)
+        .groupBy("user_id", "plan_type")
+        .agg(F.count("*").alias("rentals"), F.count("price").alias("priced"), F.sum("price").alias("revenue"))
+    )
+    is_plan = F.isnotnull("rentals")
+    riders = union_all([activity, users.select("user_id", "region")]).withColumns(
+        {"is_plan": is_plan, "is_active": F.bool_or(is_plan).over(Window.partitionBy("user_id"))}
+    )
+    lines = riders.groupBy("is_plan", "region", "plan_type").agg(
+        F.count_if(~F.col("is_plan")).alias("region_total"),
+        F.count_if(~F.col("is_plan") & F.col("is_active")).alias("region_active"),
+        F.count("user_id").alias("plan_active_riders"),
+        ratio(F.sum("revenue").cast("decimal(20,2)"), F.sum("priced")).alias("avg_price"),
+        F.sum("rentals").alias("rentals_in_30d"),
+    )
+    plan = F.when(F.col("is_plan"), F.struct("plan_type", "plan_active_riders", "avg_price", "rentals_in_30d"))
     overall = _engagement_figures(report_total("region_total"), report_total("region_active"))
-    report = regions.select(*overall, "*").withColumn("plans", plan_list).select("*", F.inline("plans"))
+    share = percent("region_active", "region_total").alias("region_engagement_pct")
+    plans = F.collect_list(plan).over(Window.partitionBy()).alias("plans")
+    regions = lines.select(*overall, "region", "region_total", "region_active", share, plans, "is_plan")
+    report = regions.where("NOT is_plan").drop("is_plan").select("*", F.inline("plans"))
     return report.drop("plans").orderBy(F.desc("region_engagement_pct"), "region", "plan_type")
 
 
