@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.functions.times import utc_now
 from spokehouse.jobs import batch, raw_layer, validated_layer
-from spokehouse.layers.audit import LOADER, Caller
+from spokehouse.layers.anomalies import Policy
+from spokehouse.layers.audit import SESSION_USER, Caller
 from spokehouse.layers.governance import governed_star, grant_of
 from spokehouse.layers.star import publish, published
 from spokehouse.layers.verification import integrity_violations, orphan_counts
@@ -20,13 +21,17 @@ from spokehouse.sources.inputs import Inputs
 from spokehouse.sources.landing import Landing, describe_files
 from spokehouse.streaming.batches import REFRESH_INTERVAL
 from spokehouse.streaming.ingestion import load_files_as_they_land
-from spokehouse.streaming.star_schema import maintain_star_schema
+from spokehouse.streaming.maintenance import maintain_star_schema
 from spokehouse.warehouse import Warehouse
 
 
+def _policy(args: Namespace) -> Policy:
+    return Policy(strict=args.strict)
+
+
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Take landed files through every layer to the KPIs."""
-    return batch.files_to_kpis(spark, args.landing, args.warehouse, args.at, Caller(*args.caller))
+    return batch.files_to_kpis(spark, args.landing, args.warehouse, args.at, Caller(*args.caller), _policy(args))
 
 
 def _files(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -47,12 +52,22 @@ def _keep_json(spark: SparkSession, args: Namespace) -> None:
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Upsert the validated tables from raw tables."""
-    return validated_layer.build_validated_layer(spark, args.inputs, args.warehouse, args.at)
+    return validated_layer.build_validated_layer(spark, args.inputs, args.warehouse, args.at, _policy(args))
 
 
 def _curate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Update the validated tables, the dimensions and the facts from raw tables."""
-    return batch.build_star_schema(spark, args.inputs, args.warehouse, args.at)
+    return batch.build_star_schema(spark, args.inputs, args.warehouse, args.at, _policy(args))
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge only the raw rows that no earlier batch run has taken."""
+    return batch.refresh_star_schema(spark, args.inputs, args.warehouse, args.at, Caller(*args.caller), _policy(args))
+
+
+def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the stored facts that a full run would change, add or no longer expect."""
+    return batch.reconcile_facts(spark, args.inputs, args.warehouse, _policy(args))
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
@@ -64,7 +79,8 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep the validated and curated tables up to date as raw rows arrive."""
-    maintain_star_schema(Warehouse(spark, args.warehouse), None if args.drain else args.every).awaitTermination()
+    every = None if args.drain else args.every
+    maintain_star_schema(Warehouse(spark, args.warehouse), every, _policy(args)).awaitTermination()
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -91,14 +107,6 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return named_queries()[args.name](spark, args.inputs)
 
 
-def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite each keyed table as one full copy, and print the folders that are no longer read."""
-    for table in Warehouse(spark, args.warehouse).keyed_tables():
-        table.compact()
-        for folder in table.superseded():
-            print(folder)
-
-
 def _parser() -> ArgumentParser:
     arguments = {
         "landing": {"help": "folder of landed files"},
@@ -107,25 +115,27 @@ def _parser() -> ArgumentParser:
         "statement": {"help": "SQL text"},
         "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
         "--at": {"type": datetime.fromisoformat, "default": utc_now(), "help": "run time (default: now, in UTC)"},
-        "--caller": {"nargs": 2, "metavar": ("LOGIN", "ROLE"), "default": LOADER, "help": "for the audit log"},
+        "--caller": {"nargs": 2, "metavar": ("LOGIN", "ROLE"), "default": SESSION_USER, "help": "for the audit log"},
+        "--strict": {"action": "store_true", "help": "admit only rentals with sound times, distance and price"},
         "--view-as": {"nargs": 2, "metavar": ("LOGIN", "INPUTS"), "help": "apply a login's masks and row filters"},
         "--every": {"default": REFRESH_INTERVAL, "help": "refresh interval (default: %(default)s)"},
         "--drain": {"action": "store_true", "help": "process what has arrived, then stop"},
         "--output": {"help": "write the whole result to this new Parquet folder instead of showing its start"},
     }
     commands = {
-        "run": (_run, "landing", "warehouse", "--at", "--caller", "--output"),
+        "run": (_run, "landing", "warehouse", "--at", "--caller", "--strict", "--output"),
         "files": (_files, "landing", "--output"),
         "load": (_load, "landing", "warehouse", "--at", "--caller", "--output"),
         "keep-json": (_keep_json, "landing", "warehouse", "--at"),
-        "validate": (_validate, "inputs", "warehouse", "--at", "--output"),
-        "curate": (_curate, "inputs", "warehouse", "--at", "--output"),
+        "validate": (_validate, "inputs", "warehouse", "--at", "--strict", "--output"),
+        "curate": (_curate, "inputs", "warehouse", "--at", "--strict", "--output"),
+        "refresh": (_refresh, "inputs", "warehouse", "--at", "--caller", "--strict", "--output"),
         "watch": (_watch, "landing", "warehouse", "--caller", "--every", "--drain"),
-        "stream": (_stream, "warehouse", "--every", "--drain"),
+        "stream": (_stream, "warehouse", "--every", "--drain", "--strict"),
         "sql": (_sql, "warehouse", "statement", "--at", "--view-as", "--output"),
         "check": (_check, "warehouse", "--output"),
+        "reconcile": (_reconcile, "inputs", "warehouse", "--strict", "--output"),
         "query": (_query, "name", "inputs", "--output"),
-        "compact": (_compact, "warehouse"),
     }
     parser = ArgumentParser(prog="spokehouse", description="A bike-share data warehouse on Spark.")
     choices = parser.add_subparsers(required=True, metavar="command")

@@ -7,18 +7,27 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.feeds import RENTALS, Feed
+from spokehouse.feeds import BIKES, FEEDS, RENTALS, STATIONS, Feed
+from spokehouse.functions.times import moment, utc_now
 from spokehouse.jobs.curated_layer import update_dimension, update_facts
-from spokehouse.jobs.raw_layer import load_raw_layer
+from spokehouse.jobs.progress import next_run, waiting_files
+from spokehouse.jobs.raw_layer import load_raw_layer, log_past_loads
 from spokehouse.jobs.validated_layer import validate_feed
-from spokehouse.layers.anomalies import STANDARD, Thresholds
-from spokehouse.layers.audit import LOADER, Caller
+from spokehouse.layers.anomalies import USUAL, Evidence, Policy, score_rentals, station_sites
+from spokehouse.layers.audit import SESSION_USER, Caller
 from spokehouse.layers.dimensions import DIMENSIONS, Dimension
+from spokehouse.layers.facts import with_surrogate_keys, with_trip_attributes
 from spokehouse.layers.star import headline_figures, publish
-from spokehouse.layers.verification import curated_row_counts, orphan_counts
+from spokehouse.layers.validation import valid_records, validate, with_admission
+from spokehouse.layers.verification import curated_row_counts, fact_discrepancies, orphan_counts
+from spokehouse.merging.arrivals import arrivals_in, outline
+from spokehouse.merging.star_schema import merge_arrivals
+from spokehouse.operators.joins import union_all
 from spokehouse.session import side_by_side
 from spokehouse.sources.inputs import Inputs
 from spokehouse.sources.landing import Landing
+from spokehouse.sources.scratch import scratch_scope
+from spokehouse.sources.tables import read_parquet
 from spokehouse.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -33,15 +42,69 @@ def refresh_dimension(
 
 
 def refresh_tables(
-    raw: Mapping[Feed, DataFrame], warehouse: Warehouse, run_time: datetime, limits: Thresholds = STANDARD
+    raw: Mapping[Feed, DataFrame], warehouse: Warehouse, run_time: datetime, policy: Policy = USUAL
 ) -> None:
     """Update the validated and curated tables. The dimensions are built while the rentals are scored."""
-    rentals = partial(validate_feed, raw, RENTALS, warehouse, run_time, limits)
+    rentals = partial(validate_feed, raw, RENTALS, warehouse, run_time, policy)
     dimensions = [partial(refresh_dimension, raw, dimension, warehouse, run_time) for dimension in DIMENSIONS]
     side_by_side(warehouse.spark, [rentals, *dimensions])
     update_facts(warehouse, run_time)
 
 
+def full_run(inputs: Inputs, warehouse: Warehouse, run_time: datetime, policy: Policy = USUAL) -> None:
+    """Update the tables from all raw rows, and note their files, so that a later refresh passes over them."""
+    # Listed first: a file that appears meanwhile is then merged once more, which is harmless, rather than never.
+    waiting = waiting_files(inputs, warehouse).withColumn("run_time", moment(run_time))
+    refresh_tables(inputs.raw_tables(), warehouse, run_time, policy)
+    warehouse.taken_files().append(waiting, next_run(warehouse))
+
+
+def _merge_files(files: DataFrame, inputs: Inputs, warehouse: Warehouse, label: str, policy: Policy) -> None:
+    spark, listed = warehouse.spark, files.collect()
+    new_rows = (
+        outline(read_parquet(spark, feed.raw_schema, *uris), feed)
+        for feed in FEEDS
+        if (uris := [file.uri for file in listed if file.feed == feed.name])
+    )
+    evidence = Evidence(inputs.raw(BIKES), *[station_sites(inputs.raw(STATIONS))] * 2)
+    with scratch_scope(spark):
+        merge_arrivals(warehouse, arrivals_in(union_all(new_rows), spark, label, listed[0].run_time), evidence, policy)
+
+
+def refresh_star_schema(
+    spark: SparkSession,
+    raw_folder: str,
+    output_folder: str,
+    run_time: datetime,
+    caller: Caller = SESSION_USER,
+    policy: Policy = USUAL,
+) -> DataFrame:
+    """Merge only the raw rows that no earlier run has taken, and log their loads. Returns the tables' row counts.
+
+    A run that had stopped is finished first, with the files and the run time that it had claimed.
+    """
+    inputs, warehouse = Inputs(spark, raw_folder), Warehouse(spark, output_folder)
+    while not (waiting := waiting_files(inputs, warehouse)).isEmpty():
+        label = next_run(warehouse)
+        had_stopped = warehouse.claimed_files().has(label)
+        files = warehouse.claimed_files().append(waiting.withColumn("run_time", moment(run_time)), label)
+        log = partial(log_past_loads, inputs.raw_tables(), warehouse.audit_log(), caller)
+        side_by_side(spark, [partial(_merge_files, files, inputs, warehouse, label, policy), log])
+        warehouse.taken_files().append(files, label)
+        if not had_stopped:
+            break
+    return curated_row_counts(warehouse.star())
+
+
+def reconcile_facts(spark: SparkSession, raw_folder: str, output_folder: str, policy: Policy = USUAL) -> DataFrame:
+    """The rentals whose stored fact is not what a full run would write now. No stored table is changed."""
+    raw, warehouse = Inputs(spark, raw_folder).raw_tables(), Warehouse(spark, output_folder)
+    records = validate(raw[RENTALS], RENTALS, moment(utc_now()))
+    scored = with_admission(score_rentals(records, raw[BIKES], raw[STATIONS], policy.limits), policy.strict)
+    expected = with_trip_attributes(with_surrogate_keys(valid_records(scored), warehouse.current_versions()))
+    return fact_discrepancies(warehouse.facts().read(), expected)
+
+
 def check_orphans(warehouse: Warehouse) -> dict[str, int]:
     """Run the three orphan checks and log what they find. Orphans are to be expected and stop nothing."""
     findings = dict(orphan_counts(warehouse.star()).collect())
@@ -51,11 +114,11 @@ def check_orphans(warehouse: Warehouse) -> dict[str, int]:
 
 
 def build_star_schema(
-    spark: SparkSession, input_folder: str, output_folder: str, run_time: datetime, limits: Thresholds = STANDARD
+    spark: SparkSession, input_folder: str, output_folder: str, run_time: datetime, policy: Policy = USUAL
 ) -> DataFrame:
     """From raw tables to checked, published curated tables and views. Returns the tables' row counts."""
     warehouse = Warehouse(spark, output_folder)
-    refresh_tables(Inputs(spark, input_folder).raw_tables(), warehouse, run_time, limits)
+    full_run(Inputs(spark, input_folder), warehouse, run_time, policy)
     star = warehouse.star()
     side_by_side(spark, [partial(check_orphans, warehouse), partial(publish, star, run_time)])
     return curated_row_counts(star)
@@ -66,11 +129,11 @@ def files_to_kpis(
     landing_folder: str,
     output_folder: str,
     run_time: datetime,
-    caller: Caller = LOADER,
-    limits: Thresholds = STANDARD,
+    caller: Caller = SESSION_USER,
+    policy: Policy = USUAL,
 ) -> DataFrame:
     """From landed files through all layers to the published views. Returns the KPIs' headline figures."""
     warehouse = Warehouse(spark, output_folder)
     load_raw_layer(Landing(spark, landing_folder), warehouse, run_time, caller)
-    refresh_tables(warehouse.raw_tables(), warehouse, run_time, limits)
+    full_run(Inputs(spark, warehouse.raw_folder()), warehouse, run_time, policy)
     return headline_figures(publish(warehouse.star(), run_time))

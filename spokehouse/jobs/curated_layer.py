@@ -6,37 +6,22 @@ from pyspark.sql import DataFrame
 
 from spokehouse.feeds import RENTALS
 from spokehouse.functions.times import moment
-from spokehouse.layers.dimensions import STAMPS, Dimension, assign_surrogate_keys, changed_versions, current_versions
+from spokehouse.layers.dimensions import STAMPS, Dimension
 from spokehouse.layers.facts import fact_rows
-from spokehouse.layers.validation import count_loads, valid_records, validate_each_load
-from spokehouse.operators.sequences import greatest_number
-from spokehouse.sources.scratch import scratch_scope
-from spokehouse.sources.tables import KeyedTable, RowFilter, every_row
+from spokehouse.layers.validation import valid_records, validate_each_load
+from spokehouse.merging.entities import apply_records
+from spokehouse.sources.tables import PartitionedTable
 from spokehouse.warehouse import Warehouse
 
 
-def apply_records(
-    table: KeyedTable, dimension: Dimension, records: DataFrame, loads: int, touched: RowFilter = every_row
-) -> None:
-    """Open and close versions for the validated records of some ``loads``, writing only those that change.
-
-    ``touched`` may leave out stored versions of keys that are not among the records. Records that were
-    applied before change nothing.
-    """
-    last_key = greatest_number(table.read_unmerged(), dimension.surrogate_key)
-    with scratch_scope(table.spark):
-        changes = changed_versions(current_versions(table.read(touched)), records, dimension, loads)
-        table.patch(assign_surrogate_keys(changes, dimension, after=last_key))
-
-
-def apply_loads(table: KeyedTable, dimension: Dimension, raw: DataFrame) -> None:
+def apply_loads(table: PartitionedTable, dimension: Dimension, raw: DataFrame) -> None:
     """Bring a dimension to where it would be had the raw loads been applied one at a time, oldest first."""
-    apply_records(table, dimension, validate_each_load(raw, dimension.feed), count_loads(raw))
+    apply_records(table, dimension, validate_each_load(raw, dimension.feed))
 
 
 def update_dimension(warehouse: Warehouse, dimension: Dimension) -> None:
     """Apply the stored validated table; versions change at the time that it was validated."""
-    apply_records(warehouse.dimension(dimension), dimension, warehouse.validated(dimension.feed).read(), loads=1)
+    apply_records(warehouse.dimension(dimension), dimension, warehouse.validated(dimension.feed).read())
 
 
 def update_facts(warehouse: Warehouse, run_time: datetime) -> None:

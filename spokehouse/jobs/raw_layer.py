@@ -1,8 +1,10 @@
 """Loading landed files into the raw tables."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Iterator, Mapping
 from datetime import datetime
 from functools import partial
+from itertools import groupby, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +12,19 @@ from pyspark.sql import functions as F
 from spokehouse.feeds import ENTITY_FEEDS, FEEDS, NDJSON, RENTALS, Feed
 from spokehouse.functions.times import moment
 from spokehouse.layers import quality
-from spokehouse.layers.audit import LOADER, Caller, load_entries, sizes_after_each_load
+from spokehouse.layers.audit import SESSION_USER, Caller, load_entries, sizes_after_each_load
 from spokehouse.operators.joins import lookup, union_all
 from spokehouse.session import side_by_side
 from spokehouse.sources.landing import Landing, feed_of, is_readable
 from spokehouse.sources.records import Delivery, parse_lines, whole_records
-from spokehouse.sources.scratch import scratch_scope
+from spokehouse.sources.scratch import materialize, scratch_path, scratch_scope
 from spokehouse.sources.tables import AppendTable
 from spokehouse.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
+FILES_PER_DELIVERY = 10_000
+
 _FILE = ["table_name", "file_path"]
 
 
@@ -67,54 +73,75 @@ def keep_whole_records(landing: Landing, warehouse: Warehouse, loaded_at: dateti
     _append_new_files(warehouse.payloads(), records.withColumn("_loaded_at", moment(loaded_at)))
 
 
-def log_load(warehouse: Warehouse, loaded_at: datetime, caller: Caller) -> None:
-    """Log the present size of each raw table."""
-    sizes = quality.per_feed(warehouse.raw_tables(), quality.row_count)
+def log_load(warehouse: Warehouse, loaded_at: datetime, caller: Caller, sizes: DataFrame | None = None) -> None:
+    """Log the ``row_count`` of each raw table. Unless the caller knows the ``sizes``, they are counted."""
+    sizes = sizes or quality.per_feed(warehouse.raw_tables(), quality.row_count)
     log = warehouse.audit_log()
     log.append(load_entries(log.read(), sizes.withColumn("_loaded_at", moment(loaded_at)), caller))
 
 
-def log_past_loads(raw: Mapping[Feed, DataFrame], log: AppendTable, caller: Caller = LOADER) -> None:
+def log_past_loads(raw: Mapping[Feed, DataFrame], log: AppendTable, caller: Caller = SESSION_USER) -> None:
     """Log every load that the raw tables' lineage shows and the log lacks."""
     loads = quality.per_feed(raw, lambda rows, _: rows.select("_loaded_at")).groupBy("table_name", "_loaded_at")
     log.append(load_entries(log.read(), sizes_after_each_load(loads.count()), caller))
 
 
-def load_raw_layer(landing: Landing, warehouse: Warehouse, run_time: datetime, caller: Caller = LOADER) -> DataFrame:
-    """Load every readable file that is not in its raw table yet, log the load, and report on each table."""
-    files = landing.files().where(is_readable(F.col("file_path")))
-    before = rows_per_file(warehouse.raw_tables())
-    # Only the new files' names are fetched, which Spark needs in any case to plan the scan.
-    if waiting := [file.uri for file in not_yet_loaded(files, before).select("uri").collect()]:
-        with scratch_scope(warehouse.spark):
-            store_delivery(parse_lines(landing.lines(waiting)), warehouse, run_time)
-    log_load(warehouse, run_time, caller)
-    return _load_report(files, before, rows_per_file(warehouse.raw_tables()), warehouse.rejects().read())
+def _deliveries(files: DataFrame, size: int) -> Iterator[list[str]]:
+    """The addresses of so many files at a time. The pieces of a file stay together."""
+    pieces = files.select("file_path", "uri").orderBy("file_path").toLocalIterator()
+    by_file = groupby(pieces, lambda piece: piece.file_path)
+    while uris := [piece.uri for _, own in islice(by_file, size) for piece in own]:
+        yield uris
 
 
-def _load_report(files: DataFrame, before: DataFrame, after: DataFrame, rejects: DataFrame) -> DataFrame:
-    """Sum up a load from the stored tables as they were before and after it."""
+def load_raw_layer(
+    landing: Landing,
+    warehouse: Warehouse,
+    run_time: datetime,
+    caller: Caller = SESSION_USER,
+    files_per_delivery: int = FILES_PER_DELIVERY,
+) -> DataFrame:
+    """Load every readable file that is not in its raw table yet, log the load, and report on each table.
+
+    The raw tables are read once, for their rows per file. The report and the log add what this run loads to that.
+    """
+    spark, files = warehouse.spark, landing.files().where(is_readable(F.col("file_path")))
+    count_before = partial(materialize, rows_per_file(warehouse.raw_tables()))
+    before, hidden_bytes = side_by_side(spark, [count_before, landing.hidden_bytes])
+    if hidden_bytes > 0:
+        logger.warning("%d bytes in %s are hidden by a leading _ or . and wait", hidden_bytes, landing.folder.uri)
+
+    lines = AppendTable(spark, scratch_path(spark), {"table_name": "string", "loaded": "bigint", "rejected": "bigint"})
+    for uris in _deliveries(not_yet_loaded(files, before), files_per_delivery):
+        with scratch_scope(spark):
+            delivery = parse_lines(landing.lines(uris))
+            outcomes = F.count_if(F.isnull("fault")).alias("loaded"), F.count("fault").alias("rejected")
+            count = partial(lines.append, _with_table_name(delivery.lines).groupBy("table_name").agg(*outcomes))
+            side_by_side(spark, [partial(store_delivery, delivery, warehouse, run_time), count])
+
+    report = materialize(_load_report(files, before, lines.read()))
+    log_load(warehouse, run_time, caller, report.selectExpr("table_name", "rows_after AS row_count"))
+    return report
+
+
+def _load_report(files: DataFrame, before: DataFrame, lines: DataFrame) -> DataFrame:
     every_table = F.explode(F.lit([feed.raw_table for feed in FEEDS])).alias("table_name")
-    evidence = union_all(
-        [
-            files.sparkSession.range(1).select(every_table),
-            before.withColumnRenamed("count", "before"),
-            after.withColumnRenamed("count", "after"),
-            _with_table_name(files.selectExpr("file_path", "1 AS landed")),
-            _with_table_name(rejects.selectExpr("_source_file AS file_path", "1 AS rejected")),
-        ]
+    per_file = (
+        union_all([before, _with_table_name(files.selectExpr("file_path", "1 AS landed"))])
+        .groupBy(*_FILE)
+        .agg(F.sum("count").alias("before"), F.sum("landed").alias("landed"))
     )
-    per_file = evidence.groupBy(*_FILE).agg(*(F.sum(c).alias(c) for c in ("before", "after", "landed", "rejected")))
     landed, known = F.isnotnull("landed"), F.isnotnull("before")
 
-    def total(rows: Column) -> Column:
+    def total(rows: str) -> Column:
         return F.coalesce(F.sum(rows), F.lit(0))
 
-    return per_file.groupBy("table_name").agg(
+    tables = union_all([files.sparkSession.range(1).select(every_table), per_file, lines]).groupBy("table_name")
+    return tables.agg(
         F.count_if(landed & ~known).alias("files_loaded"),
         F.count_if(landed & known).alias("files_skipped"),
-        total(F.col("before")).alias("rows_before"),
-        total(F.when(landed & ~known, F.col("after"))).alias("rows_loaded"),
-        total(F.when(landed & ~known, F.col("rejected"))).alias("rows_rejected"),
-        total(F.col("after")).alias("rows_after"),
+        total("before").alias("rows_before"),
+        total("loaded").alias("rows_loaded"),
+        total("rejected").alias("rows_rejected"),
+        (total("before") + total("loaded")).alias("rows_after"),
     )

@@ -9,36 +9,39 @@ from pyspark.sql import DataFrame, SparkSession
 from spokehouse.feeds import BIKES, FEEDS, RENTALS, STATIONS, Feed
 from spokehouse.functions.times import moment
 from spokehouse.layers import quality
-from spokehouse.layers.anomalies import STANDARD, Thresholds, score_rentals
-from spokehouse.layers.validation import FIRST_LINEAGE, validate
-from spokehouse.operators.upsert import keep_stored, with_stored
+from spokehouse.layers.anomalies import USUAL, Policy, score_rentals
+from spokehouse.layers.validation import FIRST_LINEAGE, trim_key, validate, with_admission
 from spokehouse.session import side_by_side
 from spokehouse.sources.inputs import Inputs
-from spokehouse.sources.tables import KeyedTable
+from spokehouse.sources.scratch import scratch_scope
+from spokehouse.sources.tables import PartitionedTable
 from spokehouse.warehouse import Warehouse
 
 
 def validate_feed(
-    raw: Mapping[Feed, DataFrame], feed: Feed, warehouse: Warehouse, run_time: datetime, limits: Thresholds = STANDARD
-) -> DataFrame:
-    """Validate a feed's whole raw table, scoring it if it is the rentals, and return the table as stored."""
-    records = validate(raw[feed], feed, moment(run_time))
-    if feed is RENTALS:
-        records = score_rentals(records, raw[BIKES], raw[STATIONS], limits)
-    return warehouse.validated(feed).upsert(records, keep=FIRST_LINEAGE)
-
-
-def merge_new_rows(new_rows: DataFrame, feed: Feed, table: KeyedTable, run_time: datetime) -> None:
-    """Validate only some newly loaded raw rows, and write only their records to a table of unscored records."""
+    raw: Mapping[Feed, DataFrame], feed: Feed, warehouse: Warehouse, run_time: datetime, policy: Policy = USUAL
+) -> PartitionedTable:
+    """Validate a feed's whole raw table, scoring it if it is the rentals, and upsert the table that it returns."""
+    table, records = warehouse.validated(feed), validate(raw[feed], feed, moment(run_time))
+    with scratch_scope(warehouse.spark):
+        if feed is RENTALS:
+            records = with_admission(score_rentals(records, raw[BIKES], raw[STATIONS], policy.limits), policy.strict)
+        table.upsert(records, keep=FIRST_LINEAGE, fill=["_admitted"])
+    return table
+
+
+def merge_new_rows(new_rows: DataFrame, feed: Feed, table: PartitionedTable, run_time: datetime) -> None:
+    """Validate only some newly loaded raw rows, and rewrite only their partitions of a table of unscored records."""
     records = validate(new_rows, feed, moment(run_time))
-    table.patch(keep_stored(with_stored(records, table.read(), table.keys, FIRST_LINEAGE), FIRST_LINEAGE))
+    replaced = table.resume().read().join(trim_key(new_rows, feed), table.keys, "left_semi")
+    table.upsert(records, table.partitions_of(records.unionByName(replaced)), keep=FIRST_LINEAGE)
 
 
 def build_validated_layer(
-    spark: SparkSession, raw_folder: str, output_folder: str, run_time: datetime, limits: Thresholds = STANDARD
+    spark: SparkSession, raw_folder: str, output_folder: str, run_time: datetime, policy: Policy = USUAL
 ) -> DataFrame:
     """Upsert all four validated tables. Returns what became of every raw row, counted from what is stored."""
     raw, warehouse = Inputs(spark, raw_folder).raw_tables(), Warehouse(spark, output_folder)
-    tables = side_by_side(spark, [partial(validate_feed, raw, feed, warehouse, run_time, limits) for feed in FEEDS])
-    stored = dict(zip(FEEDS, tables))
+    tables = side_by_side(spark, [partial(validate_feed, raw, feed, warehouse, run_time, policy) for feed in FEEDS])
+    stored = {feed: table.read() for feed, table in zip(FEEDS, tables)}
     return quality.per_feed(raw, lambda rows, feed: quality.row_outcomes(rows, stored[feed], feed))

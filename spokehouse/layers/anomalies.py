@@ -1,14 +1,14 @@
 """The six anomaly rules and the risk score.
 
 Each function takes cleaned rentals and adds columns. Flags are never null. The rules that consult bikes and
-stations read the raw tables, so that an invalid record still counts as evidence. With ``as_loaded`` they see
-only what had been loaded by each rental's ``_validated_at``.
+stations go by all raw rows, so that an invalid record still counts as evidence. Given ``as_loaded_from``, the
+earliest of the rentals' loads, they see only what had been loaded by each rental's ``_validated_at``.
 """
 
 from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
-from functools import cache, reduce
+from functools import cache, partial, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,12 +20,14 @@ from spokehouse.functions.geo import Point, exact_point, measured_point, metres_
 from spokehouse.functions.logic import holds
 from spokehouse.functions.text import is_filled
 from spokehouse.functions.times import hour_number, moment
-from spokehouse.layers.validation import recency, record_schema, rules_of, trim_key
+from spokehouse.layers.validation import ADMISSION, recency, record_schema, rules_of, trim_key
 from spokehouse.operators.columns import computed_once
-from spokehouse.operators.geofence import near_any_site
+from spokehouse.operators.geofence import cell_coverage, near_any_site
 from spokehouse.operators.history import History, with_version_at
-from spokehouse.operators.joins import lookup, prefilter
+from spokehouse.operators.joins import lookup, union_all
 from spokehouse.operators.latest import latest_per_key
+from spokehouse.session import side_by_side
+from spokehouse.sources.scratch import materialize
 
 FLAGS = (
     "flag_ultra_short_trip",
@@ -37,6 +39,7 @@ FLAGS = (
 )
 RISK: Schema = dict.fromkeys(FLAGS, "boolean") | {"anomaly_score": "int", "is_high_risk": "boolean"}
 MATCHES: Schema = {"has_matching_bike": "boolean", "has_matching_station": "boolean"}
+SITE_SCHEMA: Schema = {"station_id": "string", "y": "bigint", "x": "bigint", "_loaded_at": "timestamp_ntz"}
 
 MICRODEGREES = 1_000_000
 _DEGREES = ("_start_lat", "_start_lon", "_end_lat", "_end_lon")
@@ -58,26 +61,32 @@ STANDARD = Thresholds()
 
 
 @dataclass(frozen=True)
-class Evidence:
-    """The raw rows that the rules consult. Each may leave out rows that cannot bear on the rentals at hand."""
+class Policy:
+    """How a job judges rentals. If ``strict``, only those known as sound become facts."""
 
-    bikes: DataFrame
-    station_ids: DataFrame
-    station_positions: DataFrame
+    limits: Thresholds = STANDARD
+    strict: bool = False
+
+
+USUAL = Policy()
 
 
 @dataclass(frozen=True)
-class AsLoaded:
-    """Asks for rentals to be checked as at their own load: the earliest of those, and how many bike loads followed."""
+class Evidence:
+    """What the rules consult: raw bike rows, and :func:`station_sites` to look up by id and by position.
 
-    first_load: datetime
-    later_bike_loads: int
+    Each may leave out rows that cannot bear on the rentals at hand.
+    """
+
+    bikes: DataFrame
+    named_sites: DataFrame
+    nearby_sites: DataFrame
 
 
 def scored_schema() -> Schema:
-    """The columns that :func:`score_rentals` gives."""
+    """The columns of the validated rental table."""
     checks = dict.fromkeys(rules_of(RENTALS).checks, "boolean")
-    return RENTALS.typed_schema | RISK | checks | MATCHES | record_schema(RENTALS)
+    return RENTALS.typed_schema | RISK | checks | MATCHES | record_schema(RENTALS) | ADMISSION
 
 
 def reported_km() -> Column:
@@ -121,16 +130,18 @@ def flag_unrealistic_speed(rentals: DataFrame, limits: Thresholds = STANDARD) ->
     return rentals.withColumn("flag_unrealistic_speed", holds(too_fast))
 
 
-def _report_history(bikes: DataFrame, readings: dict[str, Column], as_loaded: AsLoaded) -> History:
+def _report_history(bikes: DataFrame, readings: dict[str, Column], as_loaded_from: datetime) -> History:
     """Which report was each bike's newest when. Of those before the first rental's load only the last matters."""
-    dated = bikes.withColumn("valid_from", F.greatest("_loaded_at", moment(as_loaded.first_load)))
+    dated = bikes.withColumn("valid_from", F.greatest("_loaded_at", moment(as_loaded_from)))
     reports = latest_per_key(dated, ["bike_id", "valid_from"], recency())
     replaced_at = F.lead("valid_from").over(Window.partitionBy("bike_id").orderBy("valid_from"))
     versions = reports.withColumns({**readings, "valid_to": replaced_at})
-    return History(versions, "bike_id", most_per_key=as_loaded.later_bike_loads + 1)
+    return History(versions, "bike_id")
 
 
-def flag_zero_battery_ebike(rentals: DataFrame, raw_bikes: DataFrame, as_loaded: AsLoaded | None = None) -> DataFrame:
+def flag_zero_battery_ebike(
+    rentals: DataFrame, raw_bikes: DataFrame, as_loaded_from: datetime | None = None
+) -> DataFrame:
     """Flag e-bikes whose newest report shows an empty battery.
 
     The same join adds that report's ``bike_type`` and ``battery_level``, and ``has_matching_bike``. An empty
@@ -139,8 +150,8 @@ def flag_zero_battery_ebike(rentals: DataFrame, raw_bikes: DataFrame, as_loaded:
     named = F.col("bike_id") != ""
     readings = {name: F.when(named, BIKES.typed(name)) for name in ("bike_type", "battery_level")}
     readings["has_matching_bike"] = F.lit(True)
-    if as_loaded:
-        history = _report_history(trim_key(raw_bikes, BIKES), readings, as_loaded)
+    if as_loaded_from:
+        history = _report_history(trim_key(raw_bikes, BIKES), readings, as_loaded_from)
         found = with_version_at(rentals, history, "bike_id", "_validated_at", {name: name for name in readings})
     else:
         newest = latest_per_key(trim_key(raw_bikes, BIKES), ["bike_id"], recency())
@@ -151,47 +162,59 @@ def flag_zero_battery_ebike(rentals: DataFrame, raw_bikes: DataFrame, as_loaded:
     )
 
 
-def _load_clock(as_loaded: AsLoaded | None) -> tuple[Column, Column]:
-    """From when a raw row is known, and when a rental asks. Without ``as_loaded`` the clock stands still."""
-    if as_loaded is None:
+def station_sites(raw_stations: DataFrame) -> DataFrame:
+    """Each id and position, in microdegrees, that a station row has had, with the first load that showed it."""
+    y, x = (microdegrees(STATIONS.typed(name)) for name in ("latitude", "longitude"))
+    places = raw_stations.groupBy(F.trim("station_id").alias("station_id"), y.alias("y"), x.alias("x"))
+    return places.agg(F.min("_loaded_at").alias("_loaded_at"))
+
+
+def _load_clock(as_loaded_from: datetime | None) -> tuple[Column, Column]:
+    """From when a raw row is known, and when a rental asks. Without ``as_loaded_from`` the clock stands still."""
+    if as_loaded_from is None:
         return F.lit(0), F.lit(0)
-    return F.greatest("_loaded_at", moment(as_loaded.first_load)), F.col("_validated_at")
+    return F.greatest("_loaded_at", moment(as_loaded_from)), F.col("_validated_at")
 
 
-def with_station_match(rentals: DataFrame, raw_stations: DataFrame, as_loaded: AsLoaded | None = None) -> DataFrame:
-    """Add ``has_matching_station``: whether any delivered station row has the rental's start station id."""
-    since, at = _load_clock(as_loaded)
-    known = raw_stations.groupBy(F.trim("station_id").alias("start_station_id")).agg(F.min(since).alias("_since"))
+def with_station_match(rentals: DataFrame, sites: DataFrame, as_loaded_from: datetime | None = None) -> DataFrame:
+    """Add ``has_matching_station``: whether any site, or raw station row, has the rental's start station id."""
+    since, at = _load_clock(as_loaded_from)
+    known = sites.groupBy(F.trim("station_id").alias("start_station_id")).agg(F.min(since).alias("_since"))
     found = lookup(rentals, known, ["start_station_id"])
     return found.withColumn("has_matching_station", holds(F.col("_since") <= at)).drop("_since")
 
 
+def _reach(limits: Thresholds) -> int:
+    return int(limits.geofence_degrees * MICRODEGREES)
+
+
+def geofence(sites: DataFrame, limits: Thresholds = STANDARD, as_loaded_from: datetime | None = None) -> DataFrame:
+    """The area within the box around any of the ``sites``, as a stored table of map cells."""
+    since, _ = _load_clock(as_loaded_from)
+    positions = sites.select("y", "x", since.alias("since"))
+    if as_loaded_from:
+        positions = positions.groupBy("y", "x").agg(F.min("since").alias("since"))
+    return cell_coverage(positions, _reach(limits))
+
+
 def flag_outside_geofence(
-    rentals: DataFrame, raw_stations: DataFrame, limits: Thresholds = STANDARD, as_loaded: AsLoaded | None = None
+    rentals: DataFrame, fence: DataFrame, limits: Thresholds = STANDARD, as_loaded_from: datetime | None = None
 ) -> DataFrame:
-    """Flag a start position that is unreadable, or outside the box around every position a station has had."""
-    since, at = _load_clock(as_loaded)
-    sites = raw_stations.select(
-        microdegrees(STATIONS.typed("latitude")).alias("y"),
-        microdegrees(STATIONS.typed("longitude")).alias("x"),
-        since.alias("since"),
-    )
-    if as_loaded:
-        sites = sites.groupBy("y", "x").agg(F.min("since").alias("since"))
-    y, x = map(microdegrees, exact_point("start_gps"))
-    fenced = near_any_site(rentals, y, x, at, sites, int(limits.geofence_degrees * MICRODEGREES), "_inside")
+    """Flag a start position that is unreadable, or outside a :func:`geofence` made with the same arguments."""
+    (y, x), (_, at) = map(microdegrees, exact_point("start_gps")), _load_clock(as_loaded_from)
+    fenced = near_any_site(rentals, y, x, at, fence, _reach(limits), "_inside")
     return fenced.withColumn("flag_outside_geofence", is_filled("start_gps") & ~F.col("_inside")).drop("_inside")
 
 
-def stations_around(raw_rentals: DataFrame, raw_stations: DataFrame, limits: Thresholds = STANDARD) -> DataFrame:
-    """Narrow station rows down to the map tiles that the geofence of some rental's start reaches into."""
-    reach = int(limits.geofence_degrees * MICRODEGREES)
-    tiles = raw_rentals.select(*map(microdegrees, exact_point("start_gps"))).toDF("_y", "_x")
-    for axis in ("_y", "_x"):
+def sites_around(raw_rentals: DataFrame, sites: DataFrame, limits: Thresholds = STANDARD) -> DataFrame:
+    """Narrow sites down to the map tiles that the geofence of some rental's start reaches into."""
+    reach = _reach(limits)
+    tiles = raw_rentals.select(*map(microdegrees, exact_point("start_gps"))).toDF("tile_y", "tile_x")
+    for axis in tiles.columns:
         first, last = (F.floor((F.col(axis) + offset) / (4 * reach)) for offset in (-reach, reach))
         tiles = tiles.withColumn(axis, F.explode(F.sequence(first, last)))
-    y, x = (F.floor(microdegrees(STATIONS.typed(name)) / (4 * reach)) for name in ("latitude", "longitude"))
-    return prefilter(raw_stations.withColumns({"_y": y, "_x": x}), tiles).drop("_y", "_x")
+    tiled = sites.withColumns({f"tile_{axis}": F.floor(F.col(axis) / (4 * reach)) for axis in "yx"})
+    return lookup(tiled, tiles.distinct(), tiles.columns, "left_semi").drop(*tiles.columns)
 
 
 def flag_device_reuse(rentals: DataFrame, limits: Thresholds = STANDARD) -> DataFrame:
@@ -220,24 +243,46 @@ def with_score(rentals: DataFrame, limits: Thresholds = STANDARD) -> DataFrame:
     return rentals.withColumns({"anomaly_score": score, "is_high_risk": score >= limits.high_risk_score})
 
 
-def with_own_flags(
-    rentals: DataFrame, evidence: Evidence, limits: Thresholds = STANDARD, as_loaded: AsLoaded | None = None
-) -> DataFrame:
-    """Add what does not depend on other rentals: the two matches and every flag but device reuse.
-
-    The rules that read wide fields come first, so that a report can shed those before the joins.
-    """
+def _with_trip_flags(rentals: DataFrame, limits: Thresholds) -> DataFrame:
     for rule in (flag_ultra_short_trip, flag_unrealistic_speed, flag_gps_mismatch):
         rentals = rule(rentals, limits)
-    rentals = flag_outside_geofence(rentals, evidence.station_positions, limits, as_loaded)
-    rentals = flag_zero_battery_ebike(rentals, evidence.bikes, as_loaded)
-    return with_station_match(rentals, evidence.station_ids, as_loaded).drop("gps_km", "bike_type", "battery_level")
+    return rentals.drop("gps_km")
+
+
+def with_own_flags(
+    rentals: DataFrame, evidence: Evidence, limits: Thresholds = STANDARD, as_loaded_from: datetime | None = None
+) -> DataFrame:
+    """Add what does not depend on other rentals: the two matches and every flag but device reuse."""
+    fence = geofence(evidence.nearby_sites, limits, as_loaded_from)
+    rentals = flag_outside_geofence(_with_trip_flags(rentals, limits), fence, limits, as_loaded_from)
+    rentals = flag_zero_battery_ebike(rentals, evidence.bikes, as_loaded_from).drop("bike_type", "battery_level")
+    return with_station_match(rentals, evidence.named_sites, as_loaded_from)
 
 
 def score_rentals(
     rentals: DataFrame, raw_bikes: DataFrame, raw_stations: DataFrame, limits: Thresholds = STANDARD
 ) -> DataFrame:
-    """Apply all six rules to a complete set of rentals. Pass the invalid ones too: they are evidence."""
-    evidence = Evidence(raw_bikes, station_ids=raw_stations, station_positions=raw_stations)
-    flagged = with_own_flags(flag_device_reuse(rentals, limits), evidence, limits)
-    return with_score(flagged, limits).selectExpr(*scored_schema())
+    """Apply all six rules to a complete set of rentals, one row each. Pass the invalid ones too: they are evidence.
+
+    The rentals are computed once and stored. Each of the four lookups then shuffles only the columns that it needs
+    and keeps only the rentals that it finds fault with, and those findings are joined back in one step.
+    """
+    preparations = [partial(materialize, rentals), partial(geofence, station_sites(raw_stations), limits)]
+    stored, fence = side_by_side(rentals.sparkSession, preparations)
+    lookups = [
+        flag_device_reuse(stored, limits),
+        flag_outside_geofence(stored, fence, limits),
+        flag_zero_battery_ebike(stored, raw_bikes),
+        with_station_match(stored, raw_stations),
+    ]
+    usual = dict.fromkeys(["flag_device_reuse", "flag_outside_geofence", "flag_zero_battery_ebike"], False)
+    usual |= dict.fromkeys(MATCHES, True)
+
+    def findings(checked: DataFrame) -> DataFrame:
+        unusual = [f"IF({name} = {usual[name]}, NULL, '{name}')" for name in checked.columns if name in usual]
+        return checked.selectExpr(RENTALS.key, f"explode(array({', '.join(unusual)})) AS finding").dropna()
+
+    faults = [F.bool_or(F.col("finding") == name).alias(name) for name in usual]
+    found = stored.join(union_all(map(findings, lookups)).groupBy(RENTALS.key).agg(*faults), RENTALS.key, "left")
+    flagged = found.withColumns({name: holds(F.col(name)) != value for name, value in usual.items()})
+    return with_score(_with_trip_flags(flagged, limits), limits)

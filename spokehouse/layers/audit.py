@@ -23,12 +23,13 @@ AUDIT_SCHEMA: Schema = {
 
 
 class Caller(NamedTuple):
-    """Who runs a job."""
+    """Who runs a job. Without a login, it is the Spark session's user."""
 
-    login: str
-    role: str
+    login: str | None = None
+    role: str | None = None
 
 
+SESSION_USER = Caller()
 LOADER = Caller("loader", MANAGER)
 
 
@@ -53,7 +54,7 @@ def load_entries(log: DataFrame, sizes: DataFrame, caller: Caller) -> DataFrame:
             "operation": F.lit("LOAD"),
             "status": F.lit("SUCCESS"),
             "error_message": F.lit(None).cast("string"),
-            "executed_by": F.lit(caller.login),
-            "executed_role": F.lit(caller.role),
+            "executed_by": F.lit(caller.login) if caller.login else F.current_user(),
+            "executed_role": F.lit(caller.role).cast("string"),
         }
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.feeds import BIKES, STATIONS, USERS, Feed, Schema
-from spokehouse.layers.validation import valid_records
+from spokehouse.layers.validation import RECENCY, valid_records
 from spokehouse.operators.history import version_changes
 from spokehouse.operators.sequences import number_rows
 
@@ -35,7 +35,7 @@ class Dimension:
 
     @property
     def schema(self) -> Schema:
-        return {self.surrogate_key: "bigint"} | self.attributes | PERIOD | {"_source_file": "string"} | STAMPS
+        return {self.surrogate_key: "bigint"} | self.attributes | PERIOD | {"_source_file": "string"} | STAMPS | RECENCY
 
 
 # The columns whose changes each dimension tracks.
@@ -59,16 +59,14 @@ def current_versions(versions: DataFrame) -> DataFrame:
 
 def updates_from(records: DataFrame, dimension: Dimension) -> DataFrame:
     """The valid records as candidate versions, each taking effect when it was validated."""
-    return valid_records(records).selectExpr(*dimension.attributes, "_validated_at AS valid_from", "_source_file")
+    origin = ["_validated_at AS valid_from", "_source_file", *RECENCY]
+    return valid_records(records).selectExpr(*dimension.attributes, *origin)
 
 
-def changed_versions(current: DataFrame, records: DataFrame, dimension: Dimension, loads: int) -> DataFrame:
-    """The versions that validated records open or close, stamped. The opened ones have no surrogate key yet.
-
-    ``records`` has one row per key and ``_validated_at``, of which there are ``loads`` different values.
-    """
+def changed_versions(current: DataFrame, records: DataFrame, dimension: Dimension) -> DataFrame:
+    """The versions that validated records open or close, stamped. The opened ones have no surrogate key yet."""
     updates = updates_from(records, dimension)
-    changes = version_changes(current, updates, dimension.feed.key, dimension.tracked, loads, dimension.null_safe)
+    changes = version_changes(current, updates, dimension.feed.key, dimension.tracked, "_recency", dimension.null_safe)
     return changes.withColumns(
         {"_created_at": F.col("valid_from"), "_updated_at": F.coalesce("valid_to", "valid_from")}
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.feeds import BIKES, RENTALS, STATIONS, Feed
 from spokehouse.functions.times import moment
-from spokehouse.layers.anomalies import score_rentals
+from spokehouse.layers.anomalies import geofence, score_rentals, station_sites
 from spokehouse.layers.dimensions import (
     DIM_BIKES,
     DIM_STATIONS,
@@ -21,7 +21,7 @@ from spokehouse.layers.dimensions import (
 )
 from spokehouse.layers.facts import FACT_SCHEMA, LINKS, with_trip_attributes
 from spokehouse.layers.star import Star
-from spokehouse.layers.validation import count_loads, valid_records, validate, validate_each_load
+from spokehouse.layers.validation import FIRST_LINEAGE, RECENCY, valid_records, validate, validate_each_load
 from spokehouse.operators.columns import computed_once
 from spokehouse.operators.history import History
 from spokehouse.sources.inputs import Inputs
@@ -30,9 +30,9 @@ from spokehouse.sources.tables import read_parquet
 
 @dataclass(frozen=True)
 class Snapshot:
-    """What one run at ``as_of`` would put into empty tables, as lazy plans and without surrogate keys.
+    """What one run at ``as_of`` would put into empty tables, without surrogate keys.
 
-    Spark then reads and parses only the fields that a question uses.
+    Only scoring stores anything. Otherwise Spark reads and parses just the fields that a question uses.
     """
 
     inputs: Inputs
@@ -45,13 +45,11 @@ class Snapshot:
     def history(self, dimension: Dimension) -> History:
         """All versions that applying the loads one by one gives. The surrogate key column is empty."""
         feed, nothing = dimension.feed, read_parquet(self.inputs.spark, dimension.schema)
-        raw = self.inputs.raw(feed)
-        loads = count_loads(raw)
-        return History(changed_versions(nothing, validate_each_load(raw, feed), dimension, loads), feed.key, loads)
+        return History(changed_versions(nothing, validate_each_load(self.inputs.raw(feed), feed), dimension), feed.key)
 
     def _current(self, dimension: Dimension) -> DataFrame:
         open_ended = {"valid_to": F.lit(None).cast("timestamp_ntz"), "is_current": F.lit(True)}
-        return updates_from(self.records(dimension.feed), dimension).withColumns(open_ended)
+        return updates_from(self.records(dimension.feed), dimension).drop(*RECENCY).withColumns(open_ended)
 
     @cached_property
     def stations(self) -> DataFrame:
@@ -75,11 +73,16 @@ class Snapshot:
         """The facts without their flags, which spares the joins that the anomaly rules need."""
         return with_trip_attributes(self.rentals)
 
+    @cached_property
+    def geofence(self) -> DataFrame:
+        return geofence(station_sites(self.inputs.raw(STATIONS)))
+
     @cached_property
     def facts(self) -> DataFrame:
-        scored = score_rentals(self.records(RENTALS), self.inputs.raw(BIKES), self.inputs.raw(STATIONS))
+        records = self.records(RENTALS).drop(*RECENCY, *FIRST_LINEAGE, "_validated_at")
+        scored = score_rentals(records, self.inputs.raw(BIKES), self.inputs.raw(STATIONS))
         columns = [name for name in FACT_SCHEMA if name not in (*LINKS, *STAMPS)]
-        return with_trip_attributes(valid_records(computed_once(scored, "is_valid_record"))).selectExpr(*columns)
+        return with_trip_attributes(valid_records(scored)).selectExpr(*columns)
 
     @cached_property
     def star(self) -> Star:

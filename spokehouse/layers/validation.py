@@ -18,6 +18,13 @@ VALIDITY: Schema = {"is_valid_record": "boolean", "validation_errors": "string"}
 # A record keeps these from the row that first brought it, whatever is resent later.
 FIRST_LINEAGE = ("_loaded_at", "_row_number")
 
+# A record notes the place of its raw row in the order of `recency`, which tells whether a later arrival is news.
+_RECENCY_TYPE = "struct<loaded_at: timestamp_ntz, is_incremental: boolean, source_file: string, row_number: bigint>"
+RECENCY: Schema = {"_recency": _RECENCY_TYPE}
+
+# A rental's record also notes its last admitted row, and so which day of the fact table holds it.
+ADMISSION: Schema = {"_admitted": f"struct<recency: {_RECENCY_TYPE}, start_time: timestamp_ntz>"}
+
 # Enough of an email address to admit a rider: an @ and a later dot, on one line.
 _PLAUSIBLE_EMAIL = r"[^@\n]*@[^.\n]*\.[^\n]*"
 
@@ -93,7 +100,7 @@ def _conversions(feed: Feed) -> dict[str, Column]:
 def record_schema(feed: Feed) -> Schema:
     """The columns that :func:`clean` gives a feed's records."""
     checks = dict.fromkeys(rules_of(feed).checks, "boolean")
-    return feed.typed_schema | checks | VALIDITY | LINEAGE | {"_validated_at": "timestamp_ntz"}
+    return feed.typed_schema | checks | VALIDITY | LINEAGE | {"_validated_at": "timestamp_ntz"} | RECENCY
 
 
 @cache
@@ -122,10 +129,6 @@ def newest_rows_per_load(raw: DataFrame, feed: Feed) -> DataFrame:
     return latest_per_key(drop_blank_keys(raw, feed), [feed.key, "_loaded_at"], recency()[1:])
 
 
-def count_loads(raw: DataFrame) -> int:
-    return raw.select("_loaded_at").distinct().count()
-
-
 def convert(rows: DataFrame, feed: Feed) -> DataFrame:
     """Replace the text of every field but the key with its typed, standardized value. Signs are kept."""
     return rows.withColumns(_conversions(feed))
@@ -146,7 +149,8 @@ def clean(rows: DataFrame, feed: Feed, validated_at: Column) -> DataFrame:
     rules, error = rules_of(feed), first_error(feed)
     result = {"is_valid_record": F.isnull(error), "validation_errors": error}
     repaired = {name: F.abs(name) for name in rules.unsigned}
-    typed = rows.withColumns({**_conversions(feed), "_validated_at": validated_at})
+    stamps = {"_validated_at": validated_at, "_recency": F.struct(*recency()).cast(_RECENCY_TYPE)}
+    typed = rows.withColumns({**_conversions(feed), **stamps})
     return typed.withColumns({**rules.checks, **result, **repaired}).selectExpr(*record_schema(feed))
 
 
@@ -165,9 +169,22 @@ def valid_records(records: DataFrame) -> DataFrame:
     return records.where("is_valid_record")
 
 
+def _is_sound() -> Column:
+    """The stricter rule, under which a rental's times, distance and price must all be known as sound."""
+    return F.col("is_valid_times") & F.col("is_valid_distance") & F.col("is_valid_price")
+
+
+def with_admission(rentals: DataFrame, strict: bool = False) -> DataFrame:
+    """Add the ``ADMISSION`` column. If ``strict``, validity follows the stricter rule, and may then be null."""
+    if strict:
+        error = F.coalesce("validation_errors", F.when(~holds(_is_sound()), "NOT_KNOWN_AS_SOUND"))
+        rentals = rentals.withColumns({"is_valid_record": _is_sound(), "validation_errors": error})
+    return rentals.withColumn("_admitted", F.expr("IF(is_valid_record, struct(_recency AS recency, start_time), NULL)"))
+
+
 def strict_admission(rentals: DataFrame) -> DataFrame:
-    """Check rentals by the stricter rule, under which times, distance and price must all be known as sound."""
-    sound = F.col("is_valid_times") & F.col("is_valid_distance") & F.col("is_valid_price")
+    """Check rentals by the stricter rule, and say for both rules whether they would admit each."""
+    sound = _is_sound()
     return rentals.withColumns(
         {"is_valid_record": sound, "admitted_strict": holds(sound), "admitted_default": F.col("is_valid_record")}
     )

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.layers.anomalies import with_score
-from spokehouse.layers.dimensions import DIMENSIONS, Dimension
-from spokehouse.layers.facts import LINKS
+from spokehouse.layers.dimensions import DIMENSIONS, STAMPS, Dimension
+from spokehouse.layers.facts import FACT_SCHEMA, LINKS
 from spokehouse.layers.star import Star
 from spokehouse.operators.joins import lookup, union_all
+from spokehouse.operators.upsert import differences
 
 # For each curated table, its natural key and the column that a preview shows beside it.
 _PREVIEWED = {
@@ -85,6 +86,20 @@ def integrity_violations(star: Star) -> DataFrame:
     )
 
 
+def fact_discrepancies(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """The stored facts that are ``STALE``, the expected ones that are ``MISSING``, and the ``DIFFERENT`` pairs."""
+    compared = [name for name in FACT_SCHEMA if name not in STAMPS]
+    return differences(stored.select(*compared), expected.select(*compared), ["rental_id"]).selectExpr(
+        "rental_id",
+        "CASE WHEN new IS NULL THEN 'STALE' WHEN old IS NULL THEN 'MISSING' ELSE 'DIFFERENT' END AS finding",
+        "changed_columns AS differing_columns",
+        "old.price AS stored_price",
+        "new.price AS expected_price",
+        "old.anomaly_score AS stored_score",
+        "new.anomaly_score AS expected_score",
+    )
+
+
 def preview(star: Star, rows: int = 3) -> DataFrame:
     """The ``rows`` current rows with the smallest keys from each table, so that samples are repeatable."""
     current = Star(star.stations, star.bikes, star.users, star.fact_rentals).tables()

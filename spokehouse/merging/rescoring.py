@@ -3,21 +3,15 @@
 The "news" are the arriving records that replace the stored ones, each with the latter's ``_stored`` values.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.arithmetic import whole_quotient
-from spokehouse.functions.times import hour_number, moment
+from spokehouse.functions.times import hour_number
 from spokehouse.layers.anomalies import Thresholds, flag_device_reuse, with_score
-from spokehouse.operators.joins import lookup, prefilter, union_all
+from spokehouse.operators.joins import lookup, union_all
 from spokehouse.sources.scratch import materialize
-from spokehouse.sources.tables import KeyedTable
-
-# A batch that spreads over more months than this reads the history without a time filter.
-_MAX_TIME_RANGES = 36
+from spokehouse.sources.tables import PartitionedTable
 
 
 def _span(limits: Thresholds) -> Column:
@@ -38,37 +32,23 @@ def _touched_spans(uses: DataFrame, limits: Thresholds) -> DataFrame:
     return spans.agg(F.min(F.abs("step")).alias("_distance"))
 
 
-def _around_the_times_of(uses: DataFrame, limits: Thresholds) -> Column:
-    """A filter on ``start_time`` that the scan can apply, and that keeps all of :func:`_touched_spans`.
-
-    It has one range per month, so that a single faulty clock does not stretch it over the whole history.
-    """
-    time = F.col("start_time")
-    months = uses.groupBy(F.year(time), F.month(time)).agg(F.min(time), F.max(time)).take(_MAX_TIME_RANGES + 1)
-    if len(months) > _MAX_TIME_RANGES:
-        return F.lit(True)
-    margin = F.make_dt_interval(hours=F.lit(3 * max(limits.reuse_hours, 1)))
-    ranges = (time.between(moment(first) - margin, moment(last) + margin) for *_, first, last in months)
-    return reduce(or_, ranges, F.lit(False))
+def history_near(news: DataFrame, table: PartitionedTable, limits: Thresholds) -> DataFrame:
+    """The other stored rentals within two spans of a device use of the news. No other days of the table are read."""
+    uses, margin = _device_uses(news), 3 * max(limits.reuse_hours, 1) // 24 + 1
+    days = uses.selectExpr(f"explode(sequence(date(start_time) - {margin}, date(start_time) + {margin})) AS start_time")
+    timely = table.read(table.partitions_of(days)).withColumn("_span", _span(limits))
+    history = lookup(timely, _touched_spans(uses, limits), ["device_info", "_span"], "inner")
+    return history.join(news, table.keys, "left_anti")
 
 
-def with_rescored_history(news: DataFrame, table: KeyedTable, limits: Thresholds) -> DataFrame:
+def with_rescored_history(news: DataFrame, table: PartitionedTable, limits: Thresholds) -> DataFrame:
     """Score the news, and add the stored rentals whose device flag they raise or clear.
 
-    Only rentals within one span of the news can change, and only those within two bear on that, so the rest
-    of the history is skipped, or filtered out as it is read.
+    Only rentals within one span of the news can change, and only those within two bear on that.
     """
     if not table.exists():
         return with_score(flag_device_reuse(news, limits), limits)
-    uses = _device_uses(news)
-    touched, place = _touched_spans(uses, limits), ["device_info", "_span"]
-
-    def near_the_news(stored: DataFrame) -> DataFrame:
-        timely = stored.where(_around_the_times_of(uses, limits)).withColumn("_span", _span(limits))
-        return prefilter(timely, touched.select(*place)).drop("_span")
-
-    history = lookup(table.read(near_the_news).withColumn("_span", _span(limits)), touched, place, "inner")
-    nearby = materialize(history.join(news, table.keys, "left_anti"))
+    nearby = materialize(history_near(news, table, limits))
     together = union_all([news.drop("_stored"), nearby.withColumnRenamed("flag_device_reuse", "was_flagged")])
     changed = "_distance IS NULL OR (_distance <= 1 AND flag_device_reuse != was_flagged)"
     return with_score(flag_device_reuse(together, limits).where(changed), limits)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.logic import holds
 from spokehouse.operators.joins import lookup
+from spokehouse.sources.scratch import materialize
 
 _CELL = ["_cell_y", "_cell_x"]
 
@@ -17,6 +18,9 @@ def cell_coverage(sites: DataFrame, reach: int) -> DataFrame:
     A site covers its own cell entirely, and of each of the eight cells around it a rectangle anchored at the
     shared side or corner. Only rectangles that lie inside no other are listed: one per side, and a staircase
     of at most ``reach`` steps per corner, for each ``since``. The list does not grow with the number of sites.
+
+    ``sites`` has ``since`` and the integer coordinates ``y`` and ``x``. The result is stored: Spark would take it
+    for no larger than the sites, and might broadcast it on that guess.
     """
     strips = (
         sites.groupBy("y", F.floor(F.col("x") / reach).alias("column"), "since")
@@ -44,19 +48,20 @@ def cell_coverage(sites: DataFrame, reach: int) -> DataFrame:
         .where("widest IS NULL OR depth_x > widest")
     )
     own_cell = F.expr("dy = 0 AND dx = 0")
-    return outermost.groupBy(*_CELL).agg(
+    cells = outermost.groupBy(*_CELL).agg(
         F.min(F.when(own_cell, F.col("since"))).alias("_covered_since"),
         F.collect_list(F.when(~own_cell, F.struct("dy", "dx", "depth_y", "depth_x", "since"))).alias("_parts"),
     )
+    return materialize(cells)
 
 
 def near_any_site(
-    rows: DataFrame, y: Column, x: Column, at: Column, sites: DataFrame, reach: int, name: str
+    rows: DataFrame, y: Column, x: Column, at: Column, coverage: DataFrame, reach: int, name: str
 ) -> DataFrame:
-    """Add whether some site is strictly less than ``reach`` from (``y``, ``x``) along both axes.
+    """Add whether some site of a :func:`cell_coverage` is less than ``reach`` from (``y``, ``x``) along both axes.
 
-    Coordinates are integers. ``sites`` has the columns ``y``, ``x`` and ``since``; a site counts for the rows
-    whose ``at`` is not before its ``since``. Each row meets one summary of its cell, never the sites one by one.
+    A site counts for the rows whose ``at`` is not before its ``since``. Each row meets one summary of its cell,
+    never the sites one by one.
     """
     placed = rows.withColumns({"_y": y, "_x": x, "_at": at}).selectExpr(
         "*", f"floor(_y / {reach}) AS _cell_y", f"floor(_x / {reach}) AS _cell_x"
@@ -66,5 +71,5 @@ def near_any_site(
             part.since <= _at
             AND (part.dy = 0 OR part.dy * pmod(_y, {reach}) < part.depth_y)
             AND (part.dx = 0 OR part.dx * pmod(_x, {reach}) < part.depth_x))"""
-    found = lookup(placed, cell_coverage(sites, reach), _CELL).withColumn(name, holds(F.expr(near)))
+    found = lookup(placed, coverage, _CELL).withColumn(name, holds(F.expr(near)))
     return found.drop("_y", "_x", "_at", *_CELL, "_covered_since", "_parts")

@@ -1,119 +1,93 @@
 """Type 2 history: versions of a key that are valid from ``valid_from`` up to, not including, ``valid_to``."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
-from math import ceil
-from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import lookup, union_all
-from spokehouse.sources.scratch import materialize
 
-# The most updates of one key that are ever held in memory together.
-UPDATES_PER_PASS = 5_000
+# The updates of a key are gone through in stretches of this many, so that its list of versions is seldom copied.
+_STRETCH = 256
 
 
 class History(NamedTuple):
-    """Versions of the values in the column ``key``, with a bound on how many any one of those has."""
+    """Versions of the values in the column ``key``."""
 
     versions: DataFrame
     key: str
-    most_per_key: int
 
 
-def _fold(current: DataFrame, updates: DataFrame, key: str, tracked: Sequence[str], null_safe: bool) -> DataFrame:
-    """All versions, from the current one on, of the keys that have updates."""
-    version = F.struct("valid_from", *current.drop(key, "valid_from", "valid_to", "is_current").columns)
-    aligned = union_all([current.limit(0), updates])
-    # Gathering rows into lists saves nothing before the shuffle, so they are shuffled as they are.
-    pending = aligned.repartition(key).groupBy(key).agg(F.sort_array(F.collect_list(version)).alias("pending"))
-
-    def differs(one: Column, other: Column) -> Column:
-        return ~one.eqNullSafe(other) if null_safe else one != other
-
-    def take_if_changed(versions: Column, update: Column) -> Column:
-        latest = F.try_element_at(versions, F.lit(-1))
-        changed = reduce(or_, (differs(update[name], latest[name]) for name in tracked))
-        opens = latest.isNull() | ((update["valid_from"] > latest["valid_from"]) & changed)
-        return F.when(opens, F.concat(versions, F.array(update))).otherwise(versions)
-
-    folded = F.aggregate("pending", F.array_compact(F.array("in_force")), take_if_changed)
-    versions = pending.join(current.select(key, version.alias("in_force")), key, "left").select(key, F.inline(folded))
-    successor = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
-    return versions.withColumn("valid_to", successor).withColumn("is_current", F.isnull("valid_to"))
+def _openers(tracked: Sequence[str], null_safe: bool) -> str:
+    """The positions, in a key's ordered ``states``, of the one in force and of each later one that replaces it."""
+    comparison = "NOT (states[i].{0} <=> states[{1}].{0})" if null_safe else "states[i].{0} != states[{1}].{0}"
+    differs = " OR ".join(comparison.format(name, "element_at(some, -1)") for name in tracked)
+    return f"""
+        aggregate(
+            sequence(in_force, size(states) - 1, {_STRETCH}),
+            array(in_force),
+            (taken, start) -> concat(taken, aggregate(
+                sequence(start, least(start + {_STRETCH}, size(states)) - 1),
+                slice(taken, -1, 1),
+                (some, i) -> IF({differs}, array_append(some, i), some),
+                some -> slice(some, 2, {_STRETCH})
+            ))
+        )"""
 
 
 def version_changes(
-    current: DataFrame,
-    updates: DataFrame,
-    key: str,
-    tracked: Sequence[str],
-    most_per_key: int,
-    null_safe: bool = False,
-    per_pass: int = UPDATES_PER_PASS,
+    current: DataFrame, updates: DataFrame, key: str, tracked: Sequence[str], order: str, null_safe: bool = False
 ) -> DataFrame:
     """The versions that ``updates`` open, and those of ``current`` that they close.
 
-    An update opens a version if its key has none, or if it is later than the version in force and differs
-    from it in a tracked column. Unless ``null_safe``, a null differs from nothing. That makes "differs" depend
-    on which earlier updates were taken, so each key's updates are folded in time order, ``per_pass`` at a time.
-    A key has one update per ``valid_from``, and the caller knows that it has no more than ``most_per_key``.
+    An update opens a version if its key has none, or if it comes after the version in force in the column ``order``
+    and differs from it in a tracked column. Unless ``null_safe``, a null differs from nothing. That makes "differs"
+    depend on which earlier updates were taken, so a task goes through a key's updates, one per load, in order.
 
+    An update that is stamped no later than the version it replaces takes effect a microsecond after that one.
     Columns of ``current`` that the updates lack, such as a surrogate key, are null in the opened versions.
     """
-    fold = partial(_fold, key=key, tracked=tracked, null_safe=null_safe)
-    current, updates = current.withColumn("_is_new", F.lit(False)), updates.withColumn("_is_new", F.lit(True))
-    if most_per_key <= per_pass:
-        versions = fold(current, updates)
-    else:
-        turn = F.row_number().over(Window.partitionBy(key).orderBy("valid_from"))
-        queued = materialize(updates.withColumn("_pass", F.ceil(turn / per_pass)))
-        versions, number = fold(current, queued.where("_pass = 1")), 2
-        while not (due := queued.where(F.col("_pass") == number)).isEmpty():
-            versions, number = materialize(versions), number + 1
-            still_open, closed = versions.where("is_current"), versions.where("NOT is_current")
-            versions = union_all([closed, still_open.join(due, key, "left_anti"), fold(still_open, due)])
-    return versions.where("_is_new OR NOT is_current").selectExpr(*current.columns).drop("_is_new")
-
-
-def _with_period_at(rows: DataFrame, periods: DataFrame, key: str, at: Column, most: int, fan_out: int) -> DataFrame:
-    """Join the period in force. Where a key may have over ``fan_out`` of them, first find the run that holds it."""
-    keys = [key]
-    if most > fan_out:
-        run = f"_run_of_{most}"
-        turn = F.row_number().over(Window.partitionBy(key).orderBy("_from"))
-        periods = periods.withColumn(run, F.ceil(turn / fan_out))
-        period = F.struct("_from", "_to")
-        runs = periods.groupBy(key, run).agg(F.min(period)["_from"].alias("_from"), F.max(period)["_to"].alias("_to"))
-        rows, keys = _with_period_at(rows, runs, key, at, ceil(most / fan_out), fan_out), [key, run]
-    in_force = (F.coalesce("_from", at) <= at) & (F.isnull("_to") | (at < F.col("_to")))
-    return lookup(rows, periods, keys, condition=in_force).drop("_from", "_to", *keys[1:])
+    values = current.drop(key, order, "valid_to", "is_current").columns
+    touched = current.join(updates.select(key), key, "left_semi").withColumn("_is_stored", F.lit(True))
+    together = union_all([touched, updates.withColumn("_is_stored", F.lit(False))])
+    # Gathering rows into lists saves nothing before the shuffle, so they are shuffled as they are.
+    states = F.sort_array(F.collect_list(F.struct(order, "_is_stored", *values))).alias("states")
+    listed = together.repartition(key).groupBy(key).agg(states)
+    placed = listed.withColumn("in_force", F.expr("int(greatest(array_position(states._is_stored, true) - 1, 0))"))
+    taken = f"posexplode(transform({_openers(tracked, null_safe)}, i -> states[i])) AS (_turn, state)"
+    versions = placed.selectExpr(key, taken).select(key, "_turn", "state.*")
+
+    in_turn, ticks = Window.partitionBy(key).orderBy("_turn"), F.expr("_turn * INTERVAL 1 MICROSECOND")
+    dated = versions.withColumn("valid_from", F.max(F.col("valid_from") - ticks).over(in_turn) + ticks)
+    closed = dated.withColumn("valid_to", F.lead("valid_from").over(in_turn))
+    changes = closed.withColumn("is_current", F.isnull("valid_to")).where("NOT (_is_stored AND is_current)")
+    return changes.selectExpr(*current.columns)
 
 
 def with_version_at(
-    rows: DataFrame,
-    history: History,
-    key: str,
-    time: str,
-    columns: Mapping[str, str],
-    backdate: bool = False,
-    fan_out: int = 64,
+    rows: DataFrame, history: History, key: str, time: str, columns: Mapping[str, str], backdate: bool = False
 ) -> DataFrame:
     """Add values of the version of ``key`` in force at ``time``; ``columns`` maps new names to version columns.
 
-    With ``backdate``, a key's first version also covers all earlier times. At most one version matches, so
-    no row is repeated, and no join compares a row with more than ``fan_out`` periods.
+    With ``backdate``, a key's first version also covers all earlier times. At most one version matches, so no row
+    is repeated. A key's n versions are searched as √n runs of √n, so a long history costs a row few comparisons.
     """
-    start = F.col("valid_from")
-    if backdate:
-        start = F.when(F.row_number().over(Window.partitionBy(history.key).orderBy(start)) > 1, start)
+    of_key = Window.partitionBy(history.key)
+    turn, count = F.row_number().over(of_key.orderBy("valid_from")), F.count("*").over(of_key)
+    start = F.when(turn > 1, F.col("valid_from")) if backdate else F.col("valid_from")
+    values = (F.col(source).alias(name) for name, source in columns.items())
     periods = history.versions.select(
         F.col(history.key).alias(key),
-        start.alias("_from"),
-        F.col("valid_to").alias("_to"),
-        *(F.col(source).alias(name) for name, source in columns.items()),
+        F.ceil(turn / F.ceil(F.sqrt(count))).alias("run"),
+        F.struct(start.alias("_from"), F.col("valid_to").alias("_to"), *values).alias("period"),
     )
-    return _with_period_at(rows, periods, key, F.col(time), history.most_per_key, fan_out)
+    runs = periods.groupBy(key, "run").agg(F.sort_array(F.collect_list("period")).alias("_periods"))
+    spans = runs.selectExpr(key, "_periods", "_periods[0]._from AS _from", "element_at(_periods, -1)._to AS _to")
+
+    def covers(prefix: str) -> str:
+        return f"coalesce({prefix}_from, {time}) <= {time} AND ({prefix}_to IS NULL OR {time} < {prefix}_to)"
+
+    found = lookup(rows, spans, [key], condition=F.expr(covers("")))
+    in_force = found.selectExpr(*rows.columns, f"inline_outer(filter(_periods, period -> {covers('period.')}))")
+    return in_force.drop("_from", "_to")

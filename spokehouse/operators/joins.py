@@ -7,12 +7,6 @@ from zlib import crc32
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.columns import computed_once
-
-# The most 64-bit words in a key filter, which is what bounds its broadcast: about 100 MB in memory. One row in
-# 500 then passes wrongly at 8 million keys, and about one in 20 at 40 million.
-FILTER_WORDS = 1 << 22
-
 
 def lookup(
     rows: DataFrame,
@@ -39,22 +33,6 @@ def lookup(
     return joined.drop(*theirs.values())
 
 
-def prefilter(table: DataFrame, keys: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
-    """The rows of a large table that match one of ``keys``, and a few that do not, without shuffling the table.
-
-    Use it ahead of an exact join, with key columns of the same names and types as in the table. The keys go
-    into a blocked Bloom filter, where each sets three bits of one of at most ``words`` words. More keys make
-    the filter less selective, but never larger.
-    """
-    word = f"pmod(_hash, {words})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {place}) & 63))" for place in (40, 48, 56))
-    digest = F.xxhash64(*keys.columns).alias("_hash")
-    bloom = keys.select(digest).groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    hashed = computed_once(table.select("*", digest), "_hash")
-    may_match = F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0")
-    return hashed.join(F.broadcast(bloom), may_match, "left_semi").drop("_hash")
-
-
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; columns that a part lacks are null."""
     return reduce(lambda stacked, part: stacked.unionByName(part, allowMissingColumns=True), parts)

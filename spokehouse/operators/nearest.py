@@ -77,7 +77,8 @@ def nearest_site(points: DataFrame, sites: DataFrame, metres: int, crowd: int =
     for name, axis in zip(_CUBE, site_position):
         first, last = (F.floor((axis + sign * (radius + metres + 1)) / side) for sign in (-1, 1))
         top = top.withColumn(name, F.explode(F.sequence(first, last)))
-    pairs = meet(points.select("*", *_cube_of(cartesian_metres(here), side)), top, _CUBE)
+    # Stored, so that Spark sees how much the copies add before it decides on a broadcast.
+    pairs = meet(points.select("*", *_cube_of(cartesian_metres(here), side)), materialize(top), _CUBE)
 
     settled = []
     for level in finer:

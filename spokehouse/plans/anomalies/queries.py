@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.analytics import fraud
-from spokehouse.feeds import BIKES, RENTALS, STATIONS
+from spokehouse.feeds import BIKES, RENTALS
 from spokehouse.layers import anomalies
 from spokehouse.plans.context import snapshot
 from spokehouse.sources.inputs import Inputs
@@ -50,7 +50,7 @@ def flag_device_reuse(spark: SparkSession, folder: str) -> DataFrame:
 
 def flag_outside_geofence(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a rental starts away from every known station."""
-    flagged = anomalies.flag_outside_geofence(_rentals(spark, folder), Inputs(spark, folder).raw(STATIONS))
+    flagged = anomalies.flag_outside_geofence(_rentals(spark, folder), snapshot(spark, folder).geofence)
     return flagged.select("rental_id", "start_gps", "flag_outside_geofence")
 
 

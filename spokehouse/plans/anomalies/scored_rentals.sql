@@ -1,10 +1,12 @@
--- Scored records of three runs: over the loads before 2025-02-15, over all loads, and over all loads with each
--- rental seeing only the bike and station rows loaded up to its own `horizon`.
+-- Scored records of four runs: over all loads, over those before 2025-02-15, over those before 2025-02-14, and over
+-- all loads with each rental seeing only the bike and station rows loaded up to its own `horizon`.
 WITH seen AS (
     SELECT 'final' AS run, TIMESTAMP 'infinity' AS horizon, * FROM located_rentals WHERE age = 1
     UNION ALL SELECT 'as loaded', _loaded_at, * FROM located_rentals WHERE age = 1
     UNION ALL SELECT 'early', TIMESTAMP '2025-02-14 23:59:59.999999', *
     FROM located_rentals SEMI JOIN early_rentals USING (rental_id, age)
+    UNION ALL SELECT 'a day short', TIMESTAMP '2025-02-13 23:59:59.999999', *
+    FROM located_rentals WHERE _loaded_at < TIMESTAMP '2025-02-14' QUALIFY age = min(age) OVER (PARTITION BY rental_id)
 ),
 flagged AS (
     SELECT

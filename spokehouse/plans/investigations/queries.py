@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.analytics import bikes, fraud, pickups
-from spokehouse.feeds import RENTALS, STATIONS
+from spokehouse.feeds import RENTALS
 from spokehouse.layers.anomalies import flag_outside_geofence
 from spokehouse.plans.context import snapshot
 
@@ -33,4 +33,4 @@ def nearest_station(spark: SparkSession, folder: str) -> DataFrame:
 def pickup_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     """Connected areas in which riders pick up bikes away from every station."""
     now = snapshot(spark, folder)
-    return pickups.hotspots(flag_outside_geofence(now.rentals, now.inputs.raw(STATIONS)))
+    return pickups.hotspots(flag_outside_geofence(now.rentals, now.geofence))

@@ -1,30 +1,35 @@
 """Queries that build the star schema, serve its wide views and check it."""
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.feeds import FEEDS, RENTALS
 from spokehouse.functions.times import moment
 from spokehouse.jobs import batch, curated_layer
 from spokehouse.layers import dimensions, verification, views
+from spokehouse.layers.anomalies import USUAL, Policy
 from spokehouse.layers.dimensions import DIM_BIKES, DIM_STATIONS, DIM_USERS, STAMPS, Dimension
 from spokehouse.layers.facts import CALENDAR, LINKS
 from spokehouse.layers.star import published
+from spokehouse.layers.validation import RECENCY
+from spokehouse.operators.joins import lookup
 from spokehouse.operators.sequences import greatest_number
 from spokehouse.plans.context import AS_OF, MID_MONTH, empty_warehouse, snapshot
 from spokehouse.session import side_by_side
 from spokehouse.sources.inputs import Inputs
 from spokehouse.sources.scratch import materialize
+from spokehouse.streaming.replay import deliveries
 from spokehouse.warehouse import Warehouse
 
 
 def _stored_history(spark: SparkSession, folder: str, dimension: Dimension) -> DataFrame:
     table = empty_warehouse(spark).dimension(dimension)
     curated_layer.apply_loads(table, dimension, Inputs(spark, folder).raw(dimension.feed))
-    return table.read().drop(*STAMPS)
+    return table.read().drop(*STAMPS, *RECENCY)
 
 
 def dim_stations(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,9 +69,9 @@ def fact_rentals(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -
     return warehouse.facts().read().drop(*STAMPS)
 
 
-def _after_first_run(spark: SparkSession, folder: str, run_time: datetime) -> Warehouse:
+def _after_first_run(spark: SparkSession, folder: str, run_time: datetime, policy: Policy = USUAL) -> Warehouse:
     warehouse = empty_warehouse(spark)
-    batch.refresh_tables(Inputs(spark, folder, loaded_before=run_time).raw_tables(), warehouse, run_time)
+    batch.refresh_tables(Inputs(spark, folder, loaded_before=run_time).raw_tables(), warehouse, run_time, policy)
     return warehouse
 
 
@@ -86,6 +91,51 @@ def build_star_schema(
     return batch.build_star_schema(spark, folder, _after_first_run(spark, folder, first_run).root, second_run)
 
 
+def admit_sound_rentals(
+    spark: SparkSession, folder: str, first_run: datetime = MID_MONTH, second_run: datetime = AS_OF
+) -> DataFrame:
+    """Each validated rental beside its fact, if it has one, after two runs that admit only rentals known as sound."""
+    strict = Policy(strict=True)
+    warehouse = _after_first_run(spark, folder, first_run, strict)
+    batch.refresh_tables(Inputs(spark, folder).raw_tables(), warehouse, second_run, strict)
+    facts = warehouse.facts().read().drop(*LINKS, *CALENDAR, "device_info", "start_gps", "end_gps", "is_flagged")
+    records = warehouse.validated(RENTALS).read().select("rental_id", "is_valid_record")
+    return records.join(facts.selectExpr("true AS in_facts", "*"), "rental_id", "left").fillna({"in_facts": False})
+
+
+def _refreshed(spark: SparkSession, folder: str, full_run: datetime, refresh: datetime) -> Warehouse:
+    """A warehouse whose full run missed the last day's loads, which then arrived with the rest and were merged."""
+    warehouse = empty_warehouse(spark)
+    in_time, afterwards = deliveries(Inputs(spark, folder), warehouse, FEEDS, [full_run - timedelta(days=1)])
+    in_time()
+    batch.full_run(Inputs(spark, warehouse.raw_folder()), warehouse, full_run)
+    afterwards()
+    batch.refresh_star_schema(spark, warehouse.raw_folder(), warehouse.root, refresh)
+    return warehouse
+
+
+def refresh_star_schema(
+    spark: SparkSession, folder: str, full_run: datetime = MID_MONTH, refresh: datetime = AS_OF
+) -> DataFrame:
+    """The stored facts after a full run and an incremental one, with the start of the versions that they point at."""
+    warehouse = _refreshed(spark, folder, full_run, refresh)
+    facts = warehouse.facts().read()
+    for link, name in {"sk_user": "user", "sk_bike_start": "bike", "sk_start_station": "station"}.items():
+        _, dimension = LINKS[link]
+        versions = warehouse.dimension(dimension).read().select(dimension.surrogate_key, "valid_from")
+        facts = lookup(facts, versions.toDF(link, f"{name}_valid_from"), [link])
+    lineage = ["_source_file", *STAMPS]
+    return facts.select(*facts.drop(*LINKS, *CALENDAR, *lineage).columns, *lineage)
+
+
+def reconcile_facts(
+    spark: SparkSession, folder: str, full_run: datetime = MID_MONTH, refresh: datetime = AS_OF
+) -> DataFrame:
+    """Where the facts of :func:`refresh_star_schema` have drifted from the raw data, and so await a full run."""
+    warehouse = _refreshed(spark, folder, full_run, refresh)
+    return batch.reconcile_facts(spark, warehouse.raw_folder(), warehouse.root)
+
+
 def rentals_full(spark: SparkSession, folder: str) -> DataFrame:
     """Each rental with its current rider, bike and stations. Also published under this name."""
     return published("rentals_full", snapshot(spark, folder).star.rentals_full)

@@ -27,7 +27,7 @@ from spokehouse.sources.archive import staged_uploads
 from spokehouse.sources.inputs import Inputs
 from spokehouse.sources.landing import Landing
 from spokehouse.sources.scratch import scratch_path
-from spokehouse.streaming import entities, facts, ingestion, rentals, revenue, star_schema
+from spokehouse.streaming import ingestion, maintenance, revenue
 from spokehouse.streaming.replay import deliveries, replay
 from spokehouse.warehouse import Warehouse
 
@@ -90,7 +90,7 @@ def stream_raw(
 def stream_validate_entities(spark: SparkSession, folder: str, cuts: Sequence[datetime] = CUTS) -> DataFrame:
     """The status, result and lineage of every stored station, bike and rider record."""
     warehouse = empty_warehouse(spark)
-    replay(Inputs(spark, folder), warehouse, ENTITY_FEEDS, entities.maintain_validated_entities, cuts)
+    replay(Inputs(spark, folder), warehouse, ENTITY_FEEDS, maintenance.maintain_validated_entities, cuts)
     stored = {feed: warehouse.validated(feed).read() for feed in ENTITY_FEEDS}
     shown = (*VALIDITY, *LINEAGE, "_validated_at")
     return per_feed(stored, lambda records, feed: records.selectExpr(*_key_and_status(feed), *shown))
@@ -99,7 +99,7 @@ def stream_validate_entities(spark: SparkSession, folder: str, cuts: Sequence[da
 def stream_dimensions(spark: SparkSession, folder: str, cuts: Sequence[datetime] = CUTS) -> DataFrame:
     """The key, status and period of every stored version of the three dimensions."""
     warehouse = empty_warehouse(spark)
-    replay(Inputs(spark, folder), warehouse, ENTITY_FEEDS, entities.maintain_dimensions, cuts)
+    replay(Inputs(spark, folder), warehouse, ENTITY_FEEDS, maintenance.maintain_dimensions, cuts)
     return union_all(
         warehouse.dimension(dimension)
         .read()
@@ -121,7 +121,7 @@ def _knowing_bikes_and_stations(inputs: Inputs, warehouse: Warehouse) -> None:
 def _streamed_rentals(spark: SparkSession, folder: str, cuts: Sequence[datetime], as_loaded: bool) -> DataFrame:
     inputs, warehouse = Inputs(spark, folder), empty_warehouse(spark)
     _knowing_bikes_and_stations(inputs, warehouse)
-    replay(inputs, warehouse, [RENTALS], partial(rentals.maintain_validated_rentals, as_loaded=as_loaded), cuts)
+    replay(inputs, warehouse, [RENTALS], partial(maintenance.maintain_rentals, as_loaded=as_loaded), cuts)
     return warehouse.validated(RENTALS).read()
 
 
@@ -144,7 +144,7 @@ def stream_facts(spark: SparkSession, folder: str, cuts: Sequence[datetime] = CU
     inputs, warehouse = Inputs(spark, folder), empty_warehouse(spark)
     histories = [partial(apply_loads, warehouse.dimension(d), d, inputs.raw(d.feed)) for d in DIMENSIONS]
     side_by_side(spark, [partial(_knowing_bikes_and_stations, inputs, warehouse), *histories])
-    replay(inputs, warehouse, [RENTALS], partial(facts.maintain_facts, as_loaded=False), cuts)
+    replay(inputs, warehouse, [RENTALS], partial(maintenance.maintain_rentals, as_loaded=False, with_facts=True), cuts)
     invalid = warehouse.validated(RENTALS).read().where("NOT is_valid_record")
     stored = warehouse.facts().read().join(invalid.selectExpr("rental_id", "true AS is_stale"), "rental_id", "left")
     scores = (f"IF(is_stale, NULL, {name}) AS {name}" for name in ("anomaly_score", "is_high_risk"))
@@ -156,7 +156,7 @@ def stream_facts(spark: SparkSession, folder: str, cuts: Sequence[datetime] = CU
 def stream_star_schema(spark: SparkSession, folder: str, cuts: Sequence[datetime] = CUTS) -> DataFrame:
     """Every stored fact with its current rider, bike and start station, all kept by the continuous job."""
     warehouse = empty_warehouse(spark)
-    replay(Inputs(spark, folder), warehouse, FEEDS, star_schema.maintain_star_schema, cuts)
+    replay(Inputs(spark, folder), warehouse, FEEDS, maintenance.maintain_star_schema, cuts)
     star = warehouse.star()
     shown = star.fact_rentals.select(
         "rental_id", "user_id", "bike_id", "start_station_id", "start_time", "price", "revenue_bucket"

@@ -8,17 +8,18 @@ from spokehouse.feeds import BIKES, RENTALS, STATIONS, USERS, Feed
 from spokehouse.jobs import validated_layer
 from spokehouse.layers import quality
 from spokehouse.layers.snapshot import Snapshot
-from spokehouse.layers.validation import record_schema, rules_of, strict_admission
+from spokehouse.layers.validation import ADMISSION, RECENCY, record_schema, rules_of, strict_admission
 from spokehouse.operators import upsert
 from spokehouse.plans.context import AS_OF, MID_MONTH, empty_warehouse, snapshot
 from spokehouse.sources.inputs import Inputs
 from spokehouse.sources.scratch import scratch_path
-from spokehouse.sources.tables import KeyedTable
+from spokehouse.sources.tables import PartitionedTable
+from spokehouse.warehouse import BY_START_DATE
 
 
 def _stored_records(spark: SparkSession, folder: str, feed: Feed, run_time: datetime) -> DataFrame:
     stored = validated_layer.validate_feed(Inputs(spark, folder).raw_tables(), feed, empty_warehouse(spark), run_time)
-    return stored.drop("_validated_at")
+    return stored.read().drop("_validated_at", *RECENCY, *ADMISSION)
 
 
 def validate_stations(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
@@ -57,11 +58,11 @@ def merge_validated_rentals(
     spark: SparkSession, folder: str, first_run: datetime = MID_MONTH, second_run: datetime = AS_OF
 ) -> DataFrame:
     """The rental records after one run and a second that upserts only the rows loaded since."""
-    table = KeyedTable(spark, scratch_path(spark), record_schema(RENTALS), [RENTALS.key])
+    table = PartitionedTable(spark, scratch_path(spark), record_schema(RENTALS), [RENTALS.key], BY_START_DATE)
     early, late = Inputs(spark, folder, loaded_before=first_run), Inputs(spark, folder, loaded_from=first_run)
     validated_layer.merge_new_rows(early.raw(RENTALS), RENTALS, table, first_run)
     validated_layer.merge_new_rows(late.raw(RENTALS), RENTALS, table, second_run)
-    return table.read().drop(*rules_of(RENTALS).checks)
+    return table.read().drop(*rules_of(RENTALS).checks, *RECENCY)
 
 
 def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,5 +60,8 @@ class Inputs:
         """One row per staff login, with its role and the region and zone it looks after."""
         return self._read("user_role_mapping", ROLE_MAPPING)
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def _read(self, name: str, schema: Schema) -> DataFrame:
-        return read_parquet(self.spark, schema, f"{self.folder}/{name}.parquet")
+        return read_parquet(self.spark, schema, self.path(name))

@@ -1,20 +1,19 @@
-"""Stored Parquet tables that are safe to write again after a failure.
+"""Stored tables. Each is a folder of Parquet files that any reader can open, and has one writer at a time.
 
-Every write goes to a hidden folder, which one rename then publishes. Published folders are never changed or
-removed, so a job can read the table it is updating, and a job that stops halfway leaves nothing visible.
-A table has one writer at a time.
+New files are written to a hidden folder and then renamed into place, so that a job can read the table it is
+updating and can be started again after a failure.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
-from itertools import accumulate
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.feeds import Schema, ddl
+from spokehouse.functions.times import utc_now
 from spokehouse.operators.upsert import upsert
 from spokehouse.sources.folders import Location, literal_path
 
@@ -23,15 +22,8 @@ logger = logging.getLogger(__name__)
 # File streams pass over files that are a week older than the newest one, unless told otherwise.
 STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
-# Below this size, shuffling a whole table costs less than working out which of its rows are needed.
-SMALL_TABLE_BYTES = 64 << 20
-
-# Leaves out rows that a reader has no use for. It saves work and must not matter to the result.
-RowFilter = Callable[[DataFrame], DataFrame]
-
-
-def every_row(rows: DataFrame) -> DataFrame:
-    return rows
+# How Spark names the partition of a null value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_parquet(spark: SparkSession, schema: Schema, *paths: str) -> DataFrame:
@@ -42,6 +34,10 @@ def read_parquet(spark: SparkSession, schema: Schema, *paths: str) -> DataFrame:
     return reader.parquet(*map(literal_path, paths))
 
 
+def _partition_name(value: Column) -> Column:
+    return F.coalesce(value.cast("string"), F.lit(NULL_PARTITION))
+
+
 class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: Schema):
         self.spark = spark
@@ -49,159 +45,120 @@ class _Table:
         self.schema = schema
 
     def exists(self) -> bool:
-        return bool(self.folder.names())
-
-    def _read(self, names: Iterable[str]) -> DataFrame:
-        return read_parquet(self.spark, self.schema, *(f"{self.folder.uri}/{name}" for name in names))
-
-    def _if_large(self, only: RowFilter, names: Iterable[str]) -> RowFilter:
-        sizes = accumulate((self.folder / name).size() for name in names)
-        return only if only is not every_row and any(size > SMALL_TABLE_BYTES for size in sizes) else every_row
-
-    def _publish(self, rows: DataFrame, name: str, following: list[str] | None = None) -> None:
-        """Write a new folder. If it builds on the folders ``following``, the table must still have just those."""
-        with self.folder.work_folder("_staging") as staging:
-            written = staging / "rows"
-            rows.selectExpr(*self.schema).write.parquet(written.uri)
-            if following is not None and set(self.folder.names()) - set(following):
-                raise RuntimeError(f"Another job wrote to {self.folder.uri} meanwhile.")
-            written.move_to(self.folder / name)
-        logger.info("Published %s/%s", self.folder.uri, name)
+        return self.folder.has_entries()
 
 
 class AppendTable(_Table):
-    """A table that only grows. Readers see all rows of an append or none."""
+    """A table that only grows, by a folder for each append. Readers see all rows of an append or none."""
 
-    def read(self, only: RowFilter = every_row) -> DataFrame:
-        # Spark takes two scans of one folder for the same data, so the appends are named one by one.
-        names = self.folder.names()
-        return self._if_large(only, names)(self._read(names))
+    def read(self) -> DataFrame:
+        return read_parquet(self.spark, self.schema, *[self.folder.uri] * self.exists())
 
     def stream(self) -> DataFrame:
         """The existing rows, then every appended row, once each."""
         reader = self.spark.readStream.schema(ddl(self.schema)).options(**STREAM_OPTIONS)
         return reader.parquet(literal_path(self.folder.create().uri))
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows, unless an append with the same ``label`` has already succeeded."""
-        name = f"rows-{label or uuid4().hex}"
-        if not (self.folder / name).exists():
-            self._publish(rows, name)
+    def has(self, label: str) -> bool:
+        return (self.folder / f"rows-{label}").exists()
 
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Add rows, and return them as stored.
 
-class _Write(NamedTuple):
-    """A folder of a keyed table. It stands in for the earlier writes numbered ``since`` or higher."""
+        If an append with the same ``label`` has already succeeded, nothing is written and the rows of that append
+        are returned, so a job that is started again carries on with what it had worked out before.
+        """
+        label = label or uuid4().hex
+        target = self.folder / f"rows-{label}"
+        if not self.has(label):
+            with self.folder.work_folder("_staging") as staging:
+                rows.selectExpr(*self.schema).write.parquet((staging / "rows").uri)
+                (staging / "rows").move_to(target)
+            logger.info("Appended %s", target.uri)
+        return read_parquet(self.spark, self.schema, target.uri)
 
-    number: int
-    since: int
-    label: str
 
-    @classmethod
-    def named(cls, name: str) -> "_Write":
-        number, since, label = name.split("-", 2)
-        return cls(int(number), int(since), label)
+class Partitioning(NamedTuple):
+    """A column that a table's folders are named by, and the SQL expression that gives its value."""
 
-    @property
-    def name(self) -> str:
-        return f"{self.number:010d}-{self.since}-{self.label}"
+    column: str
+    sql_type: str
+    expression: str
 
 
-class KeyedTable(_Table):
-    """A table with one row per key, kept as a full copy plus patches of the rows that changed since.
+def by_day(column: str, time: str) -> Partitioning:
+    return Partitioning(column, "date", f"date({time})")
 
-    A small update therefore writes only its own rows, however large the table is. Each file is sorted by
-    ``sort_by``, so that a filter on that column skips most of it.
+
+class PartitionedTable(_Table):
+    """A table with one row per key, which is updated by overwriting whole partitions.
+
+    Overwritten folders are moved below ``_replaced``, for a retention policy to expire.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: Schema,
-        keys: Sequence[str],
-        sort_by: str | None = None,
-        max_patches: int = 16,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], by: Partitioning):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
-        self.sort_by = sort_by
-        self.max_patches = max_patches
+        self.by = by
 
-    def read(self, only: RowFilter = every_row) -> DataFrame:
-        """The present rows. A large table applies ``only`` first, so that the other rows are never shuffled."""
-        live = self._live_writes()
-        return self._merged(live, self._if_large(only, (write.name for write in live)))
+    def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of some partitions, by default all, with the partition column."""
+        schema = self.schema | {self.by.column: self.by.sql_type}
+        if not self.exists():
+            return read_parquet(self.spark, schema)
+        rows = self.spark.read.schema(ddl(schema)).parquet(literal_path(self.folder.uri))
+        return rows if partitions is None else rows.where(_partition_name(F.col(self.by.column)).isin(*partitions))
 
-    def read_unmerged(self) -> DataFrame:
-        """The present rows and some of their earlier states, without the join that tells them apart."""
-        return self._rows_of(self._live_writes())
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        return self.scan(partitions).drop(self.by.column)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored. ``label`` is as in :meth:`patch`."""
-        return self._write(rows, label, since=0)
-
-    def upsert(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Merge in rows that cover most of the table. Matched keys retain their ``keep`` columns."""
-        rows = rows.selectExpr(*self.schema)
-        return self.replace(upsert(self.read(), rows, self.keys, keep) if self.exists() else rows)
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` belong in."""
+        return {name for (name,) in rows.select(_partition_name(F.expr(self.by.expression))).distinct().collect()}
 
-    def patch(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Insert or overwrite some whole rows, and return them as stored.
-
-        If a write with the same ``label`` has already succeeded, nothing is written and the rows of that
-        write are returned, so a job that is started again carries on exactly where it stopped.
+    def upsert(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        keep: Sequence[str] = (),
+        fill: Sequence[str] = (),
+    ) -> None:
+        """Merge in rows as :func:`spokehouse.operators.upsert.upsert` does.
+
+        Given ``partitions``, which must cover both the rows and those they replace, no others are read or written.
         """
-        if len(self._live_writes()) > self.max_patches:
-            self._fold_patches()
-        return self._write(rows, label)
-
-    def compact(self) -> None:
-        """Write the present rows as one full copy, which reads fastest."""
-        if len(self._live_writes()) > 1:
-            self.replace(self.read())
-
-    def superseded(self) -> list[str]:
-        """The folders that new readers no longer need, for a retention policy to expire."""
-        live = self._live_writes()
-        return [f"{self.folder.uri}/{write.name}" for write in self._writes() if write not in live]
-
-    def _fold_patches(self) -> None:
-        """Merge the newest writes, sparing any that dwarfs them, so that a row is rewritten only a few times."""
-        live = self._live_writes()
-        sizes = [(self.folder / write.name).size() for write in live]
-        first = len(live) - 2
-        while first > 0 and sizes[first - 1] <= 4 * sum(sizes[first:]):
-            first -= 1
-        self._write(self._merged(live[first:]), None, since=live[first].number)
-
-    def _writes(self) -> list[_Write]:
-        return [_Write.named(name) for name in self.folder.names()]
-
-    def _live_writes(self) -> list[_Write]:
-        live: list[_Write] = []
-        for write in self._writes():
-            live = [*(earlier for earlier in live if earlier.number < write.since), write]
-        return live
-
-    def _rows_of(self, writes: Sequence[_Write]) -> DataFrame:
-        return self._read(write.name for write in writes)
-
-    def _merged(self, writes: Sequence[_Write], only: RowFilter = every_row) -> DataFrame:
-        """The rows whose key comes in no later one of ``writes``."""
-        if len(writes) < 2:
-            return only(self._rows_of(writes))
-        number = "bigint(substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1)) AS _write"
-        rows = only(self._rows_of(writes).selectExpr("*", number)).alias("own")
-        patches = self._rows_of(writes[1:]).selectExpr(*self.keys, number).alias("other")
-        overwritten = " AND ".join([*(f"own.{key} = other.{key}" for key in self.keys), "own._write < other._write"])
-        return rows.join(patches, F.expr(overwritten), "left_anti").drop("_write")
-
-    def _write(self, rows: DataFrame, label: str | None, since: int | None = None) -> DataFrame:
-        writes = self._writes()
-        write = next((write for write in writes if write.label == label), None)
-        if write is None:
-            number = writes[-1].number + 1 if writes else 1
-            write = _Write(number, number if since is None else since, label or uuid4().hex)
-            ordered = rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows
-            self._publish(ordered, write.name, following=[earlier.name for earlier in writes])
-        return self._rows_of([write])
+        rows = rows.selectExpr(*self.schema)
+        if not self.resume().exists():
+            self.overwrite(rows)
+        elif partitions is None or partitions:
+            self.overwrite(upsert(self.read(partitions), rows, self.keys, keep, fill), partitions)
+
+    def overwrite(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Make ``rows`` the content of some partitions, by default of the whole table."""
+        column = self.by.column
+        placed = rows.selectExpr(*self.schema, f"{self.by.expression} AS {column}")
+        if self.by.sql_type == "date":
+            # Otherwise every task would write a small file for every day.
+            placed = placed.hint("rebalance", column)
+        self.resume()
+        emptied = self.folder.names() if partitions is None else [f"{column}={name}" for name in partitions]
+        with self.folder.work_folder("_staging") as staging:
+            new = staging / "swap/new"
+            placed.sortWithinPartitions(column, *self.keys).write.partitionBy(column).parquet(new.uri)
+            for name in set(emptied).intersection(self.folder.names()).difference(new.names()):
+                (new / name).create()
+            (staging / "swap").move_to(self.folder / "_swap")
+        self.resume()
+        logger.info("Wrote %s", self.folder.uri)
+
+    def resume(self) -> "PartitionedTable":
+        """Move completely written partitions into place. A writer calls this first, in case it had stopped halfway."""
+        swap = self.folder / "_swap"
+        if swap.exists():
+            present = set(self.folder.names())
+            for name in (swap / "new").names():
+                if name in present:
+                    (self.folder / name).move_to(swap / name)
+                (swap / f"new/{name}").move_to(self.folder / name)
+            swap.move_to(self.folder / f"_replaced/{utc_now():%Y%m%dT%H%M%S}-{uuid4().hex}")
+        return self

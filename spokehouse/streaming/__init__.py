@@ -1,5 +1 @@
-"""Structured Streaming jobs.
-
-Late and corrected rows change records of any age, so nothing is dropped by a watermark and all state lives
-in tables. A batch writes only the rows that it changes.
-"""
+"""Structured Streaming jobs. Nothing is dropped by a watermark, and all state lives in tables."""

@@ -1,47 +1,19 @@
 """Reading the raw tables as one stream, and handing its micro-batches to a job."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spokehouse.feeds import Feed
-from spokehouse.functions.text import blank_to_null
-from spokehouse.operators.joins import prefilter, union_all
-from spokehouse.sources.scratch import materialize, scratch_scope
+from spokehouse.merging.arrivals import Arrival, arrivals_in, outline
+from spokehouse.operators.joins import union_all
+from spokehouse.sources.scratch import scratch_scope
 from spokehouse.warehouse import Warehouse
 
 REFRESH_INTERVAL = "5 minutes"
 
 
-@dataclass(frozen=True)
-class Arrival:
-    """The raw rows that one micro-batch brought for one feed. It holds whole loads, as appends are atomic."""
-
-    feed: Feed
-    raw: DataFrame
-    label: str
-    loads: int
-    first_load: datetime
-    latest_load: datetime
-    least_key: str | None
-    greatest_key: str | None
-
-    def ids(self, field: str) -> DataFrame:
-        return self.raw.select(F.trim(field).alias(field))
-
-    def resent(self, stored: DataFrame) -> DataFrame:
-        """Narrow rows of one of the feed's tables down to little more than the keys that have arrived again.
-
-        Where ids are handed out in sequence, their range already spares the scan most of the table.
-        """
-        in_range = F.col(self.feed.key).between(F.lit(self.least_key), F.lit(self.greatest_key))
-        return prefilter(stored.where(in_range), self.ids(self.feed.key))
-
-
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start a stream that looks for new data ``every`` interval or, given None, drains what there is and stops."""
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -62,11 +34,6 @@ def follow(
     return start(stream.writeStream.foreachBatch(on_batch), checkpoint, every)
 
 
-def raw_stream(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
-    """The rows of several raw tables as one stream, told apart by ``table_name``."""
-    return union_all(warehouse.raw(feed).stream().withColumn("table_name", F.lit(feed.raw_table)) for feed in feeds)
-
-
 def follow_raw(
     warehouse: Warehouse,
     feeds: Sequence[Feed],
@@ -75,22 +42,10 @@ def follow_raw(
     every: str | None,
 ) -> StreamingQuery:
     """Call ``handle`` with what has arrived in the raw tables, per feed. It is not called for nothing."""
-    by_table = {feed.raw_table: feed for feed in feeds}
-    key = F.coalesce(*(F.when(F.col("table_name") == feed.raw_table, blank_to_null(feed.key)) for feed in feeds))
 
     def split(batch: DataFrame, label: str) -> None:
-        # Spark can neither prune a micro-batch nor tell its size, and the steps read it many times.
-        stored = materialize(batch, partition_by=["table_name"], spark=warehouse.spark)
-        keys = stored.select("table_name", "_loaded_at", key.alias("key"))
-        sizes = keys.groupBy("table_name").agg(
-            F.count_distinct("_loaded_at"), F.min("_loaded_at"), F.max("_loaded_at"), F.min("key"), F.max("key")
-        )
-        arrivals = {}
-        for table_name, *figures in sizes.collect():
-            feed = by_table[table_name]
-            raw = stored.where(F.col("table_name") == table_name).selectExpr(*feed.raw_schema)
-            arrivals[feed] = Arrival(feed, raw, label, *figures)
-        if arrivals:
+        if arrivals := arrivals_in(batch, warehouse.spark, label):
             handle(arrivals)
 
-    return follow(raw_stream(warehouse, feeds), warehouse.checkpoint(name), split, every)
+    outlines = union_all(outline(warehouse.raw(feed).stream(), feed) for feed in feeds)
+    return follow(outlines, warehouse.checkpoint(name), split, every)

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spokehouse.feeds import FEEDS, Feed
 from spokehouse.functions.times import utc_now
 from spokehouse.jobs.raw_layer import log_load, not_yet_loaded, rows_per_file, store_delivery
-from spokehouse.layers.audit import LOADER, Caller
+from spokehouse.layers.audit import SESSION_USER, Caller
 from spokehouse.sources.landing import Landing
 from spokehouse.sources.records import Delivery, parse_lines
 from spokehouse.sources.scratch import materialize
@@ -21,13 +20,11 @@ from spokehouse.warehouse import Warehouse
 
 def _without_loaded_files(delivery: Delivery, warehouse: Warehouse) -> Delivery:
     """Leave out the files that the raw tables already hold, which is none unless a batch comes again."""
-
-    def in_range(feed: Feed, raw: DataFrame) -> DataFrame:
-        """Where file names are dated, their range lets the scan skip all older loads."""
-        paths = delivery.lines.where(F.col("feed") == feed.name).agg(F.min("file_path"), F.max("file_path"))
-        return raw.where(F.col("_source_file").between(*map(F.lit, paths.first())))
-
-    loaded = rows_per_file({feed: warehouse.raw(feed).read(partial(in_range, feed)) for feed in FEEDS})
+    extents = delivery.lines.groupBy("feed").agg(F.min("file_path"), F.max("file_path")).collect()
+    # Where file names are dated, their range lets the scan skip all older loads.
+    in_range = {name: F.col("_source_file").between(first, last) for name, first, last in extents}
+    raw = warehouse.raw_tables()
+    loaded = rows_per_file({feed: rows.where(in_range.get(feed.name, F.lit(False))) for feed, rows in raw.items()})
     if loaded.join(delivery.lines.select("file_path").distinct(), "file_path").isEmpty():
         return delivery
     return Delivery(not_yet_loaded(delivery.lines, materialize(loaded)))
@@ -37,7 +34,7 @@ def load_files_as_they_land(
     landing: Landing,
     warehouse: Warehouse,
     every: str | None = REFRESH_INTERVAL,
-    caller: Caller = LOADER,
+    caller: Caller = SESSION_USER,
     clock: Callable[[], datetime] = utc_now,
 ) -> StreamingQuery:
     """Append each new file to its raw table, exactly once, and leave it in place.

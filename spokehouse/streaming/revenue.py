@@ -6,16 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.feeds import RENTALS, Feed, Schema
 from spokehouse.functions.arithmetic import ratio
-from spokehouse.layers.validation import validate
+from spokehouse.layers.validation import RECENCY, validate
+from spokehouse.merging.arrivals import Arrival
 from spokehouse.operators.upsert import with_stored
-from spokehouse.sources.tables import KeyedTable
-from spokehouse.streaming.batches import REFRESH_INTERVAL, Arrival, follow_raw
+from spokehouse.sources.tables import AppendTable, PartitionedTable, Partitioning, by_day
+from spokehouse.streaming.batches import REFRESH_INTERVAL, follow_raw
 from spokehouse.warehouse import Warehouse
 
 _KEY = RENTALS.key
 _GROUP = ["start_date", "channel"]
 _SALE = "struct<start_date: date, channel: string, price: decimal(10,2)>"
-_LEDGER: Schema = {_KEY: "string", "_loaded_at": "timestamp_ntz", "sale": _SALE, "withdrawn": _SALE}
+_LEDGER: Schema = {_KEY: "string", **RECENCY, "sale": _SALE}
 _TOTALS: Schema = {
     "start_date": "date",
     "channel": "string",
@@ -25,21 +26,23 @@ _TOTALS: Schema = {
 }
 
 
-def channel_revenue(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse.spark, f"{warehouse.root}/analytics/channel_revenue", _TOTALS, _GROUP)
+def channel_revenue(warehouse: Warehouse) -> PartitionedTable:
+    by_year = Partitioning("start_year", "int", "year(start_date)")
+    return PartitionedTable(warehouse.spark, f"{warehouse.root}/analytics/channel_revenue", _TOTALS, _GROUP, by_year)
 
 
-def _ledger(warehouse: Warehouse) -> KeyedTable:
-    """Per rental, the ``sale`` that it counts as now, if any, and the one that its last change withdrew."""
-    return KeyedTable(warehouse.spark, f"{warehouse.root}/analytics/revenue_ledger", _LEDGER, [_KEY])
+def _ledger(warehouse: Warehouse) -> PartitionedTable:
+    """Per rental, the ``sale`` that it counts as now, if any."""
+    path = f"{warehouse.root}/analytics/revenue_ledger"
+    return PartitionedTable(warehouse.spark, path, _LEDGER, [_KEY], by_day("sale_date", "sale.start_date"))
 
 
-def _ledger_changes(arrival: Arrival, ledger: KeyedTable) -> DataFrame:
+def _ledger_changes(arrival: Arrival, ledger: PartitionedTable) -> DataFrame:
     counts = F.expr("is_valid_record AND start_time IS NOT NULL AND price IS NOT NULL")
     sale = F.struct(F.col("start_time").cast("date").alias("start_date"), F.upper("channel").alias("channel"), "price")
     records = validate(arrival.raw, RENTALS, F.col("_loaded_at")).withColumn("sale", F.when(counts, sale))
-    matched = with_stored(records, ledger.read(arrival.resent), [_KEY], ["_loaded_at", "sale"])
-    news = matched.where("_stored IS NULL OR _loaded_at > _stored._loaded_at")
+    matched = with_stored(records, arrival.resent(ledger.read()), [_KEY], ["_recency", "sale"])
+    news = matched.where("_stored IS NULL OR _recency > _stored._recency")
     return news.withColumn("withdrawn", F.col("_stored.sale"))
 
 
@@ -56,10 +59,19 @@ def _adjusted(totals: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def adjust_channel_revenue(warehouse: Warehouse, arrival: Arrival) -> None:
-    """Add the batch's sales to the totals and take back those they replace. History is not summed again."""
-    ledger, totals = _ledger(warehouse), channel_revenue(warehouse)
-    changes = ledger.patch(_ledger_changes(arrival, ledger), arrival.label)
-    totals.replace(_adjusted(totals.read(), changes), arrival.label)
+    """Add the batch's sales to the totals and take back those they replace. History is not summed again.
+
+    Adding twice would count twice, so the outcome is logged under the batch's label before either table changes.
+    """
+
+    def logged(name: str, rows: DataFrame, schema: Schema) -> DataFrame:
+        return AppendTable(warehouse.spark, f"{warehouse.root}/changes/{name}", schema).append(rows, arrival.label)
+
+    ledger, totals = _ledger(warehouse).resume(), channel_revenue(warehouse).resume()
+    changes = logged("sales", _ledger_changes(arrival, ledger), _LEDGER | {"withdrawn": _SALE})
+    adjusted = logged("revenue_totals", _adjusted(totals.read(), changes), _TOTALS)
+    ledger.upsert(changes, ledger.partitions_of(changes.selectExpr("explode(array(sale, withdrawn)) AS sale")))
+    totals.overwrite(adjusted)
 
 
 def maintain_channel_revenue(warehouse: Warehouse, every: str | None = REFRESH_INTERVAL) -> StreamingQuery:

@@ -4,15 +4,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.feeds import FEEDS, RENTALS, Feed
-from spokehouse.layers.anomalies import scored_schema
+from spokehouse.feeds import FEEDS, RENTALS, Feed, Schema
+from spokehouse.layers.anomalies import SITE_SCHEMA, scored_schema
 from spokehouse.layers.audit import AUDIT_SCHEMA
-from spokehouse.layers.dimensions import DIMENSIONS, Dimension, current_versions
+from spokehouse.layers.dimensions import DIMENSIONS, Dimension
 from spokehouse.layers.facts import FACT_SCHEMA
 from spokehouse.layers.star import Star
 from spokehouse.layers.validation import record_schema
 from spokehouse.sources.records import PAYLOAD_SCHEMA, REJECT_SCHEMA
-from spokehouse.sources.tables import AppendTable, KeyedTable
+from spokehouse.sources.tables import NULL_PARTITION, AppendTable, PartitionedTable, Partitioning, by_day
+
+BY_START_DATE = by_day("start_date", "start_time")
+
+_RAW_FILE: Schema = {
+    "feed": "string",
+    "uri": "string",
+    "stored_bytes": "bigint",
+    "modified_at": "timestamp",
+    "run_time": "timestamp_ntz",
+}
 
 
 @dataclass(frozen=True)
@@ -25,6 +35,12 @@ class Warehouse:
     def raw(self, feed: Feed) -> AppendTable:
         return AppendTable(self.spark, f"{self.root}/raw/{feed.raw_table}.parquet", feed.raw_schema)
 
+    def raw_folder(self) -> str:
+        """The raw layer as a folder of input tables, all four of which then exist."""
+        for feed in FEEDS:
+            self.raw(feed).folder.create()
+        return f"{self.root}/raw"
+
     def rejects(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.root}/raw/rejected_lines.parquet", REJECT_SCHEMA)
 
@@ -34,20 +50,43 @@ class Warehouse:
     def audit_log(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.root}/audit/audit_log.parquet", AUDIT_SCHEMA)
 
-    def validated(self, feed: Feed) -> KeyedTable:
-        schema, sort_by = (scored_schema(), "start_time") if feed is RENTALS else (record_schema(feed), None)
-        return KeyedTable(self.spark, f"{self.root}/validated/val_{feed.name}", schema, [feed.key], sort_by)
+    def validated(self, feed: Feed) -> PartitionedTable:
+        by_validity = Partitioning("is_valid", "boolean", "is_valid_record")
+        schema, by = (scored_schema(), BY_START_DATE) if feed is RENTALS else (record_schema(feed), by_validity)
+        return PartitionedTable(self.spark, f"{self.root}/validated/val_{feed.name}", schema, [feed.key], by)
+
+    def station_sites(self) -> AppendTable:
+        """The typed places of all station rows that a stream has seen."""
+        return AppendTable(self.spark, f"{self.root}/validated/station_sites", SITE_SCHEMA)
 
-    def dimension(self, dimension: Dimension) -> KeyedTable:
-        keys = [dimension.feed.key, "valid_from"]
-        return KeyedTable(self.spark, f"{self.root}/curated/{dimension.name}", dimension.schema, keys)
+    def dimension(self, dimension: Dimension) -> PartitionedTable:
+        """The open versions make up the partition without a closing date."""
+        keys, by = [dimension.feed.key, "valid_from"], by_day("closed_on", "valid_to")
+        return PartitionedTable(self.spark, f"{self.root}/curated/{dimension.name}", dimension.schema, keys, by)
 
-    def facts(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/curated/fact_rentals", FACT_SCHEMA, [RENTALS.key], "start_time")
+    def facts(self) -> PartitionedTable:
+        path = f"{self.root}/curated/fact_rentals"
+        return PartitionedTable(self.spark, path, FACT_SCHEMA, [RENTALS.key], BY_START_DATE)
 
-    def keyed_tables(self) -> list[KeyedTable]:
+    def keyed_tables(self) -> list[PartitionedTable]:
         return [*map(self.validated, FEEDS), *map(self.dimension, DIMENSIONS), self.facts()]
 
+    def rental_changes(self) -> AppendTable:
+        """Per refresh, the new, corrected and rescored records, with the start times under which each was stored.
+
+        A row that is no record was admitted, but superseded within the refresh by one that was not.
+        """
+        notes = {"is_record": "boolean", "_created_at": "timestamp_ntz", "former_starts": "array<timestamp_ntz>"}
+        return AppendTable(self.spark, f"{self.root}/changes/rentals", scored_schema() | notes)
+
+    def claimed_files(self) -> AppendTable:
+        """The raw files that each incremental batch run set out to merge."""
+        return AppendTable(self.spark, f"{self.root}/changes/claimed_files", _RAW_FILE)
+
+    def taken_files(self) -> AppendTable:
+        """The raw files that finished batch runs have merged."""
+        return AppendTable(self.spark, f"{self.root}/audit/taken_files.parquet", _RAW_FILE)
+
     def checkpoint(self, stream: str) -> str:
         return f"{self.root}/checkpoints/{stream}"
 
@@ -62,8 +101,9 @@ class Warehouse:
         return {name: table.read() for name, table in tables.items()}
 
     def current_versions(self) -> dict[Dimension, DataFrame]:
-        return {dimension: current_versions(self.dimension(dimension).read()) for dimension in DIMENSIONS}
+        return {dimension: self.dimension(dimension).read([NULL_PARTITION]) for dimension in DIMENSIONS}
 
     def star(self) -> Star:
+        """The facts come with ``start_date``, a filter on which spares the scan all other days."""
         dimensions = {dimension.name: self.dimension(dimension).read() for dimension in DIMENSIONS}
-        return Star(**dimensions, fact_rentals=self.facts().read())
+        return Star(**dimensions, fact_rentals=self.facts().scan())

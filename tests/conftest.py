@@ -2,12 +2,13 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from spokehouse.session import build_session
 from spokehouse.sources.folders import Location
 from spokehouse.warehouse import Warehouse
 from tests.awkward import write_awkward_inputs
+from tests.support import final_plan
 
 
 @pytest.fixture(scope="session")
@@ -45,12 +46,6 @@ def many_tasks(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
-@pytest.fixture
-def large_tables(monkeypatch):
-    """Has even tiny stored tables read the way that large ones are."""
-    monkeypatch.setattr("spokehouse.sources.tables.SMALL_TABLE_BYTES", 0)
-
-
 @pytest.fixture(scope="session")
 def data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -87,3 +82,17 @@ def fail_once(monkeypatch):
 
     monkeypatch.setattr(Location, "move_to", move_or_fail)
     return lambda *tables: doomed.update(tables)
+
+
+@pytest.fixture
+def written_plans(monkeypatch, configure) -> list[str]:
+    """Collects the physical plan of everything that is written as Parquet."""
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(final_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans

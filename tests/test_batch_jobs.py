@@ -10,15 +10,16 @@ from spokehouse.feeds import BIKES, FEEDS, RENTALS
 from spokehouse.jobs import batch, raw_layer
 from spokehouse.jobs.curated_layer import apply_loads
 from spokehouse.jobs.validated_layer import merge_new_rows
+from spokehouse.layers.anomalies import Policy
 from spokehouse.layers.audit import Caller
 from spokehouse.layers.dimensions import DIM_BIKES, STAMPS
 from spokehouse.layers.star import VIEWS
-from spokehouse.layers.validation import record_schema
+from spokehouse.layers.validation import RECENCY, record_schema
 from spokehouse.layers.verification import integrity_violations
 from spokehouse.sources.archive import restore
 from spokehouse.sources.inputs import Inputs
 from spokehouse.sources.landing import Landing
-from spokehouse.sources.tables import KeyedTable
+from spokehouse.sources.tables import PartitionedTable, by_day
 from tests.support import NOW, assert_same_rows, bag, day, defined, land, raw_frame, write_inputs
 
 
@@ -35,7 +36,7 @@ def test_each_file_is_loaded_once_even_after_a_stop(spark, tmp_path, warehouse,
         raw_layer.load_raw_layer(landing, warehouse, day(1))
     raw_layer.load_raw_layer(landing, warehouse, day(1))
     land(tmp_path / "landing", {"bikes/master/a.csv": "header\nCHANGED", "bikes/incremental/b.csv.gz": "header\nB2"})
-    report = raw_layer.load_raw_layer(landing, warehouse, day(2), Caller("night_shift", "OPS"))
+    report = raw_layer.load_raw_layer(landing, warehouse, day(2), Caller("night_shift", "OPS"), files_per_delivery=1)
 
     assert ("raw_bikes", 2, 1, 2, 1, 0, 3) in bag(report)
     bikes = warehouse.raw(BIKES).read().select("bike_id", "_loaded_at")
@@ -43,10 +44,16 @@ def test_each_file_is_loaded_once_even_after_a_stop(spark, tmp_path, warehouse,
     assert (warehouse.raw(RENTALS).read().count(), warehouse.rejects().read().count()) == (1, 2)
     log = sorted(warehouse.audit_log().read().collect())
     assert [entry.log_id for entry in log] == list(range(1, 9))
-    assert [entry.executed_by for entry in log] == ["loader"] * 4 + ["night_shift"] * 4
+    assert [entry.executed_by for entry in log] == [spark.sparkContext.sparkUser()] * 4 + ["night_shift"] * 4
     assert [entry.rows_affected for entry in log if entry.target_table == "raw_bikes"] == [2, 3]
 
 
+def test_files_that_spark_cannot_list_are_reported(spark, tmp_path, warehouse, caplog):
+    files = dict.fromkeys(["bikes/a.csv", "bikes/_b.csv", "bikes/.c.csv", "bikes/_late/d.csv"], "header\nB1\n")
+    raw_layer.load_raw_layer(Landing(spark, land(tmp_path / "landing", files)), warehouse, day(1))
+    assert "30 bytes" in caplog.text
+
+
 def test_files_reach_the_kpis_through_stops_and_a_repeat(spark, data, tmp_path, warehouse, fail_once):
     source = str(data / "sf0.01")
     for feed in FEEDS:
@@ -117,8 +124,51 @@ def test_a_later_run_repoints_facts_and_publishes_the_views(spark, tmp_path, war
     }
 
 
+def test_refreshes_merge_only_new_rows_strictly_and_through_a_stop(spark, warehouse, fail_once):
+    def arrive(load, **rentals):
+        fields = ("start_time", "end_time", "price")
+        rows = [{"load": load, "rental_id": key, **dict(zip(fields, values))} for key, values in rentals.items()]
+        warehouse.raw(RENTALS).append(raw_frame(spark, RENTALS, [{**row, "distance_km": "1"} for row in rows]))
+
+    def refresh(on):
+        batch.refresh_star_schema(spark, warehouse.raw_folder(), warehouse.root, day(on), policy=strict)
+
+    strict, sound = Policy(strict=True), ("2025-01-05", "2025-01-06", "10")
+    arrive(1, kept=sound, spoiled=sound, mended=sound, unfinished=("2025-01-05", None, "10"))
+    batch.full_run(Inputs(spark, warehouse.raw_folder()), warehouse, day(3), strict)
+    arrive(2, unfinished=sound, spoiled=("2025-01-05", "2025-01-06", "-1"), mended=("2025-01-20", None, "20"))
+    fail_once("fact_rentals")
+    with pytest.raises(OSError, match="stopped"):
+        refresh(on=4)
+    arrive(5, mended=("2025-01-28", "2025-01-29", "30"))
+    refresh(on=6)
+    refresh(on=7)
+
+    assert_same_rows(
+        warehouse.facts().read().select("rental_id", "price", "_created_at", "_updated_at"),
+        [
+            ("kept", 10, day(3), day(3)),
+            ("spoiled", 10, day(3), day(3)),
+            ("unfinished", 10, day(4), day(4)),
+            ("mended", 30, day(3), day(6)),
+        ],
+    )
+    log = warehouse.audit_log().read().select("executed_at", "rows_affected", "executed_by")
+    assert_same_rows(log, [(day(n), rows, spark.sparkContext.sparkUser()) for n, rows in [(1, 4), (2, 7), (5, 8)]])
+
+    arrive(8, kept=("2025-01-05", "2025-01-06", "60"), unseen=sound)
+    assert_same_rows(
+        batch.reconcile_facts(spark, warehouse.raw_folder(), warehouse.root, strict),
+        [
+            ("spoiled", "STALE", None, 10, None, 0, None),
+            ("unseen", "MISSING", None, None, 10, None, 0),
+            ("kept", "DIFFERENT", "price,revenue_bucket", 10, 60, 0, 0),
+        ],
+    )
+
+
 def test_merging_the_same_rows_again_changes_nothing(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), record_schema(BIKES), ["bike_id"])
+    table = PartitionedTable(spark, str(tmp_path), record_schema(BIKES), ["bike_id"], by_day("day", "_validated_at"))
     merge_new_rows(raw_frame(spark, BIKES, [{"bike_id": "B", "status": "active"}]), BIKES, table, day(1))
     resent = raw_frame(spark, BIKES, [{"bike_id": "B", "load": 2, "_source_file": "later.csv", "_row_number": 9}])
     for _ in range(2):
@@ -135,7 +185,7 @@ def test_history_is_the_same_when_built_in_steps_and_keeps_its_keys(spark, awkwa
     complete = table.read().collect()
 
     expected = defined(awkward_inputs, "dim_bikes").select("* EXCLUDE (sk_bike)").fetchall()
-    assert_same_rows(table.read().drop("sk_bike", *STAMPS), expected)
+    assert_same_rows(table.read().drop("sk_bike", *STAMPS, *RECENCY), expected)
     assert early_keys <= bag(table.read().select("sk_bike", *table.keys))
     assert sorted(version.sk_bike for version in complete) == list(range(1, len(complete) + 1))
     apply_loads(table, DIM_BIKES, raw)

@@ -17,7 +17,6 @@ def test_loading_streaming_and_reading_as_a_login(spark, data, tmp_path, capsys)
 
     main(["load", landing, warehouse, "--at", "2025-03-01"])
     main(["stream", warehouse, "--drain"])
-    main(["compact", warehouse])
     statement = "SELECT rental_id, customer_name, email FROM rentals_full"
     main(["sql", warehouse, statement, "--view-as", "insight_korvo", str(data / "sf0.001"), "--output", output])
     assert_same_rows(spark.read.parquet(output), [("R1", "Ana Example", "a****@example.org")])

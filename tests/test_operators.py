@@ -1,5 +1,6 @@
 """The generic operators against brute force, on random rows that are spread over several tasks."""
 
+from datetime import datetime, timedelta
 from itertools import accumulate, pairwise
 from math import asin, cos, floor, radians, sin, sqrt
 from random import Random
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.operators.components import connected_components
-from spokehouse.operators.geofence import near_any_site
+from spokehouse.operators.geofence import cell_coverage, near_any_site
 from spokehouse.operators.history import History, version_changes, with_version_at
 from spokehouse.operators.nearest import nearest_site
 from spokehouse.operators.random_walk import stationary_shares
@@ -66,11 +67,16 @@ def test_running_totals_carry_over_stretches(spark):
     assert_same_rows(running_total(frame(spark, "k string, t long, v long", rows), ["k"], "t", "v", "s", 9), expected)
 
 
-@pytest.mark.parametrize(("null_safe", "per_pass"), [(False, 10), (True, 10), (False, 4)])
-def test_versions_equal_applying_updates_one_at_a_time(spark, null_safe, per_pass):
+def minute(number):
+    return None if number is None else datetime(2025, 1, 1) + timedelta(minutes=number)
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_versions_equal_applying_updates_one_at_a_time_even_if_a_key_has_20_000(spark, null_safe):
     random = Random(5)
     slots = [(key, time) for key in range(40) for time in range(10) if random.random() < 0.8]
     updates = [(*slot, *random.choices([1, 1, 2, None], k=2)) for slot in slots]
+    updates += [(40, time, random.randrange(5), random.choice([1, 2, None])) for time in range(20_000)]
     opened = {}
     for key, time, *values in updates:
         versions = opened.setdefault(key, [])
@@ -78,35 +84,41 @@ def test_versions_equal_applying_updates_one_at_a_time(spark, null_safe, per_pas
         if not versions or any(new != old and (null_safe or None not in (new, old)) for new, old in pairs):
             versions.append((time, *values))
     expected = [
-        (key, *version, following[0], following[0] is None)
+        (key, *version, minute(version[0]), minute(following[0]), following[0] is None)
         for key, versions in opened.items()
         for version, following in pairwise([*versions, (None,)])
     ]
-    columns = "k int, valid_from int, a int, b int"
-    nothing = frame(spark, f"{columns}, valid_to int, is_current boolean", [])
-    changes = version_changes(nothing, frame(spark, columns, updates), "k", ["a", "b"], 10, null_safe, per_pass)
-    assert_same_rows(changes, expected)
-
-
-@pytest.mark.parametrize("per_pass", [3, 2])
-def test_only_changed_versions_are_returned_and_old_updates_are_ignored(spark, per_pass):
-    stored = [(10, 1, 5, "a", None, True), (20, 2, 5, "a", None, True), (30, 3, 5, "a", None, True)]
-    current = frame(spark, "sk int, k int, valid_from int, v string, valid_to int, is_current boolean", stored)
-    updates = frame(spark, "k int, valid_from int, v string", [(1, 6, "b"), (2, 4, "b"), (2, 5, "b"), (2, 6, "a")])
-    changes = version_changes(current, updates, "k", ["v"], most_per_key=3, per_pass=per_pass)
-    assert_same_rows(changes, [(10, 1, 5, "a", 6, False), (None, 1, 6, "b", None, True)])
+    columns = "k int, turn int, a int, b int, valid_from timestamp_ntz"
+    nothing = frame(spark, f"{columns}, valid_to timestamp_ntz, is_current boolean", [])
+    stamped = frame(spark, columns, [(*update, minute(update[1])) for update in updates])
+    assert_same_rows(version_changes(nothing, stamped, "k", ["a", "b"], "turn", null_safe), expected)
+
+
+def test_old_updates_are_ignored_and_late_ones_follow_the_version_in_force(spark):
+    columns, tick = "k int, turn int, v string, valid_from timestamp_ntz", timedelta(microseconds=1)
+    stored = [(10 * key, key, 5, "a", minute(5), None, True) for key in (1, 2, 3, 4)]
+    current = frame(spark, f"sk int, {columns}, valid_to timestamp_ntz, is_current boolean", stored)
+    updates = [(1, 6, "b", 6), (2, 4, "b", 9), (2, 5, "b", 9), (2, 6, "a", 9), (3, 6, "b", 1), (3, 7, "c", 2)]
+    stamped = frame(spark, columns, [(*update, minute(time)) for *update, time in updates])
+    expected = [
+        (10, 1, 5, "a", minute(5), minute(6), False),
+        (None, 1, 6, "b", minute(6), None, True),
+        (30, 3, 5, "a", minute(5), minute(5) + tick, False),
+        (None, 3, 6, "b", minute(5) + tick, minute(5) + 2 * tick, False),
+        (None, 3, 7, "c", minute(5) + 2 * tick, None, True),
+    ]
+    assert_same_rows(version_changes(current, stamped, "k", ["v"], "turn"), expected)
 
 
-@pytest.mark.parametrize("fan_out", [2, 7])
 @pytest.mark.parametrize("backdate", [False, True])
-def test_version_periods_are_closed_at_the_start_and_open_at_the_end(spark, backdate, fan_out):
+def test_version_periods_are_closed_at_the_start_and_open_at_the_end(spark, backdate):
     starts = [5, 8, 9, 12, 15, 16, 19]
     versions = frame(spark, "id int, valid_from int, valid_to int", [(1, *span) for span in pairwise([*starts, None])])
     before_all = starts[0] if backdate else None
     expected = [(1, time, max((s for s in starts if s <= time), default=before_all)) for time in range(22)]
     expected += [(1, None, None), (2, 6, None)]
-    events, history = frame(spark, "k int, t int", [row[:2] for row in expected]), History(versions, "id", 7)
-    assert_same_rows(with_version_at(events, history, "k", "t", {"since": "valid_from"}, backdate, fan_out), expected)
+    events, history = frame(spark, "k int, t int", [row[:2] for row in expected]), History(versions, "id")
+    assert_same_rows(with_version_at(events, history, "k", "t", {"since": "valid_from"}, backdate), expected)
 
 
 def test_box_proximity_equals_comparing_every_pair(spark):
@@ -121,7 +133,7 @@ def test_box_proximity_equals_comparing_every_pair(spark):
 
     known = frame(spark, "y long, x long, since int", [*sites, (None, 0, 0), (0, None, 0)])
     asking = frame(spark, "a long, b long, t int", [*points, (None, 0, 2)])
-    found = near_any_site(asking, F.col("a"), F.col("b"), F.col("t"), known, reach, "near")
+    found = near_any_site(asking, F.col("a"), F.col("b"), F.col("t"), cell_coverage(known, reach), reach, "near")
     assert_same_rows(found, [*((*point, is_near(*point)) for point in points), (None, 0, 2, False)])
 
 

@@ -5,13 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.operators.geofence import cell_coverage
-from spokehouse.operators.joins import lookup, prefilter
+from spokehouse.operators.geofence import cell_coverage, near_any_site
+from spokehouse.operators.joins import lookup
 from spokehouse.operators.latest import latest_per_key
 from spokehouse.plans.anomalies.queries import flag_ultra_short_trip
 from spokehouse.plans.context import snapshot
-from spokehouse.plans.validation.queries import table_changes
-from spokehouse.sources.tables import KeyedTable
+from spokehouse.plans.kpis.queries import kpi1_anomaly_score, kpi3_rider_engagement
+from spokehouse.plans.validation.queries import table_changes, validate_rentals
 from tests.support import final_plan
 
 
@@ -41,18 +41,19 @@ def test_copies_of_a_key_are_dropped_before_the_shuffle(spark):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-@pytest.mark.parametrize(("words", "most_kept"), [(1 << 20, 1_010), (128, 6_000), (1, 100_000)])
-def test_a_prefilter_loses_no_match_however_full_it_is(spark, words, most_kept):
-    kept = {row.id for row in prefilter(spark.range(100_000), spark.range(0, 100_000, 100), words).collect()}
-    assert kept >= set(range(0, 100_000, 100)) and len(kept) <= most_kept
+@pytest.mark.parametrize("query", [validate_rentals, kpi1_anomaly_score, kpi3_rider_engagement])
+def test_the_raw_rentals_are_scanned_once(spark, data, written_plans, query):
+    result = query(spark, str(data / "sf0.001"))
+    assert len(re.findall(r"FileScan.*raw_rentals", "\n".join([*written_plans, final_plan(result)]))) == 1
 
 
-def test_a_stored_table_is_prefiltered_before_it_is_shuffled(spark, tmp_path, nothing_is_small, large_tables):
-    table = KeyedTable(spark, str(tmp_path), {"id": "bigint"}, ["id"])
-    table.replace(spark.range(100))
-    table.patch(spark.range(10))
-    plan = final_plan(table.read(lambda stored: prefilter(stored, spark.range(3))))
-    assert plan.index("LeftAnti") < plan.index("Exchange") < plan.index("LeftSemi") < plan.index("FileScan")
+@pytest.mark.parametrize(("site_count", "is_broadcast"), [(10, True), (5_000, False)])
+def test_the_geofence_is_broadcast_only_if_its_cells_are_few(spark, configure, site_count, is_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "200k"})
+    sites = spark.range(site_count).selectExpr("bigint(hash(id)) AS y", "bigint(hash(-id)) AS x", "0 AS since")
+    asking, here = spark.range(10**9), F.col("id")
+    found = near_any_site(asking, here, here, F.lit(0), cell_coverage(sites, 5000), 5000, "near")
+    assert ("Broadcast" in final_plan(found)) == is_broadcast
 
 
 def test_the_wide_view_forces_no_broadcast_and_no_single_task(spark, data, nothing_is_small):

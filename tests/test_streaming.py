@@ -1,6 +1,7 @@
 """The streaming jobs under other groupings, stops and repeated deliveries. Rows are made up for the tests."""
 
-from datetime import datetime
+import re
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,18 +10,17 @@ from spokehouse.feeds import BIKES, FEEDS, RENTALS
 from spokehouse.jobs import batch
 from spokehouse.jobs.raw_layer import append_raw_rows
 from spokehouse.layers.dimensions import DIMENSIONS, STAMPS
+from spokehouse.layers.validation import RECENCY
 from spokehouse.layers.verification import integrity_violations
 from spokehouse.plans.streams import queries
 from spokehouse.sources.inputs import Inputs
 from spokehouse.sources.landing import Landing
 from spokehouse.streaming.ingestion import load_files_as_they_land
+from spokehouse.streaming.maintenance import maintain_star_schema
 from spokehouse.streaming.replay import deliveries
 from spokehouse.streaming.revenue import channel_revenue, maintain_channel_revenue
-from spokehouse.streaming.star_schema import maintain_star_schema
 from tests.support import assert_same_rows, bag, day, defined, land, raw_frame
 
-pytestmark = pytest.mark.usefixtures("large_tables")
-
 
 def drain(job, *arguments):
     job(*arguments, every=None).awaitTermination()
@@ -53,7 +53,8 @@ def test_the_star_schema_survives_a_stop_within_a_batch_and_a_repeated_delivery(
     assert_same_rows(warehouse.validated(RENTALS).read().select(rentals.columns), rentals.fetchall())
     for dimension in DIMENSIONS:
         versions = defined(awkward_inputs, dimension.name).select(f"* EXCLUDE ({dimension.surrogate_key})").fetchall()
-        assert_same_rows(warehouse.dimension(dimension).read().drop(dimension.surrogate_key, *STAMPS), versions)
+        stored = warehouse.dimension(dimension).read()
+        assert_same_rows(stored.drop(dimension.surrogate_key, *STAMPS, *RECENCY), versions)
     scores = rentals.filter("is_valid_record").select("rental_id, flag_device_reuse, anomaly_score")
     assert bag(scores.fetchall()) <= bag(warehouse.facts().read().select(scores.columns))
     assert integrity_violations(warehouse.star()).where("violations > 0").collect() == []
@@ -64,7 +65,7 @@ def test_the_star_schema_survives_a_stop_within_a_batch_and_a_repeated_delivery(
     assert [bag(table.read()) for table in warehouse.keyed_tables()] == stored
 
 
-def test_a_stream_takes_over_from_a_batch_run_and_writes_only_what_changes(spark, warehouse):
+def test_a_stream_takes_over_from_a_batch_run_and_touches_only_what_changes(spark, warehouse, written_plans):
     def arrive(load, *rentals):
         fields = ("rental_id", "user_id", "device_info", "start_time")
         rows = [{"load": load, "bike_id": "B", **dict(zip(fields, rental))} for rental in rentals]
@@ -86,9 +87,39 @@ def test_a_stream_takes_over_from_a_batch_run_and_writes_only_what_changes(spark
     assert facts_written_on(3) == {"late": (1, 2), "old": (1, 2)}
 
     arrive(4, ("late", "B", "another phone", "2025-01-10 10:00"))
+    written_plans.clear()
     drain(maintain_star_schema, warehouse)
     assert facts_written_on(4) == {"late": (0, 2), "old": (0, 2)}
 
+    def scans_of(table):
+        return re.findall(rf"FileScan.*/{table}.*", "\n".join(written_plans))
+
+    by_day, by_id = r"PartitionFilters: \[[^]]*2025-01-10", r"GreaterThanOrEqual\(rental_id,late\)"
+    assert scans_of("fact_rentals") and all(re.search(by_day, scan) for scan in scans_of("fact_rentals"))
+    assert all(re.search(f"{by_day}|{by_id}", scan) for scan in scans_of("val_rentals"))
+    assert not scans_of("raw_stations")
+
+
+def test_corrections_count_although_stamped_before_a_batch_run_or_split_over_two_appends(spark, warehouse):
+    def arrive(load, file, status, start, price):
+        lineage = {"load": load, "_source_file": file, "bike_id": "B"}
+        warehouse.raw(BIKES).append(raw_frame(spark, BIKES, [{**lineage, "status": status}]))
+        rental = {**lineage, "rental_id": "R", "start_time": start, "price": price}
+        warehouse.raw(RENTALS).append(raw_frame(spark, RENTALS, [rental]))
+
+    run_time, tick = day(2) + timedelta(minutes=1), timedelta(microseconds=1)
+    arrive(1, "a.csv", "active", "2025-01-10", "10")
+    batch.refresh_tables(warehouse.raw_tables(), warehouse, run_time)
+    for version, correction in [(2, ("a.csv", "repair", "2025-01-20", "99")), (3, ("b.csv", "lost", None, "77"))]:
+        arrive(2, *correction)
+        drain(maintain_star_schema, warehouse)
+        assert_same_rows(warehouse.validated(RENTALS).read().select("price"), [(int(correction[-1]),)])
+        assert_same_rows(warehouse.facts().read().select("price", "sk_bike_start"), [(int(correction[-1]), version)])
+
+    assert_same_rows(warehouse.validated(BIKES).read().select("status", "_loaded_at"), [("LOST", day(1))])
+    history = [("ACTIVE", run_time), ("REPAIR", run_time + tick), ("LOST", run_time + 2 * tick)]
+    assert_same_rows(warehouse.star().dim_bikes.select("status", "valid_from"), history)
+
 
 def test_nothing_is_written_while_nothing_arrives(warehouse):
     running = maintain_star_schema(warehouse, every="100 milliseconds")

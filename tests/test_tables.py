@@ -1,15 +1,15 @@
 """Stored tables and scratch space."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import DataFrameWriter
-from pyspark.sql import functions as F
 
+from spokehouse.sources.folders import Location
 from spokehouse.sources.scratch import materialize, scratch_scope, shared_folder
-from spokehouse.sources.tables import AppendTable, KeyedTable
+from spokehouse.sources.tables import AppendTable, PartitionedTable, by_day
 from tests.support import assert_same_rows, frame
 
 SCHEMA = {"k": "bigint", "v": "string"}
@@ -19,74 +19,57 @@ def rows(spark, *pairs):
     return frame(spark, "k bigint, v string", pairs).coalesce(1)
 
 
-def test_a_labelled_append_happens_once(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path / "odd [name]*"), SCHEMA)
-    assert table.read().collect() == []
-    for label in ("first", "first", None):
-        table.append(rows(spark, (1, "a")), label)
-    assert_same_rows(table.read(), [(1, "a"), (1, "a")])
+def dated_table(spark, folder, *pairs) -> PartitionedTable:
+    table = PartitionedTable(spark, str(folder), SCHEMA, ["k"], by_day("day", "v"))
+    table.upsert(rows(spark, *pairs))
+    return table
 
 
-def test_a_read_does_not_see_later_appends(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), SCHEMA)
+def test_a_labelled_append_happens_once_and_returns_the_rows_of_the_first(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path / "odd [name]*"), SCHEMA)
+    assert table.read().collect() == []
+    table.append(rows(spark, (1, "a")), "first")
     table.append(rows(spark, (1, "a")))
-    before = table.read().groupBy("k").count()
-    table.append(rows(spark, (1, "b")))
-    assert_same_rows(before.union(table.read().groupBy("k").count()), [(1, 1), (1, 2)])
+    assert_same_rows(table.append(rows(spark, (2, "b")), "first"), [(1, "a")])
+    assert_same_rows(table.read(), [(1, "a"), (1, "a")])
 
 
 def test_a_failed_write_leaves_nothing(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"])
-    failing = spark.range(8, numPartitions=8).selectExpr("id AS k", "IF(id = 7, raise_error('lost'), 'a') AS v")
+    table = PartitionedTable(spark, str(tmp_path), SCHEMA, ["k"], by_day("day", "v"))
+    failing = spark.range(8, numPartitions=8).selectExpr("id AS k", "IF(id = 7, raise_error('lost'), '2025') AS v")
     with pytest.raises(Exception, match="lost"):
-        table.replace(failing)
+        table.overwrite(failing)
     assert list(tmp_path.iterdir()) == []
 
 
-def test_a_write_that_was_overtaken_by_another_job_is_refused(spark, tmp_path, monkeypatch):
-    table, write_parquet = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"]), DataFrameWriter.parquet
-
-    def write_slowly(writer, path):
-        monkeypatch.undo()
-        table.patch(rows(spark, (1, "fast")))
-        write_parquet(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", write_slowly)
-    with pytest.raises(RuntimeError, match="Another job"):
-        table.patch(rows(spark, (1, "slow")))
-    assert_same_rows(table.read(), [(1, "fast")])
-
-
-def test_a_repeated_patch_returns_the_rows_of_the_first(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"])
-    table.replace(rows(spark, (1, "a"), (2, "a")))
-    table.patch(rows(spark, (1, "b")), "batch-1")
-    assert_same_rows(table.patch(rows(spark, (2, "c")), "batch-1"), [(1, "b")])
-    assert_same_rows(table.read(), [(1, "b"), (2, "a")])
-
-
-@pytest.mark.parametrize(("base_rows", "is_rewritten"), [(3, True), (5_000, False)])
-def test_patches_are_folded_and_a_large_table_is_not_rewritten_for_them(spark, tmp_path, base_rows, is_rewritten):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], max_patches=2)
-    base = spark.range(base_rows, numPartitions=1).select(F.col("id").alias("k"), F.expr("sha1(string(id)) AS v"))
-    expected = dict(table.replace(base).collect())
-    for number in range(4):
-        change = {0: f"v{number}", -1 - number: None}
-        table.patch(rows(spark, *change.items()))
-        expected |= change
-        assert_same_rows(table.read(), expected.items())
-    assert ("/0000000001-" in table.superseded()[0]) == is_rewritten
-    assert not any(folder.split("/")[-1] in file for file in table.read().inputFiles() for folder in table.superseded())
-
-
-def test_a_filtered_read_does_not_bring_overwritten_rows_back(spark, tmp_path, large_tables):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"])
-    table.replace(rows(spark, (1, "a"), (2, "a"), (3, "b")))
-    table.patch(rows(spark, (1, "b"), (3, "a")))
-    for _ in range(2):
-        assert_same_rows(table.read(lambda stored: stored.where("v = 'a'")), [(2, "a"), (3, "a")])
-        table.compact()
-    assert len(table.superseded()) == 2
+def test_an_upsert_rewrites_only_its_partitions_and_leaves_plain_parquet(spark, tmp_path):
+    table = dated_table(spark, tmp_path, (1, "2025-01-01"), (2, "2025-01-02"), (3, "0001-01-01"), (4, None))
+    untouched = list(tmp_path.glob("day=2025-01-02/*"))
+    changes = rows(spark, (1, "2025-01-01 10:00"), (3, None), (5, "9999-12-31"))
+    table.upsert(changes, table.partitions_of(changes) | {"0001-01-01"})
+
+    expected = [(1, date(2025, 1, 1)), (2, date(2025, 1, 2)), (3, None), (4, None), (5, date.max)]
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select("k", "day"), expected)
+    assert_same_rows(table.read(["2025-01-01"]), [(1, "2025-01-01 10:00")])
+    assert list(tmp_path.glob("day=2025-01-02/*")) == untouched
+    assert list(tmp_path.glob("_replaced/*/day=0001-01-01/*.parquet"))
+
+
+@pytest.mark.parametrize("renames", range(1, 7))
+def test_a_swap_that_stopped_at_any_rename_is_finished_by_the_next_writer(spark, tmp_path, monkeypatch, renames):
+    table, move_to = dated_table(spark, tmp_path, (1, "2025-01-01"), (2, "2025-01-02")), Location.move_to
+    allowed = iter(range(renames))
+
+    def move_or_stop(source, target):
+        if next(allowed, None) is None:
+            raise OSError("stopped")
+        move_to(source, target)
+
+    monkeypatch.setattr(Location, "move_to", move_or_stop)
+    with pytest.raises(OSError, match="stopped"):
+        table.upsert(rows(spark, (1, "2025-01-03")))
+    monkeypatch.undo()
+    assert_same_rows(table.resume().read(), [(1, "2025-01-03"), (2, "2025-01-02")])
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
