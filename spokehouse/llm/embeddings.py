@@ -1,43 +1,84 @@
 """Near-duplicate detection among embeddings, through multi-index Hamming tables over learned binary codes.
 
 Identical vectors become one node. Nodes that share a key in some table are candidates; those whose whole codes
-are close are compared by the cosine of their original vectors. A crowded bucket is split into tiles, which between
-them cover all of its pairs, and a tile returns one row per node rather than its pairs.
+are close are compared by the cosine of their original vectors. A task returns one row per node, never pairs.
+
+A crowded bucket is split into tiles. The crowd is usually a mass of near copies, and those within half the
+threshold's angle of its centre are all linked with each other. Such a clique is counted rather than compared, so
+its cost grows with its size and not with the square of it.
 """
 
 from collections.abc import Callable
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.linking import block_of, union_find, with_tiles
+from spokehouse.llm.linking import stray_tiles, union_find
 from spokehouse.llm.quantisation import Quantiser, rescaled
 from spokehouse.llm.tasks import computed, workspace
 from spokehouse.operators.components import connected_components
-from spokehouse.operators.joins import lookup
+from spokehouse.operators.joins import lookup, union_all
 from spokehouse.sources.scratch import materialize
 
 _USABLE = "forall(embedding, x -> abs(double(x)) < double('inf')) AND exists(embedding, x -> x != 0)"
 
+# Vectors of different lengths never share a bucket.
+_BUCKET = ["length", "table", "key"]
+
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _tiles(nodes: DataFrame, quantiser: Quantiser, block_rows: int) -> DataFrame:
-    """A row for each node and each tile that it is in. Vectors of different lengths never share a bucket."""
-
+def _coded(nodes: DataFrame, quantiser: Quantiser) -> DataFrame:
     def keys(vectors: pa.Array) -> pa.Array:
         return pa.array(list(quantiser.keys(list(vectors.to_numpy(zero_copy_only=False)))), pa.list_(pa.int32()))
 
     code = computed(nodes.sparkSession, F.col("embedding"), lambda: keys, "array<int>")
-    coded = materialize(nodes.drop("least_id").withColumns({"length": F.size("embedding"), "code": code}))
-    entries, bucket = coded.selectExpr("*", "posexplode(code) AS (table, key)"), ["length", "table", "key"]
-    crowds = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / block_rows).alias("blocks")).where("blocks > 1")
-    sized = lookup(entries, materialize(crowds), bucket).fillna({"blocks": 1})
-    return with_tiles(sized.withColumn("block", block_of(F.col("blocks"))), F.col("blocks"))
+    return nodes.drop("least_id").withColumns({"length": F.size("embedding"), "code": code})
+
+
+def _entries(coded: DataFrame) -> DataFrame:
+    return coded.selectExpr("*", "posexplode(code) AS (table, key)")
+
+
+def _dot(one: str, other: str) -> str:
+    return f"aggregate(zip_with({one}, {other}, (x, y) -> x * y), 0D, (total, x) -> total + x)"
+
+
+def _cliques(coded: DataFrame, crowds: DataFrame, threshold: float) -> DataFrame:
+    """The ``node``, ``copies`` and ``clique`` of the vectors that lie close to the centre of a crowd."""
+    gathered = lookup(_entries(coded), crowds, _BUCKET, "inner").groupBy("node").agg(F.min("pivot").alias("clique"))
+    members = materialize(
+        coded.join(gathered, "node")
+        .withColumn("largest", F.expr("greatest(array_max(embedding), -array_min(embedding))"))
+        .withColumn("scaled", F.expr("transform(embedding, x -> double(x) / largest)"))
+        .selectExpr("node", "copies", "clique", "scaled", f"sqrt({_dot('scaled', 'scaled')}) AS norm")
+    )
+    components = members.selectExpr("clique", "norm", "posexplode(scaled) AS (axis, x)")
+    sums = components.groupBy("clique", "axis").agg(F.expr("sum(x / norm) AS x"))
+    centres = sums.groupBy("clique").agg(
+        F.expr("sort_array(collect_list(struct(axis, x))).x AS centre"), F.expr("sqrt(sum(x * x)) AS centre_norm")
+    )
+    half_angle_cosine = sqrt((1 + threshold) / 2) + 1e-9
+    is_close = F.expr(_dot("scaled", "centre")) > F.col("norm") * F.col("centre_norm") * half_angle_cosine
+    return lookup(members, centres, ["clique"], "left_semi", is_close).select("node", "copies", "clique")
+
+
+def _tiles(coded: DataFrame, crowds: DataFrame, cliques: DataFrame, block_rows: int) -> DataFrame:
+    """A row for each node and each tile that it is in. A crowded bucket's largest clique does not meet itself."""
+    entries = _entries(coded.join(cliques.drop("copies"), "node", "left"))
+    one_block = dict.fromkeys(["block", "low", "high"], F.lit(0))
+    roomy = lookup(entries, crowds, _BUCKET, "left_anti").withColumns(one_block)
+    crowded = materialize(lookup(entries, crowds, _BUCKET, "left_semi"))
+    shares = crowded.where("clique IS NOT NULL").groupBy(*_BUCKET, "clique").count()
+    largest = shares.groupBy(*_BUCKET).agg(F.max(F.struct("count", "clique"))["clique"].alias("largest"))
+    roles = {"settled": F.expr("(clique = largest) IS TRUE"), "load": F.lit(1 / block_rows)}
+    tiled = stray_tiles(lookup(crowded, largest, _BUCKET).withColumns(roles), _BUCKET)
+    return roomy.unionByName(tiled.select(*roomy.columns))
 
 
 def _tile_linker(radius: int, threshold: float) -> Callable[[pa.Table], pa.Table]:
@@ -45,6 +86,8 @@ def _tile_linker(radius: int, threshold: float) -> Callable[[pa.Table], pa.Table
         table, low, high = (tile[name][0].as_py() for name in ["table", "low", "high"])
         block, nodes = tile["block"].to_numpy(), tile["node"].to_numpy()
         candidates = nodes[:, None] < nodes if low == high else block[:, None] < block
+        cliques = tile["clique"].fill_null(-1).to_numpy()
+        candidates &= (cliques[:, None] != cliques) | (cliques < 0)
         distances = np.zeros(candidates.shape, np.uint16)
         for number, keys in enumerate(_matrix(tile["code"]).T):
             differing = np.bitwise_count(keys[:, None] ^ keys)
@@ -66,6 +109,18 @@ def _tile_linker(radius: int, threshold: float) -> Callable[[pa.Table], pa.Table
     return link
 
 
+def _links(coded: DataFrame, radius: int, threshold: float, block_rows: int) -> DataFrame:
+    """Rows of a ``node``, a ``root`` that it is connected with, and a part of its number of ``links``."""
+    buckets = _entries(coded).groupBy(*_BUCKET).agg(F.count("*").alias("size"), F.min("node").alias("pivot"))
+    crowds = materialize(buckets.where(F.col("size") > block_rows))
+    cliques = materialize(_cliques(coded, crowds, threshold))
+    totals = cliques.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
+    counted = lookup(cliques, totals, ["clique"]).selectExpr("node", "root", "size - copies AS links")
+    tiles = _tiles(coded, crowds, cliques, block_rows).groupBy(*_BUCKET, "low", "high")
+    compared = tiles.applyInArrow(_tile_linker(radius, threshold), "node bigint, root bigint, links bigint")
+    return union_all([counted, compared])
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.95,
@@ -91,9 +146,7 @@ def near_duplicate_vectors(
         sample = nodes.select("embedding").orderBy(F.xxhash64("embedding")).limit(sample_rows).toArrow()
         quantiser = Quantiser.fit(list(sample[0].to_numpy()) or [np.ones(1)], nodes.count(), threshold, recall)
 
-        tiles = _tiles(nodes, quantiser, block_rows).groupBy("length", "table", "key", "low", "high")
-        link = _tile_linker(quantiser.radius, threshold)
-        found = materialize(tiles.applyInArrow(link, "node bigint, root bigint, links bigint"))
+        found = materialize(_links(materialize(_coded(nodes, quantiser)), quantiser.radius, threshold, block_rows))
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
         placed = nodes.join(connected_components(found.select("node", "root")), "node", "left")
         placed = placed.withColumn("component", F.coalesce("component", "node"))

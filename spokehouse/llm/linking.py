@@ -36,14 +36,24 @@ def union_find(size: int, linked: Test) -> np.ndarray:
     return roots
 
 
-def block_of(blocks: Column) -> Column:
-    """Deals each ``node`` to one of so many blocks."""
+def _block_of(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
-def with_tiles(rows: DataFrame, partners: Column) -> DataFrame:
-    """Repeat each row for the tiles, ``low`` by ``high``, that its ``block`` forms with the first so many blocks."""
-    spread = rows.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+def stray_tiles(members: DataFrame, group: list[str]) -> DataFrame:
+    """Repeat each ``node`` for its tiles, ``low`` by ``high``, which cover all pairs but those of two ``settled`` ones.
+
+    Strays and settled members are dealt into separate blocks, each filling its ``load`` of one ``block``.
+    """
+    settled, strays, others = F.col("settled"), F.col("stray_blocks"), F.col("settled_blocks")
+    counts = members.groupBy(*group).agg(
+        F.ceil(F.sum(F.when(~settled, F.col("load")))).alias("stray_blocks"),
+        F.ceil(F.sum(F.when(settled, F.col("load")).otherwise(0.0))).alias("settled_blocks"),
+    )
+    block = F.when(settled, strays + _block_of(others)).otherwise(_block_of(strays))
+    partners = F.sequence(F.lit(0), F.when(settled, strays).otherwise(strays + others) - 1)
+    placed = lookup(members, counts.where(strays > 0), group, "inner").withColumn("block", block)
+    spread = placed.withColumn("partner", F.explode(partners))
     return spread.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
 
 
@@ -75,7 +85,7 @@ def spanning_links(members: DataFrame, test_for: Callable[[list[bytes]], Test])
     scout = F.col("size").isNotNull() & (F.pmod(F.xxhash64("group", "node"), F.col("size")) < _SCOUTS)
     visited = F.when(F.col("scout"), F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = lookup(members, crowds, ["group"]).withColumn("scout", scout)
-    dealt = dealt.withColumn("block", F.explode(visited.otherwise(F.array(block_of(F.col("blocks"))))))
+    dealt = dealt.withColumn("block", F.explode(visited.otherwise(F.array(_block_of(F.col("blocks"))))))
     first = _forest(dealt.withColumn("tile", F.xxhash64("group", "block")), test_for)
     if crowds.isEmpty():
         return first.select("node", "root")
@@ -86,14 +96,6 @@ def spanning_links(members: DataFrame, test_for: Callable[[list[bytes]], Test])
     settled = following.union(leaders).distinct().withColumn("settled", F.lit(True))
     crowded = lookup(members, crowds, ["group"], "left_semi")
     crowded = materialize(lookup(crowded, settled, ["group", "node"]).fillna({"settled": False}))
-
-    counts = crowded.groupBy("group").agg(
-        F.ceil(F.sum(F.when(~F.col("settled"), F.col("load")))).alias("stray_blocks"),
-        F.ceil(F.sum(F.when(F.col("settled"), F.col("load")).otherwise(0.0))).alias("settled_blocks"),
-    )
-    strays, others = F.col("stray_blocks"), F.col("settled_blocks")
-    block = F.when(F.col("settled"), strays + block_of(others)).otherwise(block_of(strays))
-    placed = lookup(crowded, counts.where(strays > 0), ["group"], "inner").withColumn("block", block)
-    tiled = with_tiles(placed, F.when(F.col("settled"), strays).otherwise(strays + others))
-    tiled = tiled.withColumns({"tile": F.xxhash64("group", "low", "high"), "scout": F.col("settled")})
+    tile = {"tile": F.xxhash64("group", "low", "high"), "scout": F.col("settled")}
+    tiled = stray_tiles(crowded, ["group"]).withColumns(tile)
     return first.union(_forest(tiled, test_for)).select("node", "root")

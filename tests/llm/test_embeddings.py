@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spokehouse.llm import embeddings
 from spokehouse.llm.embeddings import near_duplicate_vectors
 from spokehouse.llm.quantisation import Quantiser, learn_rotation
 from tests.llm.corpus import CLASHING, components, least_id
@@ -28,7 +29,7 @@ def table(spark, rows, element: str = "double"):
 def test_crowds_copies_and_chains_equal_all_pairs(spark):
     draw = np.random.default_rng(0)
     apart = unit(draw.normal(size=(150, 64)))
-    crowd = turned(np.tile(apart[0], (120, 1)), 0.992, draw)
+    crowd = np.vstack([turned(np.tile(apart[0], (60, 1)), cosine, draw) for cosine in (0.997, 0.984)])
     angles = np.arange(8)[:, None] * 0.2
     chain = np.cos(angles) * np.eye(64)[0] + np.sin(angles) * np.eye(64)[1]
     points = np.vstack([apart, crowd, chain, [crowd[0]] * 30, 7 * apart[1:5], turned(apart[5:50], 0.949, draw)])
@@ -40,6 +41,23 @@ def test_crowds_copies_and_chains_equal_all_pairs(spark):
     assert_same_rows(found, [(n, links, least, n == least) for n, links, least in zip(ids, linked.sum(1), first)])
 
 
+def test_a_mass_of_near_copies_costs_linear_work(spark, monkeypatch):
+    draw, tiles, rows_per_entry = np.random.default_rng(4), embeddings._tiles, []
+
+    def measured(coded, *arguments):
+        tiled = tiles(coded, *arguments)
+        rows_per_entry.append(tiled.count() / embeddings._entries(coded).count())
+        return tiled
+
+    monkeypatch.setattr(embeddings, "_tiles", measured)
+    apart = unit(draw.normal(size=(300, 64)))
+    points = np.vstack([turned(np.tile(apart[0], (3000, 1)), 0.995, draw), apart[1:]])
+    found = near_duplicate_vectors(table(spark, enumerate(points.tolist())), sample_rows=300, block_rows=100)
+
+    assert_same_rows(found.groupBy("n_links").agg(F.count_distinct("component_id")), [(2999, 1), (0, 299)])
+    assert rows_per_entry[0] < 2
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, None], [1.0, np.nan], [np.inf, 0.0], [np.inf, 0.0]]
     exactly_at_the_threshold = [[1.0, 0, 0, 0, 0], [19.0, 6, 1, 1, 1]]

@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from spokehouse.llm import definitions, queries
+from spokehouse.llm.__main__ import QUERIES, main
 from spokehouse.llm.tasks import workspace
 from spokehouse.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, documents
@@ -37,24 +38,14 @@ def empty_tables(spark, data, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.bpe_round_trip,
-        queries.embedding_near_dedup,
-        queries.minhash_near_dedup,
-        queries.suffix_array_dedup,
-        queries.sentence_span_dedup,
-        queries.license_scan,
-        queries.source_mix,
-        queries.token_counts,
-        queries.language_id,
-        queries.exact_dedup,
-        corpus_pipeline.run,
-    ],
-)
-def test_empty_tables_give_empty_results(spark, empty_tables, query):
-    assert query(spark, empty_tables).collect() == []
+@pytest.mark.parametrize("query", QUERIES)
+def test_empty_tables_give_empty_results_from_the_command_line(spark, empty_tables, tmp_path, query):
+    main([query.__name__, empty_tables, str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).isEmpty()
+
+
+def test_an_empty_table_passes_through_the_pipeline(spark, empty_tables):
+    assert corpus_pipeline.run(spark, empty_tables).isEmpty()
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, data, tmp_path, tokenizers):
