@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import lookup
 
-SPACE = r"[\x20\x09-\x0D]"
-WORD = r"[^\x20\x09-\x0D]+"
-
 
 def whole_text() -> Column:
     """The ``text`` column, with null as empty and any bytes that are not UTF-8 as U+FFFD."""
@@ -23,7 +20,8 @@ def ascii_lower(text: Column) -> Column:
 
 
 def word_count(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(WORD)).cast("long")
+    """Words lie between ASCII white space, which is all that the JVM's patterns take for white space."""
+    return F.regexp_count(text, F.lit(r"\S+")).cast("long")
 
 
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.arithmetic import whole_quotient
-from spokehouse.llm.documents import SPACE, document_key, fetch, whole_text, word_count
+from spokehouse.llm.documents import document_key, fetch, whole_text, word_count
 from spokehouse.llm.tasks import workspace
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.sequences import TICKET, number_rows, with_ticket
@@ -106,7 +106,7 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     epochs = chosen.selectExpr("key", "size", "explode(sequence(taken, 1, -size)) AS words_left")
     copies = fetch(docs, chosen.select("key").distinct()).join(epochs, "key")
     text = F.col("document.text")
-    words = F.split(text, f"(?={SPACE})(?<!{SPACE}|\\A)")
+    words = F.split(text, r"(?=\s)(?<!\s|\A)")
     cut = F.array_join(F.slice(words, 1, F.col("words_left").cast("int")), "")
     fitted = F.col("document").withField("text", F.when(F.col("words_left") < F.col("size"), cut).otherwise(text))
     return copies.select(fitted.alias("document")).select("document.*")

@@ -65,3 +65,9 @@ def test_named_weights_own_sizes_and_seeds(spark):
 def test_a_mix_larger_than_the_epochs_allow_takes_all_that_it_may(spark):
     docs = documents(spark, [(1, "a b", "x"), (2, "c", "y")], ", source string")
     assert_same_rows(mix(docs, Recipe((1,), 5000, 1500)).groupBy("text").count(), [("a b", 1500), ("c", 1500)])
+
+
+def test_only_ascii_white_space_separates_words(spark):
+    one_word = "a\xa0b\x85c\x1cd\N{EM SPACE}🙂"
+    docs = documents(spark, [(1, f"{one_word}\x0bsecond\x0cthird\rfourth", "x")], ", source string")
+    assert_same_rows(mix(docs, Recipe((1,), share=0.5)).select("text"), [(f"{one_word}\x0bsecond",)])
