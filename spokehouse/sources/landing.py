@@ -3,7 +3,7 @@
 A very large file may be delivered as a folder of that name holding ``part-<number>`` pieces of it, which
 are then decompressed in parallel.
 
-Spark cannot list a name that begins with ``_`` or ``.``, nor open one with a colon. Such a character is stored as
+Spark cannot list a name that begins with ``_`` or ``.``, and HDFS allows no colon. Such a character can be stored as
 ``%%`` and its two hex digits, as :func:`stored_path` does, and the file is loaded under its true name.
 """
 
@@ -30,6 +30,9 @@ _PIECE = r"/(?<=\.(?:csv|json|ndjson)(?:\.gz)?/)part-[0-9]+(?:\.gz)?"
 # The characters that may stand escaped in a stored name. The percent sign has to be decoded last.
 _ESCAPED = "_.:/p%"
 
+# On a local disk Hadoop would look for a checksum file beside each file, which fails if the name has a colon.
+_READ_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def _escape(character: str) -> str:
     return f"%%{ord(character):02X}"
@@ -98,16 +101,16 @@ class Landing:
 
     def lines(self, uris: Sequence[str]) -> DataFrame:
         """The lines of the files with the given ``uri`` values of :meth:`files`."""
-        return self._located(self.spark.read.text([literal_path(uri) for uri in uris]))
+        return self._located(self.spark.read.options(**_READ_OPTIONS, __globPaths__="false").text(list(uris)))
 
     def readable_lines(self, feeds: Sequence[Feed] = FEEDS, formats: Sequence[str] = FORMATS) -> DataFrame:
         """The lines of all files of some feeds and formats."""
-        text = self.spark.read.text(literal_path(self.folder.uri), recursiveFileLookup=True)
+        text = self.spark.read.options(**_READ_OPTIONS).text(literal_path(self.folder.uri), recursiveFileLookup=True)
         return self._located(self._only(text, _readable_paths(feeds, formats)))
 
     def stream_lines(self) -> DataFrame:
         """The lines of every readable file, once, as the files arrive."""
-        text = self.spark.readStream.options(**STREAM_OPTIONS).text(literal_path(self.folder.uri))
+        text = self.spark.readStream.options(**STREAM_OPTIONS, **_READ_OPTIONS).text(literal_path(self.folder.uri))
         return self._located(self._only(text, _readable_paths()))
 
     def _only(self, text: DataFrame, paths: str) -> DataFrame:

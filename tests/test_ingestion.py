@@ -146,7 +146,7 @@ def test_whole_records_answer_for_members_outside_the_schema(spark, tmp_path):
 
 def test_only_readable_files_are_opened_whatever_their_names(spark, tmp_path):
     folder = tmp_path / "land ing+[1]"
-    readable = ["bikes/master/a b+c%20[1]{x}.csv", "bikes/deep/er/a.csv.gz", "bikes/x.csv/part-1.csv"]
+    readable = ["bikes/master/a b+c%20[1]{x}.csv", "bikes/deep/er/10:00.csv.gz", "bikes/x.csv/part-1.csv"]
     other = ["bikes/master/a.json", "bikes/master/a.CSV", "bikes/master/a.csv.log", "trams/master/a.csv", "a.csv"]
     files = dict.fromkeys([*readable, *other, "bikes/master/_partial.csv"], "header\nB1")
     landing = Landing(spark, land(folder, files))

@@ -140,7 +140,7 @@ def test_revenue_counts_each_rental_once_through_stops_and_repeats(spark, awkwar
 
 
 def test_landing_files_are_loaded_once_through_a_stop(spark, tmp_path, warehouse, fail_once):
-    files = {"bikes/master/a.csv": "header\nB1", "rentals/master/a.json.gz": '{cut\n{"rental_id": "R1"}'}
+    files = {"bikes/master/10:00.csv": "header\nB1", "rentals/master/a.json.gz": '{cut\n{"rental_id": "R1"}'}
     landing = Landing(spark, land(tmp_path / "landing", files))
     fail_once("raw_rentals.parquet")
     drain_after_a_stop(load_files_as_they_land, landing, warehouse)
