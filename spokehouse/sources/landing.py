@@ -101,7 +101,7 @@ class Landing:
 
     def lines(self, uris: Sequence[str]) -> DataFrame:
         """The lines of the files with the given ``uri`` values of :meth:`files`."""
-        return self._located(self.spark.read.options(**_READ_OPTIONS, __globPaths__="false").text(list(uris)))
+        return self._located(self.spark.read.options(**_READ_OPTIONS).text([literal_path(uri) for uri in uris]))
 
     def readable_lines(self, feeds: Sequence[Feed] = FEEDS, formats: Sequence[str] = FORMATS) -> DataFrame:
         """The lines of all files of some feeds and formats."""

@@ -35,7 +35,7 @@ def test_each_file_is_loaded_once_even_after_a_stop(spark, tmp_path, warehouse,
     with pytest.raises(OSError, match="stopped"):
         raw_layer.load_raw_layer(landing, warehouse, day(1))
     raw_layer.load_raw_layer(landing, warehouse, day(1))
-    land(tmp_path / "landing", {"bikes/master/a.csv": "header\nCHANGED", "bikes/incremental/b.csv.gz": "header\nB2"})
+    land(tmp_path / "landing", {"bikes/master/a.csv": "header\nCHANGED", "bikes/incremental/1:00.csv.gz": "header\nB2"})
     report = raw_layer.load_raw_layer(landing, warehouse, day(2), Caller("night_shift", "OPS"), files_per_delivery=1)
 
     assert ("raw_bikes", 2, 1, 2, 1, 0, 3) in bag(report)
