@@ -5,8 +5,6 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import lookup
-
 
 def whole_text() -> Column:
     """The ``text`` column, with null as empty and any bytes that are not UTF-8 as U+FFFD."""
@@ -38,6 +36,8 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Give each row of ``wanted``, which has distinct keys, the whole ``document`` with its ``key`` as a struct."""
-    whole = docs.select(document_key(), F.struct("*").alias("document"))
-    return lookup(whole, wanted, ["key"], "inner").dropDuplicates(["key"])
+    """Give each row of ``wanted`` the whole ``document`` that has its ``key``, as a struct.
+
+    Repeated rows are dropped before the one shuffle that the documents go through.
+    """
+    return docs.select(document_key(), F.struct("*").alias("document")).dropDuplicates(["key"]).join(wanted, "key")

@@ -103,8 +103,7 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     nothing to a budget and are left out.
     """
     chosen = _plan(docs, recipe, word_count(whole_text())).where("taken > 0")
-    epochs = chosen.selectExpr("key", "size", "explode(sequence(taken, 1, -size)) AS words_left")
-    copies = fetch(docs, chosen.select("key").distinct()).join(epochs, "key")
+    copies = fetch(docs, chosen.selectExpr("key", "size", "explode(sequence(taken, 1, -size)) AS words_left"))
     text = F.col("document.text")
     words = F.split(text, r"(?=\s)(?<!\s|\A)")
     cut = F.array_join(F.slice(words, 1, F.col("words_left").cast("int")), "")
