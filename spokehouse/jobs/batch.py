@@ -66,7 +66,7 @@ def _merge_files(files: DataFrame, inputs: Inputs, warehouse: Warehouse, label:
         for feed in FEEDS
         if (uris := [file.uri for file in listed if file.feed == feed.name])
     )
-    evidence = Evidence(inputs.raw(BIKES), *[station_sites(inputs.raw(STATIONS))] * 2)
+    evidence = Evidence(inputs.raw(BIKES), station_sites(inputs.raw(STATIONS)))
     with scratch_scope(spark):
         merge_arrivals(warehouse, arrivals_in(union_all(new_rows), spark, label, listed[0].run_time), evidence, policy)
 

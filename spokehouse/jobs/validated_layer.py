@@ -11,9 +11,11 @@ from spokehouse.functions.times import moment
 from spokehouse.layers import quality
 from spokehouse.layers.anomalies import USUAL, Policy, score_rentals
 from spokehouse.layers.validation import FIRST_LINEAGE, trim_key, validate, with_admission
+from spokehouse.operators.joins import union_all
+from spokehouse.operators.upsert import keep_stored, with_stored
 from spokehouse.session import side_by_side
 from spokehouse.sources.inputs import Inputs
-from spokehouse.sources.scratch import scratch_scope
+from spokehouse.sources.scratch import materialize, scratch_scope
 from spokehouse.sources.tables import PartitionedTable
 from spokehouse.warehouse import Warehouse
 
@@ -33,8 +35,10 @@ def validate_feed(
 def merge_new_rows(new_rows: DataFrame, feed: Feed, table: PartitionedTable, run_time: datetime) -> None:
     """Validate only some newly loaded raw rows, and rewrite only their partitions of a table of unscored records."""
     records = validate(new_rows, feed, moment(run_time))
-    replaced = table.resume().read().join(trim_key(new_rows, feed), table.keys, "left_semi")
-    table.upsert(records, table.partitions_of(records.unionByName(replaced)), keep=FIRST_LINEAGE)
+    with scratch_scope(table.spark):
+        replaced = materialize(table.resume().read().join(trim_key(new_rows, feed), table.keys, "left_semi"))
+        merged = materialize(keep_stored(with_stored(records, replaced, table.keys, FIRST_LINEAGE), FIRST_LINEAGE))
+        table.put(merged, table.partitions_of(union_all([merged, replaced])))
 
 
 def build_validated_layer(

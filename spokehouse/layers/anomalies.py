@@ -73,14 +73,10 @@ USUAL = Policy()
 
 @dataclass(frozen=True)
 class Evidence:
-    """What the rules consult: raw bike rows, and :func:`station_sites` to look up by id and by position.
-
-    Each may leave out rows that cannot bear on the rentals at hand.
-    """
+    """What the rules consult: raw bike rows and :func:`station_sites`."""
 
     bikes: DataFrame
-    named_sites: DataFrame
-    nearby_sites: DataFrame
+    sites: DataFrame
 
 
 def scored_schema() -> Schema:
@@ -250,13 +246,12 @@ def _with_trip_flags(rentals: DataFrame, limits: Thresholds) -> DataFrame:
 
 
 def with_own_flags(
-    rentals: DataFrame, evidence: Evidence, limits: Thresholds = STANDARD, as_loaded_from: datetime | None = None
+    rentals: DataFrame, evidence: Evidence, fence: DataFrame, limits: Thresholds, as_loaded_from: datetime | None
 ) -> DataFrame:
     """Add what does not depend on other rentals: the two matches and every flag but device reuse."""
-    fence = geofence(evidence.nearby_sites, limits, as_loaded_from)
     rentals = flag_outside_geofence(_with_trip_flags(rentals, limits), fence, limits, as_loaded_from)
     rentals = flag_zero_battery_ebike(rentals, evidence.bikes, as_loaded_from).drop("bike_type", "battery_level")
-    return with_station_match(rentals, evidence.named_sites, as_loaded_from)
+    return with_station_match(rentals, evidence.sites, as_loaded_from)
 
 
 def score_rentals(

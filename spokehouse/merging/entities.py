@@ -7,7 +7,6 @@ from spokehouse.layers.dimensions import DIMENSIONS, Dimension, assign_surrogate
 from spokehouse.layers.validation import FIRST_LINEAGE
 from spokehouse.merging.arrivals import Arrival
 from spokehouse.operators.joins import union_all
-from spokehouse.operators.sequences import greatest_number
 from spokehouse.sources.scratch import scratch_scope
 from spokehouse.sources.tables import NULL_PARTITION, PartitionedTable
 from spokehouse.warehouse import Warehouse
@@ -31,10 +30,14 @@ def apply_records(table: PartitionedTable, dimension: Dimension, records: DataFr
     """
     current = table.resume().read([NULL_PARTITION])
     # Keys are handed out in time order for each id, so the greatest always belongs to an open version.
-    last_key = greatest_number(current, dimension.surrogate_key)
+    numbers = current.select(dimension.surrogate_key)
+    [last_key] = numbers.orderBy(F.desc(dimension.surrogate_key)).first() or [0]
     with scratch_scope(table.spark):
         changes = assign_surrogate_keys(changed_versions(current, records, dimension), dimension, after=last_key)
-        table.upsert(changes, table.partitions_of(changes) if table.exists() else None)
+        if table.exists():
+            table.put(changes, table.partitions_of(changes))
+        else:
+            table.overwrite(changes)
 
 
 def version_entities(warehouse: Warehouse, arrival: Arrival) -> None:

@@ -12,6 +12,7 @@ from spokehouse.layers.dimensions import Dimension
 from spokehouse.layers.facts import LINKS, fact_rows
 from spokehouse.layers.validation import valid_records
 from spokehouse.merging.rentals import RentalChanges
+from spokehouse.operators.upsert import keep_stored, with_stored
 from spokehouse.warehouse import Warehouse
 
 _KEY = RENTALS.key
@@ -31,7 +32,8 @@ def upsert_facts(warehouse: Warehouse, changes: RentalChanges, updated_at: datet
     records, superseded = changes.rows.where("is_record"), changes.rows.where("NOT is_record")
     flagged = superseded.drop("flag_device_reuse").join(records.select(_KEY, "flag_device_reuse"), _KEY)
     admitted = valid_records(records).unionByName(with_score(flagged, limits))
-    current = warehouse.current_versions()
+    table, current = warehouse.facts().resume(), warehouse.current_versions()
+    dated = keep_stored(with_stored(admitted, table.read(changes.days), [_KEY], ["_created_at"]), ["_created_at"])
     named = {dimension: _named_by(changes.rows, dimension, versions) for dimension, versions in current.items()}
-    facts = fact_rows(admitted.withColumn("_updated_at", moment(updated_at)), named)
-    warehouse.facts().upsert(facts, changes.days, keep=["_created_at"])
+    facts = fact_rows(dated.withColumn("_updated_at", F.greatest("_created_at", moment(updated_at))), named)
+    table.put(facts, changes.days, keys=valid_records(changes.rows))

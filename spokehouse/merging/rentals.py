@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.feeds import BIKES, RENTALS
-from spokehouse.layers.anomalies import Evidence, Policy, sites_around, with_own_flags
+from spokehouse.layers.anomalies import Evidence, Policy, Thresholds, geofence, sites_around, with_own_flags
 from spokehouse.layers.validation import FIRST_LINEAGE, trim_key, with_admission
 from spokehouse.merging.arrivals import Arrival
 from spokehouse.merging.rescoring import with_rescored_history
@@ -46,17 +46,16 @@ def _arriving_records(arrival: Arrival, table: PartitionedTable, strict: bool) -
     news = matched.where("_stored IS NULL OR newest > _stored._recency").withColumns(
         {"is_record": F.expr("_recency = newest"), "_admitted": F.expr("greatest(last_admitted, _stored._admitted)")}
     )
-    return news.where("is_record OR (_recency = _admitted.recency AND NOT (_admitted <=> _stored._admitted))")
+    needed = news.where("is_record OR (_recency = _admitted.recency AND NOT (_admitted <=> _stored._admitted))")
+    return needed.drop("newest", "last_admitted")
 
 
-def _bearing_on(arrival: Arrival, evidence: Evidence, policy: Policy) -> Evidence:
-    """Leave out the bikes and stations that no arriving rental names or starts near."""
-    station_ids = arrival.ids("start_station_id").toDF("station_id")
-    return Evidence(
-        bikes=lookup(trim_key(evidence.bikes, BIKES), arrival.ids("bike_id").distinct(), ["bike_id"], "left_semi"),
-        named_sites=lookup(evidence.named_sites, station_ids.distinct(), ["station_id"], "left_semi"),
-        nearby_sites=sites_around(arrival.raw, evidence.nearby_sites, policy.limits),
-    )
+def _flagged(rows: DataFrame, arrival: Arrival, evidence: Evidence, limits: Thresholds, as_loaded: bool) -> DataFrame:
+    """Apply the rules that need no other rental, consulting only the bikes named and the sites nearby."""
+    since = arrival.first_load if as_loaded else None
+    bikes = lookup(trim_key(evidence.bikes, BIKES), arrival.ids("bike_id").distinct(), ["bike_id"], "left_semi")
+    fence = geofence(sites_around(arrival.raw, evidence.sites, limits), limits, since)
+    return with_own_flags(rows, Evidence(bikes, evidence.sites), fence, limits, since)
 
 
 def upsert_rentals(
@@ -69,8 +68,8 @@ def upsert_rentals(
     The changes are logged before they are applied, since afterwards they could not be worked out again.
     """
     table, limits = warehouse.validated(RENTALS).resume(), policy.limits
-    arriving, relevant = _arriving_records(arrival, table, policy.strict), _bearing_on(arrival, evidence, policy)
-    records = materialize(with_own_flags(arriving, relevant, limits, arrival.first_load if as_loaded else None))
+    records = _arriving_records(arrival, table, policy.strict)
+    records = materialize(_flagged(records, arrival, evidence, limits, as_loaded))
 
     former_starts = """
         CASE WHEN _stored._admitted IS NOT NULL THEN array(_stored.start_time, _stored._admitted.start_time)
@@ -81,5 +80,5 @@ def upsert_rentals(
 
     starts = logged.selectExpr("explode(array_append(coalesce(former_starts, array()), start_time)) AS start_time")
     days = table.partitions_of(starts)
-    table.upsert(logged.where("is_record"), days)
+    table.put(logged.where("is_record"), days)
     return RentalChanges(logged, days)

@@ -49,8 +49,7 @@ def version_changes(
     Columns of ``current`` that the updates lack, such as a surrogate key, are null in the opened versions.
     """
     values = current.drop(key, order, "valid_to", "is_current").columns
-    touched = current.join(updates.select(key), key, "left_semi").withColumn("_is_stored", F.lit(True))
-    together = union_all([touched, updates.withColumn("_is_stored", F.lit(False))])
+    together = union_all([current.withColumn("_is_stored", F.lit(True)), updates]).fillna({"_is_stored": False})
     # Gathering rows into lists saves nothing before the shuffle, so they are shuffled as they are.
     states = F.sort_array(F.collect_list(F.struct(order, "_is_stored", *values))).alias("states")
     listed = together.repartition(key).groupBy(key).agg(states)

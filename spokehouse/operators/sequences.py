@@ -30,13 +30,17 @@ def slice_offsets(rows: DataFrame, slices: Sequence[str], within: Sequence[str]
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: Column | int = 0) -> DataFrame:
     """Number rows without gaps, from ``after`` + 1, in an ``order`` that has no ties.
 
-    Tasks number their own range of the sorted rows. What is broadcast is one offset per shuffle partition.
+    Tasks number their own range of the sorted rows. Only the size of each range is fetched.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     stored = materialize(with_ticket(ranged).withColumn("_slice", F.spark_partition_id()))
-    placed = stored.join(F.broadcast(slice_offsets(stored, ["_slice"])), "_slice")
-    numbered = placed.withColumn(name, F.col(TICKET) + F.col("_offset") + after)
-    return numbered.drop("_slice", "_offset", TICKET)
+    slices = sorted(stored.groupBy("_slice").agg(F.count("*"), F.max(TICKET)).collect())
+    offsets, rows_so_far = [0] * (slices[-1][0] + 1 if slices else 1), 0
+    for number, size, last_ticket in slices:
+        rows_so_far += size
+        offsets[number] = rows_so_far - last_ticket
+    offset = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_slice]")
+    return stored.withColumn(name, F.col(TICKET) + offset + after).drop("_slice", TICKET)
 
 
 def greatest_number(rows: DataFrame, name: str) -> Column:

@@ -116,22 +116,19 @@ class PartitionedTable(_Table):
         """The partitions that ``rows`` belong in."""
         return {name for (name,) in rows.select(_partition_name(F.expr(self.by.expression))).distinct().collect()}
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        partitions: Collection[str] | None = None,
-        keep: Sequence[str] = (),
-        fill: Sequence[str] = (),
-    ) -> None:
-        """Merge in rows as :func:`spokehouse.operators.upsert.upsert` does.
-
-        Given ``partitions``, which must cover both the rows and those they replace, no others are read or written.
-        """
+    def upsert(self, rows: DataFrame, keep: Sequence[str] = (), fill: Sequence[str] = ()) -> None:
+        """Merge in rows that cover most of the table, as :func:`spokehouse.operators.upsert.upsert` does."""
         rows = rows.selectExpr(*self.schema)
-        if not self.resume().exists():
-            self.overwrite(rows)
-        elif partitions is None or partitions:
-            self.overwrite(upsert(self.read(partitions), rows, self.keys, keep, fill), partitions)
+        self.overwrite(upsert(self.read(), rows, self.keys, keep, fill) if self.resume().exists() else rows)
+
+    def put(self, rows: DataFrame, partitions: Collection[str], keys: DataFrame | None = None) -> None:
+        """Insert or replace some rows. Only ``partitions`` are read and written, so they must hold old and new ones.
+
+        If ``rows`` are costly, ``keys`` can be a cheaper table with the same keys.
+        """
+        if partitions:
+            others = self.resume().read(partitions).join((keys or rows).select(*self.keys), self.keys, "left_anti")
+            self.overwrite(others.unionByName(rows.selectExpr(*self.schema)), partitions)
 
     def overwrite(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make ``rows`` the content of some partitions, by default of the whole table."""

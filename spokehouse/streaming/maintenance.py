@@ -29,8 +29,7 @@ def _evidence(warehouse: Warehouse, arrivals: Mapping[Feed, Arrival]) -> Evidenc
         known, place = table.read().withColumnRenamed("_loaded_at", "known_since"), ["station_id", "y", "x"]
         is_old = F.expr("known_since <= _loaded_at")
         table.append(lookup(station_sites(arrival.raw), known, place, "left_anti", is_old, True), arrival.label)
-    sites = table.read()
-    return Evidence(warehouse.raw(BIKES).read(), sites, sites)
+    return Evidence(warehouse.raw(BIKES).read(), table.read())
 
 
 def _for_each_entity(

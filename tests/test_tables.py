@@ -42,11 +42,11 @@ def test_a_failed_write_leaves_nothing(spark, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
-def test_an_upsert_rewrites_only_its_partitions_and_leaves_plain_parquet(spark, tmp_path):
+def test_putting_rows_rewrites_only_their_partitions_and_leaves_plain_parquet(spark, tmp_path):
     table = dated_table(spark, tmp_path, (1, "2025-01-01"), (2, "2025-01-02"), (3, "0001-01-01"), (4, None))
     untouched = list(tmp_path.glob("day=2025-01-02/*"))
     changes = rows(spark, (1, "2025-01-01 10:00"), (3, None), (5, "9999-12-31"))
-    table.upsert(changes, table.partitions_of(changes) | {"0001-01-01"})
+    table.put(changes, table.partitions_of(changes) | {"0001-01-01"})
 
     expected = [(1, date(2025, 1, 1)), (2, date(2025, 1, 2)), (3, None), (4, None), (5, date.max)]
     assert_same_rows(spark.read.parquet(str(tmp_path)).select("k", "day"), expected)
