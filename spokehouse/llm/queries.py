@@ -106,8 +106,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Per document: its number of tokens when the pieces and scores of the 32k vocabulary act as a unigram model."""
-    model = UnigramModel.load(_tokenizer_file("piece_bpe_32k.model", tokenizers))
+    """Per document: its number of tokens under a unigram model of the 32k vocabulary's pieces and ranks."""
+    model = UnigramModel.load(_tokenizer_file("piece_bpe_32k.model", tokenizers)).with_zipf_scores()
     return count_tokens(read_table(spark, folder).select("doc_id", "text"), model).drop("text")
 
 

@@ -2,9 +2,9 @@
 
 import re
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from heapq import merge
-from math import inf
+from math import inf, log
 from operator import itemgetter
 from pathlib import Path
 
@@ -44,6 +44,17 @@ class UnigramModel:
         scores = {file.id_to_piece(n): file.get_score(n) for n in ids if not any(test(n) for test in unmatchable)}
         return cls(scores, any(map(file.is_byte, ids)), content)
 
+    def with_zipf_scores(self) -> "UnigramModel":
+        """For a BPE vocabulary, whose scores only rank its pieces: score them by Zipf's law instead.
+
+        The counts then estimate that tokenizer's own to within a few percent. The scores are multiples of 1/256, so
+        that their sums, and with that their ties, are exact.
+        """
+        ranked = sorted(self.scores, key=self.scores.get, reverse=True)
+        total = sum(1 / rank for rank in range(1, len(ranked) + 1))
+        scores = {piece: -round(256 * log(rank * total)) / 256 for rank, piece in enumerate(ranked, start=1)}
+        return replace(self, scores=scores)
+
     def counter(self) -> Callable[[str], int]:
         """A function from a text to its number of tokens, which remembers the words that it has seen."""
         normalize = SentencePieceProcessor(model_proto=self.normalizer).normalize if self.normalizer else _mark_spaces

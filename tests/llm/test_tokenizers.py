@@ -7,6 +7,7 @@ from hashlib import sha256
 
 import pytest
 import tiktoken
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, normalizers
 
 from spokehouse.llm import bpe, queries
@@ -129,3 +130,13 @@ def test_counts_equal_the_librarys_on_the_public_vocabulary(spark, tokenizers, s
     rows, library = with_odd_rows([*sample_texts, prose(5000, "long")]), unigram_library(model)
     counted = count_tokens(documents(spark, rows), model).select("doc_id", "n_tokens")
     assert_same_rows(counted, [(number, len(library.encode(text or "").ids)) for number, text in rows])
+
+
+def test_the_query_counts_as_the_library_does_and_nearly_as_the_vocabularys_own_tokenizer(spark, data, tokenizers):
+    file, folder = str(tokenizers / "piece_bpe_32k.model"), str(data / "sf0.001")
+    library, own = unigram_library(UnigramModel.load(file).with_zipf_scores()), SentencePieceProcessor(model_file=file)
+    texts = dict(database(folder).sql("SELECT doc_id, text FROM documents").fetchall())
+    counts = dict(queries.token_counts(spark, folder).collect())
+
+    assert counts == {number: len(library.encode(text).ids) for number, text in texts.items()}
+    assert sum(counts.values()) == pytest.approx(sum(len(own.encode(text)) for text in texts.values()), rel=0.03)
