@@ -17,18 +17,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.linking import stray_tiles, union_find
-from spokehouse.llm.quantisation import Quantiser, rescaled
-from spokehouse.llm.tasks import computed, workspace
+from spokehouse.llm.quantisation import Quantiser, directions, rescaled
+from spokehouse.llm.tasks import computed, map_batches, workspace
 from spokehouse.operators.components import connected_components
 from spokehouse.operators.joins import lookup, union_all
 from spokehouse.sources.scratch import materialize
 
-_USABLE = "forall(embedding, x -> abs(double(x)) < double('inf')) AND exists(embedding, x -> x != 0)"
-
 # Vectors of different lengths never share a bucket.
 _BUCKET = ["length", "table", "key"]
 
 
+def _screened(vectors: DataFrame) -> DataFrame:
+    """The ids, and the embeddings that have a direction. The others become null."""
+    usable = "forall(embedding, x -> abs(double(x)) < double('inf')) AND exists(embedding, x -> x != 0)"
+    return vectors.selectExpr("bigint(vec_id) AS vec_id", f"IF({usable}, embedding, NULL) AS embedding")
+
+
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
 
@@ -138,7 +142,7 @@ def near_duplicate_vectors(
     only where there is no other. A vector that is null, empty or zero, or has a null or non-finite component, is
     linked with nothing, nor are vectors of different lengths. Repeated rows are linked with each other.
     """
-    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", f"IF({_USABLE}, embedding, NULL) AS embedding")
+    rows = _screened(vectors)
     with workspace(vectors.sparkSession) as keep:
         copies = rows.where("embedding IS NOT NULL").groupBy("embedding")
         distinct = copies.agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
@@ -158,3 +162,25 @@ def near_duplicate_vectors(
             "coalesce(component_id, vec_id) AS component_id",
         )
         return keep(result.withColumn("kept", F.expr("vec_id <=> component_id")))
+
+
+def measured_recall(vectors: DataFrame, result: DataFrame, threshold: float = 0.95, probe_rows: int = 1_000) -> float:
+    """The share of their true links that :func:`near_duplicate_vectors` found for some probes; 1 if they have none.
+
+    At most ``probe_rows`` rows, chosen by the hash of their ids, which must be unique, are compared with all rows.
+    """
+    rows = _screened(vectors).where("embedding IS NOT NULL")
+    chosen = rows.orderBy(F.xxhash64("vec_id")).limit(probe_rows).join(result.select("vec_id", "n_links"), "vec_id")
+    table = chosen.toArrow()
+    probes = list(table["embedding"].to_numpy())
+
+    def count_links(batch: pa.RecordBatch) -> pa.RecordBatch:
+        others, links = batch["embedding"].to_numpy(zero_copy_only=False), 0
+        for length in set(map(len, probes)) & set(map(len, others)):
+            ours, theirs = (directions([v for v in side if len(v) == length], length) for side in (probes, others))
+            links += int((ours @ theirs.T >= threshold).sum())
+        return pa.record_batch({"links": [links]})
+
+    [with_themselves] = map_batches(rows, count_links, "links bigint").agg(F.sum("links")).first()
+    true_links = (with_themselves or 0) - len(probes)
+    return sum(table["n_links"].to_pylist()) / true_links if true_links else 1.0

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.llm import embeddings
-from spokehouse.llm.embeddings import near_duplicate_vectors
+from spokehouse.llm.embeddings import measured_recall, near_duplicate_vectors
 from spokehouse.llm.quantisation import Quantiser, learn_rotation
 from tests.llm.corpus import CLASHING, components, least_id
 from tests.support import assert_same_rows, frame
@@ -70,9 +70,13 @@ def test_odd_vectors(spark):
 def test_recall_just_above_the_threshold(spark):
     draw = np.random.default_rng(1)
     points = unit(draw.normal(size=(2000, 64)))
-    rows = enumerate(np.vstack([points, turned(points, 0.9501, draw)]).tolist())
-    links = [row.n_links for row in near_duplicate_vectors(table(spark, rows), sample_rows=500).collect()]
+    vectors = table(spark, enumerate(np.vstack([points, turned(points, 0.9501, draw)]).tolist()))
+    found = near_duplicate_vectors(vectors, sample_rows=500)
+    links = [row.n_links for row in found.collect()]
+
     assert max(links) == 1 and np.mean(links) > 0.99
+    assert measured_recall(vectors, found, probe_rows=4000) == pytest.approx(np.mean(links))
+    assert measured_recall(vectors, found.withColumn("n_links", F.lit(0))) == 0
 
 
 @pytest.mark.parametrize(("dimension", "offset"), [(2, 0), (8, 0), (64, 1.5), (300, 0.3)])
