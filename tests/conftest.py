@@ -20,6 +20,9 @@ def spark() -> SparkSession:
         # Likewise for anything that relies on the JVM's default encoding, which is ASCII on many clusters.
         "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         "spark.driver.memory": "6g",
+        # The tests write thousands of tiny tables, and list tiny folders faster than a job could.
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
