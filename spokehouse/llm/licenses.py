@@ -16,8 +16,9 @@ from spokehouse.llm.documents import ascii_lower, keyed_texts
 from spokehouse.llm.license_templates import TEMPLATES, Template
 from spokehouse.operators.joins import lookup
 
-# ASCII letters and digits, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# ASCII letters and digits, and everything beyond ASCII. The JVM looks listed characters up in a table, whereas it
+# would try ranges one after the other.
+_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 # The most words that all templates may have together, which bounds their broadcast to some tens of MB.
 MAX_TEMPLATE_WORDS = 500_000
