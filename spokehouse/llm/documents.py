@@ -27,8 +27,8 @@ KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 def document_key() -> Column:
     """A ``key`` that is never null, sorts by id, and is shared only by rows that repeat in both id and text."""
-    doc_id, text_hash = F.col("doc_id").cast("long"), F.xxhash64(whole_text())
-    return F.struct(doc_id.alias("doc_id"), text_hash.alias("text_hash")).alias("key")
+    # With the very type that stored keys have, a join needs no cast and so can reuse a shuffle by key.
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast(KEY_TYPE).alias("key")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

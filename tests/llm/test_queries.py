@@ -10,10 +10,11 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from spokehouse.llm import definitions, queries
 from spokehouse.llm.__main__ import QUERIES, main
+from spokehouse.llm.documents import document_key, fetch
 from spokehouse.llm.tasks import workspace
 from spokehouse.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, documents
-from tests.support import assert_same_rows, database
+from tests.support import assert_same_rows, database, final_plan
 
 
 @pytest.mark.parametrize(
@@ -87,3 +88,10 @@ def test_a_workspace_leaves_only_its_result_behind(spark):
         result = keep(passing.where("id > 2"))
     assert not any(Path(urlparse(file).path).exists() for file in passing.inputFiles())
     assert_same_rows(result, [(3,), (4,)])
+
+
+def test_fetched_documents_are_shuffled_once(spark, data, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = queries.read_table(spark, data / "sf0.001")
+    plan = final_plan(fetch(docs, materialize(docs.select(document_key()))))
+    assert plan.count("Exchange") == len(["documents", "keys"])
