@@ -3,15 +3,17 @@
 import base64
 import json
 import re
+import weakref
 from array import array
 from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.characters import WHITE_SPACE, as_pattern, letters, numerals
@@ -132,10 +134,12 @@ class BytePairModel:
         def encode_word(word: str) -> bytes:
             pieces = self._pieces.findall(word)
             if len(pieces) > 1:
-                return b"".join(map(known, pieces))
+                return b"".join([remembered[piece] for piece in pieces])
             return array("I", self.merge(word.encode())).tobytes()
 
-        known = Memo(encode_word).__getitem__
+        memo = Memo(encode_word)
+        # A strong reference would form a cycle, and keep the words in memory after the task.
+        known, remembered = memo.__getitem__, weakref.proxy(memo)
 
         def encode_text(text: str) -> bytes:
             parts = at_special(text)
@@ -150,25 +154,45 @@ def _unpacked(packed: Iterable[bytes | None]) -> pa.ListArray:
     return pa.array([np.frombuffer(ids or b"", "<i4") for ids in packed], pa.list_(pa.int32()))
 
 
+def _batch_encoder(model: BytePairModel, packed: bool) -> Callable[[pa.Array], pa.Array]:
+    encode_text = model.encoder()
+
+    def encode_batch(texts: pa.Array) -> pa.Array:
+        encoded = [encode_text(text) for text in texts.to_pylist()]
+        return pa.array(encoded, pa.binary()) if packed else _unpacked(encoded)
+
+    return encode_batch
+
+
+def _batch_decoder(model: BytePairModel) -> Callable[[pa.Array], pa.Array]:
+    strings, unknown = pa.array([*model.strings, b""], pa.binary()), len(model.strings)
+
+    def decode_batch(ids: pa.Array) -> pa.Array:
+        lists = ids if isinstance(ids, pa.ListArray) else _unpacked(ids.to_pylist())
+        numbers = lists.values.fill_null(-1).to_numpy()
+        spelled = strings.take(np.where((numbers >= 0) & (numbers < unknown), numbers, unknown))
+        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, spelled), b"")
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+
+    return decode_batch
+
+
+def _ids_type(packed: bool) -> str:
+    return "binary" if packed else "array<int>"
+
+
+def _token_count(packed: bool) -> Column:
+    return (F.octet_length("token_ids") / 4 if packed else F.size("token_ids")).cast("long")
+
+
 def encode(docs: DataFrame, model: BytePairModel, packed: bool = False) -> DataFrame:
     """Add or replace ``token_ids`` and ``n_tokens`` for each whole ``text``. A null or empty text has no tokens.
 
     The ids are an array of integers or, if ``packed``, a binary of little-endian unsigned 32-bit integers, as
     training loaders read them. No token is added, and nothing is cut off or padded.
     """
-
-    def start_task() -> Callable[[pa.Array], pa.Array]:
-        encode_text = model.encoder()
-
-        def encode_batch(texts: pa.Array) -> pa.Array:
-            encoded = [encode_text(text) for text in texts.to_pylist()]
-            return pa.array(encoded, pa.binary()) if packed else _unpacked(encoded)
-
-        return encode_batch
-
-    ids = computed(docs.sparkSession, whole_text(), start_task, "binary" if packed else "array<int>")
-    count = F.octet_length("token_ids") / 4 if packed else F.size("token_ids")
-    return docs.withColumn("token_ids", ids).withColumn("n_tokens", count.cast("long"))
+    ids = computed(docs.sparkSession, whole_text(), partial(_batch_encoder, model, packed), _ids_type(packed))
+    return docs.withColumn("token_ids", ids).withColumn("n_tokens", _token_count(packed))
 
 
 def decode(rows: DataFrame, model: BytePairModel) -> DataFrame:
@@ -176,15 +200,22 @@ def decode(rows: DataFrame, model: BytePairModel) -> DataFrame:
 
     Null and unknown ids add nothing, and bytes that do not form UTF-8 become U+FFFD.
     """
-    strings = pa.array([*model.strings, b""], pa.binary())
-    unknown = len(model.strings)
+    text = computed(rows.sparkSession, F.col("token_ids"), partial(_batch_decoder, model), "string")
+    return rows.withColumn("decoded_text", text)
 
-    def decode_batch(ids: pa.Array) -> pa.Array:
-        lists = ids if isinstance(ids, pa.ListArray) else _unpacked(ids.to_pylist())
-        numbers = lists.values.fill_null(-1).to_numpy()
-        spelled = strings.take(np.where((numbers >= 0) & (numbers < unknown), numbers, unknown))
-        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, spelled), b"")
-        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    text = computed(rows.sparkSession, F.col("token_ids"), lambda: decode_batch, "string")
-    return rows.withColumn("decoded_text", text)
+def round_trip(docs: DataFrame, model: BytePairModel, packed: bool = False) -> DataFrame:
+    """The result of :func:`encode` followed by :func:`decode`, with one Python process per task instead of two."""
+
+    def start_task() -> Callable[[pa.Array], pa.Array]:
+        encode_batch, decode_batch = _batch_encoder(model, packed), _batch_decoder(model)
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = encode_batch(texts)
+            return pa.StructArray.from_arrays([ids, decode_batch(ids)], ["ids", "text"])
+
+        return both
+
+    result = computed(docs.sparkSession, whole_text(), start_task, f"ids {_ids_type(packed)}, text string")
+    parts = {"token_ids": F.col("token_ids.ids"), "decoded_text": F.col("token_ids.text")}
+    return docs.withColumn("token_ids", result).withColumns(parts).withColumn("n_tokens", _token_count(packed))

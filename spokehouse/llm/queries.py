@@ -47,9 +47,8 @@ def corpus_profiles(docs: DataFrame) -> language.Profiles:
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Per document: its number of tokens, the digest of their packed ids, and that of the text they decode to."""
-    model = training_tokenizer(tokenizers)
-    encoded = bpe.encode(read_table(spark, folder).select("doc_id", "text"), model, packed=True)
-    return bpe.decode(encoded, model).selectExpr(
+    docs = read_table(spark, folder).select("doc_id", "text")
+    return bpe.round_trip(docs, training_tokenizer(tokenizers), packed=True).selectExpr(
         "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded_text, 256) AS decoded_sha256"
     )
 

@@ -90,7 +90,7 @@ def test_the_round_trip_query_reports_digests_in_one_narrow_pass(spark, data, li
         ids = library.encode(text, add_special_tokens=False).ids
         expected.append((number, len(ids), sha256(packed(ids)).hexdigest(), sha256(text.encode()).hexdigest()))
     assert_same_rows(result, expected)
-    assert final_plan(result).count("ArrowEvalPython") == 2
+    assert final_plan(result).count("ArrowEvalPython") == 1
     assert "Exchange" not in final_plan(result)
 
 
