@@ -36,8 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids`` and ``n_tokens``, and say whether they decode to it again."""
-    model = training_tokenizer()
-    decoded = bpe.decode(bpe.encode(docs, model), model)
+    decoded = bpe.round_trip(docs, training_tokenizer())
     return decoded.withColumn("round_trips", F.expr("decoded_text = coalesce(text, '')")).drop("text", "decoded_text")
 
 
