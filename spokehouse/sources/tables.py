@@ -101,12 +101,20 @@ class PartitionedTable(_Table):
         self.keys = list(keys)
         self.by = by
 
+    def _stored_paths(self, partitions: Collection[str] | None) -> list[str]:
+        if partitions is None:
+            return [self.folder.uri] if self.exists() else []
+        folders = (self.folder / f"{self.by.column}={name}" for name in sorted(set(partitions)))
+        return [folder.uri for folder in folders if folder.exists()]
+
     def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of some partitions, by default all, with the partition column."""
+        """The rows of some partitions, by default all, with the partition column. No other folder is even listed."""
         schema = self.schema | {self.by.column: self.by.sql_type}
-        if not self.exists():
+        paths = self._stored_paths(partitions)
+        if not paths:
             return read_parquet(self.spark, schema)
-        rows = self.spark.read.schema(ddl(schema)).parquet(literal_path(self.folder.uri))
+        rows = self.spark.read.schema(ddl(schema)).options(basePath=self.folder.uri).parquet(*map(literal_path, paths))
+        # A plan abbreviates its list of folders, so it takes the filter to show which partitions are read.
         return rows if partitions is None else rows.where(_partition_name(F.col(self.by.column)).isin(*partitions))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from spokehouse.sources.folders import Location
 from spokehouse.sources.scratch import materialize, scratch_scope, shared_folder
-from spokehouse.sources.tables import AppendTable, PartitionedTable, by_day
+from spokehouse.sources.tables import NULL_PARTITION, AppendTable, PartitionedTable, by_day
 from tests.support import assert_same_rows, frame
 
 SCHEMA = {"k": "bigint", "v": "string"}
@@ -55,6 +55,17 @@ def test_putting_rows_rewrites_only_their_partitions_and_leaves_plain_parquet(sp
     assert list(tmp_path.glob("_replaced/*/day=0001-01-01/*.parquet"))
 
 
+def test_reading_some_partitions_lists_no_others(spark, tmp_path):
+    folder = tmp_path / "odd [name]*"
+    table = dated_table(spark, folder, (1, "2025-01-01"), (2, "2025-01-02"), (3, None))
+    # A made-up folder that would fail any listing of the whole table.
+    rows(spark, (4, "stray")).write.parquet(str(folder / "other=1"))
+
+    found = table.scan(["2025-01-01", "2030-01-01", NULL_PARTITION])
+    assert_same_rows(found.select("k", "day"), [(1, date(2025, 1, 1)), (3, None)])
+    assert table.read(["2030-01-01"]).isEmpty() and table.read([]).isEmpty()
+
+
 @pytest.mark.parametrize("renames", range(1, 7))
 def test_a_swap_that_stopped_at_any_rename_is_finished_by_the_next_writer(spark, tmp_path, monkeypatch, renames):
     table, move_to = dated_table(spark, tmp_path, (1, "2025-01-01"), (2, "2025-01-02")), Location.move_to
