@@ -86,6 +86,12 @@ def log_past_loads(raw: Mapping[Feed, DataFrame], log: AppendTable, caller: Call
     log.append(load_entries(log.read(), sizes_after_each_load(loads.count()), caller))
 
 
+def report_hidden_files(landing: Landing) -> None:
+    """Warn of landed files that Spark cannot list. They are loaded once their names have been escaped."""
+    if (hidden_bytes := landing.hidden_bytes()) > 0:
+        logger.warning("%d bytes in %s are hidden by a leading _ or . and wait", hidden_bytes, landing.folder.uri)
+
+
 def _deliveries(files: DataFrame, size: int) -> Iterator[list[str]]:
     """The addresses of so many files at a time. The pieces of a file stay together."""
     pieces = files.select("file_path", "uri").orderBy("file_path").toLocalIterator()
@@ -107,9 +113,7 @@ def load_raw_layer(
     """
     spark, files = warehouse.spark, landing.files().where(is_readable(F.col("file_path")))
     count_before = partial(materialize, rows_per_file(warehouse.raw_tables()))
-    before, hidden_bytes = side_by_side(spark, [count_before, landing.hidden_bytes])
-    if hidden_bytes > 0:
-        logger.warning("%d bytes in %s are hidden by a leading _ or . and wait", hidden_bytes, landing.folder.uri)
+    before, _ = side_by_side(spark, [count_before, partial(report_hidden_files, landing)])
 
     lines = AppendTable(spark, scratch_path(spark), {"table_name": "string", "loaded": "bigint", "rejected": "bigint"})
     for uris in _deliveries(not_yet_loaded(files, before), files_per_delivery):

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.feeds import FEEDS, Feed
 from spokehouse.functions.times import utc_now
-from spokehouse.jobs.raw_layer import log_load, not_yet_loaded, rows_per_file, store_delivery
+from spokehouse.jobs.raw_layer import log_load, not_yet_loaded, report_hidden_files, rows_per_file, store_delivery
 from spokehouse.layers.audit import SESSION_USER, Caller
+from spokehouse.session import side_by_side
 from spokehouse.sources.landing import Landing
 from spokehouse.sources.records import Delivery, parse_lines
 from spokehouse.sources.scratch import materialize
@@ -40,14 +42,17 @@ def load_files_as_they_land(
     """Append each new file to its raw table, exactly once, and leave it in place.
 
     Files that the raw tables already hold are passed over, so it does no harm if a batch is delivered twice
-    or the batch loader got there first. A correction has to come under a new name.
+    or the batch loader got there first. A correction has to come under a new name. Files that Spark cannot list are
+    reported at the start and with each load.
     """
 
     def load(lines: DataFrame, _label: str) -> None:
         loaded_at = clock()
         store_delivery(_without_loaded_files(parse_lines(lines), warehouse), warehouse, loaded_at)
-        log_load(warehouse, loaded_at, caller)
+        log = partial(log_load, warehouse, loaded_at, caller)
+        side_by_side(warehouse.spark, [log, partial(report_hidden_files, landing)])
 
+    report_hidden_files(landing)
     return follow(landing.stream_lines(), warehouse.checkpoint("landing"), load, every)
 
 

@@ -150,3 +150,9 @@ def test_landing_files_are_loaded_once_through_a_stop(spark, tmp_path, warehouse
     assert_same_rows(warehouse.raw(RENTALS).read().select("rental_id", "_row_number"), [("R1", 2)])
     assert warehouse.rejects().read().count() == 1
     assert_same_rows(landing.files().select("file_path"), zip(files))
+
+
+def test_the_landing_stream_reports_files_that_spark_cannot_list(spark, tmp_path, warehouse, caplog):
+    landing = Landing(spark, land(tmp_path / "landing", {"bikes/master/_late.csv": "bike_id\nB1\n"}))
+    load_files_as_they_land(landing, warehouse, every=None).awaitTermination()
+    assert "11 bytes" in caplog.text
