@@ -1,14 +1,14 @@
 """Near-duplicate detection among embeddings, through multi-index Hamming tables over learned binary codes.
 
-Identical vectors become one node. Nodes that share a key in some table are candidates; those whose whole codes
-are close are compared by the cosine of their original vectors. A task returns one row per node, never pairs.
+Identical vectors become one node, and only its code goes to the tables. Nodes that share a key in some table, and
+whose whole codes are close, are candidates. Just those get their original vectors, to be compared by cosine. A task
+returns one row per node, never pairs.
 
 A crowded bucket is split into tiles. The crowd is usually a mass of near copies, and those within half the
 threshold's angle of its centre are all linked with each other. Such a clique is counted rather than compared, so
 its cost grows with its size and not with the square of it.
 """
 
-from collections.abc import Callable
 from math import sqrt
 
 import numpy as np
@@ -25,6 +25,7 @@ from spokehouse.sources.scratch import materialize
 
 # Vectors of different lengths never share a bucket.
 _BUCKET = ["length", "table", "key"]
+_TILE = [*_BUCKET, "low", "high"]
 
 
 def _screened(vectors: DataFrame) -> DataFrame:
@@ -85,32 +86,47 @@ def _tiles(coded: DataFrame, crowds: DataFrame, cliques: DataFrame, block_rows:
     return roomy.unionByName(tiled.select(*roomy.columns))
 
 
-def _tile_linker(radius: int, threshold: float) -> Callable[[pa.Table], pa.Table]:
-    def link(tile: pa.Table) -> pa.Table:
-        table, low, high = (tile[name][0].as_py() for name in ["table", "low", "high"])
-        block, nodes = tile["block"].to_numpy(), tile["node"].to_numpy()
-        candidates = nodes[:, None] < nodes if low == high else block[:, None] < block
-        cliques = tile["clique"].fill_null(-1).to_numpy()
-        candidates &= (cliques[:, None] != cliques) | (cliques < 0)
-        distances = np.zeros(candidates.shape, np.uint16)
-        for number, keys in enumerate(_matrix(tile["code"]).T):
-            differing = np.bitwise_count(keys[:, None] ^ keys)
-            distances += differing
-            if number < table:
-                # A pair belongs to the first table in which it meets, so that it is counted once.
-                candidates &= differing > 0
-        candidates &= distances <= radius
-
-        involved = np.flatnonzero(candidates.any(axis=0) | candidates.any(axis=1))
-        vectors = rescaled(_matrix(tile["embedding"])[involved])
+def _candidates(tile: pa.Table, radius: int) -> np.ndarray:
+    """Which pairs of a tile's rows have codes at most ``radius`` bits apart, and are counted nowhere else."""
+    table, low, high = (tile[name][0].as_py() for name in ["table", "low", "high"])
+    block, nodes = tile["block"].to_numpy(), tile["node"].to_numpy()
+    candidates = nodes[:, None] < nodes if low == high else block[:, None] < block
+    cliques = tile["clique"].fill_null(-1).to_numpy()
+    candidates &= (cliques[:, None] != cliques) | (cliques < 0)
+    distances = np.zeros(candidates.shape, np.uint16)
+    for number, keys in enumerate(_matrix(tile["code"]).T):
+        differing = np.bitwise_count(keys[:, None] ^ keys)
+        distances += differing
+        if number < table:
+            # A pair belongs to the first table in which it meets, so that it is counted once.
+            candidates &= differing > 0
+    return candidates & (distances <= radius)
+
+
+def _retrieved(tiles: DataFrame, radius: int) -> DataFrame:
+    """The rows of ``tiles`` that have a candidate there, going by the codes alone."""
+
+    def retrieve(tile: pa.Table) -> pa.Table:
+        candidates = _candidates(tile, radius)
+        return tile.filter(candidates.any(axis=0) | candidates.any(axis=1))
+
+    return tiles.groupBy(*_TILE).applyInArrow(retrieve, tiles.schema)
+
+
+def _reranked(retrieved: DataFrame, coded: DataFrame, radius: int, threshold: float) -> DataFrame:
+    """Give the retrieved rows their original vectors, and link the candidates whose cosine reaches ``threshold``."""
+
+    def rerank(tile: pa.Table) -> pa.Table:
+        vectors, nodes = rescaled(_matrix(tile["embedding"])), tile["node"].to_numpy()
         norms = np.linalg.norm(vectors, axis=1)
-        linked = candidates[np.ix_(involved, involved)] & (vectors @ vectors.T / np.outer(norms, norms) >= threshold)
+        linked = _candidates(tile, radius) & (vectors @ vectors.T / np.outer(norms, norms) >= threshold)
         linked = linked | linked.T
-        roots = union_find(len(involved), lambda member, others: linked[member, others])
-        nodes, links = nodes[involved], linked @ tile["copies"].to_numpy()[involved]
-        return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(pa.array(links > 0))
+        roots = union_find(len(nodes), lambda member, others: linked[member, others])
+        links = linked @ tile["copies"].to_numpy()
+        return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
-    return link
+    tiles = lookup(retrieved, coded.select("node", "embedding", "copies"), ["node"]).groupBy(*_TILE)
+    return tiles.applyInArrow(rerank, "node bigint, root bigint, links bigint")
 
 
 def _links(coded: DataFrame, radius: int, threshold: float, block_rows: int) -> DataFrame:
@@ -120,9 +136,8 @@ def _links(coded: DataFrame, radius: int, threshold: float, block_rows: int) ->
     cliques = materialize(_cliques(coded, crowds, threshold))
     totals = cliques.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
     counted = lookup(cliques, totals, ["clique"]).selectExpr("node", "root", "size - copies AS links")
-    tiles = _tiles(coded, crowds, cliques, block_rows).groupBy(*_BUCKET, "low", "high")
-    compared = tiles.applyInArrow(_tile_linker(radius, threshold), "node bigint, root bigint, links bigint")
-    return union_all([counted, compared])
+    tiles = _tiles(coded.select("node", "length", "code"), crowds, cliques, block_rows)
+    return union_all([counted, _reranked(_retrieved(tiles, radius), coded, radius, threshold)])
 
 
 def near_duplicate_vectors(

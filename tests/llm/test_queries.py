@@ -95,3 +95,9 @@ def test_fetched_documents_are_shuffled_once(spark, data, configure):
     docs = queries.read_table(spark, data / "sf0.001")
     plan = final_plan(fetch(docs, materialize(docs.select(document_key()))))
     assert plan.count("Exchange") == len(["documents", "keys"])
+
+
+def test_the_hamming_tables_get_codes_but_no_vectors(spark, data, written_plans):
+    queries.embedding_near_dedup(spark, str(data / "sf0.001"))
+    spreading = [step for plan in written_plans for step in plan.splitlines() if "Generate posexplode(code" in step]
+    assert spreading and not any("embedding" in step for step in spreading)
