@@ -1,5 +1,7 @@
 """Applying arriving station, bike and rider rows to the validated tables and the dimensions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,27 +15,38 @@ from spokehouse.warehouse import Warehouse
 
 
 def upsert_entities(warehouse: Warehouse, arrival: Arrival) -> None:
-    """Make each key's newest row its record. Rows that are delivered again change nothing."""
-    table = warehouse.validated(arrival.feed).resume()
-    together = union_all([table.read().withColumn("is_stored", F.lit(True)), arrival.records()])
-    of_key = Window.partitionBy(arrival.feed.key)
+    """Make each key's newest row its record. Rows that are delivered again change nothing.
+
+    Only the keys that arrived are ranked. The other records are copied as they are.
+    """
+    table, key = warehouse.validated(arrival.feed).resume(), arrival.feed.key
+    stored = table.read()
+    together = union_all([arrival.resent(stored).withColumn("is_stored", F.lit(True)), arrival.records()])
+    of_key = Window.partitionBy(key)
     as_they_came = of_key.orderBy(F.desc("is_stored"), "_recency")
     age = F.row_number().over(of_key.orderBy(F.desc("_recency"), F.desc("is_stored")))
     ranked = together.withColumns({"age": age} | {name: F.first(name).over(as_they_came) for name in FIRST_LINEAGE})
-    table.overwrite(ranked.where("age = 1"))
+    table.overwrite(union_all([stored.join(arrival.ids(key), key, "left_anti"), ranked.where("age = 1")]))
 
 
-def apply_records(table: PartitionedTable, dimension: Dimension, records: DataFrame) -> None:
+def apply_records(
+    table: PartitionedTable,
+    dimension: Dimension,
+    records: DataFrame,
+    concerned: Callable[[DataFrame], DataFrame] = lambda versions: versions,
+) -> None:
     """Open and close versions for validated records. Records that were applied before change nothing.
 
-    Only the open versions are read, and of the closed ones only the days that get more are written.
+    Only the open versions are read, and of the closed ones only the days that get more are written. Where the
+    records cover few keys, ``concerned`` narrows the open versions down to those before they are compared.
     """
     current = table.resume().read([NULL_PARTITION])
     # Keys are handed out in time order for each id, so the greatest always belongs to an open version.
     numbers = current.select(dimension.surrogate_key)
     [last_key] = numbers.orderBy(F.desc(dimension.surrogate_key)).first() or [0]
     with scratch_scope(table.spark):
-        changes = assign_surrogate_keys(changed_versions(current, records, dimension), dimension, after=last_key)
+        versions = changed_versions(concerned(current), records, dimension)
+        changes = assign_surrogate_keys(versions, dimension, after=last_key)
         if table.exists():
             table.put(changes, table.partitions_of(changes))
         else:
@@ -42,4 +55,4 @@ def apply_records(table: PartitionedTable, dimension: Dimension, records: DataFr
 
 def version_entities(warehouse: Warehouse, arrival: Arrival) -> None:
     dimension = next(dimension for dimension in DIMENSIONS if dimension.feed is arrival.feed)
-    apply_records(warehouse.dimension(dimension), dimension, arrival.records())
+    apply_records(warehouse.dimension(dimension), dimension, arrival.records(), arrival.resent)

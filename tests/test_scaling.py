@@ -5,6 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from spokehouse.feeds import BIKES
+from spokehouse.layers.dimensions import DIM_BIKES
+from spokehouse.merging.arrivals import arrivals_in, outline
+from spokehouse.merging.entities import upsert_entities, version_entities
 from spokehouse.operators.geofence import cell_coverage, near_any_site
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.latest import latest_per_key
@@ -12,7 +16,7 @@ from spokehouse.plans.anomalies.queries import flag_ultra_short_trip
 from spokehouse.plans.context import snapshot
 from spokehouse.plans.kpis.queries import kpi1_anomaly_score, kpi3_rider_engagement
 from spokehouse.plans.validation.queries import table_changes, validate_rentals
-from tests.support import final_plan
+from tests.support import assert_same_rows, final_plan, raw_frame
 
 
 @pytest.fixture
@@ -75,3 +79,18 @@ def test_a_rule_reads_only_its_fields(spark, data, configure):
 def test_a_load_period_reaches_the_scan(spark, data):
     plan = final_plan(table_changes(spark, str(data / "sf0.001")))
     assert re.search(r"PushedFilters: \[.*LessThan\(_loaded_at", plan)
+
+
+def test_a_refresh_compares_only_the_entities_that_arrived_and_keeps_the_others(spark, warehouse, written_plans):
+    for load, keys in enumerate([["B1", "B2", "B3"], [" B2 ", "B4", "", None]], start=1):
+        reports = [{"bike_id": key, "firmware_version": str(load), "load": load} for key in keys]
+        raw = warehouse.raw(BIKES).append(raw_frame(spark, BIKES, reports))
+        arrival = arrivals_in(outline(raw, BIKES), spark, str(load))[BIKES]
+        upsert_entities(warehouse, arrival)
+        version_entities(warehouse, arrival)
+
+    stored = {"val_bikes": warehouse.validated(BIKES).read(), "dim_bikes": warehouse.current_versions()[DIM_BIKES]}
+    newest = [("B1", "1"), ("B2", "2"), ("B3", "1"), ("B4", "2")]
+    for name, rows in stored.items():
+        assert re.search(rf"FileScan.*{name}.*GreaterThanOrEqual\(bike_id,B2\)", "\n".join(written_plans))
+        assert_same_rows(rows.select("bike_id", "firmware_version"), newest)
