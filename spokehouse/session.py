@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # The JVM never compiles a longer method to machine code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Every sort and aggregation starts by zeroing a page, by default of up to 64 MB. This allows 32 GB a task.
+    "spark.buffer.pageSize": "4m",
     # Recording the Python call site of every expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
