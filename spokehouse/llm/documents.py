@@ -5,6 +5,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.sources.scratch import materialize
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as empty and any bytes that are not UTF-8 as U+FFFD."""
@@ -41,3 +43,18 @@ def fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     Repeated rows are dropped before the one shuffle that the documents go through.
     """
     return docs.select(document_key(), F.struct("*").alias("document")).dropDuplicates(["key"]).join(wanted, "key")
+
+
+def retain(docs: DataFrame, keys: DataFrame, staying: DataFrame) -> DataFrame:
+    """One whole document for each distinct ``key`` of ``staying``. ``keys`` has the ``key`` of every row of ``docs``.
+
+    This is :func:`fetch` for when most documents stay. They meet only the keys that go or repeat, and are not shuffled
+    at all if those are few enough to broadcast.
+    """
+    counted = keys.groupBy("key").count().join(staying.selectExpr("key", "true AS stays"), "key", "left")
+    exceptions = materialize(counted.where("stays IS NULL OR count > 1").select("key", "stays"))
+    keyed = docs.select(document_key(), F.struct("*").alias("document"))
+    kept, repeated = keyed.join(exceptions, "key", "left_anti"), exceptions.where("stays")
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("document.*")

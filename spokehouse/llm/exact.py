@@ -1,29 +1,49 @@
 """Exact deduplication through an extendible-hash index. Texts are equal if identical after lower-casing A-Z."""
 
+from hashlib import sha256
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.documents import ascii_lower, fetch, keyed_texts
-from spokehouse.llm.hash_index import Directory, HashIndex, content_hash
-from spokehouse.llm.tasks import workspace
+from spokehouse.llm.documents import KEY_TYPE, keyed_texts, retain
+from spokehouse.llm.hash_index import Directory, HashIndex, content_hashes
+from spokehouse.llm.tasks import map_batches, workspace
+from spokehouse.operators.columns import computed_once
 from spokehouse.operators.joins import lookup
 from spokehouse.sources.scratch import materialize, scratch_path
 
 BUCKET_BYTES = 16 << 20
 
 
+def _with_content(texts: pa.RecordBatch) -> pa.RecordBatch:
+    """Arrow lower-cases A-Z byte by byte, where Spark's ``translate`` makes a string of every character."""
+    contents = pc.ascii_lower(texts["text"]).cast(pa.binary())
+    return texts.append_column("content", contents).append_column("hash", content_hashes(contents))
+
+
+def _fingerprints(texts: pa.RecordBatch) -> pa.RecordBatch:
+    batch = _with_content(texts)
+    return pa.record_batch({
+        "key": batch["key"],
+        "hash": batch["hash"],
+        "n_bytes": pc.binary_length(batch["content"]),
+        "text_sha256": pa.array([sha256(content).hexdigest() for content in batch["content"].to_pylist()]),
+    })
+
+
 def _grouped(docs: DataFrame, index_path: str | None, bucket_bytes: int) -> DataFrame:
-    spark = docs.sparkSession
-    contents = keyed_texts(docs).select("key", "key.doc_id", ascii_lower(F.col("text")).cast("binary").alias("content"))
-    hashed = contents.withColumn("hash", content_hash(F.col("content")))
-    digest = F.sha2("content", 256).alias("text_sha256")
+    spark, texts = docs.sparkSession, keyed_texts(docs)
     with workspace(spark) as keep:
-        members = materialize(hashed.select("key", "hash", F.octet_length("content").alias("n_bytes"), digest))
-        index = HashIndex.build(hashed, Directory.fit(members, bucket_bytes), index_path or scratch_path(spark))
+        schema = f"key {KEY_TYPE}, hash bigint, n_bytes int, text_sha256 string"
+        members = materialize(map_batches(texts, _fingerprints, schema))
+        directory, path = Directory.fit(members, bucket_bytes), index_path or scratch_path(spark)
+        index = HashIndex.build(texts.select("key.doc_id", "text"), directory, path, _with_content)
         # Rows find their entry by its digest, so that the copies of a text never have to meet in one task.
-        groups = index.entries().select(digest, "keep_id", "group_size")
+        groups = index.entries().select(F.sha2("content", 256).alias("text_sha256"), "keep_id", "group_size")
         kept = F.col("key.doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
-        assigned = lookup(members, groups, ["text_sha256"])
+        assigned = lookup(members, computed_once(groups, "text_sha256"), ["text_sha256"])
         return keep(assigned.select("key", "keep_id", "group_size", kept, "text_sha256"))
 
 
@@ -40,5 +60,5 @@ def exact_duplicates(docs: DataFrame, index_path: str | None = None, bucket_byte
 
 def drop_exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """The row that stays of each text, with all its columns. Even of rows that tie on the id, just one does."""
-    staying = _grouped(docs, None, bucket_bytes).where("kept").groupBy("text_sha256").agg(F.max("key").alias("key"))
-    return fetch(docs, staying.select("key")).select("document.*")
+    grouped = _grouped(docs, None, bucket_bytes)
+    return retain(docs, grouped, grouped.where("kept").groupBy("text_sha256").agg(F.max("key").alias("key")))

@@ -5,8 +5,8 @@ A bucket's number is the hash prefix that its entries share, behind a leading 1
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, fields
 from itertools import groupby
 from operator import attrgetter
 
@@ -14,11 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from spokehouse.llm.tasks import Batches, map_partitions
 from spokehouse.sources.folders import literal_path
 
 _HASH_BITS = 63
+_SPARK_HASH_SEED = 42
 _SCHEMA = "hash bigint, content binary, keep_id bigint, group_size bigint, bucket int"
 _BUFFER_BYTES = 8 << 20
 _ENTRY_BYTES = 256
@@ -29,6 +31,12 @@ def content_hash(content: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(content), 64 - _HASH_BITS)
 
 
+def content_hashes(contents: pa.Array) -> pa.Array:
+    """The values of :func:`content_hash`, for contents that a task already holds."""
+    hashes = [xxh64_intdigest(content, _SPARK_HASH_SEED) >> (64 - _HASH_BITS) for content in contents.to_pylist()]
+    return pa.array(hashes, pa.int64())
+
+
 @dataclass(frozen=True)
 class Directory:
     """The bucket of each hash prefix of ``depth`` bits. A bucket that was split less often fills several slots."""
@@ -80,7 +88,7 @@ class _Entry:
 
 def _read(batches: Batches) -> Iterator[_Entry]:
     for batch in batches:
-        yield from map(_Entry, *(column.to_pylist() for column in batch.columns[:4]))
+        yield from map(_Entry, *(batch[field.name].to_pylist() for field in fields(_Entry)))
 
 
 def _insert(chain: list[_Entry], entry: _Entry) -> bool:
@@ -147,15 +155,23 @@ class HashIndex:
     path: str
 
     @classmethod
-    def build(cls, rows: DataFrame, directory: Directory, path: str) -> "HashIndex":
-        """Index rows of ``hash``, ``content`` and ``doc_id`` in a new folder.
+    def build(
+        cls,
+        rows: DataFrame,
+        directory: Directory,
+        path: str,
+        prepare: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch,
+    ) -> "HashIndex":
+        """Index rows of ``hash``, ``content`` and ``doc_id`` in a new folder. ``prepare`` may add the first two.
 
         Each owner task gets a range of whole buckets and is the only one to write them. Its files appear when it
         has succeeded, so a lost owner is simply run again.
         """
         spark = rows.sparkSession
-        single = rows.selectExpr("hash", "content", "doc_id AS keep_id", "1L AS group_size")
-        routed = map_partitions(single, lambda batches: _write(_combined(_read(batches)), directory), _SCHEMA)
+        single = rows.selectExpr("*", "doc_id AS keep_id", "1L AS group_size")
+        routed = map_partitions(
+            single, lambda batches: _write(_combined(_read(map(prepare, batches))), directory), _SCHEMA
+        )
 
         buckets = np.unique(directory.slots)
         owners = min(len(buckets), int(spark.conf.get("spark.sql.shuffle.partitions")))

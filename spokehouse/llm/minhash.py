@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.documents import KEY_TYPE, fetch, keyed_texts, whole_text
+from spokehouse.llm.documents import KEY_TYPE, fetch, keyed_texts, retain, whole_text
 from spokehouse.llm.linking import Test, spanning_links
 from spokehouse.llm.superminhash import shingle_sets, signatures
 from spokehouse.llm.tasks import map_batches, workspace
@@ -159,5 +159,5 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The row that stays of each component, with all its columns. Even of rows that tie on the id, just one does."""
-    staying = _grouped(docs, similarity).where("key = first").select("key").distinct()
-    return fetch(docs, staying).select("document.*")
+    grouped = _grouped(docs, similarity)
+    return retain(docs, grouped, grouped.where("key = first").select("key").distinct())

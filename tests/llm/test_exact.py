@@ -66,3 +66,11 @@ def test_only_overfull_buckets_are_split(spark):
 
     assert Directory.fit(loads, bucket_bytes=2000).slots.tolist() == [*[0b10] * 4, 0b110, 0b110, 0b1110, 0b1111]
     assert Directory.fit(loads, bucket_bytes=2000, max_depth=2).slots.tolist() == [0b10, 0b10, 0b110, 0b111]
+
+
+def test_dropping_a_few_copies_neither_sorts_nor_shuffles_the_documents(spark, written_plans):
+    kept = drop_exact_duplicates(documents(spark, [(1, "Café"), (2, "café"), (3, "CAFÉ")]))
+
+    assert sorted(row.doc_id for row in kept.collect()) == [2, 3]
+    assert "Sort" not in final_plan(kept) and "Exchange hashpartitioning" not in final_plan(kept)
+    assert not any("translate(" in plan for plan in written_plans)
