@@ -36,9 +36,11 @@ def merge_new_rows(new_rows: DataFrame, feed: Feed, table: PartitionedTable, run
     """Validate only some newly loaded raw rows, and rewrite only their partitions of a table of unscored records."""
     records = validate(new_rows, feed, moment(run_time))
     with scratch_scope(table.spark):
-        replaced = materialize(table.resume().read().join(trim_key(new_rows, feed), table.keys, "left_semi"))
-        merged = materialize(keep_stored(with_stored(records, replaced, table.keys, FIRST_LINEAGE), FIRST_LINEAGE))
-        table.put(merged, table.partitions_of(union_all([merged, replaced])))
+        resent = table.resume().scan().join(trim_key(new_rows, feed), table.keys, "left_semi")
+        replaced = materialize(resent.select(*table.layout, *FIRST_LINEAGE))
+        matched = with_stored(records, replaced, table.keys, FIRST_LINEAGE)
+        merged = materialize(keep_stored(matched, FIRST_LINEAGE), bulky=True)
+        table.put(merged, table.partitions_of(union_all([table.placed(merged), replaced])))
 
 
 def build_validated_layer(

@@ -36,3 +36,9 @@ def lookup(
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; columns that a part lacks are null."""
     return reduce(lambda stacked, part: stacked.unionByName(part, allowMissingColumns=True), parts)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark reckons ``table`` to be within the session's broadcast threshold. No data is read."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

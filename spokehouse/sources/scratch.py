@@ -19,6 +19,8 @@ _WRITE_OPTIONS = {
     "parquet.size.statistics.enabled": "false",
 }
 
+COMPACT = {"compression": "zstd"}
+
 _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -51,13 +53,16 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{parent.uri}/{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = (), spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), spark: SparkSession | None = None, bulky: bool = False
+) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table, read by ``spark`` or else their own session.
 
     Besides cutting the lineage, this lets later steps read single columns and tells the planner the true
-    size, which is what it checks before it broadcasts anything.
+    size, which is what it checks before it broadcasts anything. ``bulky`` rows are compressed harder.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
+    options = _WRITE_OPTIONS | (COMPACT if bulky else {})
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))

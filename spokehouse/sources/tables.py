@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from spokehouse.feeds import Schema, ddl
 from spokehouse.functions.times import utc_now
+from spokehouse.operators.assembly import Assembly
+from spokehouse.operators.joins import fits_broadcast
 from spokehouse.operators.upsert import upsert
 from spokehouse.sources.folders import Location, literal_path
+from spokehouse.sources.scratch import COMPACT, materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -72,7 +75,7 @@ class AppendTable(_Table):
         target = self.folder / f"rows-{label}"
         if not self.has(label):
             with self.folder.work_folder("_staging") as staging:
-                rows.selectExpr(*self.schema).write.parquet((staging / "rows").uri)
+                rows.selectExpr(*self.schema).write.options(**COMPACT).parquet((staging / "rows").uri)
                 (staging / "rows").move_to(target)
             logger.info("Appended %s", target.uri)
         return read_parquet(self.spark, self.schema, target.uri)
@@ -100,6 +103,7 @@ class PartitionedTable(_Table):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.by = by
+        self.layout = [by.column, *keys]
 
     def _stored_paths(self, partitions: Collection[str] | None) -> list[str]:
         if partitions is None:
@@ -120,36 +124,64 @@ class PartitionedTable(_Table):
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         return self.scan(partitions).drop(self.by.column)
 
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """The rows with the partition column, which is added unless they have it."""
+        return rows if self.by.column in rows.columns else rows.withColumn(self.by.column, F.expr(self.by.expression))
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows with each day in as few tasks as it fills. Otherwise all would write a small file for every day."""
+        return self.placed(rows).hint("rebalance", self.by.column) if self.by.sql_type == "date" else self.placed(rows)
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in."""
-        return {name for (name,) in rows.select(_partition_name(F.expr(self.by.expression))).distinct().collect()}
+        names = self.placed(rows).select(_partition_name(F.col(self.by.column)))
+        return {name for (name,) in names.distinct().collect()}
+
+    def marked(self, chosen: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of some partitions, still gathered, with ``_is_chosen``. ``chosen`` has the ``layout`` of some.
+
+        The stored rows are not shuffled if the chosen keys are few enough to broadcast, and otherwise once.
+        """
+        stored = self.scan(partitions)
+        marks = materialize(chosen.select(*self.layout)).withColumn("_is_chosen", F.lit(True))
+        if fits_broadcast(marks):
+            found = stored.join(F.broadcast(marks.drop(self.by.column)), self.keys, "left")
+        else:
+            found = Assembly(stored, self.layout).adding(marks).in_order()
+        return found.withColumn("_is_chosen", F.isnotnull("_is_chosen"))
 
     def upsert(self, rows: DataFrame, keep: Sequence[str] = (), fill: Sequence[str] = ()) -> None:
         """Merge in rows that cover most of the table, as :func:`spokehouse.operators.upsert.upsert` does."""
         rows = rows.selectExpr(*self.schema)
         self.overwrite(upsert(self.read(), rows, self.keys, keep, fill) if self.resume().exists() else rows)
 
-    def put(self, rows: DataFrame, partitions: Collection[str], keys: DataFrame | None = None) -> None:
+    def put(
+        self, rows: DataFrame, partitions: Collection[str], keys: DataFrame | None = None, gathered: bool = False
+    ) -> None:
         """Insert or replace some rows. Only ``partitions`` are read and written, so they must hold old and new ones.
 
-        If ``rows`` are costly, ``keys`` can be a cheaper table with the same keys.
+        If ``rows`` are costly, ``keys`` can be a cheaper table with the same keys. Rows that are already ``gathered``
+        are not shuffled again.
         """
-        if partitions:
-            others = self.resume().read(partitions).join((keys or rows).select(*self.keys), self.keys, "left_anti")
-            self.overwrite(others.unionByName(rows.selectExpr(*self.schema)), partitions)
-
-    def overwrite(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Make ``rows`` the content of some partitions, by default of the whole table."""
-        column = self.by.column
-        placed = rows.selectExpr(*self.schema, f"{self.by.expression} AS {column}")
-        if self.by.sql_type == "date":
-            # Otherwise every task would write a small file for every day.
-            placed = placed.hint("rebalance", column)
+        if not partitions:
+            return
+        content = (rows if gathered else self.gathered(rows.selectExpr(*self.schema))).selectExpr(*self.schema)
+        with scratch_scope(self.spark):
+            if self.resume()._stored_paths(partitions):
+                replaced = self.scan(partitions).join((keys or rows).select(*self.keys), self.keys, "left_semi")
+                others = self.marked(replaced, partitions).where("NOT _is_chosen")
+                content = others.selectExpr(*self.schema).union(content)
+            self.overwrite(content, partitions, gathered=True)
+
+    def overwrite(self, rows: DataFrame, partitions: Collection[str] | None = None, gathered: bool = False) -> None:
+        """Make ``rows``, which may be ``gathered`` already, the content of some partitions, by default of all."""
+        column, content = self.by.column, rows.selectExpr(*self.schema)
+        placed = self.placed(content) if gathered else self.gathered(content)
         self.resume()
         emptied = self.folder.names() if partitions is None else [f"{column}={name}" for name in partitions]
         with self.folder.work_folder("_staging") as staging:
             new = staging / "swap/new"
-            placed.sortWithinPartitions(column, *self.keys).write.partitionBy(column).parquet(new.uri)
+            placed.sortWithinPartitions(*self.layout).write.options(**COMPACT).partitionBy(column).parquet(new.uri)
             for name in set(emptied).intersection(self.folder.names()).difference(new.names()):
                 (new / name).create()
             (staging / "swap").move_to(self.folder / "_swap")
