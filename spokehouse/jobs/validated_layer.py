@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokehouse.feeds import BIKES, FEEDS, RENTALS, STATIONS, Feed
 from spokehouse.functions.times import moment
 from spokehouse.layers import quality
-from spokehouse.layers.anomalies import USUAL, Policy, score_rentals
+from spokehouse.layers.anomalies import USUAL, Policy, scoring
 from spokehouse.layers.validation import FIRST_LINEAGE, trim_key, validate, with_admission
 from spokehouse.operators.joins import union_all
 from spokehouse.operators.upsert import keep_stored, with_stored
@@ -27,8 +27,11 @@ def validate_feed(
     table, records = warehouse.validated(feed), validate(raw[feed], feed, moment(run_time))
     with scratch_scope(warehouse.spark):
         if feed is RENTALS:
-            records = with_admission(score_rentals(records, raw[BIKES], raw[STATIONS], policy.limits), policy.strict)
-        table.upsert(records, keep=FIRST_LINEAGE, fill=["_admitted"])
+            scored = scoring(table.placed(records), table.layout, raw[BIKES], raw[STATIONS], policy.limits)
+            admitted = scored.then(partial(with_admission, strict=policy.strict))
+            table.upsert_assembled(admitted, keep=FIRST_LINEAGE, fill=["_admitted"])
+        else:
+            table.upsert(records, keep=FIRST_LINEAGE)
     return table
 
 

@@ -16,7 +16,7 @@ from spokehouse.feeds import Schema, ddl
 from spokehouse.functions.times import utc_now
 from spokehouse.operators.assembly import Assembly
 from spokehouse.operators.joins import fits_broadcast
-from spokehouse.operators.upsert import upsert
+from spokehouse.operators.upsert import keep_stored, upsert, with_stored
 from spokehouse.sources.folders import Location, literal_path
 from spokehouse.sources.scratch import COMPACT, materialize, scratch_scope
 
@@ -155,6 +155,19 @@ class PartitionedTable(_Table):
         rows = rows.selectExpr(*self.schema)
         self.overwrite(upsert(self.read(), rows, self.keys, keep, fill) if self.resume().exists() else rows)
 
+    def upsert_assembled(self, source: Assembly, keep: Sequence[str], fill: Sequence[str] = ()) -> None:
+        """:meth:`upsert` for wide rows, keyed by ``layout``. Of the stored rows only ``keep`` and ``fill`` travel."""
+        if not self.resume().exists():
+            self.overwrite(source.in_order(), gathered=True)
+            return
+        arriving = source.rows.select(*self.layout)
+        remembered = with_stored(arriving, self.read(), self.keys, [*keep, *fill]).where("_stored IS NOT NULL")
+        merged = keep_stored(source.adding(remembered).in_order(), keep)
+        filled = merged.withColumns({name: F.coalesce(name, f"_stored.{name}") for name in fill})
+        with scratch_scope(self.spark):
+            others = self.marked(self.scan().join(arriving, self.keys, "left_anti")).where("_is_chosen")
+            self.overwrite(filled.selectExpr(*self.schema).union(others.selectExpr(*self.schema)), gathered=True)
+
     def put(
         self, rows: DataFrame, partitions: Collection[str], keys: DataFrame | None = None, gathered: bool = False
     ) -> None:

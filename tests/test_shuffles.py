@@ -65,3 +65,9 @@ def test_merging_new_rows_shuffles_the_stored_rentals_once(shuffles):
     stored, count = shuffles(validation.merge_validated_rentals)
     assert_same_rows(stored.select("rental_id", "price"), PRICES)
     assert count == 2 * len(["deduplicate", "meet the stored record", "lay out"]) + 1
+
+
+def test_scores_are_added_in_the_shuffle_that_lays_out_the_days(shuffles):
+    stored, count = shuffles(validation.validate_rentals)
+    assert_same_rows(stored.select("rental_id", "anomaly_score"), [("kept", 1), ("moved", 0), ("late", 1)])
+    assert count == len(["deduplicate", "lay out"])
