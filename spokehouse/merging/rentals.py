@@ -1,15 +1,16 @@
 """Validating and scoring rentals as they arrive."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.feeds import BIKES, RENTALS
-from spokehouse.layers.anomalies import Evidence, Policy, Thresholds, geofence, sites_around, with_own_flags
+from spokehouse.layers.anomalies import Evidence, Policy, Thresholds, geofence, sites_around, with_own_flags, with_score
 from spokehouse.layers.validation import FIRST_LINEAGE, trim_key, with_admission
 from spokehouse.merging.arrivals import Arrival
-from spokehouse.merging.rescoring import with_rescored_history
+from spokehouse.merging.rescoring import device_verdicts, rescored_history
+from spokehouse.operators.assembly import Assembly
 from spokehouse.operators.joins import lookup, union_all
 from spokehouse.operators.upsert import keep_stored, with_stored
 from spokehouse.sources.scratch import materialize
@@ -33,7 +34,9 @@ def _arriving_records(arrival: Arrival, table: PartitionedTable, strict: bool) -
     The struct ``_stored`` describes the record that the table holds now.
     """
     of_rental = Window.partitionBy(_KEY)
-    records = with_admission(arrival.records(), strict).withColumns(
+    # One shuffle serves to deduplicate each load, to compare the loads and to meet the stored record.
+    by_rental = replace(arrival, raw=arrival.raw.repartition(F.trim(_KEY)))
+    records = with_admission(by_rental.records(), strict).withColumns(
         {
             "newest": F.max("_recency").over(of_rental),
             "last_admitted": F.max("_admitted").over(of_rental),
@@ -50,7 +53,7 @@ def _arriving_records(arrival: Arrival, table: PartitionedTable, strict: bool) -
     return needed.drop("newest", "last_admitted")
 
 
-def _flagged(rows: DataFrame, arrival: Arrival, evidence: Evidence, limits: Thresholds, as_loaded: bool) -> DataFrame:
+def _flagged(rows: Assembly, arrival: Arrival, evidence: Evidence, limits: Thresholds, as_loaded: bool) -> Assembly:
     """Apply the rules that need no other rental, consulting only the bikes named and the sites nearby."""
     since = arrival.first_load if as_loaded else None
     bikes = lookup(trim_key(evidence.bikes, BIKES), arrival.ids("bike_id").distinct(), ["bike_id"], "left_semi")
@@ -68,17 +71,21 @@ def upsert_rentals(
     The changes are logged before they are applied, since afterwards they could not be worked out again.
     """
     table, limits = warehouse.validated(RENTALS).resume(), policy.limits
-    records = _arriving_records(arrival, table, policy.strict)
-    records = materialize(_flagged(records, arrival, evidence, limits, as_loaded))
+    records = table.placed(materialize(_arriving_records(arrival, table, policy.strict), bulky=True))
+    verdicts = device_verdicts(records.where("is_record"), table, limits)
+    sharing = verdicts.where("is_news").selectExpr(*table.layout, "true AS is_record", "true AS shares_device")
+    flagged = _flagged(Assembly(records, [*table.layout, "is_record"]), arrival, evidence, limits, as_loaded)
 
     former_starts = """
         CASE WHEN _stored._admitted IS NOT NULL THEN array(_stored.start_time, _stored._admitted.start_time)
              WHEN _stored IS NOT NULL THEN array(_stored.start_time) END"""
-    news = records.where("is_record").withColumn("former_starts", F.expr(former_starts))
-    changed = with_rescored_history(news, table, limits).withColumn("is_record", F.lit(True))
-    logged = warehouse.rental_changes().append(union_all([changed, records.where("NOT is_record")]), arrival.label)
+    notes = {"former_starts": F.expr(former_starts), "flag_device_reuse": F.isnotnull("shares_device")}
+    of_records = {name: F.when(F.col("is_record"), value) for name, value in notes.items()}
+    scored = with_score(flagged.adding(sharing).in_order().withColumns(of_records), limits)
+    rescored = rescored_history(verdicts, table, limits).withColumn("is_record", F.lit(True))
+    logged = warehouse.rental_changes().append(union_all([scored, rescored]), arrival.label)
 
     starts = logged.selectExpr("explode(array_append(coalesce(former_starts, array()), start_time)) AS start_time")
     days = table.partitions_of(starts)
-    table.put(logged.where("is_record"), days)
+    table.put(logged.where("is_record"), days, gathered=True)
     return RentalChanges(logged, days)

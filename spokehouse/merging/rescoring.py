@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.arithmetic import whole_quotient
 from spokehouse.functions.times import hour_number
 from spokehouse.layers.anomalies import Thresholds, flag_device_reuse, with_score
-from spokehouse.operators.joins import lookup, union_all
+from spokehouse.operators.joins import lookup
 from spokehouse.sources.scratch import materialize
 from spokehouse.sources.tables import PartitionedTable
 
@@ -41,14 +41,24 @@ def history_near(news: DataFrame, table: PartitionedTable, limits: Thresholds) -
     return history.join(news, table.keys, "left_anti")
 
 
-def with_rescored_history(news: DataFrame, table: PartitionedTable, limits: Thresholds) -> DataFrame:
-    """Score the news, and add the stored rentals whose device flag they raise or clear.
+def device_verdicts(news: DataFrame, table: PartitionedTable, limits: Thresholds) -> DataFrame:
+    """The news that share a device (``is_news``), and the stored rentals whose device flag they raise or clear.
 
-    Only rentals within one span of the news can change, and only those within two bear on that.
+    Only rentals within one span of the news can change, and only those within two bear on that. The result is stored,
+    and has just the ``layout`` of each.
     """
-    if not table.exists():
-        return with_score(flag_device_reuse(news, limits), limits)
-    nearby = materialize(history_near(news, table, limits))
-    together = union_all([news.drop("_stored"), nearby.withColumnRenamed("flag_device_reuse", "was_flagged")])
-    changed = "_distance IS NULL OR (_distance <= 1 AND flag_device_reuse != was_flagged)"
-    return with_score(flag_device_reuse(together, limits).where(changed), limits)
+    use = [*table.keys, "user_id", "device_info", "start_time"]
+    together = news.selectExpr(*use, "true AS is_news", "false AS was_flagged", "0 AS _distance")
+    if table.exists():
+        history = history_near(news, table, limits)
+        nearby = history.selectExpr(*use, "false AS is_news", "flag_device_reuse AS was_flagged", "_distance")
+        together = together.union(materialize(nearby))
+    changed = flag_device_reuse(together, limits).where("_distance <= 1 AND flag_device_reuse != was_flagged")
+    return materialize(table.placed(changed).select(*table.layout, "is_news"))
+
+
+def rescored_history(verdicts: DataFrame, table: PartitionedTable, limits: Thresholds) -> DataFrame:
+    """The stored rentals that :func:`device_verdicts` names, whole, with their new flag and score."""
+    changed = verdicts.where("NOT is_news")
+    stored = table.marked(changed, table.partitions_of(changed)).where("_is_chosen")
+    return with_score(stored.withColumn("flag_device_reuse", ~F.col("flag_device_reuse")), limits)

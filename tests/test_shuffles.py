@@ -5,6 +5,7 @@ import re
 import pytest
 
 from spokehouse.operators.assembly import Assembly
+from spokehouse.plans.streams import queries as streams
 from spokehouse.plans.validation import queries as validation
 from tests.support import assert_same_rows, final_plan, frame, write_inputs
 
@@ -71,3 +72,9 @@ def test_scores_are_added_in_the_shuffle_that_lays_out_the_days(shuffles):
     stored, count = shuffles(validation.validate_rentals)
     assert_same_rows(stored.select("rental_id", "anomaly_score"), [("kept", 1), ("moved", 0), ("late", 1)])
     assert count == len(["deduplicate", "lay out"])
+
+
+def test_arriving_rentals_are_shuffled_twice_for_all_six_rules(shuffles):
+    stored, count = shuffles(streams.stream_validate_rentals)
+    assert_same_rows(stored.select("rental_id", "anomaly_score"), [("kept", 1), ("moved", 0), ("late", 1)])
+    assert count <= 2 * len(["deduplicate", "lay out", "fetch the rescored"]) + len(["drop the replaced"])
