@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from spokehouse.feeds import RENTALS
 from spokehouse.functions.times import moment
 from spokehouse.layers.dimensions import STAMPS, Dimension
-from spokehouse.layers.facts import fact_rows
+from spokehouse.layers.facts import as_facts
 from spokehouse.layers.validation import valid_records, validate_each_load
 from spokehouse.merging.entities import apply_records
+from spokehouse.operators.assembly import Assembly
 from spokehouse.sources.tables import PartitionedTable
 from spokehouse.warehouse import Warehouse
 
@@ -26,6 +27,7 @@ def update_dimension(warehouse: Warehouse, dimension: Dimension) -> None:
 
 def update_facts(warehouse: Warehouse, run_time: datetime) -> None:
     """Upsert every valid rental, pointed at the current versions. A rental that turned invalid keeps its fact."""
-    rentals = valid_records(warehouse.validated(RENTALS).read())
+    table, rentals = warehouse.facts(), valid_records(warehouse.validated(RENTALS).scan())
     stamped = rentals.withColumns(dict.fromkeys(STAMPS, moment(run_time)))
-    warehouse.facts().upsert(fact_rows(stamped, warehouse.current_versions()), keep=["_created_at"])
+    facts = as_facts(Assembly(stamped, table.layout), warehouse.current_versions())
+    table.upsert_assembled(facts, keep=["_created_at"])

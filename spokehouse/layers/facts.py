@@ -11,6 +11,7 @@ from spokehouse.functions.arithmetic import ratio
 from spokehouse.functions.logic import first_that_holds
 from spokehouse.layers.anomalies import RISK
 from spokehouse.layers.dimensions import DIM_BIKES, DIM_STATIONS, DIM_USERS, STAMPS, Dimension
+from spokehouse.operators.assembly import Assembly
 from spokehouse.operators.joins import lookup
 
 # Each surrogate key column of the fact table, with the id it stands for and the dimension it points into.
@@ -88,3 +89,11 @@ def with_zone(
 def fact_rows(rentals: DataFrame, current: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Turn valid, scored rentals that carry ``_created_at`` and ``_updated_at`` into rows of the fact table."""
     return with_trip_attributes(with_surrogate_keys(rentals, current)).selectExpr(*FACT_SCHEMA)
+
+
+def as_facts(rentals: Assembly, current: Mapping[Dimension, DataFrame]) -> Assembly:
+    """Add the trip attributes, and the keys of the ``current`` rider, bike and station versions where there are any."""
+    for link, (id_column, dimension) in LINKS.items():
+        keys = current[dimension].select(dimension.feed.key, dimension.surrogate_key).toDF(id_column, link)
+        rentals = rentals.looking_up(keys, id_column)
+    return rentals.then(with_trip_attributes)

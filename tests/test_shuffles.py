@@ -5,6 +5,7 @@ import re
 import pytest
 
 from spokehouse.operators.assembly import Assembly
+from spokehouse.plans.star import queries as star
 from spokehouse.plans.streams import queries as streams
 from spokehouse.plans.validation import queries as validation
 from tests.support import assert_same_rows, final_plan, frame, write_inputs
@@ -78,3 +79,10 @@ def test_arriving_rentals_are_shuffled_twice_for_all_six_rules(shuffles):
     stored, count = shuffles(streams.stream_validate_rentals)
     assert_same_rows(stored.select("rental_id", "anomaly_score"), [("kept", 1), ("moved", 0), ("late", 1)])
     assert count <= 2 * len(["deduplicate", "lay out", "fetch the rescored"]) + len(["drop the replaced"])
+
+
+def test_only_ids_travel_to_the_dimensions_for_surrogate_keys(shuffles):
+    facts, count = shuffles(star.fact_rentals)
+    expected = [("kept", 1, 1), ("moved", 1, 1), ("late", None, 1)]
+    assert_same_rows(facts.select("rental_id", "sk_user", "sk_end_station"), expected)
+    assert count == len(["deduplicate", "lay out", "add the keys"])
