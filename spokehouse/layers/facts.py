@@ -86,11 +86,6 @@ def with_zone(
     return lookup(rentals, stations.select("station_id", "city_zone").toDF(station_id, name), [station_id])
 
 
-def fact_rows(rentals: DataFrame, current: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """Turn valid, scored rentals that carry ``_created_at`` and ``_updated_at`` into rows of the fact table."""
-    return with_trip_attributes(with_surrogate_keys(rentals, current)).selectExpr(*FACT_SCHEMA)
-
-
 def as_facts(rentals: Assembly, current: Mapping[Dimension, DataFrame]) -> Assembly:
     """Add the trip attributes, and the keys of the ``current`` rider, bike and station versions where there are any."""
     for link, (id_column, dimension) in LINKS.items():

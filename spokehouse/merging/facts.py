@@ -9,18 +9,26 @@ from spokehouse.feeds import RENTALS
 from spokehouse.functions.times import moment
 from spokehouse.layers.anomalies import Thresholds, with_score
 from spokehouse.layers.dimensions import Dimension
-from spokehouse.layers.facts import LINKS, fact_rows
+from spokehouse.layers.facts import LINKS, as_facts
 from spokehouse.layers.validation import valid_records
 from spokehouse.merging.rentals import RentalChanges
+from spokehouse.operators.assembly import Assembly
+from spokehouse.operators.joins import fits_broadcast
 from spokehouse.operators.upsert import keep_stored, with_stored
+from spokehouse.sources.scratch import materialize
 from spokehouse.warehouse import Warehouse
 
 _KEY = RENTALS.key
 
 
 def _named_by(rentals: DataFrame, dimension: Dimension, versions: DataFrame) -> DataFrame:
+    """The keys of the versions. Those of a large dimension are narrowed down to the ids that the rentals have."""
     key, id_columns = dimension.feed.key, [id_column for id_column, target in LINKS.values() if target is dimension]
-    return versions.join(rentals.select(F.explode(F.array(*id_columns)).alias(key)).distinct(), key, "left_semi")
+    keys = versions.select(key, dimension.surrogate_key)
+    if fits_broadcast(keys):
+        return keys
+    named = rentals.select(F.explode(F.array(*id_columns)).alias(key)).distinct()
+    return materialize(keys.join(named, key, "left_semi"))
 
 
 def upsert_facts(warehouse: Warehouse, changes: RentalChanges, updated_at: datetime, limits: Thresholds) -> None:
@@ -31,9 +39,13 @@ def upsert_facts(warehouse: Warehouse, changes: RentalChanges, updated_at: datet
     """
     records, superseded = changes.rows.where("is_record"), changes.rows.where("NOT is_record")
     flagged = superseded.drop("flag_device_reuse").join(records.select(_KEY, "flag_device_reuse"), _KEY)
-    admitted = valid_records(records).unionByName(with_score(flagged, limits))
     table, current = warehouse.facts().resume(), warehouse.current_versions()
-    dated = keep_stored(with_stored(admitted, table.read(changes.days), [_KEY], ["_created_at"]), ["_created_at"])
+    last_admitted = materialize(table.gathered(with_score(flagged, limits)))
+    admitted = table.placed(valid_records(records)).unionByName(last_admitted)
     named = {dimension: _named_by(changes.rows, dimension, versions) for dimension, versions in current.items()}
-    facts = fact_rows(dated.withColumn("_updated_at", F.greatest("_created_at", moment(updated_at))), named)
-    table.put(facts, changes.days, keys=valid_records(changes.rows))
+    facts = as_facts(Assembly(admitted, table.layout), named)
+    if table.exists():
+        created = with_stored(admitted.select(*table.layout), table.read(changes.days), [_KEY], ["_created_at"])
+        facts = facts.adding(created.where("_stored IS NOT NULL")).then(lambda rows: keep_stored(rows, ["_created_at"]))
+    stamped = facts.in_order().withColumn("_updated_at", F.greatest("_created_at", moment(updated_at)))
+    table.put(stamped, changes.days, keys=valid_records(changes.rows), gathered=True)

@@ -1,6 +1,7 @@
 """How often whole rentals are shuffled when no table is small enough to broadcast."""
 
 import re
+from functools import partial
 
 import pytest
 
@@ -86,3 +87,10 @@ def test_only_ids_travel_to_the_dimensions_for_surrogate_keys(shuffles):
     expected = [("kept", 1, 1), ("moved", 1, 1), ("late", None, 1)]
     assert_same_rows(facts.select("rental_id", "sk_user", "sk_end_station"), expected)
     assert count == len(["deduplicate", "lay out", "add the keys"])
+
+
+def test_streamed_facts_take_one_shuffle_more_than_their_rentals(shuffles):
+    facts, count = shuffles(partial(streams.stream_facts, cuts=()))
+    assert_same_rows(facts.select("rental_id", "price"), PRICES)
+    of_all = ["deduplicate", "lay out", "add the keys", "mark the stale facts"]
+    assert count == len([*of_all, "fetch the rescored", "flag the superseded", "lay out the superseded"])
