@@ -13,10 +13,10 @@ from spokehouse.jobs.curated_layer import update_dimension, update_facts
 from spokehouse.jobs.progress import next_run, waiting_files
 from spokehouse.jobs.raw_layer import load_raw_layer, log_past_loads
 from spokehouse.jobs.validated_layer import validate_feed
-from spokehouse.layers.anomalies import USUAL, Evidence, Policy, score_rentals, station_sites
+from spokehouse.layers.anomalies import USUAL, Evidence, Policy, scoring, station_sites
 from spokehouse.layers.audit import SESSION_USER, Caller
 from spokehouse.layers.dimensions import DIMENSIONS, Dimension
-from spokehouse.layers.facts import with_surrogate_keys, with_trip_attributes
+from spokehouse.layers.facts import as_facts
 from spokehouse.layers.star import headline_figures, publish
 from spokehouse.layers.validation import valid_records, validate, with_admission
 from spokehouse.layers.verification import curated_row_counts, fact_discrepancies, orphan_counts
@@ -100,8 +100,8 @@ def reconcile_facts(spark: SparkSession, raw_folder: str, output_folder: str, po
     """The rentals whose stored fact is not what a full run would write now. No stored table is changed."""
     raw, warehouse = Inputs(spark, raw_folder).raw_tables(), Warehouse(spark, output_folder)
     records = validate(raw[RENTALS], RENTALS, moment(utc_now()))
-    scored = with_admission(score_rentals(records, raw[BIKES], raw[STATIONS], policy.limits), policy.strict)
-    expected = with_trip_attributes(with_surrogate_keys(valid_records(scored), warehouse.current_versions()))
+    scored = scoring(records, [RENTALS.key], raw[BIKES], raw[STATIONS], policy.limits)
+    expected = valid_records(with_admission(as_facts(scored, warehouse.current_versions()).joined(), policy.strict))
     return fact_discrepancies(warehouse.facts().read(), expected)
 
 

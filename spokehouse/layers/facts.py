@@ -71,14 +71,6 @@ def with_trip_attributes(rentals: DataFrame) -> DataFrame:
     return rentals.withColumns({**trip_measures(), **calendar_attributes(), "revenue_bucket": revenue_bucket()})
 
 
-def with_surrogate_keys(rentals: DataFrame, current: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """Add the keys of the ``current`` rider, bike and station versions; null where there is none."""
-    for link, (id_column, dimension) in LINKS.items():
-        keys = current[dimension].select(dimension.feed.key, dimension.surrogate_key).toDF(id_column, link)
-        rentals = lookup(rentals, keys, [id_column])
-    return rentals
-
-
 def with_zone(
     rentals: DataFrame, stations: DataFrame, station_id: str = "start_station_id", name: str = "city_zone"
 ) -> DataFrame:

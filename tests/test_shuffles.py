@@ -5,11 +5,14 @@ from functools import partial
 
 import pytest
 
+from spokehouse.jobs import batch
+from spokehouse.layers.dimensions import DIMENSIONS
 from spokehouse.operators.assembly import Assembly
 from spokehouse.plans.star import queries as star
 from spokehouse.plans.streams import queries as streams
 from spokehouse.plans.validation import queries as validation
-from tests.support import assert_same_rows, final_plan, frame, write_inputs
+from spokehouse.sources.inputs import Inputs
+from tests.support import NOW, assert_same_rows, final_plan, frame, write_inputs
 
 PRICES = [("kept", 10), ("moved", 25), ("late", 30)]
 
@@ -94,3 +97,11 @@ def test_streamed_facts_take_one_shuffle_more_than_their_rentals(shuffles):
     assert_same_rows(facts.select("rental_id", "price"), PRICES)
     of_all = ["deduplicate", "lay out", "add the keys", "mark the stale facts"]
     assert count == len([*of_all, "fetch the rescored", "flag the superseded", "lay out the superseded"])
+
+
+def test_expected_facts_are_scored_and_linked_in_one_shuffle(spark, shuffles, folder, warehouse):
+    for dimension in DIMENSIONS:
+        batch.refresh_dimension(Inputs(spark, folder).raw_tables(), dimension, warehouse, NOW)
+    found, count = shuffles(partial(batch.reconcile_facts, output_folder=warehouse.root), "price")
+    assert_same_rows(found.select("rental_id", "expected_price"), PRICES)
+    assert count == len(["deduplicate", "add the scores and keys"])
