@@ -105,3 +105,10 @@ def test_expected_facts_are_scored_and_linked_in_one_shuffle(spark, shuffles, fo
     found, count = shuffles(partial(batch.reconcile_facts, output_folder=warehouse.root), "price")
     assert_same_rows(found.select("rental_id", "expected_price"), PRICES)
     assert count == len(["deduplicate", "add the scores and keys"])
+
+
+def test_a_second_run_meets_only_the_remembered_columns_of_the_stored_rows(shuffles):
+    facts, count = shuffles(star.merge_fact_rentals)
+    expected = [("kept", 10, False), ("moved", 25, False), ("late", 30, True)]
+    assert_same_rows(facts.selectExpr("rental_id", "price", "_created_at = _updated_at"), expected)
+    assert count == 2 * len(["deduplicate", "lay out", "add the keys"]) + len(["leftover records", "leftover facts"])
