@@ -17,6 +17,7 @@ from spokehouse.sources.scratch import materialize
 
 _CUBE = ["_cube_x", "_cube_y", "_cube_z"]
 _SITE = ("site", "site_lat", "site_lon")
+_CARRIED = ("site", "sites", "radius", "cluster")
 
 
 def _cube_of(position: tuple[Column, ...], side: float) -> list[Column]:
@@ -55,6 +56,30 @@ def _levels(sites: DataFrame, position: tuple[Column, ...], side: float, crowd:
         members, side = materialize(crowded.withColumn("parent", F.col("cluster"))), side / 4
 
 
+def _meet(askers: DataFrame, level: DataFrame, keys: list[str], metres: int) -> DataFrame:
+    """Give each asker a row for every cluster in reach, and one that sums up all the single positions in reach.
+
+    It meets the level's rows that share its ``keys`` as one list. Clusters stand in for crowds, so that is short.
+    """
+    entry = F.struct(*_SITE, "sites", "radius", F.when(F.col("radius") > 0, F.col("cluster")).alias("cluster"))
+    # Stored, so that Spark sees how much the lists hold before it decides on a broadcast.
+    lists = materialize(level.groupBy(*keys).agg(F.collect_list(entry).alias("_met")))
+
+    def measured(there: Column) -> Column:
+        distance = metres_between(Point.of("lat", "lon"), Point(there["site_lat"], there["site_lon"])).cast("int")
+        return F.struct(distance.alias("metres"), *(there[name].alias(name) for name in _CARRIED))
+
+    in_reach = F.filter(F.transform("_met", measured), lambda met: met["metres"] - met["radius"] <= metres)
+    found = lookup(askers, lists, keys).withColumn("_met", F.coalesce(in_reach, F.array()))
+    summary = """named_struct(
+        'metres', _nearest.metres, 'site', _nearest.site,
+        'sites', aggregate(_met, 0L, (total, met) -> total + IF(met.radius = 0, met.sites, 0)),
+        'radius', _nearest.radius, 'cluster', _nearest.cluster)"""
+    return found.withColumn("_nearest", F.expr("array_min(filter(_met, met -> met.radius = 0))")).select(
+        *askers.drop(*keys).columns, F.expr(f"inline(concat(array({summary}), filter(_met, met -> met.radius > 0)))")
+    )
+
+
 def nearest_site(points: DataFrame, sites: DataFrame, metres: int, crowd: int = 32) -> DataFrame:
     """For each point, the nearest site at most ``metres`` away, and how many are that near.
 
@@ -63,22 +88,18 @@ def nearest_site(points: DataFrame, sites: DataFrame, metres: int, crowd: int =
     ``sites_in_reach``.
     """
     identity = [name for name in points.columns if name not in Point._fields]
-    here, there = Point.of("lat", "lon"), Point.of("site_lat", "site_lon")
-    distance, site_position = metres_between(here, there).cast("int"), cartesian_metres(there)
+    position, site_position = cartesian_metres(Point.of("lat", "lon")), cartesian_metres(Point.of(*_SITE[1:]))
     away, radius = F.col("metres"), F.col("radius")
 
-    def meet(askers: DataFrame, level: DataFrame, keys: list[str]) -> DataFrame:
-        met = lookup(askers, level, keys, condition=distance - radius <= metres)
-        return met.select(*points.columns, distance.alias("metres"), "site", "sites", "radius", "cluster")
-
     # A straight line is never longer than the arc, and the spare metre allows for the rounded distance.
     side = 2 * (metres + 1)
     top, *finer = _levels(sites, site_position, side, crowd)
     for name, axis in zip(_CUBE, site_position):
         first, last = (F.floor((axis + sign * (radius + metres + 1)) / side) for sign in (-1, 1))
         top = top.withColumn(name, F.explode(F.sequence(first, last)))
-    # Stored, so that Spark sees how much the copies add before it decides on a broadcast.
-    pairs = meet(points.select("*", *_cube_of(cartesian_metres(here), side)), materialize(top), _CUBE)
+    pairs = _meet(points.select("*", *_cube_of(position, side)), top, _CUBE, metres)
+    if not finer:
+        return pairs.select(*identity, "site", "metres", F.col("sites").alias("sites_in_reach"))
 
     settled = []
     for level in finer:
@@ -86,7 +107,8 @@ def nearest_site(points: DataFrame, sites: DataFrame, metres: int, crowd: int =
         is_open = holds((radius > 0) & ((away + radius > metres) | may_be_nearest))
         checked = materialize(pairs.withColumn("is_open", is_open))
         settled.append(checked.where("NOT is_open"))
-        pairs = meet(checked.where("is_open").selectExpr(*points.columns, "cluster AS parent"), level, ["parent"])
+        askers = checked.where("is_open").selectExpr(*points.columns, "cluster AS parent")
+        pairs = _meet(askers, level, ["parent"], metres)
 
     nearest = F.min(F.when(away.isNotNull(), F.struct("metres", "site"))).alias("nearest")
     in_reach = F.coalesce(F.sum("sites"), F.lit(0)).alias("sites_in_reach")

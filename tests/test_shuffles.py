@@ -8,6 +8,7 @@ import pytest
 from spokehouse.jobs import batch
 from spokehouse.layers.dimensions import DIMENSIONS
 from spokehouse.operators.assembly import Assembly
+from spokehouse.operators.nearest import nearest_site
 from spokehouse.plans.star import queries as star
 from spokehouse.plans.streams import queries as streams
 from spokehouse.plans.validation import queries as validation
@@ -112,3 +113,11 @@ def test_a_second_run_meets_only_the_remembered_columns_of_the_stored_rows(shuff
     expected = [("kept", 10, False), ("moved", 25, False), ("late", 30, True)]
     assert_same_rows(facts.selectExpr("rental_id", "price", "_created_at = _updated_at"), expected)
     assert count == 2 * len(["deduplicate", "lay out", "add the keys"]) + len(["leftover records", "leftover facts"])
+
+
+def test_points_and_scattered_sites_are_never_sorted_or_grouped_as_pairs(spark):
+    points = frame(spark, "id int, lat double, lon double", [(1, 0.0, 0.0), (2, 9.0, 9.0)])
+    sites = frame(spark, "site string, lat double, lon double", [("a", 0.0, 0.002), ("b", 0.0, 0.001)])
+    found = nearest_site(points, sites, 500)
+    assert_same_rows(found, [(1, "b", 111, 2), (2, None, None, 0)])
+    assert "Aggregate" not in final_plan(found)
