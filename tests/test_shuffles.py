@@ -9,6 +9,7 @@ from spokehouse.jobs import batch
 from spokehouse.layers.dimensions import DIMENSIONS
 from spokehouse.operators.assembly import Assembly
 from spokehouse.operators.nearest import nearest_site
+from spokehouse.plans.estimates.queries import learned_trip_outliers
 from spokehouse.plans.star import queries as star
 from spokehouse.plans.streams import queries as streams
 from spokehouse.plans.validation import queries as validation
@@ -121,3 +122,9 @@ def test_points_and_scattered_sites_are_never_sorted_or_grouped_as_pairs(spark):
     found = nearest_site(points, sites, 500)
     assert_same_rows(found, [(1, "b", 111, 2), (2, None, None, 0)])
     assert "Aggregate" not in final_plan(found)
+
+
+def test_trips_meet_stored_effects_whose_size_is_known(spark, folder, written_plans):
+    assert_same_rows(learned_trip_outliers(spark, folder).select("rental_id", "outlier_rank"), [("moved", 1)])
+    with_trips = [plan for plan in written_plans if "_residual" in plan and "rental_id" in plan]
+    assert with_trips and not any(re.search(r"Aggregate\(keys=\[\w", plan) for plan in with_trips)
