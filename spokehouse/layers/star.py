@@ -39,13 +39,19 @@ class Star:
     def rentals_full(self) -> DataFrame:
         return views.rentals_full(self.fact_rentals, self.users, self.bikes, self.stations)
 
+    @cached_property
+    def anomaly_rentals(self) -> DataFrame:
+        """Filtered first, so that only the high-risk rentals are looked up in the dimensions."""
+        risky = self.fact_rentals.where("is_high_risk")
+        return views.anomaly_rentals(views.rentals_full(risky, self.users, self.bikes, self.stations, few=True))
+
     def tables(self) -> dict[str, DataFrame]:
         return {field.name: getattr(self, field.name) for field in fields(self)}
 
 
 VIEWS: dict[str, Callable[[Star, datetime], DataFrame]] = {
     "rentals_full": lambda star, _: star.rentals_full,
-    "anomaly_rentals": lambda star, _: views.anomaly_rentals(star.rentals_full),
+    "anomaly_rentals": lambda star, _: star.anomaly_rentals,
     "kpi1_anomaly_score": lambda star, _: kpis.anomaly_score(star.fact_rentals, star.stations),
     "kpi2_station_availability": lambda star, _: kpis.station_availability(star.fact_rentals, star.stations),
     "kpi3_rider_engagement": lambda star, as_of: kpis.rider_engagement(star.fact_rentals, star.users, as_of),

@@ -1,12 +1,14 @@
 """The two wide views: each rental next to its rider, bike and stations."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.layers.anomalies import RISK
 from spokehouse.layers.facts import CALENDAR
+from spokehouse.operators.assembly import Assembly
 from spokehouse.operators.history import History, with_version_at
 from spokehouse.operators.joins import lookup
 
@@ -36,20 +38,29 @@ _MEASURES = ("start_time", "end_time", "duration_sec", "duration_min", "distance
 _SALE = ("price", "revenue_bucket", "plan_type", "channel", "device_info", "start_gps", "end_gps")
 
 
-def _described(
-    rentals: DataFrame, id_column: str, current: DataFrame, key: str, columns: Mapping[str, str]
-) -> DataFrame:
-    details = current.selectExpr(f"{key} AS {id_column}", *(f"{old} AS {new}" for new, old in columns.items()))
-    return lookup(rentals, details, [id_column])
+def _details(current: DataFrame, key: str, id_column: str, columns: Mapping[str, str]) -> DataFrame:
+    return current.selectExpr(f"{key} AS {id_column}", *(f"{old} AS {new}" for new, old in columns.items()))
+
 
+def rentals_full(
+    facts: DataFrame, users: DataFrame, bikes: DataFrame, stations: DataFrame, few: bool = False
+) -> DataFrame:
+    """Every rental with the current rider, bike and stations; nulls where one is unknown.
 
-def rentals_full(facts: DataFrame, users: DataFrame, bikes: DataFrame, stations: DataFrame) -> DataFrame:
-    """Every rental with the current rider, bike and stations; nulls where one is unknown."""
-    # Narrow dimensions join first and riders last, so that the fewest bytes pass through the shuffles.
-    wide = _described(facts, "bike_id", bikes, "bike_id", BIKE_COLUMNS)
-    wide = _described(wide, "end_station_id", stations, "station_id", END_COLUMNS)
-    wide = _described(wide, "start_station_id", stations, "station_id", START_COLUMNS)
-    wide = _described(wide, "user_id", users, "user_id", RIDER_COLUMNS)
+    Only ids travel to a large dimension, for which the facts are read again. If a costly filter has left ``few``
+    facts, they travel whole instead.
+    """
+    dimensions = [
+        _details(bikes, "bike_id", "bike_id", BIKE_COLUMNS),
+        _details(stations, "station_id", "end_station_id", END_COLUMNS),
+        _details(stations, "station_id", "start_station_id", START_COLUMNS),
+        _details(users, "user_id", "user_id", RIDER_COLUMNS),
+    ]
+    if few:
+        wide = reduce(lambda rows, table: lookup(rows, table, table.columns[:1]), dimensions, facts)
+    else:
+        bare = Assembly(facts, ["rental_id"])
+        wide = reduce(lambda rows, table: rows.looking_up(table, table.columns[0]), dimensions, bare).joined()
     details = (*RIDER_COLUMNS, *BIKE_COLUMNS, *START_COLUMNS, *END_COLUMNS)
     return wide.selectExpr(*_IDS, *details, *_MEASURES, *_SALE, *CALENDAR, *RISK, "is_flagged")
 

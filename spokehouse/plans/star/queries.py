@@ -143,7 +143,7 @@ def rentals_full(spark: SparkSession, folder: str) -> DataFrame:
 
 def anomaly_rentals(spark: SparkSession, folder: str) -> DataFrame:
     """The high-risk rentals in full detail, worst first. Also published under this name."""
-    return published("anomaly_rentals", views.anomaly_rentals(snapshot(spark, folder).star.rentals_full))
+    return published("anomaly_rentals", snapshot(spark, folder).star.anomaly_rentals)
 
 
 def rentals_as_of_versions(spark: SparkSession, folder: str) -> DataFrame:

@@ -128,3 +128,9 @@ def test_trips_meet_stored_effects_whose_size_is_known(spark, folder, written_pl
     assert_same_rows(learned_trip_outliers(spark, folder).select("rental_id", "outlier_rank"), [("moved", 1)])
     with_trips = [plan for plan in written_plans if "_residual" in plan and "rental_id" in plan]
     assert with_trips and not any(re.search(r"Aggregate\(keys=\[\w", plan) for plan in with_trips)
+
+
+def test_the_wide_view_adds_all_dimensions_in_the_shuffle_that_adds_the_scores(shuffles):
+    view, count = shuffles(star.rentals_full)
+    assert_same_rows(view.select("rental_id", "region"), [("kept", "N"), ("moved", "N"), ("late", None)])
+    assert count == len(["deduplicate", "add the scores and dimensions"])
