@@ -9,7 +9,7 @@ from spokehouse.feeds import BIKES, RENTALS
 from spokehouse.layers.anomalies import Evidence, Policy, Thresholds, geofence, sites_around, with_own_flags, with_score
 from spokehouse.layers.validation import FIRST_LINEAGE, trim_key, with_admission
 from spokehouse.merging.arrivals import Arrival
-from spokehouse.merging.rescoring import device_verdicts, rescored_history
+from spokehouse.merging.rescoring import days_near, device_verdicts, rescored_history
 from spokehouse.operators.assembly import Assembly
 from spokehouse.operators.joins import lookup, union_all
 from spokehouse.operators.upsert import keep_stored, with_stored
@@ -72,7 +72,9 @@ def upsert_rentals(
     """
     table, limits = warehouse.validated(RENTALS).resume(), policy.limits
     records = table.placed(materialize(_arriving_records(arrival, table, policy.strict), bulky=True))
-    verdicts = device_verdicts(records.where("is_record"), table, limits)
+    news = records.where("is_record")
+    nearby_days = days_near(news, table, limits)
+    verdicts = device_verdicts(news, table, nearby_days, limits)
     sharing = verdicts.where("is_news").selectExpr(*table.layout, "true AS is_record", "true AS shares_device")
     flagged = _flagged(Assembly(records, [*table.layout, "is_record"]), arrival, evidence, limits, as_loaded)
 
@@ -82,7 +84,7 @@ def upsert_rentals(
     notes = {"former_starts": F.expr(former_starts), "flag_device_reuse": F.isnotnull("shares_device")}
     of_records = {name: F.when(F.col("is_record"), value) for name, value in notes.items()}
     scored = with_score(flagged.adding(sharing).in_order().withColumns(of_records), limits)
-    rescored = rescored_history(verdicts, table, limits).withColumn("is_record", F.lit(True))
+    rescored = rescored_history(verdicts, table, nearby_days, limits).withColumn("is_record", F.lit(True))
     logged = warehouse.rental_changes().append(union_all([scored, rescored]), arrival.label)
 
     starts = logged.selectExpr("explode(array_append(coalesce(former_starts, array()), start_time)) AS start_time")

@@ -32,16 +32,23 @@ def _touched_spans(uses: DataFrame, limits: Thresholds) -> DataFrame:
     return spans.agg(F.min(F.abs("step")).alias("_distance"))
 
 
-def history_near(news: DataFrame, table: PartitionedTable, limits: Thresholds) -> DataFrame:
-    """The other stored rentals within two spans of a device use of the news. No other days of the table are read."""
+def days_near(news: DataFrame, table: PartitionedTable, limits: Thresholds) -> set[str]:
+    """The days on which stored rentals can lie within two spans of a device use of the news."""
+    if not table.exists():
+        return set()
     uses, margin = _device_uses(news), 3 * max(limits.reuse_hours, 1) // 24 + 1
     days = uses.selectExpr(f"explode(sequence(date(start_time) - {margin}, date(start_time) + {margin})) AS start_time")
-    timely = table.read(table.partitions_of(days)).withColumn("_span", _span(limits))
-    history = lookup(timely, _touched_spans(uses, limits), ["device_info", "_span"], "inner")
+    return table.partitions_of(days)
+
+
+def history_near(news: DataFrame, table: PartitionedTable, days: set[str], limits: Thresholds) -> DataFrame:
+    """The other stored rentals within two spans of a device use of the news. Only their :func:`days_near` are read."""
+    timely = table.read(days).withColumn("_span", _span(limits))
+    history = lookup(timely, _touched_spans(_device_uses(news), limits), ["device_info", "_span"], "inner")
     return history.join(news, table.keys, "left_anti")
 
 
-def device_verdicts(news: DataFrame, table: PartitionedTable, limits: Thresholds) -> DataFrame:
+def device_verdicts(news: DataFrame, table: PartitionedTable, days: set[str], limits: Thresholds) -> DataFrame:
     """The news that share a device (``is_news``), and the stored rentals whose device flag they raise or clear.
 
     Only rentals within one span of the news can change, and only those within two bear on that. The result is stored,
@@ -49,16 +56,15 @@ def device_verdicts(news: DataFrame, table: PartitionedTable, limits: Thresholds
     """
     use = [*table.keys, "user_id", "device_info", "start_time"]
     together = news.selectExpr(*use, "true AS is_news", "false AS was_flagged", "0 AS _distance")
-    if table.exists():
-        history = history_near(news, table, limits)
+    if days:
+        history = history_near(news, table, days, limits)
         nearby = history.selectExpr(*use, "false AS is_news", "flag_device_reuse AS was_flagged", "_distance")
         together = together.union(materialize(nearby))
     changed = flag_device_reuse(together, limits).where("_distance <= 1 AND flag_device_reuse != was_flagged")
     return materialize(table.placed(changed).select(*table.layout, "is_news"))
 
 
-def rescored_history(verdicts: DataFrame, table: PartitionedTable, limits: Thresholds) -> DataFrame:
+def rescored_history(verdicts: DataFrame, table: PartitionedTable, days: set[str], limits: Thresholds) -> DataFrame:
     """The stored rentals that :func:`device_verdicts` names, whole, with their new flag and score."""
-    changed = verdicts.where("NOT is_news")
-    stored = table.marked(changed, table.partitions_of(changed)).where("_is_chosen")
+    stored = table.marked(verdicts.where("NOT is_news"), days).where("_is_chosen")
     return with_score(stored.withColumn("flag_device_reuse", ~F.col("flag_device_reuse")), limits)
