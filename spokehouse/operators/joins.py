@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from zlib import crc32
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -38,7 +38,12 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, part: stacked.unionByName(part, allowMissingColumns=True), parts)
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The bytes up to which the session broadcasts a table; negative if it broadcasts none."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark reckons ``table`` to be within the session's broadcast threshold. No data is read."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(size)) <= broadcast_threshold(table.sparkSession)

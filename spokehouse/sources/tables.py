@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from spokehouse.feeds import Schema, ddl
 from spokehouse.functions.times import utc_now
 from spokehouse.operators.assembly import Assembly
-from spokehouse.operators.joins import fits_broadcast
+from spokehouse.operators.joins import fits_broadcast, union_all
+from spokehouse.operators.sifting import sift
 from spokehouse.operators.upsert import keep_stored, upsert, with_stored
 from spokehouse.sources.folders import Location, literal_path
 from spokehouse.sources.scratch import COMPACT, materialize, scratch_scope
@@ -140,14 +141,15 @@ class PartitionedTable(_Table):
     def marked(self, chosen: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of some partitions, still gathered, with ``_is_chosen``. ``chosen`` has the ``layout`` of some.
 
-        The stored rows are not shuffled if the chosen keys are few enough to broadcast, and otherwise once.
+        No stored row is shuffled if the chosen keys are few enough to broadcast, and otherwise only the candidates.
         """
         stored = self.scan(partitions)
         marks = materialize(chosen.select(*self.layout)).withColumn("_is_chosen", F.lit(True))
         if fits_broadcast(marks):
             found = stored.join(F.broadcast(marks.drop(self.by.column)), self.keys, "left")
         else:
-            found = Assembly(stored, self.layout).adding(marks).in_order()
+            candidates, others = sift(stored, marks.select(*self.keys))
+            found = union_all([Assembly(candidates, self.layout).adding(marks).in_order(), others])
         return found.withColumn("_is_chosen", F.isnotnull("_is_chosen"))
 
     def upsert(self, rows: DataFrame, keep: Sequence[str] = (), fill: Sequence[str] = ()) -> None:
