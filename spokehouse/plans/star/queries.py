@@ -16,7 +16,7 @@ from spokehouse.layers.dimensions import DIM_BIKES, DIM_STATIONS, DIM_USERS, STA
 from spokehouse.layers.facts import CALENDAR, LINKS
 from spokehouse.layers.star import published
 from spokehouse.layers.validation import RECENCY
-from spokehouse.operators.joins import lookup
+from spokehouse.operators.assembly import Assembly
 from spokehouse.operators.sequences import greatest_number
 from spokehouse.plans.context import AS_OF, MID_MONTH, empty_warehouse, snapshot
 from spokehouse.session import side_by_side
@@ -119,12 +119,12 @@ def refresh_star_schema(
 ) -> DataFrame:
     """The stored facts after a full run and an incremental one, with the start of the versions that they point at."""
     warehouse = _refreshed(spark, folder, full_run, refresh)
-    facts = warehouse.facts().read()
+    stored = Assembly(warehouse.facts().read(), [RENTALS.key])
     for link, name in {"sk_user": "user", "sk_bike_start": "bike", "sk_start_station": "station"}.items():
         _, dimension = LINKS[link]
         versions = warehouse.dimension(dimension).read().select(dimension.surrogate_key, "valid_from")
-        facts = lookup(facts, versions.toDF(link, f"{name}_valid_from"), [link])
-    lineage = ["_source_file", *STAMPS]
+        stored = stored.looking_up(versions.toDF(link, f"{name}_valid_from"), link)
+    facts, lineage = stored.joined(), ["_source_file", *STAMPS]
     return facts.select(*facts.drop(*LINKS, *CALENDAR, *lineage).columns, *lineage)
 
 

@@ -134,3 +134,11 @@ def test_the_wide_view_adds_all_dimensions_in_the_shuffle_that_adds_the_scores(s
     view, count = shuffles(star.rentals_full)
     assert_same_rows(view.select("rental_id", "region"), [("kept", "N"), ("moved", "N"), ("late", None)])
     assert count == len(["deduplicate", "add the scores and dimensions"])
+
+
+def test_refreshed_facts_get_their_three_versions_in_one_shuffle(spark, folder):
+    facts = star.refresh_star_schema(spark, folder)
+    known = facts.selectExpr("rental_id", *(f"isnotnull({name}_valid_from)" for name in ("user", "bike", "station")))
+    assert_same_rows(known, [("kept", True, True, True), ("moved", True, True, True), ("late", False, True, True)])
+    plan = spark._jvm.PythonSQLUtils.explainString(facts._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput.*\bchannel#", plan)) == 1
