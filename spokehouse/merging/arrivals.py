@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from spokehouse.feeds import FEEDS, Feed
 from spokehouse.functions.text import blank_to_null
 from spokehouse.functions.times import moment
-from spokehouse.layers.validation import validate, validate_each_load
+from spokehouse.layers.validation import clean, drop_blank_keys, validate, validate_each_load
+from spokehouse.operators.sifting import sift
 from spokehouse.sources.folders import scanned_file
 from spokehouse.sources.tables import read_parquet
 
@@ -35,6 +36,11 @@ class Arrival:
             return validate(self.raw, self.feed, moment(self.run_time))
         return validate_each_load(self.raw, self.feed)
 
+    def typed(self) -> DataFrame:
+        """:meth:`records` without a shuffle, for rows whose keys are known not to repeat."""
+        validated_at = moment(self.run_time) if self.run_time else F.col("_loaded_at")
+        return clean(drop_blank_keys(self.raw, self.feed), self.feed, validated_at)
+
     def ids(self, field: str) -> DataFrame:
         return self.raw.select(F.trim(field).alias(field))
 
@@ -45,7 +51,7 @@ class Arrival:
         """
         key = self.feed.key
         in_range = stored.where(F.col(key).between(F.lit(self.least_key), F.lit(self.greatest_key)))
-        return in_range.join(self.ids(key), key, "left_semi")
+        return sift(in_range, self.ids(key)).candidates.join(self.ids(key), key, "left_semi")
 
 
 def outline(raw: DataFrame, feed: Feed) -> DataFrame:

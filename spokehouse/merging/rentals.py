@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.feeds import BIKES, RENTALS
@@ -12,6 +12,8 @@ from spokehouse.merging.arrivals import Arrival
 from spokehouse.merging.rescoring import days_near, device_verdicts, rescored_history
 from spokehouse.operators.assembly import Assembly
 from spokehouse.operators.joins import lookup, union_all
+from spokehouse.operators.latest import repeated_keys
+from spokehouse.operators.sifting import sift
 from spokehouse.operators.upsert import keep_stored, with_stored
 from spokehouse.sources.scratch import materialize
 from spokehouse.sources.tables import PartitionedTable
@@ -28,11 +30,25 @@ class RentalChanges:
     days: set[str]
 
 
+def _admitted_at() -> Column:
+    return F.when(F.col("is_valid_record"), F.col("_validated_at"))
+
+
 def _arriving_records(arrival: Arrival, table: PartitionedTable, strict: bool) -> DataFrame:
     """For each rental with news: the newest record (``is_record``), and the last admitted one if that is another.
 
-    The struct ``_stored`` describes the record that the table holds now.
+    The struct ``_stored`` describes the record that the table holds now. A new rental that comes once has nothing to
+    be compared with, and is not shuffled.
     """
+    raw, stored = trim_key(arrival.raw, RENTALS), arrival.resent(table.read())
+    contested, single = sift(raw, repeated_keys(raw, [_KEY]).union(stored.select(_KEY)))
+    new = with_admission(replace(arrival, raw=single).typed(), strict)
+    compared = _compared_records(replace(arrival, raw=contested), stored, strict)
+    return union_all([compared, new.withColumns({"is_record": F.lit(True), "_created_at": _admitted_at()})])
+
+
+def _compared_records(arrival: Arrival, stored: DataFrame, strict: bool) -> DataFrame:
+    """:func:`_arriving_records` for rentals that may come several times, or be among the ``stored`` ones."""
     of_rental = Window.partitionBy(_KEY)
     # One shuffle serves to deduplicate each load, to compare the loads and to meet the stored record.
     by_rental = replace(arrival, raw=arrival.raw.repartition(F.trim(_KEY)))
@@ -40,12 +56,12 @@ def _arriving_records(arrival: Arrival, table: PartitionedTable, strict: bool) -
         {
             "newest": F.max("_recency").over(of_rental),
             "last_admitted": F.max("_admitted").over(of_rental),
-            "_created_at": F.min(F.when(F.col("is_valid_record"), F.col("_validated_at"))).over(of_rental),
+            "_created_at": F.min(_admitted_at()).over(of_rental),
             **{name: F.first(name).over(of_rental.orderBy("_recency")) for name in FIRST_LINEAGE},
         }
     )
     remembered = [*FIRST_LINEAGE, "_recency", "_admitted", "device_info", "start_time"]
-    matched = keep_stored(with_stored(records, arrival.resent(table.read()), [_KEY], remembered), FIRST_LINEAGE)
+    matched = keep_stored(with_stored(records, stored, [_KEY], remembered), FIRST_LINEAGE)
     news = matched.where("_stored IS NULL OR newest > _stored._recency").withColumns(
         {"is_record": F.expr("_recency = newest"), "_admitted": F.expr("greatest(last_admitted, _stored._admitted)")}
     )

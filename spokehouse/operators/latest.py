@@ -14,3 +14,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[Colum
     """
     newest_first = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*map(F.desc, recency))
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+
+
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that more than one row has."""
+    return rows.groupBy(*keys).count().where("count > 1").select(*keys)

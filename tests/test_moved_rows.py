@@ -3,9 +3,13 @@
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from spokehouse.feeds import RENTALS
+from spokehouse.merging.arrivals import arrivals_in, outline
+from spokehouse.merging.rentals import _arriving_records
+from spokehouse.operators.joins import union_all
 from spokehouse.operators.sifting import MOST_WORDS, sift
 from spokehouse.sources.tables import PartitionedTable, by_day
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, day, frame, raw_frame
 
 
 @pytest.fixture(autouse=True)
@@ -73,3 +77,26 @@ def test_replacing_some_rows_leaves_the_others_of_their_days_in_place(spark, sal
     sales.put(changes, sales.partitions_of(sales.read()))
     assert_same_rows(sales.read().select("id", "price"), [(n, 20 if n in (0, 1, 400) else 10) for n in range(401)])
     assert 0 < sum(counts) < 20
+
+
+def trip(key: str | None, price: int = 10, load: int = 1) -> dict:
+    times = {"start_time": "2025-01-09 12:00", "end_time": "2025-01-09 13:00"}
+    return {"rental_id": key, "price": str(price), "distance_km": "1", "load": load, **times}
+
+
+def test_new_rentals_that_arrive_once_are_not_shuffled_to_be_compared(spark, warehouse):
+    table = warehouse.validated(RENTALS)
+
+    def arrive(*rentals):
+        raw = warehouse.raw(RENTALS).append(raw_frame(spark, RENTALS, rentals))
+        return _arriving_records(arrivals_in(outline(raw, RENTALS), spark, "batch")[RENTALS], table, strict=False)
+
+    table.overwrite(union_all([table.read(), arrive(trip("corrected", load=2), trip("outdated", load=2))]))
+    resent = [trip(" corrected", 20, 3), trip("outdated", 5, 1), trip("twice", 30, 3), trip("twice ", 40, 4)]
+    records = arrive(*resent, trip(" "), trip(None), *(trip(f"R{n}", load=3) for n in range(200)))
+
+    expected = [("corrected", 20, True, day(3), day(2), day(3)), ("twice", 40, True, day(3), day(3), day(4))]
+    expected += [(f"R{n}", 10, True, day(3), day(3), day(3)) for n in range(200)]
+    stamps = ["_created_at", "_loaded_at", "_admitted.recency.loaded_at"]
+    assert_same_rows(records.select("rental_id", "price", "is_record", *stamps), expected)
+    assert 0 < rows_shuffled(records, "price") < 20
