@@ -10,7 +10,7 @@ from spokehouse.feeds import BIKES, FEEDS, RENTALS, STATIONS, Feed
 from spokehouse.functions.times import moment
 from spokehouse.layers import quality
 from spokehouse.layers.anomalies import USUAL, Policy, scoring
-from spokehouse.layers.validation import FIRST_LINEAGE, trim_key, validate, with_admission
+from spokehouse.layers.validation import FIRST_LINEAGE, store_records, trim_key, validate, with_admission
 from spokehouse.operators.joins import union_all
 from spokehouse.operators.upsert import keep_stored, with_stored
 from spokehouse.session import side_by_side
@@ -24,14 +24,18 @@ def validate_feed(
     raw: Mapping[Feed, DataFrame], feed: Feed, warehouse: Warehouse, run_time: datetime, policy: Policy = USUAL
 ) -> PartitionedTable:
     """Validate a feed's whole raw table, scoring it if it is the rentals, and upsert the table that it returns."""
-    table, records = warehouse.validated(feed), validate(raw[feed], feed, moment(run_time))
+    table = warehouse.validated(feed)
+
+    def store_rentals() -> DataFrame:
+        return table.placed(store_records(raw[RENTALS], RENTALS, moment(run_time)))
+
     with scratch_scope(warehouse.spark):
         if feed is RENTALS:
-            scored = scoring(table.placed(records), table.layout, raw[BIKES], raw[STATIONS], policy.limits)
+            scored = scoring(store_rentals, table.layout, raw[BIKES], raw[STATIONS], policy.limits)
             admitted = scored.then(partial(with_admission, strict=policy.strict))
             table.upsert_assembled(admitted, keep=FIRST_LINEAGE, fill=["_admitted"])
         else:
-            table.upsert(records, keep=FIRST_LINEAGE)
+            table.upsert(validate(raw[feed], feed, moment(run_time)), keep=FIRST_LINEAGE)
     return table
 
 

@@ -5,7 +5,7 @@ stations go by all raw rows, so that an invalid record still counts as evidence.
 earliest of the rentals' loads, they see only what had been loaded by each rental's ``_validated_at``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
@@ -43,6 +43,9 @@ RISK: Schema = dict.fromkeys(FLAGS, "boolean") | {"anomaly_score": "int", "is_hi
 MATCHES: Schema = {"has_matching_bike": "boolean", "has_matching_station": "boolean"}
 SITE_SCHEMA: Schema = {"station_id": "string", "y": "bigint", "x": "bigint", "_loaded_at": "timestamp_ntz"}
 
+# Cleaned rentals, or an action that stores them and returns them as stored.
+Rentals = DataFrame | Callable[[], DataFrame]
+
 MICRODEGREES = 1_000_000
 _DEGREES = ("_start_lat", "_start_lon", "_end_lat", "_end_lon")
 
@@ -276,14 +279,15 @@ def with_own_flags(
 
 
 def scoring(
-    rentals: DataFrame, keys: Sequence[str], raw_bikes: DataFrame, raw_stations: DataFrame, limits: Thresholds
+    rentals: Rentals, keys: Sequence[str], raw_bikes: DataFrame, raw_stations: DataFrame, limits: Thresholds
 ) -> Assembly:
     """:func:`score_rentals`, left to be assembled by ``keys``.
 
     The rentals are computed once and stored. Each of the four lookups then shuffles only the columns that it needs.
     """
-    preparations = [partial(materialize, rentals, bulky=True), partial(geofence, station_sites(raw_stations), limits)]
-    stored, fence = side_by_side(rentals.sparkSession, preparations)
+    store = rentals if callable(rentals) else partial(materialize, rentals, bulky=True)
+    preparations = [store, partial(geofence, station_sites(raw_stations), limits)]
+    stored, fence = side_by_side(raw_stations.sparkSession, preparations)
     lookups = [
         flag_device_reuse(stored, limits),
         flag_outside_geofence(stored, fence, limits),

@@ -11,7 +11,9 @@ from spokehouse.feeds import BIKES, INCREMENTAL_FOLDER, LINEAGE, RENTALS, STATIO
 from spokehouse.functions.geo import is_latitude, is_longitude
 from spokehouse.functions.logic import all_that_hold, first_that_holds, holds
 from spokehouse.functions.text import is_filled, matches
-from spokehouse.operators.latest import latest_per_key
+from spokehouse.operators.latest import latest_per_key, repeated_keys
+from spokehouse.operators.sifting import sift, worth_sifting
+from spokehouse.sources.scratch import materialize
 
 VALIDITY: Schema = {"is_valid_record": "boolean", "validation_errors": "string"}
 
@@ -159,6 +161,15 @@ def validate(raw: DataFrame, feed: Feed, validated_at: Column) -> DataFrame:
     return clean(newest_rows(raw, feed), feed, validated_at)
 
 
+def store_records(raw: DataFrame, feed: Feed, validated_at: Column) -> DataFrame:
+    """:func:`validate` into scratch space. Of a large table, only the rows whose keys may repeat are shuffled."""
+    if not worth_sifting(raw):
+        return materialize(validate(raw, feed, validated_at), bulky=True)
+    typed = materialize(clean(drop_blank_keys(raw, feed), feed, validated_at), bulky=True)
+    resent, single = sift(typed, repeated_keys(typed, [feed.key]))
+    return single.unionByName(materialize(latest_per_key(resent, [feed.key], list(RECENCY)), bulky=True))
+
+
 def validate_each_load(raw: DataFrame, feed: Feed) -> DataFrame:
     """One record per key and load, as validated at the time of that load."""
     return clean(newest_rows_per_load(raw, feed), feed, F.col("_loaded_at"))
