@@ -10,7 +10,7 @@ from spokehouse.feeds import BIKES, FEEDS, RENTALS, STATIONS, Feed
 from spokehouse.functions.times import moment
 from spokehouse.layers import quality
 from spokehouse.layers.anomalies import USUAL, Policy, scoring
-from spokehouse.layers.validation import FIRST_LINEAGE, store_records, trim_key, validate, with_admission
+from spokehouse.layers.validation import FIRST_LINEAGE, is_admitted, store_records, trim_key, validate, with_admission
 from spokehouse.operators.joins import union_all
 from spokehouse.operators.upsert import keep_stored, with_stored
 from spokehouse.session import side_by_side
@@ -33,7 +33,7 @@ def validate_feed(
         if feed is RENTALS:
             scored = scoring(store_rentals, table.layout, raw[BIKES], raw[STATIONS], policy.limits)
             admitted = scored.then(partial(with_admission, strict=policy.strict))
-            table.upsert_assembled(admitted, keep=FIRST_LINEAGE, fill=["_admitted"])
+            table.upsert_assembled(admitted, FIRST_LINEAGE, fill=["_admitted"], complete=is_admitted(policy.strict))
         else:
             table.upsert(validate(raw[feed], feed, moment(run_time)), keep=FIRST_LINEAGE)
     return table

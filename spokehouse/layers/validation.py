@@ -185,6 +185,11 @@ def _is_sound() -> Column:
     return F.col("is_valid_times") & F.col("is_valid_distance") & F.col("is_valid_price")
 
 
+def is_admitted(strict: bool = False) -> Column:
+    """Whether :func:`with_admission` will admit a cleaned rental. Null keeps it out."""
+    return _is_sound() if strict else F.col("is_valid_record")
+
+
 def with_admission(rentals: DataFrame, strict: bool = False) -> DataFrame:
     """Add the ``ADMISSION`` column. If ``strict``, validity follows the stricter rule, and may then be null."""
     if strict:

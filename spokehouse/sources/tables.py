@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.feeds import Schema, ddl
+from spokehouse.functions.logic import holds
 from spokehouse.functions.times import utc_now
 from spokehouse.operators.assembly import Assembly
 from spokehouse.operators.joins import fits_broadcast, union_all
@@ -157,14 +158,24 @@ class PartitionedTable(_Table):
         rows = rows.selectExpr(*self.schema)
         self.overwrite(upsert(self.read(), rows, self.keys, keep, fill) if self.resume().exists() else rows)
 
-    def upsert_assembled(self, source: Assembly, keep: Sequence[str], fill: Sequence[str] = ()) -> None:
-        """:meth:`upsert` for wide rows, keyed by ``layout``. Of the stored rows only ``keep`` and ``fill`` travel."""
+    def upsert_assembled(
+        self, source: Assembly, keep: Sequence[str], fill: Sequence[str] = (), complete: Column | None = None
+    ) -> None:
+        """:meth:`upsert` for wide rows, keyed by ``layout``. Of the stored rows only ``keep`` and ``fill`` travel.
+
+        ``complete`` can name the source rows whose ``keep`` columns are final and whose ``fill`` columns will not be
+        null. Stored values are sent to those only if they differ.
+        """
         if not self.resume().exists():
             self.overwrite(source.in_order(), gathered=True)
             return
         arriving = source.rows.select(*self.layout)
-        remembered = with_stored(arriving, self.read(), self.keys, [*keep, *fill]).where("_stored IS NOT NULL")
-        merged = keep_stored(source.adding(remembered).in_order(), keep)
+        asking = source.rows.withColumn("_is_complete", F.lit(False) if complete is None else holds(complete))
+        matched = with_stored(asking, self.read(), self.keys, [*keep, *fill]).where("_stored IS NOT NULL")
+        if complete is not None:
+            settled = " AND ".join(["_is_complete", *(f"{name} <=> _stored.{name}" for name in keep)])
+            matched = matched.where(f"NOT ({settled})")
+        merged = keep_stored(source.adding(matched.select(*self.layout, "_stored")).in_order(), keep)
         filled = merged.withColumns({name: F.coalesce(name, f"_stored.{name}") for name in fill})
         with scratch_scope(self.spark):
             others = self.marked(self.scan().join(arriving, self.keys, "left_anti")).where("_is_chosen")
