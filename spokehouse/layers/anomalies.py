@@ -203,8 +203,11 @@ def flag_outside_geofence(
 ) -> DataFrame:
     """Flag a start position that is unreadable, or outside a :func:`geofence` made with the same arguments."""
     (y, x), (_, at) = map(microdegrees, exact_point("start_gps")), _load_clock(as_loaded_from)
-    fenced = near_any_site(rentals, y, x, at, fence, _reach(limits), "_inside")
-    return fenced.withColumn("flag_outside_geofence", is_filled("start_gps") & ~F.col("_inside")).drop("_inside")
+    # Decided before the join, so that the position's text need not travel with the row.
+    asking = rentals.withColumn("_has_position", is_filled("start_gps"))
+    fenced = near_any_site(asking, y, x, at, fence, _reach(limits), "_inside")
+    flagged = fenced.withColumn("flag_outside_geofence", F.col("_has_position") & ~F.col("_inside"))
+    return flagged.drop("_has_position", "_inside")
 
 
 def sites_around(raw_rentals: DataFrame, sites: DataFrame, limits: Thresholds = STANDARD) -> DataFrame:

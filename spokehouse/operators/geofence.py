@@ -63,13 +63,13 @@ def near_any_site(
     A site counts for the rows whose ``at`` is not before its ``since``. Each row meets one summary of its cell,
     never the sites one by one.
     """
-    placed = rows.withColumns({"_y": y, "_x": x, "_at": at}).selectExpr(
-        "*", f"floor(_y / {reach}) AS _cell_y", f"floor(_x / {reach}) AS _cell_x"
-    )
-    near = f"""
+    located = rows.withColumns({"_y": y, "_x": x, "_at": at})
+    cell = {f"_cell{axis}": F.expr(f"floor({axis} / {reach})") for axis in ("_y", "_x")}
+    placed = located.withColumns(cell | {axis: F.expr(f"pmod({axis}, {reach})") for axis in ("_y", "_x")})
+    near = """
         _covered_since <= _at OR exists(_parts, part ->
             part.since <= _at
-            AND (part.dy = 0 OR part.dy * pmod(_y, {reach}) < part.depth_y)
-            AND (part.dx = 0 OR part.dx * pmod(_x, {reach}) < part.depth_x))"""
+            AND (part.dy = 0 OR part.dy * _y < part.depth_y)
+            AND (part.dx = 0 OR part.dx * _x < part.depth_x))"""
     found = lookup(placed, coverage, _CELL).withColumn(name, holds(F.expr(near)))
     return found.drop("_y", "_x", "_at", *_CELL, "_covered_since", "_parts")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.feeds import RENTALS
 from spokehouse.jobs.validated_layer import validate_feed
-from spokehouse.layers.anomalies import Policy
+from spokehouse.layers.anomalies import Policy, flag_outside_geofence, geofence
 from spokehouse.merging.arrivals import arrivals_in, outline
 from spokehouse.merging.rentals import _arriving_records
 from spokehouse.operators.assembly import Assembly
@@ -130,3 +130,12 @@ def test_stored_values_are_sent_only_to_the_rows_that_need_them(sales, watch):
     expected = [(n, 10 if n == 2 else 20, "old") for n in range(400)]
     assert_same_rows(sales.read().select("id", "price", "origin"), expected)
     assert sum(counts) == 400 + 2
+
+
+def test_positions_meet_the_geofence_without_their_text(spark):
+    fence = geofence(frame(spark, "y bigint, x bigint", [(0, 0)]))
+    positions = {"-0.004999,0.004999": False, "-0.005,0": True, "junk": True, " ": False, None: False}
+    rentals = frame(spark, "id int, start_gps string", enumerate(positions))
+    flags = flag_outside_geofence(rentals, fence).select("id", "flag_outside_geofence")
+    assert_same_rows(flags, enumerate(positions.values()))
+    assert (rows_shuffled(flags, "id"), rows_shuffled(flags, "start_gps")) == (len(positions), 0)
