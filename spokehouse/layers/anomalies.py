@@ -302,7 +302,7 @@ def scoring(
 
 
 def score_rentals(
-    rentals: DataFrame, raw_bikes: DataFrame, raw_stations: DataFrame, limits: Thresholds = STANDARD
+    rentals: Rentals, raw_bikes: DataFrame, raw_stations: DataFrame, limits: Thresholds = STANDARD
 ) -> DataFrame:
     """Apply all six rules to a complete set of rentals, one row each. Pass the invalid ones too: they are evidence."""
     return scoring(rentals, [RENTALS.key], raw_bikes, raw_stations, limits).joined()

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from spokehouse.layers.dimensions import (
 )
 from spokehouse.layers.facts import FACT_SCHEMA, LINKS, with_trip_attributes
 from spokehouse.layers.star import Star
-from spokehouse.layers.validation import FIRST_LINEAGE, RECENCY, valid_records, validate, validate_each_load
+from spokehouse.layers.validation import RECENCY, store_records, valid_records, validate, validate_each_load
 from spokehouse.operators.columns import computed_once
 from spokehouse.operators.history import History
 from spokehouse.sources.inputs import Inputs
@@ -79,7 +79,7 @@ class Snapshot:
 
     @cached_property
     def facts(self) -> DataFrame:
-        records = self.records(RENTALS).drop(*RECENCY, *FIRST_LINEAGE, "_validated_at")
+        records = partial(store_records, self.inputs.raw(RENTALS), RENTALS, moment(self.as_of))
         scored = score_rentals(records, self.inputs.raw(BIKES), self.inputs.raw(STATIONS))
         columns = [name for name in FACT_SCHEMA if name not in (*LINKS, *STAMPS)]
         return with_trip_attributes(valid_records(scored)).selectExpr(*columns)

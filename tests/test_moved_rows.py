@@ -12,6 +12,7 @@ from spokehouse.merging.rentals import _arriving_records
 from spokehouse.operators.assembly import Assembly
 from spokehouse.operators.joins import union_all
 from spokehouse.operators.sifting import MOST_WORDS, sift
+from spokehouse.plans.context import snapshot
 from spokehouse.sources.inputs import Inputs
 from spokehouse.sources.tables import PartitionedTable, by_day
 from tests.support import NOW, assert_same_rows, day, frame, raw_frame, write_inputs
@@ -139,3 +140,10 @@ def test_positions_meet_the_geofence_without_their_text(spark):
     flags = flag_outside_geofence(rentals, fence).select("id", "flag_outside_geofence")
     assert_same_rows(flags, enumerate(positions.values()))
     assert (rows_shuffled(flags, "id"), rows_shuffled(flags, "start_gps")) == (len(positions), 0)
+
+
+def test_the_views_shuffle_only_resent_rentals_to_deduplicate(spark, few_resent, watch):
+    counts = watch("price")
+    facts = snapshot(spark, few_resent).facts
+    assert_same_rows(facts.select("rental_id", "price"), [(f"R{n}", 10) for n in range(200)])
+    assert 0 < sum(counts) < 20
