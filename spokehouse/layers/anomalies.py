@@ -228,7 +228,7 @@ def flag_device_reuse(rentals: DataFrame, limits: Thresholds = STANDARD) -> Data
     that is, if their least and greatest account differ, so a busy kiosk costs one row per hour.
     """
     slot = ["device_info", "_hour"]
-    timed = rentals.withColumn("_hour", hour_number(F.col("start_time")))
+    timed = rentals.withColumns({"_hour": hour_number(F.col("start_time")), "_has_rider": F.isnotnull("user_id")})
     hours = (
         timed.where("device_info != '' AND user_id IS NOT NULL")
         .groupBy(*slot)
@@ -237,8 +237,8 @@ def flag_device_reuse(rentals: DataFrame, limits: Thresholds = STANDARD) -> Data
     around = Window.partitionBy("device_info").orderBy("_hour").rangeBetween(-limits.reuse_hours, limits.reuse_hours)
     shared = hours.select(*slot, (F.min("least").over(around) != F.max("greatest").over(around)).alias("_shared"))
     found = lookup(timed, shared.where("_shared"), slot)
-    flagged = found.withColumn("flag_device_reuse", F.isnotnull("_shared") & F.isnotnull("user_id"))
-    return flagged.drop("_hour", "_shared")
+    flagged = found.withColumn("flag_device_reuse", F.isnotnull("_shared") & F.col("_has_rider"))
+    return flagged.drop("_hour", "_has_rider", "_shared")
 
 
 def with_score(rentals: DataFrame, limits: Thresholds = STANDARD) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.feeds import RENTALS
 from spokehouse.jobs.validated_layer import validate_feed
-from spokehouse.layers.anomalies import Policy, flag_outside_geofence, geofence
+from spokehouse.layers.anomalies import Policy, flag_device_reuse, flag_outside_geofence, geofence
 from spokehouse.merging.arrivals import arrivals_in, outline
 from spokehouse.merging.rentals import _arriving_records
 from spokehouse.operators.assembly import Assembly
@@ -147,3 +147,11 @@ def test_the_views_shuffle_only_resent_rentals_to_deduplicate(spark, few_resent,
     facts = snapshot(spark, few_resent).facts
     assert_same_rows(facts.select("rental_id", "price"), [(f"R{n}", 10) for n in range(200)])
     assert 0 < sum(counts) < 20
+
+
+def test_rentals_meet_the_shared_devices_without_their_riders(spark):
+    uses = [(n, rider, "phone", NOW) for n, rider in enumerate(["A", "B", None])]
+    rentals = frame(spark, "id int, user_id string, device_info string, start_time timestamp_ntz", uses)
+    flags = flag_device_reuse(rentals).select("id", "flag_device_reuse")
+    assert_same_rows(flags, [(0, True), (1, True), (2, False)])
+    assert (rows_shuffled(flags, "id"), rows_shuffled(flags, "user_id")) == (len(uses), 0)
